@@ -1,32 +1,138 @@
 """Helpers shared by the tests: small tables in, plain Python values out."""
 
-import importlib
-import inspect
 import math
-import pkgutil
-from collections.abc import Callable
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from tradecredit import queries
+from tradecredit import CreditBook, Extract, Policy
+from tradecredit.functions.sql import small_table
 from tradecredit.queries.definitions import definition
 from tradecredit.sources.schemas import RAW_TABLES
 
-
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the query packages that takes a session and a folder."""
-    found = {}
-    for package in pkgutil.iter_modules(queries.__path__):
-        module = importlib.import_module(f"{queries.__name__}.{package.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
-            if takes_folder and not name.startswith("_"):
-                found[name] = function
-    return found
+POLICY = Policy(as_of=date(2026, 5, 20))
+
+day = date.fromisoformat
+
+# What a made-up raw row holds unless a test says otherwise: enough to pass every filter.
+_ORDINARY_ROWS = {
+    "sales_orders": {
+        "order_id": 1,
+        "customer_id": 1,
+        "customer_name": "BUYER",
+        "order_type": "RICE",
+        "order_status": "INVOICED",
+        "currency": "USD",
+        "amount": 100,
+        "opened_date": "2025-01-10",
+        "confirmed_date": "2025-01-10",
+        "invoice_date": "2025-01-15",
+        "arrival_date": "2025-02-01",
+        "loaded_at": "2025-01-10",
+    },
+    "installments": {
+        "order_id": 1,
+        "installment_id": 1,
+        "billing_date": "2025-01-15",
+        "due_date": "2025-01-20",
+        "paid_date": "2025-01-20",
+        "amount": 100,
+        "currency": "USD",
+        "financial_position": "RECEIVABLE",
+        "loaded_at": "2025-01-15",
+    },
+    "claims": {
+        "customer_id": 1,
+        "order_id": 1,
+        "claim_class": "RESTRICTION",
+        "note_status": "ISSUED",
+        "process_status": "CLOSED",
+        "reason": "DAMAGE",
+    },
+    "party_links": {"link_type": 4},
+    "cross_market": {"customer_id": 1, "domestic_id": 90, "reference_month": "2025-02-01"},
+    "fx_quotes": {"to_currency": "USD", "rate_type": "B"},
+}
+
+
+def table(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A table from ``"name type, ..."`` and tuples; dates may be text and decimals any number."""
+    types = dict(column.split() for column in columns.split(", "))
+    return small_table(spark, [tuple(map(_typed, row, types.values())) for row in rows], types)
+
+
+def raw(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
+    """A raw table whose rows are ordinary in all but the given columns."""
+    columns = RAW_TABLES[name]
+    filled = [{**_ORDINARY_ROWS.get(name, {}), **row} for row in rows]
+    assert all(set(row) <= set(columns) for row in filled)
+    typed = [tuple(_typed(row.get(n), kind) for n, kind in columns.items()) for row in filled]
+    return small_table(spark, typed, columns)
+
+
+def book_of(spark: SparkSession, policy: Policy = POLICY, **tables: list[dict]) -> CreditBook:
+    """The book of a made-up extract; tables that are not given are empty."""
+    supplied = {name: raw(spark, name, tables.get(name, [])) for name in RAW_TABLES}
+    return CreditBook(Extract(spark, "unused", supplied), policy)
+
+
+def add_file(spark: SparkSession, folder: Path, name: str, rows: Iterable[dict]) -> None:
+    """Let one more file of a raw table arrive in the extract at ``folder``."""
+    target = folder / f"{name}.parquet"
+    target.mkdir(parents=True, exist_ok=True)
+    number = len(list(target.iterdir()))
+    pq.write_table(raw(spark, name, rows).toArrow(), target / f"part-{number}.parquet")
+
+
+def quote(currency: str, rate: str | None, first: str | None, last: str | None) -> dict:
+    return {
+        "from_currency": currency,
+        "rate_type": "EURX" if currency == "EUR" else "B",
+        "rate_text": rate,
+        "valid_from": first,
+        "valid_to": last,
+    }
+
+
+def billed_months(months: Iterable[tuple[int, str, float, float]]) -> dict[str, list[dict]]:
+    """Orders and installments for each (customer, "YYYY-MM", amount billed, part of it overdue)."""
+    orders, installments = [], []
+    for order_id, (customer_id, month, billed, overdue) in enumerate(months, start=1000):
+        start = day(f"{month}-01")
+        orders.append(
+            {
+                "order_id": order_id,
+                "customer_id": customer_id,
+                "amount": billed,
+                **dict.fromkeys(["opened_date", "invoice_date", "loaded_at"], str(start)),
+            }
+        )
+        due = dict.fromkeys(["billing_date", "due_date", "loaded_at"], str(start))
+        for amount, delay in ((round(billed - overdue, 2), 0), (overdue, 15)):
+            paid = start + timedelta(days=delay)
+            installments.append({"order_id": order_id, "amount": amount, "paid_date": paid, **due})
+    return {"sales_orders": orders, "installments": installments}
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The rows, sorted with nulls last, as tuples or, for one column, as plain values."""
+    found = [tuple(row) for row in rows.selectExpr(*(columns or ["*"])).collect()]
+    found.sort(key=lambda row: [(value is None, value) for value in row])
+    return [row[0] for row in found] if len(columns) == 1 else found
+
+
+def keyed(rows: DataFrame, key: str, *columns: str) -> dict:
+    """The other columns by a key that must be unique."""
+    found = values(rows, key, *columns)
+    by_key = {row[0]: row[1] if len(columns) == 1 else row[1:] for row in found}
+    assert len(by_key) == len(found)
+    return by_key
 
 
 def run_definition(name: str, folder: str) -> pa.Table:
@@ -53,6 +159,18 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert not differing, f"{differing} in row {got}"
 
 
+def _typed(value: object, kind: str) -> object:
+    if value is None:
+        return None
+    if kind == "date" and isinstance(value, str):
+        return day(value)
+    if kind == "timestamp":
+        return datetime.fromisoformat(value).replace(tzinfo=UTC)
+    if kind.startswith("decimal"):
+        return Decimal(str(value)).quantize(Decimal("0.01"))
+    return float(value) if kind == "double" else value
+
+
 def _type_names(table: pa.Table) -> dict[str, str]:
     return {field.name: str(field.type).split("[")[0].split("<")[0] for field in table.schema}
 

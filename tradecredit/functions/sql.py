@@ -28,7 +28,8 @@ def literal(value: Scalar) -> str:
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, str):
         escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-        return f"'{escaped}'"
+        # Spark would otherwise replace ${name} by the setting of that name.
+        return f"'{escaped}'".replace("${", "$\\{")
     return format(Decimal(str(value)), "f")
 
 

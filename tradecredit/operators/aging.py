@@ -30,8 +30,8 @@ def pending_vintages(ledger: DataFrame, since: date | None, policy: Policy) -> D
     """The ended vintages from ``since``, or else from the earliest order, and what each observes."""
     last = literal(policy.last_vintage)
     start = aggregate(ledger, [], first=literal(since) if since else "min(order_month)")
-    vintages = start.where(f"first <= {last}").selectExpr(
-        f"explode(sequence(first, {last}, INTERVAL 1 MONTH)) AS vintage"
+    vintages = start.selectExpr(
+        f"explode(IF(first <= {last}, sequence(first, {last}, INTERVAL 1 MONTH), NULL)) AS vintage"
     )
     return derive(
         vintages,

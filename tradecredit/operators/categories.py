@@ -110,7 +110,16 @@ def category_limits(orders: DataFrame, first: date, last: date, policy: Policy)
     )
     volumes = derive(volumes, month_cents="sum(total_cents) OVER (PARTITION BY month)")
     shares = derive(volumes, share_of_total=ratio("total_cents", "month_cents", 4))
-    return with_ceiling(shares.drop("month_cents"), policy)
+    return with_ceiling(shares, policy).selectExpr(
+        "month",
+        "category",
+        "order_count",
+        "customer_count",
+        "total_usd",
+        "share_of_total",
+        "limit_rate",
+        "ceiling_usd",
+    )
 
 
 def top_categories(

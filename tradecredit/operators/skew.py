@@ -40,7 +40,7 @@ def heavy_keys(rows: DataFrame, key: str) -> list[Scalar]:
 
 def partition_for_growth(rows: DataFrame, key: str) -> DataFrame:
     """Partition rows that are about to multiply, keeping Spark from packing them by present size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return rows.repartition(_shuffle_partitions(rows), key)
 
 
 def lookup(
@@ -100,6 +100,10 @@ def running_totals(
     return _accumulate(light_rows, by, order, counts).unionByName(spread)
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _split(rows: DataFrame, key: str, heavy: Sequence[Scalar]) -> tuple[DataFrame, DataFrame]:
     column = F.col(key)
     listed = column.isin([value for value in heavy if value is not None])
@@ -127,7 +131,8 @@ def _accumulate_in_slices(
     """Cut the groups into ordered slices, sum within each, and add what the slices before hold."""
     # The input partition breaks ties, so that even a mass of identical rows is cut apart.
     keyed = derive(rows, _group=f"struct({', '.join(by)})", _origin="spark_partition_id()")
-    ranged = keyed.repartitionByRange(*by, *(F.expr(sql) for sql in order), "_origin")
+    slices = _shuffle_partitions(rows)
+    ranged = keyed.repartitionByRange(slices, *by, *(F.expr(sql) for sql in order), "_origin")
     # Range bounds are drawn anew by every evaluation; writing the slices down fixes them.
     sliced = materialize(derive(ranged, _slice="spark_partition_id()").drop("_origin"))
 
@@ -139,7 +144,9 @@ def _accumulate_in_slices(
         *(f"running_{name} - {name} AS _before_{name}" for name in counts),
         *(f"total_{name}" for name in counts),
     )
-    within = _accumulate(sliced, place, order, counts).drop(*(f"total_{name}" for name in counts))
+    one_per_task = sliced.repartitionById(slices, "_slice")
+    within = _accumulate(one_per_task, [*by, "_slice"], order, counts)
+    within = within.drop(*(f"total_{name}" for name in counts))
     # There are no more offsets than heavy groups and shuffle partitions together.
     joined = within.join(F.broadcast(offsets), place)
     shifted = {f"running_{name}": f"running_{name} + _before_{name}" for name in counts}

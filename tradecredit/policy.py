@@ -1,11 +1,13 @@
 """The business rules of a credit run, as plain values.
 
 No job reads the clock or hides a threshold of its own: the same extract under the same ``Policy``
-gives the same figures. Change a rule with ``dataclasses.replace``.
+gives the same figures. Change rules with ``Policy.with_rules``.
 """
 
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date
+from typing import Any
 
 from tradecredit.functions.months import month_start
 
@@ -51,6 +53,11 @@ class CurrencyRules:
     )
     local: str = "CLP"
 
+    def __post_init__(self) -> None:
+        # A policy file can only give each currency as a table of its fields.
+        listed = (Currency(**one) if isinstance(one, Mapping) else one for one in self.foreign)
+        object.__setattr__(self, "foreign", tuple(listed))
+
 
 @dataclass(frozen=True)
 class LedgerRules:
@@ -185,3 +192,8 @@ class Policy:
     def last_vintage(self) -> date:
         """The latest month that is over, and so can be observed in full."""
         return month_start(self.as_of, -1)
+
+    def with_rules(self, **sections: Mapping[str, Any]) -> "Policy":
+        """A copy with some rules changed, as in ``with_rules(ledger={"grace_days": 10})``."""
+        changed = {name: replace(getattr(self, name), **rules) for name, rules in sections.items()}
+        return replace(self, **changed)
