@@ -17,7 +17,7 @@ def ks_and_auc(scores: ArrayLike, labels: ArrayLike) -> tuple[float, float]:
 
 
 def near_rank(estimate: float, ordered: Sequence[float], fraction: float, error: float) -> bool:
-    """Whether ``estimate`` lies between the values ranked ``error`` below and above ``fraction``."""
+    """Whether ``estimate`` lies within the values ranked ``error`` around ``fraction``."""
     lowest = max(math.floor((fraction - error) * len(ordered)), 1)
     highest = min(math.ceil((fraction + error) * len(ordered)), len(ordered))
     return ordered[lowest - 1] <= estimate <= ordered[highest - 1]
@@ -53,7 +53,8 @@ def best_information(numbers: ArrayLike, labels: ArrayLike, max_bins: int) -> fl
 def monotone_fit(scores: ArrayLike, labels: ArrayLike, at: ArrayLike) -> np.ndarray:
     """The least-squares rising step function, by its definition as a maximum of minimal means."""
     steps, step_of = np.unique(scores, return_inverse=True)
-    rows, bads = (np.append(0, np.bincount(step_of, weights).cumsum()) for weights in (None, labels))
+    rows = np.append(0, np.bincount(step_of).cumsum())
+    bads = np.append(0, np.bincount(step_of, labels).cumsum())
     fitted = np.zeros(len(steps))
     for start in range(len(steps)):
         means = (bads[start + 1 :] - bads[start]) / (rows[start + 1 :] - rows[start])

@@ -146,7 +146,7 @@ def run_definition(name: str, folder: str) -> pa.Table:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """Same columns, types and rows in any order; doubles may differ by floating-point noise only."""
+    """Same columns, types and rows in any order; doubles may differ by floating-point noise."""
     assert actual.column_names == expected.column_names
     assert _type_names(actual) == _type_names(expected)
     assert actual.num_rows == expected.num_rows

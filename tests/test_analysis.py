@@ -70,7 +70,8 @@ def test_a_study_that_cannot_work_is_refused(spark, options):
 def test_history_fills_empty_cells_and_drift_leaves_missing_values_out(spark):
     mixes = {"2023-01-01": "aaaaabbbcc", "2023-03-01": [*"aaaaaabbbb", None]}
     rows = [(month, x, 1) for month, mix in mixes.items() for x in mix]
-    study = BivariateStudy(table(spark, "seen date, x string, bad_1m int", rows), ["x"], time="seen")
+    sample = table(spark, "seen date, x string, bad_1m int", rows)
+    study = BivariateStudy(sample, ["x"], time="seen")
     reports = studies.bivariate_report(study)
     assert values(reports["psi_history"], "round(psi, 6)") == [0, 1.566421]
     third_bin = reports["bin_history"].where("bin_no = 3")
@@ -139,7 +140,8 @@ def test_estimated_ranking_power_holds_for_ties_and_tails(spark, wavy):
 def test_calibration_is_a_step_function_of_the_training_scores(spark, wavy):
     fitted = Calibration.fit(sample_of(spark, zip(*wavy, strict=True)), "x", "bad_1m")
     probes = sorted({-5, 1e9, *wavy[0], *(x + 0.0004 for x in wavy[0])})
-    scored = values(fitted.apply(sample_of(spark, [(x, 0) for x in [*probes, None]])), "probability")
+    rows = sample_of(spark, [(x, 0) for x in [*probes, None]])
+    scored = values(fitted.apply(rows), "probability")
     assert scored == [*map(pytest.approx, brute_force.monotone_fit(*wavy, probes)), None]
 
 
@@ -151,7 +153,7 @@ def test_calibration_without_training_rows_gives_no_probability(spark):
 
 @pytest.fixture(scope="module")
 def panel(spark):
-    """Two years in which those with an overdue record default; one feature is wildly out of range."""
+    """Two years in which those with an overdue record default; one value is far out of range."""
     return spark.range(600).selectExpr(
         "id AS customer_id",
         "IF(id < 300, DATE '2023-06-01', DATE '2024-06-01') AS month",

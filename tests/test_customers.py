@@ -20,12 +20,15 @@ def test_the_master_record_comes_from_the_latest_invoice(spark):
             {"order_id": 1, "order_date": None, "payer_id": 9},
             {"order_id": 3, "payer_channel": "", "buyer_channel": "RETAIL"},
         ],
-        name_aliases=[{"customer_name": "NEW NAME", "clean_name": name} for name in ("A", "B", None)],
+        name_aliases=[
+            {"customer_name": "NEW NAME", "clean_name": name} for name in ("A", "B", None)
+        ],
     )
     names = customers.clean_names(book.extract["name_aliases"])
     assert values(names) == [("NEW NAME", "B", 2)]
     master = customers.with_clean_names(book.master, names)
-    assert keyed(master, "customer_id", "clean_name", "payer_id", "payer_channel", "buyer_channel") == {
+    columns = ("clean_name", "payer_id", "payer_channel", "buyer_channel")
+    assert keyed(master, "customer_id", *columns) == {
         1: ("B", 7, "MISSING", "MISSING"),
         2: (None, 2, "", "RETAIL"),
     }

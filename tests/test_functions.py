@@ -74,7 +74,8 @@ def test_tax_ids_keep_digits_and_a_final_k(spark):
 
 
 def test_a_cut_belongs_to_the_better_band(spark):
-    expected = {0.02: "1-LOW", 0.020001: "2-MEDIUM", 0.3: "2-MEDIUM", 0.31: "3-HIGH", None: "3-HIGH"}
+    low, medium, high = "1-LOW", "2-MEDIUM", "3-HIGH"
+    expected = {0.02: low, 0.020001: medium, 0.3: medium, 0.300001: high, None: high}
     rows = table(spark, "score double", [(score,) for score in expected])
     assert keyed(rows, "score", grades.by_band("score", (0.02, 0.30))) == expected
 

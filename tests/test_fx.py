@@ -15,7 +15,8 @@ def test_unusable_quotes_are_flagged_and_unused_ones_dropped(spark):
         {**quote("EUR", "1", "2025-01-06", "2025-01-06"), "rate_type": "B"},
         {**quote("BRL", "1", "2025-01-07", "2025-01-07"), "to_currency": "EUR"},
     ]
-    assert values(book_of(spark, fx_quotes=quotes).quotes, "day(valid_from)", "rate", "problem") == [
+    cleaned = book_of(spark, fx_quotes=quotes).quotes
+    assert values(cleaned, "day(valid_from)", "rate", "problem") == [
         (1, 1.25, None),
         (2, 0.0, "bad_rate"),
         (3, None, "bad_rate"),

@@ -63,7 +63,8 @@ def read_all(spark, reports) -> dict[str, list]:
 
 def test_the_close_reports_on_every_stage(spark, unbroken_close):
     reports = read_all(spark, unbroken_close[1])
-    assert [row.table_name for row in reports["health"]] == [spec.name for spec in tables.ALL_TABLES]
+    names = [spec.name for spec in tables.ALL_TABLES]
+    assert [row.table_name for row in reports["health"]] == names
     assert all(row.n_rows > 0 and row.duplicate_keys == 0 for row in reports["health"])
     assert all(row.has_rows for name in reports if "upstream" in name for row in reports[name])
     assert all(row.n_rows == row.feature_rows for row in reports["decisions.checks"])
@@ -117,8 +118,9 @@ def test_the_close_refuses_an_incomplete_extract_before_it_writes(book, warehous
 
 
 def test_monitoring_needs_a_baseline(closed):
+    too_early = POLICY.with_rules(monitoring={"cutoff": day("2020-01-01")})
     with pytest.raises(monitoring.EmptyBaselineError):
-        monitoring.store_monitoring(closed, POLICY.with_rules(monitoring={"cutoff": day("2020-01-01")}))
+        monitoring.store_monitoring(closed, too_early)
 
 
 def test_a_backfill_lists_its_failed_months_and_completes_on_a_rerun(
@@ -178,7 +180,8 @@ def test_a_policy_file_changes_the_rules_of_a_command(spark, folder, tmp_path):
     rules = tmp_path / "policy.toml"
     rules.write_text(
         '[categories.order_types]\nCEREALS = ["RICE"]\n'
-        '[[currency.foreign]]\ncode = "USD"\nquoted_as = "CLP"\nrate_type = "B"\nusd_per_unit = true\n'
+        "[[currency.foreign]]\n"
+        'code = "USD"\nquoted_as = "CLP"\nrate_type = "B"\nusd_per_unit = true\n'
     )
     command = f"query categorized_orders --input {folder} --as-of 2026-05-20"
     main([*command.split(), "--policy", str(rules), "--save", str(tmp_path / "saved")])

@@ -35,7 +35,12 @@ def decisions(members):
 def feed(spark):
     rows = [
         {"domestic_id": 90, "credit_limit": 1, "domestic_limit": 1},
-        {"domestic_id": 91, "credit_limit": 820.00005, "credit_limit_local": 9, "domestic_limit": 100},
+        {
+            "domestic_id": 91,
+            "credit_limit": 820.00005,
+            "credit_limit_local": 9,
+            "domestic_limit": 100,
+        },
         {"customer_id": 2, "credit_limit": 900, "credit_limit_local": 5, "domestic_limit": 1},
         {"customer_id": 4, "integrated_score": 1.25, "domestic_limit": float("nan")},
         {"customer_id": 8},
@@ -104,7 +109,8 @@ def test_the_impact_counts_only_rows_with_both_limits(spark, capped):
     top = table(spark, "customer_id bigint, month date, top_category string", [(1, FEBRUARY, None)])
     by_category = table(spark, "month date, category string, ceiling_usd double", [])
     ranked = impact.rank_reductions(impact.reductions(capped, top, by_category))
-    assert values(ranked, "reduction_rank", "customer_id", "reduction_usd") == [(1, 2, 400), (2, 1, 320)]
+    found = values(ranked, "reduction_rank", "customer_id", "reduction_usd")
+    assert found == [(1, 2, 400), (2, 1, 320)]
     uncategorized = impact.uncategorized_exposure(capped, top)
     assert values(uncategorized, "customers", "total_limit") == [(1, 720), (3, 1800)]
 
@@ -156,7 +162,8 @@ def test_integration_checks_count_what_is_inconsistent(capped, feed):
     faulty = derive(capped, market_scope="IF(customer_id = 2, NULL, market_scope)")
     (february,) = quality.integration_checks(faulty, feed).where("month(month) = 2").collect()
     assert (february.overlaid_rows, february.overlaid_groups, february.inherited_rows) == (2, 1, 1)
-    assert (february.scope_mismatches, february.null_scores, february.scores_out_of_range) == (1, 2, 1)
+    assert february.scope_mismatches == 1
+    assert (february.null_scores, february.scores_out_of_range) == (2, 1)
     assert (february.feed_rows, february.unmatched_feed_rows) == (10, 2)
 
 

@@ -6,7 +6,9 @@ from tradecredit.plans.monitor import ModelMonitor
 from tradecredit.policy import BANDS
 
 LOW, MEDIUM, HIGH = BANDS
-PANEL = "customer_id bigint, month date, integrated_score double, integrated_band string, bad_1m int"
+PANEL = (
+    "customer_id bigint, month date, integrated_score double, integrated_band string, bad_1m int"
+)
 
 
 def band_monitor(spark, rows) -> ModelMonitor:
@@ -49,7 +51,8 @@ def test_customers_move_from_the_latest_month_that_has_rows(spark):
         (3, "2024-02-01", LOW),
     ]
     unscored = (1, "2024-01-01", None, HIGH, None)
-    monitor = band_monitor(spark, [unscored, *((n, month, 0.1, band, 0) for n, month, band in seen)])
+    scored = [(customer, month, 0.1, band, 0) for customer, month, band in seen]
+    monitor = band_monitor(spark, [unscored, *scored])
     moves = values(monitor.band_migrations, "period", "previous_band", "current_band", "customers")
     assert moves == [("2024/02", -1, 1, 2), ("2024/02", 1, 1, 1)]
     assert keyed(monitor.stability, "period", "pct_improved", "pct_maintained", "pct_worsened") == {
@@ -79,7 +82,8 @@ def test_ranking_figures_need_both_outcomes(three_periods):
 
 def test_the_band_table_lists_the_bands_of_the_period_and_of_the_baseline(three_periods):
     january = three_periods.band_metrics.where("period = '2024/01'")
-    assert keyed(january, "band_name", "pct_pop", "pct_pop_diff_pp", "bad_rate", "pct_bad_share") == {
+    columns = ("pct_pop", "pct_pop_diff_pp", "bad_rate", "pct_bad_share")
+    assert keyed(january, "band_name", *columns) == {
         "Missing": (100, 100, 0, None),
         LOW: (0, -50, None, None),
         MEDIUM: (0, -12.5, None, None),

@@ -7,7 +7,9 @@ from tradecredit.operators import customers, ownership
 
 
 def links_of(spark, pairs, link_type=4):
-    rows = [{"child_id": child, "parent_id": parent, "link_type": link_type} for child, parent in pairs]
+    rows = [
+        {"child_id": child, "parent_id": parent, "link_type": link_type} for child, parent in pairs
+    ]
     return raw(spark, "party_links", rows)
 
 
@@ -34,7 +36,8 @@ def test_ultimate_parents_equal_a_walk_from_every_party(spark):
 
     links = links_of(spark, [*pairs, *pairs[:20], (None, 7000), (7001, None)])
     links = links.union(links_of(spark, [(chain[-1], 7002)], link_type=1))
-    found = ownership.ultimate_parents(raw(spark, "parties", [{"party_id": 5000}] * 2), links, POLICY)
+    parties = raw(spark, "parties", [{"party_id": 5000}] * 2)
+    found = ownership.ultimate_parents(parties, links, POLICY)
     assert keyed(found, "party_id", "parent_id", "root_id", "hops", "reaches_ring", "members") == {
         party: (parents.get(party), *walk, members[walk[0]]) for party, walk in walks.items()
     }

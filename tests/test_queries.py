@@ -1,4 +1,4 @@
-"""Every query on a sample extract: its result against its plain SQL, and its plans against rules."""
+"""Every query on a sample extract: its result against plain SQL or brute force, and its plans."""
 
 import re
 from collections.abc import Iterable, Iterator
@@ -203,7 +203,8 @@ def test_sketched_reach_is_close_to_the_distinct_counts(sample, sample_folder):
     estimates = answer(sample, "approx_category_reach").fillna({"category": ""})
     for span in (3, 24):
         exact = sales[sales.months_before <= span].groupby(["month", "category"])
-        found = estimates[estimates.span_months == span].set_index(["month", "category"]).sort_index()
+        found = estimates[estimates.span_months == span].set_index(["month", "category"])
+        found = found.sort_index()
         assert found.order_rows.to_dict() == exact.size().to_dict()
         assert np.allclose(found.order_estimate, exact.order_id.nunique(), rtol=0.04, atol=1)
         assert np.allclose(found.customer_estimate, exact.customer_id.nunique(), rtol=0.04, atol=1)
@@ -229,7 +230,8 @@ def test_optimal_bins_are_valid_and_the_best(sample, labelled):
         goods, bads = brute_force.class_counts(numbers, labels, bins.upper_edge.dropna())
         assert (list(bins.goods), list(bins.bads)) == (list(goods), list(bads))
         assert brute_force.is_valid_binning(goods, bads)
-        assert bins.iv_total.max() == pytest.approx(brute_force.best_information(numbers, labels, 5))
+        best = brute_force.best_information(numbers, labels, max_bins=5)
+        assert bins.iv_total.max() == pytest.approx(best)
 
 
 def test_learned_band_cuts_are_the_best(sample, labelled):
@@ -257,6 +259,8 @@ def test_challenger_holds_up_out_of_time(sample, labelled):
 def test_calibration_is_the_least_squares_monotone_fit(sample, labelled):
     training = labelled[labelled.fold == "In-Time"]
     scored = answer(sample, "score_calibration")
-    expected = brute_force.monotone_fit(training.adjusted_score, training.bad_1m, scored.adjusted_score)
+    expected = brute_force.monotone_fit(
+        training.adjusted_score, training.bad_1m, at=scored.adjusted_score
+    )
     assert len(scored) == len(answer(sample, "risk_scores"))
     assert np.allclose(scored.probability, expected, rtol=0, atol=1e-12)

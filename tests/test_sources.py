@@ -23,14 +23,16 @@ def test_a_file_without_a_declared_column_is_refused(spark, tmp_path):
 
 def test_a_table_from_elsewhere_is_renamed_and_cast(spark):
     foreign = table(spark, "number int, due_date string, other int", [(1, "2025-01-02", 3)])
-    extract = Extract(spark, "unused").with_table("order_due_dates", foreign, {"number": "order_id"})
+    renames = {"number": "order_id"}
+    extract = Extract(spark, "unused").with_table("order_due_dates", foreign, renames)
     assert extract["order_due_dates"].dtypes == [("order_id", "bigint"), ("due_date", "date")]
     assert values(extract["order_due_dates"]) == [(1, day("2025-01-02"))]
 
 
 def test_an_earlier_run_sees_the_rows_loaded_before_its_day(spark):
     loaded = {1: "2025-11-19T23:59:59.999999", 2: "2025-11-20T00:00:00"}
-    book = book_of(spark, sales_orders=[{"order_id": n, "loaded_at": at} for n, at in loaded.items()])
+    orders = [{"order_id": order_id, "loaded_at": at} for order_id, at in loaded.items()]
+    book = book_of(spark, sales_orders=orders)
     earlier = book.as_known_on(day("2025-11-20"))
     assert values(earlier.extract["sales_orders"], "order_id") == [1]
     assert earlier.policy.last_vintage == day("2025-10-01")
@@ -42,7 +44,12 @@ def test_aliases_come_from_the_database_if_one_is_given(spark, monkeypatch):
     database = DatabaseQuery(url, "SELECT * FROM aliases", login)
     passed = {}
     answer = table(spark, "CUSTOMER_NAME string, CLEAN_NAME string", [("a ", "A"), (None, "B")])
-    monkeypatch.setattr(DataFrameReader, "options", lambda self, **given: passed.update(given) or self)
+
+    def note_options(reader, **options):
+        passed.update(options)
+        return reader
+
+    monkeypatch.setattr(DataFrameReader, "options", note_options)
     monkeypatch.setattr(DataFrameReader, "load", lambda self: answer)
 
     assert values(name_alias_import(spark, "unused", database)) == [("a ", "A", 1)]

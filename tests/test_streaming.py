@@ -27,7 +27,7 @@ def shuffled(data_folder, tmp_path_factory) -> Path:
         order = random.Random(8).sample(range(rows.num_rows), rows.num_rows)
         (folder / f"{name}.parquet").mkdir()
         for part in range(3):
-            pq.write_table(rows.take(order[part::3]), folder / f"{name}.parquet" / f"{part}.parquet")
+            pq.write_table(rows.take(order[part::3]), folder / f"{name}.parquet/{part}.parquet")
     return folder
 
 

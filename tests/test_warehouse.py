@@ -53,7 +53,8 @@ def test_a_merge_can_be_repeated(spark, stored, method, arguments, changed):
 
 def test_an_update_can_be_conditional(spark):
     changes = notes(spark, [(1, "a", 9, 9), (2, "a", 9, 9)])
-    updated = merge_update(notes(spark, STORED), changes, NOTES.keys, ["moving"], "month(month) = 1")
+    target = notes(spark, STORED)
+    updated = merge_update(target, changes, NOTES.keys, ["moving"], when="month(month) = 1")
     assert contents(updated) == [(1, "a", 1, 9), *STORED[1:]]
 
 

@@ -77,7 +77,8 @@ def interpolate(low: str, high: str, steps: str, out_of: str) -> str:
     """
     low_digits, high_digits = (f"try_cast({end} AS DECIMAL(26, 10))" for end in (low, high))
     steps_digits, out_of_digits = (f"CAST({count} AS DECIMAL(6))" for count in (steps, out_of))
-    in_decimals = f"{low_digits} + ({high_digits} - {low_digits}) * {steps_digits} / {out_of_digits}"
+    distance = f"({high_digits} - {low_digits})"
+    in_decimals = f"{low_digits} + {distance} * {steps_digits} / {out_of_digits}"
     return f"""CASE
         WHEN {steps} = 0 OR {low} = {high} THEN {low}
         WHEN {steps} = {out_of} THEN {high}

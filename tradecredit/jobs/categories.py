@@ -2,12 +2,11 @@
 
 import logging
 from datetime import date
-from itertools import batched
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tradecredit.functions.months import month_range
+from tradecredit.functions.months import month_range, month_start
 from tradecredit.functions.sql import small_table, union_all
 from tradecredit.jobs.reporting import Reports, health
 from tradecredit.operators import categories
@@ -20,6 +19,8 @@ log = logging.getLogger(__name__)
 
 INPUTS = ("sales_orders", "fx_quotes", "party_links")
 
+_MONTHS_PER_BATCH = 120
+
 
 class BackfillError(RuntimeError):
     """Some months could not be stored. All others are; ``outcomes`` tells of each month."""
@@ -47,15 +48,43 @@ def store_categories(book: CreditBook, warehouse: Warehouse) -> Reports:
 
 
 def backfill_categories(
-    book: CreditBook, warehouse: Warehouse, start: date, end: date, months_per_batch: int = 120
+    book: CreditBook,
+    warehouse: Warehouse,
+    start: date,
+    end: date,
+    months_per_batch: int = _MONTHS_PER_BATCH,
 ) -> Reports:
     """Store every month from that of ``start`` through that of ``end``.
 
     A batch of months costs the same scans as a single month. One that fails does not stop the
     others; its months are listed in the ``BackfillError`` raised at the end.
     """
-    months, failed, last_error = month_range(start, end), set(), None
-    for batch in batched(months, months_per_batch):
+    return _store_batches(book, warehouse, month_range(start, end), months_per_batch)
+
+
+def catch_up_categories(book: CreditBook, warehouse: Warehouse) -> Reports:
+    """Store the month of the as-of date, and any earlier one that either table still lacks."""
+    complete = set(warehouse[CATEGORY_LIMITS].months()) & set(warehouse[TOP_CATEGORIES].months())
+    complete.discard(book.policy.month)
+    due = [month for month in month_range(*book.category_months) if month not in complete]
+    return _store_batches(book, warehouse, due, _MONTHS_PER_BATCH)
+
+
+def _unbroken_batches(months: list[date], size: int) -> list[list[date]]:
+    batches = []
+    for month in months:
+        if batches and len(batches[-1]) < size and month == month_start(batches[-1][-1], 1):
+            batches[-1].append(month)
+        else:
+            batches.append([month])
+    return batches
+
+
+def _store_batches(
+    book: CreditBook, warehouse: Warehouse, months: list[date], months_per_batch: int
+) -> Reports:
+    failed, last_error = set(), None
+    for batch in _unbroken_batches(months, months_per_batch):
         try:
             _store_months(book, warehouse, batch[0], batch[-1])
         except (PySparkException, Py4JJavaError, OSError) as error:

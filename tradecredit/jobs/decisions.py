@@ -23,7 +23,7 @@ FINAL_LIMIT_INPUTS = ("cross_market", "fx_quotes")
 
 
 def store_decisions(book: CreditBook, warehouse: Warehouse) -> Reports:
-    """Score the stored vintages that have no decisions yet, and give each group its export limit."""
+    """Score the stored vintages that have no decisions yet, and give each group its limit."""
     policy, decisions = book.policy, warehouse[DECISIONS]
     upstream = check_upstream("decisions", warehouse, FEATURES, PORTFOLIO)
     decisions.create()
@@ -42,7 +42,7 @@ def store_decisions(book: CreditBook, warehouse: Warehouse) -> Reports:
 
 
 def finalize_limits(book: CreditBook, warehouse: Warehouse) -> Reports:
-    """Overlay the domestic market and apply the ceilings, in one write: no reader sees it half done."""
+    """Overlay the domestic market and apply the ceilings, in one write that shows all at once."""
     decisions, feed = warehouse[DECISIONS], book.extract["cross_market"]
     upstream = check_upstream("final limits", warehouse, DECISIONS, CATEGORY_LIMITS, TOP_CATEGORIES)
     stored, top, by_category = (

@@ -57,7 +57,8 @@ def _store_vintages(book: CreditBook, warehouse: Warehouse, since: date | None)
         partial(_store_benchmark, book, warehouse, since),
         lambda: book.identities,
     )
-    scored = scoring.with_own_score(scoring.with_benchmark(history, warehouse[PORTFOLIO].read()), policy)
+    benchmarked = scoring.with_benchmark(history, warehouse[PORTFOLIO].read())
+    scored = scoring.with_own_score(benchmarked, policy)
     rows = scoring.with_limit_inputs(scored, book.owners, book.quotes, policy)
     # Features mark how far the job has come, so they are stored last.
     warehouse[FEATURES].insert(rows.join(identities, "customer_id", "left"), policy.as_of)
@@ -65,5 +66,6 @@ def _store_vintages(book: CreditBook, warehouse: Warehouse, since: date | None)
 
 def _store_benchmark(book: CreditBook, warehouse: Warehouse, since: date | None) -> DataFrame:
     history = severity.customer_history(book.activity, book.policy, since)
-    warehouse[PORTFOLIO].upsert(severity.portfolio_benchmark(history, book.policy), book.policy.as_of)
+    benchmark = severity.portfolio_benchmark(history, book.policy)
+    warehouse[PORTFOLIO].upsert(benchmark, book.policy.as_of)
     return history

@@ -25,7 +25,7 @@ def first_vintage_to_label(warehouse: Warehouse, policy: Policy) -> date:
 
 
 def store_labels(book: CreditBook, warehouse: Warehouse) -> Reports:
-    """Label the stored vintages from ``first_vintage_to_label`` on; older labels stay as they are."""
+    """Label the stored vintages from ``first_vintage_to_label`` on; older labels do not change."""
     labels = warehouse[DEFAULT_LABELS]
     upstream = check_upstream("labels", warehouse, FEATURES)
     labels.create()

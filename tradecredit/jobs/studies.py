@@ -67,7 +67,8 @@ def cap_impact(
     """Whom the category ceiling caps and how much credit it removes, in one ``month`` or in all."""
     if month:
         decisions, top, limits = (
-            table.where(f"month = {literal(month_start(month))}") for table in (decisions, top, limits)
+            table.where(f"month = {literal(month_start(month))}")
+            for table in (decisions, top, limits)
         )
     return Reports(
         overview=lambda: impact.cap_overview(decisions),

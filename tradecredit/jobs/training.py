@@ -12,6 +12,7 @@ from tradecredit.operators.panel import labelled_sample, training_rows
 from tradecredit.policy import Policy
 from tradecredit.sources.warehouse import Warehouse
 
+_SCORE = "adjusted_score"
 _CHALLENGER, _CALIBRATION = "challenger", "calibration"
 
 
@@ -22,7 +23,7 @@ def train_challenger(panel: DataFrame, warehouse: Warehouse, policy: Policy) ->
     scored = load_challenger(warehouse).apply(labelled_sample(panel, policy))
     return Reports(
         probabilities=lambda: scored.select("customer_id", "month", "fold", label, "probability"),
-        comparison=lambda: compare_scores(scored, ["fold"], ["probability", "adjusted_score"], label),
+        comparison=lambda: compare_scores(scored, ["fold"], ["probability", _SCORE], label),
     )
 
 
@@ -32,9 +33,9 @@ def load_challenger(warehouse: Warehouse) -> Scorecard:
 
 def calibrate_score(panel: DataFrame, warehouse: Warehouse, policy: Policy) -> Reports:
     """Fit and store the map from export score to default probability, and apply it to every row."""
-    fitted = Calibration.fit(training_rows(panel, policy), "adjusted_score", policy.monitoring.label)
+    fitted = Calibration.fit(training_rows(panel, policy), _SCORE, policy.monitoring.label)
     warehouse.save_model(_CALIBRATION, asdict(fitted))
-    scores = panel.select("customer_id", "month", "adjusted_score")
+    scores = panel.select("customer_id", "month", _SCORE)
     return Reports(probabilities=lambda: load_calibration(warehouse).apply(scores))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tradecredit.functions.sql import array_of, derive
 from tradecredit.operators.binning import count_edges_below
 from tradecredit.operators.quantiles import count_values
+from tradecredit.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -26,12 +27,13 @@ class Calibration:
         Equal scores enter as one weighted point, so the fit sees distinct scores, not rows.
         """
         known = training.where(f"{score} IS NOT NULL AND {label} IS NOT NULL")
-        points = count_values(known, [], score, bad_rate=f"avg({label})")
+        points = materialize(count_values(known, [], score, bad_rate=f"avg({label})"))
         if points.isEmpty():
             return cls(score, [], [])
         regression = IsotonicRegression(featuresCol="value", labelCol="bad_rate", weightCol="n")
         fitted = regression.fit(points)
-        return cls(score, fitted.boundaries.toArray().tolist(), fitted.predictions.toArray().tolist())
+        from_scores, probabilities = fitted.boundaries.toArray(), fitted.predictions.toArray()
+        return cls(score, from_scores.tolist(), probabilities.tolist())
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``. The lowest step also serves scores below any seen in training."""

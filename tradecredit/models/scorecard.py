@@ -3,8 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,26 +23,29 @@ _TERMS = {
     "log_exposure": "log1p(greatest(exposure, 0))",
     "payment_term": "payment_term",
 }
-# Keeps the weights finite when a small sample can be separated perfectly.
+# Keeps the weights steady, since several terms say nearly the same.
 _RIDGE_PENALTY = 1e-3
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """A logistic model over the stored features; without an ``intercept`` it could not be fitted."""
+    """A logistic model over the stored features. One that could not be fitted has no intercept."""
 
     intercept: float | None
     weights: Mapping[str, float]
 
     @classmethod
     def fit(cls, training: DataFrame, label: str) -> "Scorecard":
-        """Fit on the labelled rows. The intercept is free, so the mean comes out at the bad rate."""
+        """Fit on the labelled rows. The intercept is free, so their mean is their bad rate."""
         labelled = training.where(f"{label} IS NOT NULL")
         if not aggregate(labelled, [], both=f"min({label}) < max({label})").first()["both"]:
             return cls(None, {})
         terms = F.expr(array_of(_term(name) for name in _TERMS))
         examples = labelled.select(array_to_vector(terms).alias("features"), label)
-        fitted = LogisticRegression(labelCol=label, regParam=_RIDGE_PENALTY).fit(examples)
+        # With so few terms, Newton's method is exact after a handful of passes over the rows.
+        fitted = GeneralizedLinearRegression(
+            family="binomial", labelCol=label, regParam=_RIDGE_PENALTY
+        ).fit(examples)
         weights = dict(zip(_TERMS, fitted.coefficients.toArray().tolist(), strict=True))
         return cls(fitted.intercept, weights)
 

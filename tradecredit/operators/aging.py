@@ -27,7 +27,7 @@ def oldest_age(month: str, policy: Policy) -> str:
 
 
 def pending_vintages(ledger: DataFrame, since: date | None, policy: Policy) -> DataFrame:
-    """The ended vintages from ``since``, or else from the earliest order, and what each observes."""
+    """The ended vintages from ``since``, or else from the first order, and what each observes."""
     last = literal(policy.last_vintage)
     start = aggregate(ledger, [], first=literal(since) if since else "min(order_month)")
     vintages = start.selectExpr(
@@ -61,7 +61,7 @@ def invoice_aging(ranked_ledger: DataFrame, policy: Policy) -> DataFrame:
         "customer_id",
         "order_month",
         f"{dollars('net_cents')} AS total_amount",
-        f"{dollars('overdue_by_age[age]')} AS overdue_amount",
+        f"{dollars('coalesce(overdue_by_age[age], 0)')} AS overdue_amount",
         "delay_by_age[age] AS worst_delay",
         "first_by_age[age] AS first_delay",
         "other_by_age[age] AS other_delay",
@@ -83,7 +83,7 @@ def monthly_activity(
         worst_delays["delays"] = _by_age(lambda age: f"max(delays[{age}])", policy)
     outcomes = {
         "billed_cents": "sum(usd_cents) FILTER (WHERE usd_cents > 0)",
-        "late_cents": f"sum(usd_cents) FILTER (WHERE usd_cents > 0 AND {turned_out_overdue(policy)})",
+        "late_cents": f"sum(greatest(usd_cents, 0)) FILTER (WHERE {turned_out_overdue(policy)})",
         "destination_mark": f"max({destination_mark(policy)})",
     }
     on_terms = "usd_cents > 0 AND billing_date IS NOT NULL AND due_date IS NOT NULL"
@@ -96,7 +96,7 @@ def monthly_activity(
         term_days=f"max(datediff(due_date, billing_date)) FILTER (WHERE {on_terms})",
         last_payment=f"max(paid_date) FILTER (WHERE {on_terms})",
     )
-    amounts = ", ".join(["order_id", *_aged_amounts(policy), *worst_delays, *outcomes])
+    amounts = ", ".join([*_aged_amounts(policy), *worst_delays, *outcomes])
     invoice_events = invoices.selectExpr(
         "customer_id",
         f"""stack(2,
@@ -106,14 +106,17 @@ def monthly_activity(
     approvals = unbilled.selectExpr(
         "customer_id", "approval_month AS month", "coalesce(usd_cents, 0) AS unbilled_cents"
     )
+
+    def if_ever_overdue(measure: Callable[[int], str]) -> str:
+        return f"IF(count(overdue_by_age) > 0, {_by_age(measure, policy)}, NULL)"
+
     return aggregate(
         union_all([invoice_events, approvals]).where("month IS NOT NULL"),
         ["customer_id", "month"],
-        invoices="count(order_id)",
-        last_order_id="max(order_id)",
+        invoices="count(net_cents)",
         net_cents="sum(net_cents)",
-        overdue_by_age=_by_age(lambda age: f"sum(overdue_by_age[{age}])", policy),
-        late_invoices_by_age=_by_age(lambda age: f"count_if(overdue_by_age[{age}] > 0)", policy),
+        overdue_by_age=if_ever_overdue(lambda age: f"sum(overdue_by_age[{age}])"),
+        late_invoices_by_age=if_ever_overdue(lambda age: f"count_if(overdue_by_age[{age}] > 0)"),
         **worst_delays,
         destination_mark="max(destination_mark)",
         billed_cents="sum(billed_cents)",
@@ -132,11 +135,11 @@ def monthly_aging(activity: DataFrame, policy: Policy) -> DataFrame:
         "month AS order_month",
         "add_months(month, age) AS vintage",
         "invoices",
-        "late_invoices_by_age[age] AS late_invoices",
+        "coalesce(late_invoices_by_age[age], 0) AS late_invoices",
         f"{dollars('net_cents')} AS total_amount",
-        f"{dollars('overdue_by_age[age]')} AS overdue_amount",
+        f"{dollars('coalesce(overdue_by_age[age], 0)')} AS overdue_amount",
         "coalesce(delays[age], 0) AS worst_delay",
-        "int(late_invoices_by_age[age] > 0) AS any_overdue",
+        "IF(late_invoices_by_age[age] > 0, 1, 0) AS any_overdue",
     )
 
 
@@ -146,7 +149,11 @@ def _by_age(measure: Callable[[int], str], policy: Policy) -> str:
 
 def _aged_amounts(policy: Policy) -> dict[str, str]:
     overdue = _by_age(lambda age: f"sum(IF(overdue_from <= {age}, usd_cents, 0))", policy)
-    return {"net_cents": "sum(usd_cents)", "overdue_by_age": overdue}
+    return {
+        "net_cents": "sum(usd_cents)",
+        # Most invoices are never overdue, and need no array of zeros to say so.
+        "overdue_by_age": f"IF(count(overdue_from) > 0, {overdue}, NULL)",
+    }
 
 
 def _with_overdue_from(ledger: DataFrame, policy: Policy) -> DataFrame:

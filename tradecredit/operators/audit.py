@@ -28,10 +28,18 @@ def audit_limits(decisions: DataFrame, features: DataFrame, policy: Policy) -> D
     """
     heavy_groups = heavy_keys(decisions, "group_id")
     inputs = features.selectExpr(
-        "customer_id", "add_months(vintage, 1) AS month", "exposure", "exposure_local", "payment_term"
+        "customer_id",
+        "add_months(vintage, 1) AS month",
+        "exposure",
+        "exposure_local",
+        "payment_term",
     )
     stored = decisions.selectExpr(
-        "customer_id", *GROUP_MONTH, "adjusted_score", "domestic_limit", "credit_limit AS stored_limit"
+        "customer_id",
+        *GROUP_MONTH,
+        "adjusted_score",
+        "domestic_limit",
+        "credit_limit AS stored_limit",
     )
     members = stored.join(inputs, ["customer_id", "month"], "left")
     recomputed = with_group_totals(
@@ -64,7 +72,7 @@ def audit_limits(decisions: DataFrame, features: DataFrame, policy: Policy) -> D
 
 
 def exposure_trail(ledger: DataFrame, audited: DataFrame, policy: Policy) -> DataFrame:
-    """For each ``customer_id`` and ``vintage`` audited: its billed months and their running mean."""
+    """For each audited ``customer_id`` and ``vintage``: the billed months, and a running mean."""
     billing = aggregate(
         ledger.where("usd_cents > 0"),
         ["customer_id", "order_month"],
@@ -89,7 +97,8 @@ def billed_in_span(ranked_ledger: DataFrame, vintage: date, policy: Policy) -> D
     """The ledger rows whose amount and order month make them part of an exposure at ``vintage``."""
     start = literal(month_start(vintage, -policy.limits.exposure_months_back))
     end = literal(month_start(vintage, 1))
-    billed = ranked_ledger.where(f"usd_cents > 0 AND opened_date >= {start} AND opened_date < {end}")
+    in_span = f"opened_date >= {start} AND opened_date < {end}"
+    billed = ranked_ledger.where(f"usd_cents > 0 AND {in_span}")
     return billed.selectExpr(
         "order_id",
         "pay_rank",
@@ -110,7 +119,7 @@ def exposure_installments(billed: DataFrame, audited: DataFrame, vintage: date)
     customers = audited.where(f"vintage = {literal(vintage)}").selectExpr(
         "customer_id", "true AS is_audited"
     )
-    return lookup(billed, customers, ["customer_id"]).where("is_audited").selectExpr(*billed.columns)
+    return lookup(billed, customers, ["customer_id"]).where("is_audited").select(billed.columns)
 
 
 def reconcile_exposure(
@@ -181,5 +190,7 @@ def _monthly_series(ledger: DataFrame, unbilled: DataFrame) -> DataFrame:
     )
     entry = "struct(month_no, net, billing, destination, unbilled, detail)"
     return aggregate(
-        union_all([billing, approvals]), ["customer_id"], months=f"sort_array(collect_list({entry}))"
+        union_all([billing, approvals]),
+        ["customer_id"],
+        months=f"sort_array(collect_list({entry}))",
     )

@@ -53,7 +53,8 @@ def quantile_bins(
     counts = count_values(values, ["variable"], "value")
     fitted = quantiles_of_counts(counts, ["variable"], sorted(probabilities), by_value_up_to)
     edges = f"IF(n_distinct > {by_value_up_to}, array_distinct(quantiles), NULL)"
-    return Bins(fitted.selectExpr("variable", f"{edges} AS edges", "few_values"), len(probabilities))
+    table = fitted.selectExpr("variable", f"{edges} AS edges", "few_values")
+    return Bins(table, len(probabilities))
 
 
 def equal_width_bins(values: DataFrame, count: int) -> Bins:
@@ -67,7 +68,7 @@ def equal_width_bins(values: DataFrame, count: int) -> Bins:
 
 
 def given_bins(spark: SparkSession, edges: Mapping[str, Sequence[float]]) -> Bins:
-    """Bins at the caller's edges. A value on the lowest edge, or beyond an edge, is out of range."""
+    """Bins at the caller's edges. Values on the lowest edge, or outside, are out of range."""
     for variable, own in edges.items():
         if len(own) < 2 or any(low >= high for low, high in pairwise(own)):
             raise ValueError(f"the edges of {variable} must be two or more ascending numbers")

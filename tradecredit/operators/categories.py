@@ -18,13 +18,13 @@ from tradecredit.functions.sql import aggregate, all_of, case, derive, literal,
 from tradecredit.functions.text import is_third_party
 from tradecredit.operators.customers import with_group
 from tradecredit.operators.fx import convert_at_quote
-from tradecredit.operators.skew import HeavyKeys, partition_for_growth, with_group_totals
+from tradecredit.operators.skew import HeavyKeys, partition_for_work, with_group_totals
 from tradecredit.policy import Policy
 
 
 @dataclass(frozen=True)
 class TrailingSpans:
-    """For each month from that of ``first`` through that of ``last``, the ``length`` months before."""
+    """The ``length`` months before each month from that of ``first`` through that of ``last``."""
 
     length: int
     first: date
@@ -48,7 +48,7 @@ class TrailingSpans:
         return totals.selectExpr(f"{numbered_month('month_no')} AS month", *keys, *measures)
 
     def bounds(self, spark: SparkSession) -> DataFrame:
-        """Each span's days, and whether it is made of whole months that end right before its own."""
+        """Each span's days, and whether they are whole months that end right before its own."""
         bounded = derive(
             month_table(spark, self.first, self.last),
             span_months=str(self.length),
@@ -125,7 +125,7 @@ def category_limits(orders: DataFrame, first: date, last: date, policy: Policy)
 def top_categories(
     orders: DataFrame, owners: DataFrame, first: date, last: date, policy: Policy
 ) -> DataFrame:
-    """Per month and customer: the category it bought most of in the months before, and its group."""
+    """Per month and customer: its group, and the category it bought most of before that month."""
     spans = TrailingSpans(policy.categories.top_category_months, first, last)
     monthly = aggregate(
         spans.select(orders).where("customer_id IS NOT NULL"),
@@ -134,7 +134,7 @@ def top_categories(
     )
     # Shuffling the monthly sums by customer before they are spread keeps every later step local.
     bought = spans.aggregate(
-        partition_for_growth(monthly, "customer_id"),
+        partition_for_work(monthly, "customer_id"),
         ["customer_id", "category"],
         cents="sum(cents)",
     )

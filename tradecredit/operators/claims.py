@@ -44,7 +44,7 @@ def net_claims(claims: DataFrame, policy: Policy) -> DataFrame:
 
 
 def spread_claims(receivables: DataFrame, claims: DataFrame, orders: DataFrame) -> DataFrame:
-    """Give each receivable its order's customer and an equal share of the order's net ``claims``."""
+    """Give each receivable its order's customer and an equal share of its net ``claims``."""
     claimed = aggregate(
         claims, ["order_id"], credit=exact_sum("credit_total", 14), loss=exact_sum("net_loss", 2)
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tradecredit.functions.sql import aggregate, derive, greatest_row, literal
 from tradecredit.functions.text import normalized_tax_id
+from tradecredit.operators.ledger import KEPT
 from tradecredit.operators.skew import heavy_keys, lookup, with_group_totals
 from tradecredit.policy import Policy
 
@@ -42,18 +43,19 @@ def latest_channels(sales_channels: DataFrame) -> DataFrame:
     )
 
 
-def customer_master(receivables: DataFrame, orders: DataFrame, channels: DataFrame) -> DataFrame:
-    """One record per customer, with the name, countries, payer and channels of its last invoice."""
-    countries = ["customer_country", "destination_country"]
-    invoices = greatest_row(receivables, ["order_id"], ["billing_date", *countries])
-    buyers = orders.where("customer_id IS NOT NULL").select(
-        "order_id", "customer_id", "customer_name"
-    )
-    last_invoices = greatest_row(
-        invoices.join(buyers, "order_id"),
+def customer_master(screened: DataFrame, channels: DataFrame) -> DataFrame:
+    """One record per customer, with the name, countries, payer and channels of its last invoice.
+
+    All screened receivables count, whether the ledger keeps them or not. ``ledger_name`` is the
+    customer's name on the last of its orders that the ledger does keep.
+    """
+    invoice = "billing_date, order_id, customer_country, destination_country, customer_name"
+    last_invoices = aggregate(
+        screened.where("customer_id IS NOT NULL"),
         ["customer_id"],
-        ["billing_date", "order_id", *countries, "customer_name"],
-    )
+        last_invoice=f"max(struct({invoice}))",
+        ledger_name=f"max_by(customer_name, order_id) FILTER (WHERE outcome = {literal(KEPT)})",
+    ).selectExpr("customer_id", "last_invoice.*", "ledger_name")
     undecided, missing = literal(_UNDECIDED_CHANNEL), literal(_MISSING_CHANNEL)
     return last_invoices.join(channels, "order_id", "left").selectExpr(
         *last_invoices.columns,
@@ -68,16 +70,15 @@ def with_clean_names(master: DataFrame, names: DataFrame) -> DataFrame:
     return lookup(master, names.select("customer_name", "clean_name"), ["customer_name"])
 
 
-def payer_countries(master: DataFrame) -> DataFrame:
-    """Each customer's ``country`` of risk: that of its payer if known, otherwise its own."""
-    payers = master.selectExpr("customer_id AS payer_id", "customer_country AS payer_country")
-    return lookup(master, payers, ["payer_id"]).selectExpr(
-        "customer_id", "payer_id", "coalesce(payer_country, customer_country) AS country"
-    )
+def with_payer_country(master: DataFrame) -> DataFrame:
+    """Add each customer's ``country`` of risk: that of its payer if known, otherwise its own."""
+    payers = master.selectExpr("customer_id AS payer_id", "customer_country AS country")
+    joined = lookup(master, payers, ["payer_id"])
+    return derive(joined, country="coalesce(country, customer_country)")
 
 
 def customer_profiles(master: DataFrame, parties: DataFrame) -> DataFrame:
-    """``payer_countries`` plus the key dates of active foreign parties with a graded review."""
+    """The country of risk, and the key dates of active foreign parties with a graded review."""
     reviewed = "exists(credit_reviews, review -> review.grade IS NOT NULL)"
     dates = aggregate(
         parties.where(f"NOT inactive AND is_foreign AND {reviewed}"),
@@ -85,7 +86,8 @@ def customer_profiles(master: DataFrame, parties: DataFrame) -> DataFrame:
         founded_date="max(founded_date)",
         registered_date="max(registered_date)",
     )
-    return payer_countries(master).join(dates, "customer_id", "left")
+    countries = with_payer_country(master).select("customer_id", "payer_id", "country")
+    return countries.join(dates, "customer_id", "left")
 
 
 def tax_ids(parties: DataFrame) -> DataFrame:

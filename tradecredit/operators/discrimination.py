@@ -13,9 +13,8 @@ from tradecredit.functions.numeric import exact, percent
 from tradecredit.functions.sql import aggregate, derive, literal
 from tradecredit.operators.labels import mature_only
 from tradecredit.operators.panel import with_fold
-from tradecredit.operators.skew import running_totals
+from tradecredit.operators.skew import ready_to_probe, running_totals
 from tradecredit.policy import LABEL_HORIZONS, LABELS, Policy
-from tradecredit.runtime import materialize
 
 _TRUE_POSITIVE_RATE = "try_divide(running_bads, total_bads)"
 _FALSE_POSITIVE_RATE = "try_divide(running_goods, total_goods)"
@@ -30,7 +29,7 @@ def rank_outcomes(rows: DataFrame, by: Sequence[str], score: str, label: str) ->
         goods=f"count_if({label} = 0)",
         bads=f"count_if({label} = 1)",
     )
-    return running_totals(materialize(counts), by, ["-threshold"], goods="goods", bads="bads")
+    return running_totals(ready_to_probe(counts), by, ["-threshold"], goods="goods", bads="bads")
 
 
 def rank_folds(rows: DataFrame, score: str, label: str, cutoff: date) -> DataFrame:

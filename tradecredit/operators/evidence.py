@@ -96,13 +96,14 @@ def weight_of_evidence(bins: DataFrame) -> DataFrame:
         good_bad_ratio="goods / greatest(bads, 1)",
     )
     good, bad = (f"IF({name} = 0, {EMPTY_SHARE}, {name})" for name in ("good_share", "bad_share"))
-    weighed = derive(derive(shares, woe=f"ln({good} / {bad})"), iv_part="(good_share - bad_share) * woe")
+    woe = f"ln({good} / {bad})"
+    weighed = derive(shares, woe=woe, iv_part=f"(good_share - bad_share) * {woe}")
     totalled = with_group_totals(weighed, ["variable"], iv_total=f"sum({index_term('iv_part')})")
     return derive(totalled, iv_total="double(iv_total)")
 
 
 def information_ranking(evidence: DataFrame) -> DataFrame:
-    """Per variable: its graded information value, and the least-squares line through its weights."""
+    """Per variable: its graded information value, and the least-squares line of its weights."""
     flat = "count(*) > 1 AND min(woe) = max(woe)"
     return aggregate(
         evidence,

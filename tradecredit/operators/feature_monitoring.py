@@ -37,13 +37,16 @@ def fit_baseline_bins(rows: DataFrame, policy: Policy) -> Bins:
     A feature that is nearly always the same may end up with a single bin, which cannot show drift.
     """
     rules = policy.monitoring
-    bins = quantile_bins(baseline_values(rows, policy), even_steps(rules.bins), rules.discrete_values)
-    return replace(bins, table=derive(bins.table, edges=open_ended("slice(edges, 2, size(edges) - 2)")))
+    values = baseline_values(rows, policy)
+    bins = quantile_bins(values, even_steps(rules.bins), rules.discrete_values)
+    inner_edges = "slice(edges, 2, size(edges) - 2)"
+    return replace(bins, table=derive(bins.table, edges=open_ended(inner_edges)))
 
 
 def describe_bins(bins: Bins) -> DataFrame:
     """One row per feature and fitted bin; an open end is null."""
-    each_value = f"transform(few_values, v -> struct({_value_bin('v')} AS bin, v AS low, v AS high))"
+    each_value = f"""transform(few_values,
+        v -> struct({_value_bin("v")} AS bin, v AS low, v AS high))"""
     each_interval = f"""transform(sequence(1, size(edges) - 1),
         n -> struct({_interval_bin("n")} AS bin, edges[n - 1] AS low, edges[n] AS high))"""
     listed = bins.table.selectExpr(
@@ -77,10 +80,11 @@ def feature_drift(counts: DataFrame, policy: Policy) -> DataFrame:
     Every bin also carries its feature's stability index and that index's part in its group's.
     """
     rules = policy.monitoring
-    group = case({one_of("variable", names): literal(g) for g, names in rules.feature_groups.items()})
+    groups = rules.feature_groups.items()
+    group = case({one_of("variable", features): literal(name) for name, features in groups})
     share, base_share = (percent(f"{s}.n_rows", f"{s}_total.n_rows") for s in ("own", "base"))
     # A single division of whole numbers, so that a lift exactly on a bound raises no alert.
-    lift = "try_divide(double(own.bads) * own_total.labelled, double(own.labelled) * own_total.bads)"
+    lift = "try_divide(1D * own.bads * own_total.labelled, 1D * own.labelled * own_total.bads)"
     bins = derive(
         against_baseline(counts),
         feature="variable",
@@ -119,7 +123,8 @@ def feature_psi(drift: DataFrame) -> DataFrame:
 def with_coefficients(drift: DataFrame, rows: DataFrame) -> DataFrame:
     """Add each severity share's effective weight in the score: the mean median of its bucket."""
     means = {
-        share: f"avg({units(median, 2)}) / 100" for share, median in zip(SHARES, MEDIANS, strict=True)
+        share: f"avg({units(median, 2)}) / 100"
+        for share, median in zip(SHARES, MEDIANS, strict=True)
     }
     coefficients = melt(aggregate(rows, [], **means), SHARES, []).selectExpr(
         "variable AS feature", "value AS coefficient"

@@ -14,7 +14,8 @@ _RATE_TYPE = "DECIMAL(18, 10)"
 def clean_quotes(fx_quotes: DataFrame, policy: Policy) -> DataFrame:
     """The quotes into USD that the policy uses, each with its rate and its ``problem``, if any."""
     wanted = [
-        f"from_currency = {literal(currency.quoted_as)} AND rate_type = {literal(currency.rate_type)}"
+        f"from_currency = {literal(currency.quoted_as)}"
+        f" AND rate_type = {literal(currency.rate_type)}"
         for currency in policy.currency.foreign
     ]
     wanted.append(f"from_currency = {literal(policy.currency.local)}")
@@ -54,9 +55,9 @@ def daily_rates(quotes: DataFrame, policy: Policy) -> DataFrame:
         f"explode(sequence(valid_from, least(valid_to, {as_of}))) AS rate_date",
         "struct(valid_from, rate) AS quote",
     )
-    days = aggregate(
-        union_all([calendar, quoted_days]), ["currency", "rate_date"], quoted="max(quote).rate"
-    )
+    # Quotes do not grow with the business, and one shuffle by currency serves all that follows.
+    series_days = union_all([calendar, quoted_days]).repartition("currency")
+    days = aggregate(series_days, ["currency", "rate_date"], quoted="max(quote).rate")
     frame = "PARTITION BY currency ORDER BY rate_date ROWS BETWEEN UNBOUNDED PRECEDING AND"
     rate_before = f"last(quoted) IGNORE NULLS OVER ({frame} CURRENT ROW)"
     first_rate = f"first(quoted) IGNORE NULLS OVER ({frame} UNBOUNDED FOLLOWING)"
@@ -138,7 +139,8 @@ def _convert(rated: DataFrame, policy: Policy) -> DataFrame:
         if currency.fallback_rate
     }
     rate = f"coalesce(_rate, CAST({case(fallbacks)} AS {_RATE_TYPE}))"
-    multiplies = one_of("currency", (currency.code for currency in foreign if currency.usd_per_unit))
+    multiplying = [currency.code for currency in foreign if currency.usd_per_unit]
+    multiplies = one_of("currency", multiplying)
     usd = case(
         {f"{rate} IS NULL": "amount", multiplies: f"round(amount * {rate}, 2)"},
         f"round(try_divide(amount, {rate}), 2)",

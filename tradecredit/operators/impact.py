@@ -10,8 +10,7 @@ from tradecredit.functions.numeric import exact, exact_mean, exact_sum, percent,
 from tradecredit.functions.sql import aggregate, derive
 from tradecredit.operators.categories import with_own_ceiling
 from tradecredit.operators.markets import IS_OVERLAID
-from tradecredit.operators.skew import running_totals
-from tradecredit.runtime import materialize
+from tradecredit.operators.skew import ready_to_probe, running_totals
 
 IS_CAPPED = "final_limit < credit_limit"
 
@@ -103,9 +102,10 @@ def reductions(decisions: DataFrame, top: DataFrame, limits: DataFrame) -> DataF
 def rank_reductions(capped: DataFrame) -> DataFrame:
     """Number all of each month's ``reductions`` from the largest, as ``reduction_rank``."""
     largest_first = ["-reduction_usd", "customer_id"]
-    ranked = running_totals(materialize(capped), ["month"], largest_first, rank="1")
+    ranked = running_totals(ready_to_probe(capped), ["month"], largest_first, rank="1")
     details = (name for name in capped.columns if name not in _CUSTOMER_MONTH)
-    return ranked.selectExpr("month", "customer_id", "int(running_rank) AS reduction_rank", *details)
+    rank = "int(running_rank) AS reduction_rank"
+    return ranked.selectExpr("month", "customer_id", rank, *details)
 
 
 def largest_reductions(capped: DataFrame, count: int = 50) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tradecredit.functions.months import month_number, months_around
 from tradecredit.functions.numeric import compare_ratio, dollars, ratio
 from tradecredit.functions.sql import aggregate, derive, literal, union_all
-from tradecredit.operators.skew import partition_for_growth
+from tradecredit.operators.skew import partition_for_work
 from tradecredit.policy import AMOUNT_HORIZONS, LABEL_AMOUNTS, LABEL_HORIZONS, LABELS, Policy
 
 LABEL_COLUMNS = LABELS + LABEL_AMOUNTS
@@ -61,7 +61,7 @@ def default_labels(scored: DataFrame, activity: DataFrame, policy: Policy) -> Da
     outcomes = activity.where("billed_cents IS NOT NULL").selectExpr(
         "customer_id", f"{month_number('month')} AS month_no", "billed_cents", "late_cents"
     )
-    timeline = partition_for_growth(union_all([wanted, outcomes]), "customer_id")
+    timeline = partition_for_work(union_all([wanted, outcomes]), "customer_id")
     labelled = with_labels(timeline, policy).where("vintage IS NOT NULL")
     return labelled.selectExpr("customer_id", "add_months(vintage, 1) AS month", *LABEL_COLUMNS)
 

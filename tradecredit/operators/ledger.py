@@ -10,6 +10,8 @@ from tradecredit.operators.skew import HeavyKeys, lookup, running_totals
 from tradecredit.policy import Policy
 from tradecredit.sources.schemas import RAW_TABLES
 
+KEPT = "kept"
+
 
 def receivables(installments: DataFrame, policy: Policy) -> DataFrame:
     """The installments that a customer owes or owed, as opposed to advances and write-offs."""
@@ -43,13 +45,20 @@ def usd_ledger(
     return convert_at_daily_rate(admitted, rates, "billing_date", policy)
 
 
-def ledger_exclusions(installments: DataFrame, orders: DataFrame, policy: Policy) -> DataFrame:
-    """Per debtor, how many installments the ledger keeps and how many each rule is first to drop."""
+def screen_installments(
+    installments: DataFrame, orders: DataFrame, policy: Policy, heavy_orders: HeavyKeys = None
+) -> DataFrame:
+    """Every installment with its order's customer, and as ``outcome`` the first rule it fails."""
     rules = _admission_rules(policy).items()
-    outcome = case({f"({rule}) IS NOT TRUE": literal(name) for name, rule in rules}, "'kept'")
+    outcome = case({f"({rule}) IS NOT TRUE": literal(name) for name, rule in rules}, literal(KEPT))
+    return derive(_with_orders(installments, orders, heavy_orders), outcome=outcome)
+
+
+def ledger_exclusions(installments: DataFrame, orders: DataFrame, policy: Policy) -> DataFrame:
+    """Per debtor, how many installments the ledger keeps and how many each rule drops."""
     return aggregate(
-        _with_orders(installments, orders, heavy_orders=None),
-        ["debtor_id", f"{outcome} AS outcome"],
+        screen_installments(installments, orders, policy),
+        ["debtor_id", "outcome"],
         n_rows="count(*)",
         invoices="count(DISTINCT order_id)",
     )
@@ -65,7 +74,7 @@ def _admission_rules(policy: Policy) -> dict[str, str]:
         "intercompany": is_third_party("customer_name", rules.intercompany_prefixes),
         "undated_order": "order_is_dated",
         "no_amount": "amount IS NOT NULL",
-        "paid_early": f"coalesce(datediff(baseline_date, paid_date) < {rules.prepayment_days}, true)",
+        "paid_early": f"coalesce(datediff(baseline_date, paid_date), 0) < {rules.prepayment_days}",
     }
 
 

@@ -65,7 +65,7 @@ def export_decisions(
 def apply_ceilings(
     decisions: DataFrame, ceilings: DataFrame, quotes: DataFrame, policy: Policy
 ) -> DataFrame:
-    """Set the final limits: each credit limit or the group's ceiling, whichever is known and lower."""
+    """Set the final limits: the lower of credit limit and group ceiling, or the one known."""
     caps = ceilings.select("customer_id", "month", "group_ceiling")
     capped = with_local_rate(decisions.join(caps, ["customer_id", "month"], "left"), quotes, policy)
     local_ceiling = rounded(f"{exact('group_ceiling', 2)} * local_rate", 4)

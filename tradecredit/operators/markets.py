@@ -50,7 +50,7 @@ def overlay_markets(
 
 
 def propagate_identity(decisions: DataFrame, cross_market: DataFrame) -> DataFrame:
-    """Mark a customer that the feed knows as shared in all its months, even those the feed skips."""
+    """Mark a customer that the feed knows as shared in all its months, even the skipped ones."""
     accounts = aggregate(cross_market, ["customer_id"], _account="max(domestic_id)")
     return derive(
         decisions.join(accounts, "customer_id", "left"),
@@ -60,7 +60,7 @@ def propagate_identity(decisions: DataFrame, cross_market: DataFrame) -> DataFra
 
 
 def inherit_group_limit(decisions: DataFrame, heavy_groups: HeavyKeys = None) -> DataFrame:
-    """Let export-only members take the highest combined limit of their group; flag ``inherited``."""
+    """Let export-only members take their group's highest combined limit; flag ``inherited``."""
     overlaid = {
         "_any": f"bool_or({IS_OVERLAID})",
         "_limit": f"max(IF({IS_OVERLAID}, credit_limit, NULL))",
@@ -93,7 +93,8 @@ def combine_markets(
     # Many customers may share one tax id, so they look up its months as one calendar-sized list.
     figures = "struct(reference_month AS month, domestic_id, domestic_score, domestic_limit)"
     months = aggregate(domestic, ["tax_id"], months=f"collect_list({figures})")
-    shared = lookup(tax_ids, months, ["tax_id"]).selectExpr("customer_id", "tax_id", "inline(months)")
+    matched = lookup(tax_ids, months, ["tax_id"])
+    shared = matched.selectExpr("customer_id", "tax_id", "inline(months)")
 
     export = decisions.select(*_CUSTOMER_MONTH, "adjusted_score", "credit_limit")
     combined = derive(

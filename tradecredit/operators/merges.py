@@ -6,9 +6,10 @@ source must hold each key once; stored tables check that before they merge.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tradecredit.functions.sql import derive
+from tradecredit.functions.sql import all_of
 
 
 def merge_insert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,11 +31,11 @@ def merge_update(
 ) -> DataFrame:
     """Overwrite ``columns``, even with nulls, on the matching rows for which ``when`` holds."""
     columns = list(columns)
-    changes = source.selectExpr(f"{_key(keys)} AS _key", f"struct({', '.join(columns)}) AS _new")
-    matched = derive(target, _key=_key(keys)).join(changes, "_key", "left")
+    changes = source.selectExpr(*_as_other(keys), f"struct({', '.join(columns)}) AS _new")
     applies = f"_new IS NOT NULL AND ({when})"
-    updated = {name: f"IF({applies}, _new.{name}, {name})" for name in columns}
-    return derive(matched, **updated).drop("_key", "_new")
+    updated = {name: f"IF({applies}, _new.{name}, {name}) AS {name}" for name in columns}
+    matched = target.join(changes, _same_key(keys), "left")
+    return matched.selectExpr(*(updated.get(name, name) for name in target.columns))
 
 
 def merge_refresh(
@@ -44,10 +45,13 @@ def merge_refresh(
     return merge_update(target, source, keys, columns).unionByName(_without(source, target, keys))
 
 
-def _key(keys: Sequence[str]) -> str:
-    return f"struct({', '.join(keys)})"
+def _as_other(keys: Sequence[str]) -> list[str]:
+    return [f"{key} AS _other_{key}" for key in keys]
+
+
+def _same_key(keys: Sequence[str]) -> Column:
+    return F.expr(all_of(f"{key} <=> _other_{key}" for key in keys))
 
 
 def _without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    taken = others.selectExpr(f"{_key(keys)} AS _key")
-    return derive(rows, _key=_key(keys)).join(taken, "_key", "left_anti").drop("_key")
+    return rows.join(others.selectExpr(*_as_other(keys)), _same_key(keys), "left_anti")

@@ -74,7 +74,7 @@ def _candidate_cuts(values: DataFrame, label: str, constraints: BinningConstrain
     Stop 0 lies before all values, stop i at the i-th cut, and the last stop after all values.
     """
     known = values.where(f"value IS NOT NULL AND {label} IS NOT NULL")
-    counts = count_values(known, ["variable"], "value", bads=f"count_if({label} = 1)")
+    counts = materialize(count_values(known, ["variable"], "value", bads=f"count_if({label} = 1)"))
     inner = even_steps(constraints.candidate_bins)[1:-1]
     cuts = quantiles_of_counts(counts, ["variable"], inner).selectExpr(
         "variable", f"transform(quantiles, q -> round(q, {constraints.cut_decimals})) AS cuts"

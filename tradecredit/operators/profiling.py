@@ -54,4 +54,5 @@ def with_band_scenarios(
     rows: DataFrame, score: str, scenarios: Mapping[str, tuple[float, float]]
 ) -> DataFrame:
     """Add ``band_<name>``: the band that each row would get under each named pair of cuts."""
-    return derive(rows, **{f"band_{name}": by_band(score, cuts) for name, cuts in scenarios.items()})
+    bands = {f"band_{name}": by_band(score, cuts) for name, cuts in scenarios.items()}
+    return derive(rows, **bands)

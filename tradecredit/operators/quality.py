@@ -148,7 +148,7 @@ def integration_checks(decisions: DataFrame, cross_market: DataFrame) -> DataFra
 
 
 def label_coverage(labels: DataFrame, horizons: Sequence[int] = (1, 6)) -> DataFrame:
-    """Per month: bad, good and unlabelled customers at each horizon, and the first month's amounts."""
+    """Per month: bad, good and unlabelled customers at each horizon, and the one-month amounts."""
     outcomes = {"bads": "= 1", "goods": "= 0", "unlabelled": "IS NULL"}
     return aggregate(
         labels,

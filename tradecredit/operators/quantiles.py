@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 
 from tradecredit.functions.numeric import interpolate
 from tradecredit.functions.sql import aggregate, array_of, derive
-from tradecredit.operators.skew import running_totals
-from tradecredit.runtime import materialize
+from tradecredit.operators.skew import ready_to_probe, running_totals
 
 Probability = Fraction | float
 
@@ -27,7 +26,7 @@ def even_steps(parts: int) -> list[Fraction]:
 def count_values(rows: DataFrame, by: Sequence[str], value: str, /, **measures: str) -> DataFrame:
     """Each group's distinct values as ``value``, null included, with their number of rows ``n``."""
     keys = [*by, f"nanvl(double({value}), NULL) AS value"]
-    return materialize(aggregate(rows, keys, n="count(*)", **measures))
+    return aggregate(rows, keys, n="count(*)", **measures)
 
 
 def exact_quantiles(
@@ -42,18 +41,25 @@ def quantiles_of_counts(
     by: Sequence[str],
     probabilities: Sequence[Probability],
     list_up_to: int = 0,
+    /,
+    **measures: str,
 ) -> DataFrame:
     """Per group, the array ``quantiles`` of the non-null values, and their number ``n_distinct``.
 
     Quantile p lies at position p * (n - 1) of the n sorted values, interpolated linearly. A group
-    with at most ``list_up_to`` distinct values also lists them in ``few_values``.
+    with at most ``list_up_to`` distinct values also lists them in ``few_values``. Any
+    ``measures`` of the counts are aggregated along.
     """
-    ranked = running_totals(counts.where("value IS NOT NULL"), by, ["value"], rows="n", values="1")
+    known = ready_to_probe(counts.where("value IS NOT NULL"))
+    ranked = running_totals(known, by, ["value"], rows="n", values="1")
+    if list_up_to:
+        few = f"collect_list(value) FILTER (WHERE total_values <= {list_up_to})"
+        measures["few_values"] = f"sort_array({few})"
     neighbours = aggregate(
         ranked,
         by,
         n_distinct="count(*)",
-        few_values=f"sort_array(collect_list(value) FILTER (WHERE total_values <= {list_up_to}))",
+        **measures,
         quantiles=array_of(_neighbours(probability) for probability in probabilities),
     )
     between = interpolate("at.low", "at.high", "at.steps", "at.out_of")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tradecredit.functions.grades import by_band
 from tradecredit.functions.numeric import exact, from_units, ratio, rounded, units
-from tradecredit.functions.sql import aggregate, derive, literal
+from tradecredit.functions.sql import derive, literal
 from tradecredit.operators.customers import with_group
 from tradecredit.operators.fx import with_local_rate
 from tradecredit.policy import MEDIANS, SHARES, Policy
@@ -38,7 +38,7 @@ def with_own_score(benchmarked: DataFrame, policy: Policy) -> DataFrame:
 
 
 def with_adjusted_score(benchmarked: DataFrame, policy: Policy) -> DataFrame:
-    """Blend own and portfolio score into the ``adjusted_score`` and ``band`` of the next ``month``."""
+    """Blend own and portfolio score into ``adjusted_score`` and ``band`` for the next ``month``."""
     weight = units("history_weight", 4)
     portfolio = f"coalesce(portfolio_score, {literal(policy.score.fallback_score)})"
     blend = f"{weight} * {units('score', 6)} + (10000 - {weight}) * {units(portfolio, 6)}"
@@ -57,12 +57,3 @@ def with_limit_inputs(
     rated = with_local_rate(with_group(rows, owners), quotes, policy)
     local = rounded(f"{exact('exposure', 4)} * local_rate", 2)
     return derive(rated, exposure_local=f"coalesce({local}, 0D)").drop("local_rate")
-
-
-def customer_identities(activity: DataFrame, orders: DataFrame, countries: DataFrame) -> DataFrame:
-    """Each ledger customer's ``country``, and its name on the last of its orders in the ledger."""
-    last_orders = aggregate(activity, ["customer_id"], order_id="max(last_order_id)")
-    names = last_orders.join(orders.select("order_id", "customer_name"), "order_id")
-    return names.join(countries, "customer_id", "left").select(
-        "customer_id", "customer_name", "country"
-    )

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 
 from tradecredit.functions.months import month_number, month_start, numbered_month
 from tradecredit.functions.numeric import dollars, exact, ratio, rounded, units
-from tradecredit.functions.sql import aggregate, case, derive, literal, union_all
+from tradecredit.functions.sql import aggregate, case, derive, literal
 from tradecredit.operators.aging import oldest_age
 from tradecredit.operators.exposure import with_exposure, with_payment_term
 from tradecredit.operators.labels import with_labels
-from tradecredit.operators.quantiles import quantiles_of_counts
-from tradecredit.operators.skew import partition_for_growth
+from tradecredit.operators.quantiles import count_values, quantiles_of_counts
+from tradecredit.operators.skew import partition_for_work
 from tradecredit.policy import FRACTIONS, MEDIANS, SEVERITY_BUCKETS, SHARES, Policy
-from tradecredit.runtime import materialize
 
 _WEIGHTS = tuple(f"weight_{bucket}" for bucket in SEVERITY_BUCKETS)
 
@@ -36,7 +35,7 @@ def customer_history(activity: DataFrame, policy: Policy, since: date | None = N
             *policy.limits.term_months_back,
         )
         activity = activity.where(f"month >= {literal(month_start(since, -months_back))}")
-    timeline = _timeline(partition_for_growth(activity, "customer_id"), policy, first)
+    timeline = _timeline(partition_for_work(activity, "customer_id"), policy, first)
     for add_columns in (with_exposure, with_payment_term, with_labels):
         timeline = add_columns(timeline, policy)
     profile = derive(
@@ -54,29 +53,23 @@ def customer_history(activity: DataFrame, policy: Policy, since: date | None = N
     )
 
 
-def severity_distribution(history: DataFrame) -> DataFrame:
-    """Customers and their months per vintage, bucket and overdue percent: all a benchmark needs.
+def severity_buckets(history: DataFrame) -> DataFrame:
+    """Per vintage and bucket: its customers' exact ``median`` overdue percent, and their months.
 
     The ``weight`` columns add up billed months times each share, in hundredths of a percent.
+    Customers below every bucket count toward those too, under a null bucket.
     """
-    weights = {
-        weight: f"sum(months_billed * {units(share, 2)})"
-        for weight, share in zip(_WEIGHTS, SHARES, strict=True)
+    by = ["vintage", "bucket"]
+    months = {
+        "months_defaulted": "sum(months_defaulted)",
+        **{
+            weight: f"sum(months_billed * {units(share, 2)})"
+            for weight, share in zip(_WEIGHTS, SHARES, strict=True)
+        },
     }
-    return aggregate(
-        history,
-        ["vintage", "bucket", "IF(bucket IS NULL, NULL, overdue_pct) AS value"],
-        n="count(*)",
-        months_defaulted="sum(months_defaulted)",
-        **weights,
-    )
-
-
-def severity_medians(distribution: DataFrame) -> DataFrame:
-    """The exact ``median`` overdue percent of the customers in each vintage and bucket."""
-    middles = quantiles_of_counts(distribution, ["vintage", "bucket"], [0.5])
-    median = rounded(exact("quantiles[0]", 3), 2)
-    return middles.selectExpr("vintage", "bucket", f"{median} AS median")
+    counts = count_values(history, by, "IF(bucket IS NULL, 0, overdue_pct)", **months)
+    middles = quantiles_of_counts(counts, by, [0.5], **{name: f"sum({name})" for name in months})
+    return middles.selectExpr(*by, f"{rounded(exact('quantiles[0]', 3), 2)} AS median", *months)
 
 
 def portfolio_benchmark(history: DataFrame, policy: Policy) -> DataFrame:
@@ -85,14 +78,13 @@ def portfolio_benchmark(history: DataFrame, policy: Policy) -> DataFrame:
     That score is the expected severity of a defaulted month. It stands in for the history that a
     new customer lacks, and falls back to the policy's score while a bucket is empty.
     """
-    distribution = materialize(severity_distribution(history))
     vintages = aggregate(
-        union_all([distribution, severity_medians(distribution)]),
+        severity_buckets(history),
         ["vintage"],
         **{f"median_{k}": f"max(IF(bucket = {k}, median, NULL))" for k in SEVERITY_BUCKETS},
         **{weight: f"sum({weight})" for weight in _WEIGHTS},
         defaulted="100 * sum(months_defaulted)",
-        buckets="count(median)",
+        buckets="count(bucket)",
     )
     severity = " + ".join(
         f"{weight} * {exact(median, 2)}" for weight, median in zip(_WEIGHTS, MEDIANS, strict=True)
@@ -124,7 +116,7 @@ def _timeline(activity: DataFrame, policy: Policy, first_month_no: str) -> DataF
     aged = derive(
         derive(numbered, age=f"explode(sequence(0, {last_age}))"),
         month_no="month_no + age",
-        overdue_cents="overdue_by_age[age]",
+        overdue_cents="coalesce(overdue_by_age[age], 0)",
     ).where(f"age = 0 OR month_no >= {first_month_no}")
     month_percent = ratio("overdue_cents", "net_cents", 2, times=100)
     aged = derive(aged, percent=f"IF(net_cents > 0 AND overdue_cents > 0, {month_percent}, 0)")
@@ -135,7 +127,7 @@ def _timeline(activity: DataFrame, policy: Policy, first_month_no: str) -> DataF
         "invoices": f"sum(invoices) {counted}",
         "total_cents": f"sum(net_cents) {counted}",
         "overdue_cents": f"sum(overdue_cents) {counted}",
-        "any_overdue": f"max(int(late_invoices_by_age[age] > 0)) {counted}",
+        "any_overdue": f"max(IF(late_invoices_by_age[age] > 0, 1, 0)) {counted}",
         "destination_mark": f"max(destination_mark) {counted}",
         "months_billed": f"count(*) {counted}",
         "months_defaulted": "count(month_bucket)",

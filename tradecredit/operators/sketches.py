@@ -46,7 +46,8 @@ def approx_baseline_quantiles(rows: DataFrame, policy: Policy) -> DataFrame:
         edges=f"percentile_approx(value, {steps}, {_RANK_ACCURACY})",
     )
     listed = sketched.selectExpr("feature", "n_values", "posexplode(edges) AS (step, edge)")
-    return listed.selectExpr("feature", f"int(rint(100 * {steps}[step])) AS pct", "n_values", "edge")
+    percentile = f"int(rint(100 * {steps}[step]))"
+    return listed.selectExpr("feature", f"{percentile} AS pct", "n_values", "edge")
 
 
 def approx_category_reach(orders: DataFrame, first: date, last: date, policy: Policy) -> DataFrame:
@@ -95,7 +96,8 @@ def approx_discrimination(rows: DataFrame, policy: Policy) -> DataFrame:
         grid=f"array_distinct(percentile_approx(value, {steps}, {_RANK_ACCURACY}))",
     )
     # One grid of fixed length per monitored feature and calendar month.
-    placed = count_edges_below(values.join(F.broadcast(grids), by), "grid", "value", _GRID_STEPS + 1)
+    gridded = values.join(F.broadcast(grids), by)
+    placed = count_edges_below(gridded, "grid", "value", _GRID_STEPS + 1)
     graded = derive(placed, grade="2 * edges_below + int(get(grid, edges_below) <=> value)")
     power = ranking_power(rank_outcomes(graded, by, "grade", "label"), by)
     return power.where("goods > 0").selectExpr(

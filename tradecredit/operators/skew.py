@@ -5,7 +5,7 @@ though, sends all rows of a key to one task. Each function here leaves ordinary
 path and takes the few heavy ones along a path that spreads them. Both paths give the same rows.
 
 Unless the caller passes ``heavy``, finding the heavy keys costs a pass over the key column, so the
-input should be a scan or a materialized table.
+input should be a scan or ``ready_to_probe``.
 """
 
 from collections.abc import Sequence
@@ -30,17 +30,26 @@ def heavy_keys(rows: DataFrame, key: str) -> list[Scalar]:
     Only the heaviest are listed, which bounds what is broadcast for them. Any other key holds less
     than a 2000th of the rows and takes the ordinary path.
     """
-    most_rows = int(rows.sparkSession.conf.get(ROWS_PER_KEY, _DEFAULT_ROWS_PER_KEY))
-    # An input that is no larger than one task's share of rows is not worth a pass.
-    if input_bytes(rows) <= most_rows * _BYTES_PER_STORED_ROW:
+    if _is_small(rows):
         return []
-    too_large = aggregate(rows, [key], key_rows="count(*)").where(f"key_rows > {most_rows}")
+    too_large = aggregate(rows, [key], key_rows="count(*)").where(f"key_rows > {_most_rows(rows)}")
     return [row[0] for row in too_large.orderBy(F.desc("key_rows")).take(_MOST_HEAVY_KEYS)]
 
 
-def partition_for_growth(rows: DataFrame, key: str) -> DataFrame:
-    """Partition rows that are about to multiply, keeping Spark from packing them by present size."""
-    return rows.repartition(_shuffle_partitions(rows), key)
+def ready_to_probe(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows`` if ``heavy_keys`` would otherwise compute them a second time."""
+    return rows if _is_small(rows) else materialize(rows)
+
+
+def partition_for_work(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that cost much more than their size suggests, such as those about to multiply.
+
+    Left to itself Spark would pack them into tasks by that size.
+    """
+    partitions = _shuffle_partitions(rows)
+    if _is_small(rows):
+        partitions = min(partitions, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(partitions, *keys)
 
 
 def lookup(
@@ -72,7 +81,7 @@ def with_group_totals(
     heavy = heavy_keys(rows, by[0]) if heavy is None else heavy
     windows = {name: f"{sql} OVER (PARTITION BY {', '.join(by)})" for name, sql in totals.items()}
     if not heavy:
-        return derive(rows, **windows)
+        return derive(partition_for_work(rows, *by), **windows)
     light_rows, heavy_rows = _split(materialize(rows), by[0], heavy)
     heavy_rows = derive(heavy_rows, _group=f"struct({', '.join(by)})")
     in_place = heavy_rows.join(F.broadcast(aggregate(heavy_rows, ["_group"], **totals)), "_group")
@@ -100,6 +109,15 @@ def running_totals(
     return _accumulate(light_rows, by, order, counts).unionByName(spread)
 
 
+def _most_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(ROWS_PER_KEY, _DEFAULT_ROWS_PER_KEY))
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the whole input is no larger than what one key may hold."""
+    return input_bytes(rows) <= _most_rows(rows) * _BYTES_PER_STORED_ROW
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

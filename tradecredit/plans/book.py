@@ -56,7 +56,8 @@ class CreditBook:
 
     @stage
     def orders(self) -> DataFrame:
-        raw = (self.extract[name] for name in ("sales_orders", "order_due_dates", "payment_methods"))
+        names = ("sales_orders", "order_due_dates", "payment_methods")
+        raw = (self.extract[name] for name in names)
         return orders.latest_orders(*raw, self.policy)
 
     @stage
@@ -95,22 +96,21 @@ class CreditBook:
     @stage
     def master(self) -> DataFrame:
         channels = customers.latest_channels(self.extract["sales_channels"])
-        return materialize(customers.customer_master(self.receivables, self.orders, channels))
+        screened = ledger.screen_installments(
+            self.receivables, self.orders, self.policy, self.heavy_orders
+        )
+        return materialize(customers.customer_master(screened, channels))
 
     @stage
-    def countries(self) -> DataFrame:
-        return customers.payer_countries(self.master).select("customer_id", "country")
+    def identities(self) -> DataFrame:
+        located = customers.with_payer_country(self.master)
+        return located.selectExpr("customer_id", "ledger_name AS customer_name", "country")
 
     @stage
     def activity(self) -> DataFrame:
         """The ledger folded per customer and month: the one pass that features and labels need."""
         return materialize(aging.monthly_activity(self.ledger, self.unbilled, self.policy))
 
-    @stage
-    def identities(self) -> DataFrame:
-        countries = self.countries
-        return materialize(scoring.customer_identities(self.activity, self.orders, countries))
-
     @stage
     def history(self) -> DataFrame:
         return severity.customer_history(self.activity, self.policy)
@@ -122,7 +122,7 @@ class CreditBook:
 
     @stage
     def benchmark(self) -> DataFrame:
-        return materialize(severity.portfolio_benchmark(self.history, self.policy))
+        return severity.portfolio_benchmark(self.history, self.policy)
 
     @stage
     def scores(self) -> DataFrame:

@@ -144,8 +144,8 @@ def _sample(spark: SparkSession, folder: str, policy: Policy, *columns: str) ->
     """Write down what a study will read several times; other columns are never computed."""
     book = CreditBook.open(spark, folder, policy)
     if "country" in columns:
-        scores, countries = concurrently(spark, lambda: book.scores, lambda: book.countries)
-        panel = scores.join(countries, "customer_id", "left")
+        scores, identities = concurrently(spark, lambda: book.scores, lambda: book.identities)
+        panel = scores.join(identities, "customer_id", "left")
     else:
         panel = book.scores
     sample = labelled_sample(panel, policy)

@@ -7,11 +7,12 @@ from tradecredit.jobs import studies
 from tradecredit.jobs.decisions import store_decisions
 from tradecredit.jobs.features import store_features
 from tradecredit.operators import audit, quality, severity
+from tradecredit.operators.skew import ready_to_probe
 from tradecredit.plans.book import CreditBook
 from tradecredit.policy import Policy
 from tradecredit.queries import DEFAULT_POLICY
 from tradecredit.queries.limits import store_final_decisions
-from tradecredit.runtime import concurrently, materialize
+from tradecredit.runtime import concurrently
 from tradecredit.sources.extract import Extract
 from tradecredit.sources.warehouse import Warehouse
 
@@ -33,6 +34,12 @@ def decision_checks(spark: SparkSession, folder: str, policy: Policy = DEFAULT_P
     return store_decisions(book, warehouse)["checks"]
 
 
+def feed_reach(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """How many decisions and customers the domestic market's feed will touch, and when."""
+    book = CreditBook.open(spark, folder, policy)
+    return quality.feed_reach(book.labels, book.extract["cross_market"])
+
+
 def integration_checks(
     spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -62,7 +69,7 @@ def exposure_installments(
     book, vintage = CreditBook.open(spark, folder, policy), policy.last_vintage
     billed, audited = concurrently(
         spark,
-        lambda: materialize(audit.billed_in_span(book.ranked_ledger, vintage, policy)),
+        lambda: ready_to_probe(audit.billed_in_span(book.ranked_ledger, vintage, policy)),
         lambda: severity.customer_history(book.activity, policy, vintage),
     )
     return audit.exposure_installments(billed, audited, vintage)

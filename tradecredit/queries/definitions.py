@@ -24,7 +24,7 @@ def has_definition(name: str) -> bool:
 
 
 def definition(name: str) -> str:
-    """One statement that computes ``name`` from the raw tables, registered under their own names."""
+    """One statement that computes ``name`` from views named after the raw tables."""
     return _statement(name, DEFAULT_POLICY.as_of, {})
 
 

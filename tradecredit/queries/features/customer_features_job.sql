@@ -1,7 +1,6 @@
 WITH names AS (
     SELECT customer_id, arg_max(customer_name, order_id) AS customer_name
     FROM installment_ledger
-    WHERE opened_date IS NOT NULL
     GROUP BY ALL
 )
 SELECT customer_id, vintage, customer_name, country, total_amount, overdue_amount, overdue_pct,

@@ -11,7 +11,7 @@ from tradecredit.sources.jdbc import DatabaseQuery
 
 
 def fx_quotes_clean(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The exchange quotes that the jobs use, with their rates read and the unusable ones flagged."""
+    """The exchange quotes that the jobs use, with rates read and the unusable ones flagged."""
     return CreditBook.open(spark, folder, policy).quotes
 
 

@@ -117,7 +117,8 @@ def score_stability(spark: SparkSession, folder: str, policy: Policy = DEFAULT_P
 
 def band_metrics(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each band's population, bad rate and share of defaults against the baseline."""
-    return ModelMonitor(CreditBook.open(spark, folder, policy).integrated_scores, policy).band_metrics
+    scores = CreditBook.open(spark, folder, policy).integrated_scores
+    return ModelMonitor(scores, policy).band_metrics
 
 
 def band_migrations(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

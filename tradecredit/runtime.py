@@ -1,4 +1,4 @@
-"""What the jobs need from their Spark session: settings, shared scratch space and parallel steps."""
+"""What jobs need from their Spark session: settings, shared scratch space and parallel steps."""
 
 import tempfile
 import uuid

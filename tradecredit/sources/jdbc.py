@@ -19,5 +19,8 @@ class DatabaseQuery:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        options = {**self.options, "url": self.url, "query": self.query}
-        return spark.read.format("jdbc").options(**options).load()
+        """The query's rows, fetched in parallel if the options name a ``partitionColumn``."""
+        # Spark can only partition a table, so the query then poses as one.
+        in_parallel = "partitionColumn" in self.options
+        source = {"dbtable": f"({self.query}) listed"} if in_parallel else {"query": self.query}
+        return spark.read.format("jdbc").options(**self.options, url=self.url, **source).load()

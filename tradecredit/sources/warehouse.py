@@ -1,10 +1,11 @@
-"""Stored tables: Parquet folders that can be merged into, and that a stop cannot leave half written.
+"""Stored tables: Parquet folders that can be merged into, and that no stop leaves half written.
 
 A write puts the months that it changes into a new ``load-*`` folder, and then publishes a small
 index that names the folder holding each month. Until then readers see the table as it was. No file
 is ever overwritten or removed, and months that a write does not touch are not rewritten.
 """
 
+import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable
@@ -20,10 +21,12 @@ from tradecredit.sources.files import Folder, VersionedRecord
 from tradecredit.sources.schemas import conform
 from tradecredit.sources.tables import TableSpec
 
-# The as-of dates of the runs that added a row and that last changed it, and the time of that change.
+log = logging.getLogger(__name__)
+
+# The as-of dates of the runs that added a row and last changed it, and the time of that change.
 AUDIT_COLUMNS = {"first_run_date": "date", "run_date": "date", "updated_at": "timestamp"}
 
-# A load made from less input than this is not split into a folder per month: the files would be tiny.
+# A load from less input than this is not split into a folder per month: its files would be tiny.
 MONTH_FOLDERS_FROM = "spark.tradecredit.monthFoldersFromBytes"
 _DEFAULT_MONTH_FOLDERS_FROM = str(1 << 30)
 
@@ -91,7 +94,7 @@ class StoredTable:
         self._merge(source, run_date, partial(merge_refresh, columns=[*columns, *_CHANGE_STAMPS]))
 
     def update(self, source: DataFrame, columns: Iterable[str], run_date: date) -> None:
-        """Change ``columns`` of matching rows and add nothing. The source needs only these and keys."""
+        """Change ``columns`` of matching rows and add none. The source needs just them and keys."""
         version, loads = self._state()
         columns = list(columns)
         changes = materialize(self._stamp(source, run_date, [*self.spec.keys, *columns]))
@@ -134,14 +137,18 @@ class StoredTable:
 
     def _checked_months(self, rows: DataFrame) -> list[date]:
         spec = self.spec
-        per_key = aggregate(rows, spec.keys, copies="count(*)", filed_under=f"max({spec.month})")
-        most_copies = dict(aggregate(per_key, ["filed_under"], copies="max(copies)").collect())
-        if None in most_copies:
+        per_key = aggregate(rows, spec.keys, copies="count(*)", latest=f"max({spec.month})")
+        months = aggregate(
+            per_key, ["latest AS month"], n_rows="sum(copies)", n_keys="count(*)"
+        ).collect()
+        if any(row.month is None for row in months):
             raise BadKeysError(f"rows for {spec.name} lack their {spec.month}")
-        repeating = sorted(str(month) for month, copies in most_copies.items() if copies > 1)
+        repeating = sorted(str(row.month) for row in months if row.n_rows > row.n_keys)
         if repeating:
             raise BadKeysError(f"rows for {spec.name} repeat a key in {', '.join(repeating)}")
-        return list(most_copies)
+        n_rows = sum(row.n_rows for row in months)
+        log.info("%s: %d rows in %d months, no repeated key", spec.name, n_rows, len(months))
+        return [row.month for row in months]
 
     def _write(self, rows: DataFrame) -> str:
         load = f"{_LOAD_PREFIX}{uuid.uuid4().hex}"

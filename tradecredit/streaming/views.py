@@ -42,7 +42,7 @@ class LiveView:
 
 
 def live_orders(book: CreditBook, warehouse: Warehouse) -> LiveView:
-    """The current row of every order. A stale row that arrives later never replaces a better one."""
+    """The current row of every order. A stale row that comes later never replaces a better one."""
     orders = current_versions(book.extract.stream("sales_orders"), book.policy).selectExpr(
         "order_id",
         "customer_id",
@@ -59,7 +59,7 @@ def live_orders(book: CreditBook, warehouse: Warehouse) -> LiveView:
 
 
 def live_overdue(book: CreditBook, warehouse: Warehouse) -> LiveView:
-    """Billed and overdue totals per customer and order month, against the orders known at the start."""
+    """Billed and overdue totals per customer and order month, for the orders known at the start."""
     orders, rates = concurrently(
         book.spark, lambda: materialize(book.orders), lambda: materialize(book.rates)
     )
