@@ -43,6 +43,16 @@ def test_an_empty_bucket_makes_the_portfolio_score_fall_back(spark):
     assert values(without_benchmark, "portfolio_score", "adjusted_score") == [(None, 0.20001)]
 
 
+def test_absurd_amounts_do_not_stop_a_run(spark):
+    cancelled_to_a_cent, enormous = (1, "2025-03", 0.01, 3e8), (2, "2025-03", 9e15, 2e15)
+    book = book_of(spark, **billed_months([cancelled_to_a_cent, enormous]))
+    decisions = book.final_decisions.where(MARCH)
+    assert keyed(decisions, "customer_id", "overdue_pct", "adjusted_score", "credit_limit") == {
+        1: pytest.approx((3e12, 3e10 * 0.3333, 3e8 * 0.9)),
+        2: pytest.approx((22.22, 0.274069, 9e15 * 1.1)),
+    }
+
+
 def test_an_invoice_ages_as_it_was_seen_at_each_month_end(spark):
     installments = [
         {"amount": 1, "due_date": "2025-01-20", "paid_date": "2025-01-17"},

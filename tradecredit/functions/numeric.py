@@ -3,6 +3,9 @@
 Rounded figures feed thresholds, so one wrong last digit can move a customer to another band. Money
 is therefore added as whole cents, and whatever gets rounded is computed in integers or decimals,
 halves away from zero. Tables hold the results as doubles.
+
+One absurd amount must not stop a whole run, so a product that would overflow 64 bits is computed in
+doubles instead. Only a sum beyond 9e16 dollars is an error.
 """
 
 from fractions import Fraction
@@ -23,8 +26,11 @@ def dollars(cents: str) -> str:
 
 
 def units(value: str, places: int) -> str:
-    """A double of ``places`` decimals as a whole number of its last digit: 12.34 becomes 1234."""
-    return f"CAST(rint({value} * 1e{places}) AS BIGINT)"
+    """A double of ``places`` decimals as a count of its last digit: 12.34 becomes 1234.
+
+    Whole doubles add and multiply exactly up to 2 ** 53, and cannot overflow beyond.
+    """
+    return f"rint({value} * 1e{places})"
 
 
 def from_units(whole: str, places: int, keep: int) -> str:
@@ -35,8 +41,7 @@ def from_units(whole: str, places: int, keep: int) -> str:
 def ratio(numerator: str, denominator: str, places: int, times: int = 1) -> str:
     """``times`` the quotient of two whole numbers, rounded; null if the denominator is 0.
 
-    The quotient is cut off one digit further, which loses nothing that rounding needs. Where that
-    would overflow, from about a trillion dollars, it is as exact as a double can be.
+    The quotient is cut off one digit further, which loses nothing that rounding needs.
     """
     scaled = f"try_multiply({numerator}, {times * 10 ** (places + 1)}L)"
     in_integers = from_units(f"{scaled} div ({denominator})", places + 1, places)
@@ -44,15 +49,25 @@ def ratio(numerator: str, denominator: str, places: int, times: int = 1) -> str:
     return f"IF({denominator} = 0, NULL, coalesce({in_integers}, {in_doubles}))"
 
 
+def sum_of_means(first: tuple[str, str], second: tuple[str, str], places: int) -> str:
+    """Two means in dollars, each given as its cents and its count, added and then rounded once."""
+    (cents, count), (other_cents, other_count) = first, second
+    joint = f"try_add(try_multiply({cents}, {other_count}), try_multiply({other_cents}, {count}))"
+    cut_off = f"try_multiply({joint}, {10 ** (places - 1)}) div ({count} * {other_count})"
+    in_doubles = f"round(({cents} / {count} + {other_cents} / {other_count}) / 100, {places})"
+    return f"coalesce({from_units(cut_off, places + 1, places)}, {in_doubles})"
+
+
 def percent(part: str, whole: str) -> str:
     """An unrounded percentage; null if ``whole`` is 0."""
     return f"try_divide(100D * ({part}), {whole})"
 
 
 def compare_ratio(numerator: str, denominator: str, operator: str, bound: float) -> str:
-    """Compare a quotient with ``bound`` without dividing. The denominator must be positive."""
+    """Compare a quotient with ``bound`` exactly. The denominator must be positive."""
     top, bottom = Fraction(str(bound)).as_integer_ratio()
-    return f"({numerator}) * {bottom} {operator} ({denominator}) * {top}"
+    crosswise = f"try_multiply({numerator}, {bottom}) {operator} try_multiply({denominator}, {top})"
+    return f"coalesce({crosswise}, try_divide({numerator}, {denominator}) {operator} {bound}D)"
 
 
 def exact_sum(value: str, places: int) -> str:

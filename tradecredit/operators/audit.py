@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tradecredit.functions.months import month_number, month_start
-from tradecredit.functions.numeric import dollars, exact, ratio
+from tradecredit.functions.numeric import dollars, exact, ratio, sum_of_means
 from tradecredit.functions.sql import aggregate, case, derive, literal, union_all
 from tradecredit.operators.limits import GROUP_MONTH, with_group_limit
 from tradecredit.operators.markets import IS_OVERLAID
@@ -153,9 +153,7 @@ def reconcile_exposure(
         n_unbilled="greatest(size(unbilled), 1)",
     )
     billing_alone = ratio("billed_cents", "100 * n_billed", 4)
-    both = ratio(
-        "billed_cents * n_unbilled + unbilled_cents * n_billed", "100 * n_billed * n_unbilled", 4
-    )
+    both = sum_of_means(("billed_cents", "n_billed"), ("unbilled_cents", "n_unbilled"), 4)
     recomputed = f"IF(billing_only, {billing_alone}, {both})"
     return summed.selectExpr(
         "customer_id",

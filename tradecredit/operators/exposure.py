@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tradecredit.functions.months import months_around
-from tradecredit.functions.numeric import ratio
+from tradecredit.functions.numeric import ratio, sum_of_means
 from tradecredit.functions.sql import case, derive, literal
 from tradecredit.policy import Policy
 
@@ -36,13 +36,12 @@ def with_exposure(timeline: DataFrame, policy: Policy) -> DataFrame:
         "_unbilled_months": f"greatest(count(unbilled_cents) {span}, 1)",
     }
     spanned = derive(timeline, **totals, billing_only="destination_mark = 0")
-    # Both means go over one denominator, so that their sum is rounded only once.
-    cents = "_billed * _unbilled_months + IF(billing_only, 0, _unbilled) * _billed_months"
+    unbilled = "IF(billing_only, 0, _unbilled)"
     return derive(
         spanned,
         mean_billing="_billed / (100 * _billed_months)",
         mean_unbilled="_unbilled / (100 * _unbilled_months)",
-        exposure=ratio(cents, "100 * _billed_months * _unbilled_months", 4),
+        exposure=sum_of_means(("_billed", "_billed_months"), (unbilled, "_unbilled_months"), 4),
     ).drop(*totals)
 
 

@@ -39,7 +39,7 @@ def sample_profile(sample: DataFrame, score: str, label: str) -> DataFrame:
 
 def monthly_bad_rate(labels: DataFrame, since: date) -> DataFrame:
     """Each month's one-month default rate, by customers and weighted by what they were billed."""
-    overdue, billed = (f"sum({units(amount, 2)})" for amount in ("overdue_1m", "billed_1m"))
+    overdue, billed = (f"sum(bigint({units(usd, 2)}))" for usd in ("overdue_1m", "billed_1m"))
     return aggregate(
         labels.where(f"month >= {literal(since)} AND bad_1m IS NOT NULL"),
         ["month"],

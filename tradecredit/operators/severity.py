@@ -1,11 +1,12 @@
 """How often and how badly customers were overdue, one by one and as a portfolio."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tradecredit.functions.months import month_number, month_start, numbered_month
-from tradecredit.functions.numeric import dollars, exact, ratio, rounded, units
+from tradecredit.functions.numeric import compare_ratio, dollars, exact, ratio, rounded, units
 from tradecredit.functions.sql import aggregate, case, derive, literal
 from tradecredit.operators.aging import oldest_age
 from tradecredit.operators.exposure import with_exposure, with_payment_term
@@ -45,7 +46,9 @@ def customer_history(activity: DataFrame, policy: Policy, since: date | None = N
         overdue_amount=dollars("overdue_cents"),
         overdue_pct=ratio("overdue_cents", "total_cents", 2, times=100),
         # A whole window is bucketed by its unrounded percent, a single month by its rounded one.
-        bucket=_bucket_of("overdue_cents * 100 div total_cents"),
+        bucket=_highest_bucket(
+            lambda bucket: compare_ratio("overdue_cents", "total_cents", ">=", bucket / 100)
+        ),
         **{share: ratio(share, "months_billed", 2, times=100) for share in SHARES},
     )
     return profile.drop(
@@ -63,7 +66,7 @@ def severity_buckets(history: DataFrame) -> DataFrame:
     months = {
         "months_defaulted": "sum(months_defaulted)",
         **{
-            weight: f"sum(months_billed * {units(share, 2)})"
+            weight: f"sum(months_billed * bigint({units(share, 2)}))"
             for weight, share in zip(_WEIGHTS, SHARES, strict=True)
         },
     }
@@ -101,8 +104,8 @@ def portfolio_benchmark(history: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def _bucket_of(percent: str) -> str:
-    return case({f"{percent} >= {bucket}": str(bucket) for bucket in reversed(SEVERITY_BUCKETS)})
+def _highest_bucket(reaches: Callable[[int], str]) -> str:
+    return case({reaches(bucket): str(bucket) for bucket in reversed(SEVERITY_BUCKETS)})
 
 
 def _timeline(activity: DataFrame, policy: Policy, first_month_no: str) -> DataFrame:
@@ -120,7 +123,7 @@ def _timeline(activity: DataFrame, policy: Policy, first_month_no: str) -> DataF
     ).where(f"age = 0 OR month_no >= {first_month_no}")
     month_percent = ratio("overdue_cents", "net_cents", 2, times=100)
     aged = derive(aged, percent=f"IF(net_cents > 0 AND overdue_cents > 0, {month_percent}, 0)")
-    aged = derive(aged, month_bucket=_bucket_of("percent"))
+    aged = derive(aged, month_bucket=_highest_bucket(lambda bucket: f"percent >= {bucket}"))
 
     counted = "FILTER (WHERE net_cents > 0)"
     measures = {

@@ -1,6 +1,11 @@
 WITH feed AS (
     SELECT customer_id, reference_month AS month, domestic_id, integrated_band,
-        nullif(COLUMNS('_score|_limit'), 'NaN'::DOUBLE)
+        nullif(integrated_score, 'NaN'::DOUBLE) AS integrated_score,
+        nullif(credit_limit, 'NaN'::DOUBLE) AS credit_limit,
+        nullif(credit_limit_local, 'NaN'::DOUBLE) AS credit_limit_local,
+        nullif(domestic_score, 'NaN'::DOUBLE) AS domestic_score,
+        nullif(domestic_limit, 'NaN'::DOUBLE) AS domestic_limit,
+        nullif(domestic_limit_local, 'NaN'::DOUBLE) AS domestic_limit_local
     FROM cross_market
     QUALIFY row_number() OVER (
         PARTITION BY customer_id, reference_month ORDER BY domestic_id DESC) = 1
