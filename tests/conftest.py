@@ -3,7 +3,6 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from tradecredit import Warehouse
@@ -14,10 +13,9 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    settings = SparkConf().setAll(list(RECOMMENDED_SETTINGS.items()))
     session = (
         SparkSession.builder.master("local[*]")
-        .config(conf=settings)
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
@@ -46,12 +44,15 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Sets Spark settings for the length of one test."""
-    changed = []
+    before = {}
 
     def set_for_test(name: str, value: object) -> None:
-        changed.append(name)
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, str(value))
 
     yield set_for_test
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -1,7 +1,7 @@
 """Every query on a sample extract: its result against plain SQL or brute force, and its plans."""
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -90,15 +90,14 @@ def sample(spark: SparkSession, sample_folder: str) -> Runs:
 
 
 @pytest.fixture(scope="module")
-def skewed(spark, data_folder, tmp_path_factory) -> Iterator[Runs]:
+def skewed(spark, data_folder, tmp_path_factory) -> Runs:
     folder = tmp_path_factory.mktemp("skewed")
     write_skewed_extract(data_folder / "sf0.001", folder)
     spark.conf.set(ROWS_PER_KEY, "3")
     try:
-        runs = run_queries(spark, str(folder), SKEW_SENSITIVE)
+        return run_queries(spark, str(folder), SKEW_SENSITIVE)
     finally:
         spark.conf.unset(ROWS_PER_KEY)
-    yield runs
 
 
 def write_skewed_extract(source: Path, target: Path) -> None:

@@ -134,3 +134,11 @@ def test_of_two_writers_the_second_fails(spark, tmp_path):
     with pytest.raises(FileExistsError):
         record.publish({"writer": 2}, after=0)
     assert record.latest() == (1, {"writer": 1})
+
+
+def test_the_latest_of_many_versions_is_found(spark, tmp_path):
+    record = VersionedRecord(spark, str(tmp_path / "new"))
+    assert record.latest() == (0, {})
+    for version in range(1, 10):
+        record.publish({"number": version}, after=version - 1)
+        assert record.latest() == (version, {"number": version})

@@ -30,7 +30,8 @@ def store_labels(book: CreditBook, warehouse: Warehouse) -> Reports:
     upstream = check_upstream("labels", warehouse, FEATURES)
     labels.create()
     since = literal(first_vintage_to_label(warehouse, book.policy))
-    scored = warehouse[FEATURES].read().where(f"vintage >= {since}")
+    features = warehouse[FEATURES].read().where(f"vintage >= {since}")
+    scored = features.select("customer_id", "vintage", "customer_name", "country")
     outcomes = book.activity.where(f"month > {since}")
     labels.upsert(default_labels(scored, outcomes, book.policy), book.policy.as_of)
     return Reports(

@@ -1,0 +1,30 @@
+"""Rebuilding a warehouse as an earlier run and today's would have left it."""
+
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from tradecredit.jobs.reporting import Reports
+from tradecredit.plans.book import CreditBook
+from tradecredit.runtime import concurrently
+from tradecredit.sources.warehouse import Warehouse
+
+Job = Callable[[CreditBook, Warehouse], Reports]
+
+
+def replay_then_catch_up(
+    jobs: Sequence[Job], book: CreditBook, warehouse: Warehouse, earlier_run: date
+) -> None:
+    """Run the jobs on the rows that had arrived before ``earlier_run``, and then on all rows."""
+
+    def run_all(known: CreditBook) -> None:
+        for job in jobs:
+            job(known, warehouse)
+
+    # Today's passes over the ledger do not depend on what the earlier run stores.
+    concurrently(
+        book.spark,
+        lambda: run_all(book.as_known_on(earlier_run)),
+        lambda: book.activity,
+        lambda: book.identities,
+    )
+    run_all(book)

@@ -81,37 +81,16 @@ def monthly_activity(
     if with_delays:
         ledger = _with_delays(ledger, policy)
         worst_delays["delays"] = _by_age(lambda age: f"max(delays[{age}])", policy)
-    outcomes = {
-        "billed_cents": "sum(usd_cents) FILTER (WHERE usd_cents > 0)",
-        "late_cents": f"sum(greatest(usd_cents, 0)) FILTER (WHERE {turned_out_overdue(policy)})",
-        "destination_mark": f"max({destination_mark(policy)})",
-    }
-    on_terms = "usd_cents > 0 AND billing_date IS NOT NULL AND due_date IS NOT NULL"
-    invoices = aggregate(
-        _with_overdue_from(ledger, policy),
-        _INVOICE,
-        **_aged_amounts(policy),
-        **worst_delays,
-        **outcomes,
-        term_days=f"max(datediff(due_date, billing_date)) FILTER (WHERE {on_terms})",
-        last_payment=f"max(paid_date) FILTER (WHERE {on_terms})",
-    )
-    amounts = ", ".join([*_aged_amounts(policy), *worst_delays, *outcomes])
-    invoice_events = invoices.selectExpr(
-        "customer_id",
-        f"""stack(2,
-            order_month, struct({amounts}), NULL,
-            {month_of("last_payment")}, NULL, term_days) AS (month, ordered, term_days)""",
-    ).selectExpr("customer_id", "month", "ordered.*", "term_days")
     approvals = unbilled.selectExpr(
         "customer_id", "approval_month AS month", "coalesce(usd_cents, 0) AS unbilled_cents"
     )
+    events = union_all([_invoice_events(ledger, policy, worst_delays), approvals])
 
     def if_ever_overdue(measure: Callable[[int], str]) -> str:
         return f"IF(count(overdue_by_age) > 0, {_by_age(measure, policy)}, NULL)"
 
     return aggregate(
-        union_all([invoice_events, approvals]).where("month IS NOT NULL"),
+        events.where("month IS NOT NULL"),
         ["customer_id", "month"],
         invoices="count(net_cents)",
         net_cents="sum(net_cents)",
@@ -128,7 +107,10 @@ def monthly_activity(
 
 
 def monthly_aging(activity: DataFrame, policy: Policy) -> DataFrame:
-    """One row per customer, order month and vintage: how that month's invoices stood then."""
+    """One row per customer, order month and vintage: how that month's invoices stood then.
+
+    Needs ``monthly_activity`` with its delays.
+    """
     ordered = activity.where(f"invoices > 0 AND month <= {literal(policy.last_vintage)}")
     return derive(ordered, age=f"explode(sequence(0, {oldest_age('month', policy)}))").selectExpr(
         "customer_id",
@@ -143,6 +125,30 @@ def monthly_aging(activity: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
+def _invoice_events(ledger: DataFrame, policy: Policy, more_measures: dict[str, str]) -> DataFrame:
+    """Two rows per invoice: its amounts in the month ordered, and its term in the month paid."""
+    amounts = {
+        **_aged_amounts(policy),
+        **more_measures,
+        "billed_cents": "sum(usd_cents) FILTER (WHERE usd_cents > 0)",
+        "late_cents": f"sum(greatest(usd_cents, 0)) FILTER (WHERE {turned_out_overdue(policy)})",
+        "destination_mark": f"max({destination_mark(policy)})",
+    }
+    on_terms = "usd_cents > 0 AND billing_date IS NOT NULL AND due_date IS NOT NULL"
+    invoices = aggregate(
+        _with_overdue_from(ledger, policy),
+        _INVOICE,
+        **amounts,
+        term_days=f"max(datediff(due_date, billing_date)) FILTER (WHERE {on_terms})",
+        last_payment=f"max(paid_date) FILTER (WHERE {on_terms})",
+    )
+    events = f"""stack(2,
+        order_month, struct({", ".join(amounts)}), NULL,
+        {month_of("last_payment")}, NULL, term_days) AS (month, ordered, term_days)"""
+    stacked = invoices.selectExpr("customer_id", events)
+    return stacked.selectExpr("customer_id", "month", "ordered.*", "term_days")
+
+
 def _by_age(measure: Callable[[int], str], policy: Policy) -> str:
     return array_of(measure(age) for age in range(policy.score.window_months))
 

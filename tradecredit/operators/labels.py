@@ -56,14 +56,14 @@ def with_labels(timeline: DataFrame, policy: Policy) -> DataFrame:
 
 
 def default_labels(scored: DataFrame, activity: DataFrame, policy: Policy) -> DataFrame:
-    """Labels for each ``customer_id`` and ``vintage`` of ``scored``, dated the month after."""
-    wanted = scored.selectExpr("customer_id", "vintage", f"{month_number('vintage')} AS month_no")
+    """Add the labels of each ``customer_id`` and ``vintage``, and the ``month`` they are for."""
+    wanted = derive(scored, month_no=month_number("vintage"))
     outcomes = activity.where("billed_cents IS NOT NULL").selectExpr(
         "customer_id", f"{month_number('month')} AS month_no", "billed_cents", "late_cents"
     )
     timeline = partition_for_work(union_all([wanted, outcomes]), "customer_id")
     labelled = with_labels(timeline, policy).where("vintage IS NOT NULL")
-    return labelled.selectExpr("customer_id", "add_months(vintage, 1) AS month", *LABEL_COLUMNS)
+    return labelled.selectExpr(*scored.columns, "add_months(vintage, 1) AS month", *LABEL_COLUMNS)
 
 
 def mature_only(labelled: DataFrame, policy: Policy) -> DataFrame:

@@ -56,9 +56,10 @@ class CreditBook:
 
     @stage
     def orders(self) -> DataFrame:
-        names = ("sales_orders", "order_due_dates", "payment_methods")
-        raw = (self.extract[name] for name in names)
-        return orders.latest_orders(*raw, self.policy)
+        raw = self.extract
+        return orders.latest_orders(
+            raw["sales_orders"], raw["order_due_dates"], raw["payment_methods"], self.policy
+        )
 
     @stage
     def unbilled(self) -> DataFrame:
@@ -83,6 +84,7 @@ class CreditBook:
 
     @stage
     def owners(self) -> DataFrame:
+        """The direct owner of every party that has one."""
         return customers.direct_owners(self.extract["party_links"], self.policy)
 
     @stage
@@ -103,6 +105,7 @@ class CreditBook:
 
     @stage
     def identities(self) -> DataFrame:
+        """Each customer's name in the ledger, and its country of risk."""
         located = customers.with_payer_country(self.master)
         return located.selectExpr("customer_id", "ledger_name AS customer_name", "country")
 
@@ -113,6 +116,7 @@ class CreditBook:
 
     @stage
     def history(self) -> DataFrame:
+        """One row per customer and vintage: severity, exposure, payment term and later outcomes."""
         return severity.customer_history(self.activity, self.policy)
 
     @stage
@@ -144,6 +148,7 @@ class CreditBook:
 
     @stage
     def sold(self) -> DataFrame:
+        """The invoiced orders with their category and their value in USD."""
         return categories.categorize_orders(self.extract["sales_orders"], self.quotes, self.policy)
 
     @property
@@ -160,6 +165,7 @@ class CreditBook:
 
     @stage
     def ceilings(self) -> DataFrame:
+        """Per month and customer: its top category, that category's ceiling and its group's."""
         top, by_category = self.top_categories, self.category_limits
         return materialize(categories.group_ceilings(top, by_category, self.heavy_groups))
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tradecredit.jobs.features import store_features
+from tradecredit.jobs.replay import replay_then_catch_up
 from tradecredit.operators import aging, orders, scoring, severity, sketches
 from tradecredit.plans.book import CreditBook
 from tradecredit.policy import SHARES, Policy
@@ -120,8 +121,7 @@ def features_incremental_load(
 ) -> DataFrame:
     """Replay an earlier run, then catch up: what it stored stays frozen despite late rows."""
     book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
-    for run in (book.as_known_on(earlier_run), book):
-        store_features(run, warehouse)
+    replay_then_catch_up([store_features], book, warehouse, earlier_run)
     stored = warehouse[FEATURES].read(audited=True)
     return scoring.with_benchmark(stored, warehouse[PORTFOLIO].read()).selectExpr(
         "customer_id",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradecredit.jobs.features import store_features
 from tradecredit.jobs.labels import store_labels
+from tradecredit.jobs.replay import replay_then_catch_up
 from tradecredit.operators import labels, profiling, quality
 from tradecredit.plans.book import CreditBook
 from tradecredit.policy import Policy
@@ -29,7 +30,7 @@ def default_labels_job(
     book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
     store_features(book, warehouse)
     store_labels(book, warehouse)
-    return warehouse[DEFAULT_LABELS].read()
+    return warehouse[DEFAULT_LABELS].read().drop("customer_name", "country")
 
 
 def labels_lookback_refresh(
@@ -40,9 +41,7 @@ def labels_lookback_refresh(
 ) -> DataFrame:
     """Replay an earlier run, then relabel: recent labels take in late outcomes, old ones stay."""
     book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
-    for run in (book.as_known_on(earlier_run), book):
-        store_features(run, warehouse)
-        store_labels(run, warehouse)
+    replay_then_catch_up([store_features, store_labels], book, warehouse, earlier_run)
     stored = warehouse[DEFAULT_LABELS].read(audited=True)
     return stored.selectExpr("customer_id", "month", "run_date", *labels.LABEL_COLUMNS)
 

@@ -1,11 +1,11 @@
 WITH feed AS (
     SELECT customer_id, reference_month AS month, domestic_id, integrated_band,
-        nullif(integrated_score, 'NaN'::DOUBLE) AS integrated_score,
-        nullif(credit_limit, 'NaN'::DOUBLE) AS credit_limit,
-        nullif(credit_limit_local, 'NaN'::DOUBLE) AS credit_limit_local,
-        nullif(domestic_score, 'NaN'::DOUBLE) AS domestic_score,
-        nullif(domestic_limit, 'NaN'::DOUBLE) AS domestic_limit,
-        nullif(domestic_limit_local, 'NaN'::DOUBLE) AS domestic_limit_local
+        if(isnan(integrated_score), NULL, integrated_score) AS integrated_score,
+        if(isnan(credit_limit), NULL, credit_limit) AS credit_limit,
+        if(isnan(credit_limit_local), NULL, credit_limit_local) AS credit_limit_local,
+        if(isnan(domestic_score), NULL, domestic_score) AS domestic_score,
+        if(isnan(domestic_limit), NULL, domestic_limit) AS domestic_limit,
+        if(isnan(domestic_limit_local), NULL, domestic_limit_local) AS domestic_limit_local
     FROM cross_market
     QUALIFY row_number() OVER (
         PARTITION BY customer_id, reference_month ORDER BY domestic_id DESC) = 1

@@ -31,8 +31,7 @@ def monitoring_panel_job(
 ) -> DataFrame:
     """Run the jobs up to the panel and return it as stored."""
     book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
-    store_final_decisions(book, warehouse)
-    store_labels(book, warehouse)
+    store_final_decisions(book, warehouse, store_labels)
     store_panel(warehouse, policy)
     return warehouse[PANEL].read().drop("customer_name")
 

@@ -2,9 +2,13 @@
 
 import json
 import uuid
+from bisect import bisect_left
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+_LOAD_PREFIX = "load-"
+
 
 class Folder:
     """A folder on HDFS, an object store or the local disk, reached through Hadoop's client."""
@@ -58,12 +62,32 @@ class VersionedRecord:
 
     def latest(self) -> tuple[int, dict]:
         """The latest version and its content; 0 and nothing before the first."""
-        published = [name for name in self._folder.names() if name.endswith(".json")]
-        if not published:
+        # Versions have no gaps, so a few probes find the last of however many there are.
+        bound = 1
+        while self._folder.has(_version_file(bound)):
+            bound *= 2
+        version = bisect_left(
+            range(1, bound), True, key=lambda number: not self._folder.has(_version_file(number))
+        )
+        if not version:
             return 0, {}
-        name = published[-1]
-        return int(name.removesuffix(".json")), json.loads(self._folder.read_text(name))
+        return version, json.loads(self._folder.read_text(_version_file(version)))
 
     def publish(self, content: dict, after: int) -> None:
         """Publish the version that follows ``after``. Fails if another writer got there first."""
-        self._folder.publish_text(f"{after + 1:010d}.json", json.dumps(content, indent=1))
+        self._folder.publish_text(_version_file(after + 1), json.dumps(content, indent=1))
+
+
+def new_load_name() -> str:
+    """A name for the folder of one write to a table, which no other write will get."""
+    return f"{_LOAD_PREFIX}{uuid.uuid4().hex}"
+
+
+def other_loads(table: Folder, used: Iterable[str]) -> list[str]:
+    """The paths of a table's load folders apart from those named in ``used``."""
+    loads = {name for name in table.names() if name.startswith(_LOAD_PREFIX)}
+    return [f"{table.path}/{name}" for name in sorted(loads - set(used))]
+
+
+def _version_file(version: int) -> str:
+    return f"{version:010d}.json"

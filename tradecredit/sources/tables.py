@@ -107,7 +107,7 @@ DECISIONS = TableSpec(
 DEFAULT_LABELS = TableSpec(
     "default_labels",
     "Whether each scored customer went on to default",
-    {**_CUSTOMER_MONTH, **_OUTCOMES},
+    {**_CUSTOMER_MONTH, **_IDENTITY, **_OUTCOMES},
     keys=("customer_id", "month"),
 )
 PANEL = TableSpec(

@@ -6,7 +6,6 @@ is ever overwritten or removed, and months that a write does not touch are not r
 """
 
 import logging
-import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from datetime import date
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradecredit.functions.sql import aggregate, case, ddl, derive, literal, one_of, union_all
 from tradecredit.operators.merges import merge_insert, merge_refresh, merge_update, merge_upsert
 from tradecredit.runtime import input_bytes, materialize, scratch_folder
-from tradecredit.sources.files import Folder, VersionedRecord
+from tradecredit.sources.files import Folder, VersionedRecord, new_load_name, other_loads
 from tradecredit.sources.schemas import conform
 from tradecredit.sources.tables import TableSpec
 
@@ -31,7 +30,6 @@ MONTH_FOLDERS_FROM = "spark.tradecredit.monthFoldersFromBytes"
 _DEFAULT_MONTH_FOLDERS_FROM = str(1 << 30)
 
 _CHANGE_STAMPS = ("run_date", "updated_at")
-_LOAD_PREFIX = "load-"
 
 Merge = Callable[[DataFrame, DataFrame, tuple[str, ...]], DataFrame]
 
@@ -114,9 +112,7 @@ class StoredTable:
 
     def unused_loads(self) -> list[str]:
         """The folders that the table no longer reads, for whoever decides how long to keep them."""
-        used = set(self._state()[1].values())
-        names = Folder(self.spark, self.path).names()
-        return [f"{self.path}/{n}" for n in names if n.startswith(_LOAD_PREFIX) and n not in used]
+        return other_loads(Folder(self.spark, self.path), self._state()[1].values())
 
     def _merge(self, source: DataFrame, run_date: date, merge: Merge) -> None:
         version, loads = self._state()
@@ -151,7 +147,7 @@ class StoredTable:
         return [row.month for row in months]
 
     def _write(self, rows: DataFrame) -> str:
-        load = f"{_LOAD_PREFIX}{uuid.uuid4().hex}"
+        load = new_load_name()
         large = int(self.spark.conf.get(MONTH_FOLDERS_FROM, _DEFAULT_MONTH_FOLDERS_FROM))
         writer = rows.write
         if input_bytes(rows) >= large:

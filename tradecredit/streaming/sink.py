@@ -1,13 +1,12 @@
 """A stored table that a streaming aggregate upserts into."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tradecredit.functions.sql import ddl, derive, greatest_row, small_table, union_all
-from tradecredit.sources.files import VersionedRecord
+from tradecredit.sources.files import Folder, VersionedRecord, new_load_name, other_loads
 
 
 class LiveTable:
@@ -58,8 +57,12 @@ class LiveTable:
             raise FileNotFoundError(f"no stream has written to {self.path}")
         return self._latest_rows(index["columns"], index["loads"])
 
+    def unused_loads(self) -> list[str]:
+        """The folders that the table no longer reads, for whoever decides how long to keep them."""
+        return other_loads(Folder(self.spark, self.path), self._index.latest()[1].get("loads", []))
+
     def _write(self, rows: DataFrame) -> str:
-        load = f"load-{uuid.uuid4().hex}"
+        load = new_load_name()
         rows.write.parquet(f"{self.path}/{load}")
         return load
 
