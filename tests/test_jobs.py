@@ -68,6 +68,7 @@ def test_the_close_reports_on_every_stage(spark, unbroken_close):
     assert all(row.n_rows > 0 and row.duplicate_keys == 0 for row in reports["health"])
     assert all(row.has_rows for name in reports if "upstream" in name for row in reports[name])
     assert all(row.n_rows == row.feature_rows for row in reports["decisions.checks"])
+    assert dict(reports["inputs"])["parties"] is False
     assert reports["final_limits.feed_reach"][0].customers == 1
     assert {row.month for row in reports["final_limits.largest_reductions"]} == {POLICY.month}
     assert len(reports["monitoring.recent_performance"]) == 24

@@ -61,6 +61,18 @@ def test_customers_move_from_the_latest_month_that_has_rows(spark):
     }
 
 
+def test_a_pooled_baseline_counts_a_customer_once_per_baseline_month(spark):
+    bands = {"2023-01-01": HIGH, "2023-02-01": HIGH, "2024-01-01": LOW, "2024-02-01": LOW}
+    rows = [(1, month, 0.1, band, 0) for month, band in bands.items()]
+    panel = table(spark, PANEL, [*rows, (2, "2024-01-01", 0.1, LOW, 0)])
+    monitor = ModelMonitor(panel, POLICY.with_rules(monitoring={"pooled_baseline": True}))
+    assert values(monitor.band_migrations, "period", "previous_band", "customers", "pct_pop") == [
+        ("2024/01", -1, 1, 50),
+        ("2024/01", 3, 2, 100),
+        ("2024/02", 1, 1, 100),
+    ]
+
+
 @pytest.fixture(scope="module")
 def three_periods(spark) -> ModelMonitor:
     """A baseline with both outcomes, a month with good rows only, and one without labels."""

@@ -51,7 +51,7 @@ class Commands:
 
     def close(self) -> Tables:
         """Run the whole monthly cycle."""
-        return close.monthly_close(self._book(), self._warehouse)
+        return close.run_close(self.spark, self.options.input, self.options.output, self._policy)
 
     def features(self) -> Tables:
         """Store the features and the benchmark of the pending vintages."""

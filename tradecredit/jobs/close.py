@@ -2,9 +2,12 @@
 
 import logging
 
+from pyspark.sql import SparkSession
+
 from tradecredit.jobs import categories, decisions, features, labels, monitoring
-from tradecredit.jobs.reporting import Reports, health
+from tradecredit.jobs.reporting import Reports, check_inputs, health
 from tradecredit.plans.book import CreditBook
+from tradecredit.policy import Policy
 from tradecredit.sources.tables import ALL_TABLES
 from tradecredit.sources.warehouse import Warehouse
 
@@ -21,6 +24,14 @@ INPUTS = tuple(
 )
 
 
+def run_close(
+    spark: SparkSession, input_folder: str, output_folder: str, policy: Policy
+) -> Reports:
+    """Close the month of the policy's as-of date, and monitor against the policy's cut-off."""
+    book = CreditBook.open(spark, input_folder, policy)
+    return monthly_close(book, Warehouse(spark, output_folder))
+
+
 def monthly_close(book: CreditBook, warehouse: Warehouse) -> Reports:
     """Bring all eleven tables up to the book's as-of date.
 
@@ -37,8 +48,8 @@ def monthly_close(book: CreditBook, warehouse: Warehouse) -> Reports:
         "panel": lambda: monitoring.store_panel(warehouse, book.policy),
         "monitoring": lambda: monitoring.store_monitoring(warehouse, book.policy),
     }
-    reports = {}
+    reports = Reports(inputs=check_inputs("close", book.extract, INPUTS))
     for name, run_stage in stages.items():
         log.info("close as of %s: %s", book.policy.as_of, name)
-        reports.update(run_stage().prefixed(name))
-    return Reports(**reports, health=health(warehouse, *ALL_TABLES))
+        reports |= run_stage().prefixed(name)
+    return reports | Reports(health=health(warehouse, *ALL_TABLES))

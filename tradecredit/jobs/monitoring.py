@@ -1,6 +1,5 @@
 """Keep the monitoring panel, rebuild the four monitoring tables, and export their older forms."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,6 +15,14 @@ from tradecredit.runtime import concurrently
 from tradecredit.sources import tables
 from tradecredit.sources.warehouse import Warehouse
 
+# The tag by which dashboards tell the rows of each monitoring table apart.
+_METRIC_KEYS = {
+    "period_metrics": "monitoring_metrics",
+    "band_metrics": "monitoring_band",
+    "feature_metrics": "monitoring_features",
+    "band_migrations": "monitoring_band_migrations",
+}
+
 
 class EmptyBaselineError(ValueError):
     """No scored month lies before the cut-off, so there is nothing to compare later ones with."""
@@ -39,10 +46,19 @@ def merge_panel(rows: DataFrame, warehouse: Warehouse, policy: Policy) -> None:
 def store_monitoring(warehouse: Warehouse, policy: Policy) -> Reports:
     """Rebuild the four monitoring tables from the stored panel."""
     upstream = check_upstream("monitoring", warehouse, tables.PANEL)
-    rebuild_monitoring(warehouse[tables.PANEL].read(), warehouse, policy)
+    panel = warehouse[tables.PANEL].read()
+    return Reports(upstream=upstream) | rebuild_monitoring(panel, warehouse, policy)
+
+
+def rebuild_monitoring(panel: DataFrame, warehouse: Warehouse, policy: Policy) -> Reports:
+    """Replace each monitoring table by that of ``panel``; an empty result leaves it as it was."""
+    monitor, cutoff = ModelMonitor(panel, policy), policy.monitoring.cutoff
+    if monitor.rows.where(f"month < {literal(cutoff)}").isEmpty():
+        raise EmptyBaselineError(f"the panel has no scored month before {cutoff}")
+    writes = (partial(_replace, monitor, warehouse, spec) for spec in tables.MONITORING_TABLES)
+    concurrently(warehouse.spark, *writes)
     periods, bands, features, moves = (warehouse[spec].read for spec in tables.MONITORING_TABLES)
     return Reports(
-        upstream=upstream,
         health=health(warehouse, *tables.MONITORING_TABLES),
         recent_performance=lambda: reports.recent_performance(periods()),
         stability_history=lambda: reports.stability_history(periods()),
@@ -56,33 +72,6 @@ def store_monitoring(warehouse: Warehouse, policy: Policy) -> Reports:
     )
 
 
-def rebuild_monitoring(panel: DataFrame, warehouse: Warehouse, policy: Policy) -> None:
-    """Replace each monitoring table by that of ``panel``; an empty result leaves it as it was."""
-    rules, monitor = policy.monitoring, ModelMonitor(panel, policy)
-    if monitor.rows.where(f"month < {literal(rules.cutoff)}").isEmpty():
-        raise EmptyBaselineError(f"the panel has no scored month before {rules.cutoff}")
-
-    def store(spec: tables.TableSpec, metric_key: str, metrics: Callable[[], DataFrame]) -> None:
-        tagged = derive(metrics(), market=literal(rules.market), metric_key=literal(metric_key))
-        warehouse[spec].create()
-        warehouse[spec].replace(tagged, policy.as_of)
-
-    concurrently(
-        warehouse.spark,
-        partial(store, tables.PERIOD_METRICS, "monitoring_metrics", lambda: monitor.period_metrics),
-        partial(store, tables.BAND_METRICS, "monitoring_band", lambda: monitor.band_metrics),
-        partial(
-            store, tables.FEATURE_METRICS, "monitoring_features", lambda: monitor.feature_metrics
-        ),
-        partial(
-            store,
-            tables.BAND_MIGRATIONS,
-            "monitoring_band_migrations",
-            lambda: monitor.band_migrations,
-        ),
-    )
-
-
 def export_legacy_metrics(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]:
     """Write each single-value view as a plain Parquet table under the new ``folder``.
 
@@ -97,3 +86,15 @@ def export_legacy_metrics(warehouse: Warehouse, folder: str) -> dict[str, DataFr
 
     exported = concurrently(spark, *(partial(export, name) for name in views))
     return dict(zip(views, exported, strict=True))
+
+
+def _replace(monitor: ModelMonitor, warehouse: Warehouse, spec: tables.TableSpec) -> None:
+    """Store the monitor's table that has the name of ``spec``."""
+    policy, table = monitor.policy, warehouse[spec]
+    tagged = derive(
+        getattr(monitor, spec.name),
+        market=literal(policy.monitoring.market),
+        metric_key=literal(_METRIC_KEYS[spec.name]),
+    )
+    table.create()
+    table.replace(tagged, policy.as_of)

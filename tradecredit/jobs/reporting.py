@@ -1,12 +1,14 @@
 """What jobs tell about their inputs and their results."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tradecredit.functions.sql import derive, union_all
+from tradecredit.functions.sql import derive, small_table, union_all
 from tradecredit.operators.quality import table_health
+from tradecredit.runtime import concurrently
+from tradecredit.sources.extract import Extract
 from tradecredit.sources.tables import TableSpec
 from tradecredit.sources.warehouse import Warehouse
 
@@ -30,8 +32,11 @@ class Reports(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._reports)
 
-    def prefixed(self, prefix: str) -> dict[str, Report]:
-        return {f"{prefix}.{name}": report for name, report in self._reports.items()}
+    def __or__(self, later: "Reports") -> "Reports":
+        return Reports(**self._reports, **later._reports)
+
+    def prefixed(self, prefix: str) -> "Reports":
+        return Reports(**{f"{prefix}.{name}": report for name, report in self._reports.items()})
 
 
 def health(warehouse: Warehouse, *specs: TableSpec) -> Report:
@@ -42,6 +47,17 @@ def health(warehouse: Warehouse, *specs: TableSpec) -> Report:
     )
 
 
+def check_inputs(job: str, extract: Extract, tables: Sequence[str]) -> Report:
+    """Warn of the raw tables that ``job`` is about to read and that have no rows."""
+    empty = concurrently(extract.spark, *(extract[table].isEmpty for table in tables))
+    findings = [(table, not is_empty) for table, is_empty in zip(tables, empty, strict=True)]
+    for table, has_rows in findings:
+        if not has_rows:
+            log.warning("%s: %s has no rows", job, table)
+    columns = {"table_name": "string", "has_rows": "boolean"}
+    return lambda: small_table(extract.spark, findings, columns)
+
+
 def check_upstream(job: str, warehouse: Warehouse, *specs: TableSpec) -> Report:
     """Log whether the tables that ``job`` is about to read have rows; report on them in full."""
     for spec in specs:

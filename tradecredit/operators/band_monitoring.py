@@ -4,6 +4,7 @@ Inputs are ``monitored_rows`` of the panel, or the small count tables made from
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tradecredit.functions.grades import stability_class
 from tradecredit.functions.numeric import exact_mean, exact_sum, percent
@@ -24,6 +25,7 @@ from tradecredit.policy import BANDS, Policy
 ALL_BANDS = 100
 BAND_NUMBERS = {"low": 1, "medium": 2, "high": 3}
 
+_MOVE = ("period", "month", "previous_band", "band_no AS current_band")
 _BAND_NAMES = {**dict(enumerate(BANDS, start=1)), NO_BAND: "Missing", ALL_BANDS: "TOTAL"}
 
 
@@ -53,11 +55,24 @@ def band_transitions(rows: DataFrame) -> DataFrame:
         steps.withColumn("months", calendar.scalar()),
         previous_band=f"IF(last_seen = {month_before}, last_band, NULL)",
     )
-    return aggregate(
-        adjacent,
-        ["period", "month", "previous_band", "band_no AS current_band"],
-        customers="sum(customers)",
+    moves = aggregate(adjacent, _MOVE, customers="sum(customers)")
+    return derive(moves, period_rows="sum(customers) OVER (PARTITION BY period)")
+
+
+def pool_baseline(transitions: DataFrame, rows: DataFrame) -> DataFrame:
+    """Let the first later period move from every baseline month of a customer, not just the last.
+
+    A customer then counts once per baseline month, so that period's shares can exceed 100%.
+    """
+    is_first = F.col("month") == aggregate(transitions, [], first="min(month)").scalar()
+    baseline = rows.where(f"period = {literal(BASELINE_PERIOD)}").selectExpr(
+        "customer_id", "band_no AS previous_band"
     )
+    first_rows = rows.where(is_first)
+    pairs = first_rows.join(baseline, "customer_id", "left")
+    pooled = aggregate(pairs, _MOVE, customers="count(*)")
+    period_rows = aggregate(first_rows, [], n_rows="count(*)").scalar()
+    return transitions.where(~is_first).unionByName(pooled.withColumn("period_rows", period_rows))
 
 
 def portfolio_summary(rows: DataFrame, policy: Policy) -> DataFrame:
@@ -178,12 +193,12 @@ def band_metrics(counts: DataFrame) -> DataFrame:
 
 def band_migrations(transitions: DataFrame) -> DataFrame:
     """Each period's migration matrix. Newcomers arrive from band -1; leavers are not shown."""
-    moves = aggregate(
+    return aggregate(
         transitions,
         ["period", f"coalesce(previous_band, {NO_BAND}) AS previous_band", "current_band", "month"],
         customers="sum(customers)",
+        pct_pop=percent("sum(customers)", "max(period_rows)"),
     )
-    return derive(moves, pct_pop=percent("customers", "sum(customers) OVER (PARTITION BY period)"))
 
 
 def _band_figures(side: str) -> dict[str, str]:

@@ -30,6 +30,10 @@ class TrailingSpans:
     first: date
     last: date
 
+    def __post_init__(self) -> None:
+        if self.length < 1:
+            raise ValueError(f"a trailing span needs at least one month, not {self.length}")
+
     def select(self, orders: DataFrame) -> DataFrame:
         """The orders opened in any of the spans; the filter reaches the scan."""
         start, end = literal(month_start(self.first, -self.length)), literal(month_start(self.last))
@@ -58,7 +62,6 @@ class TrailingSpans:
         whole_months = [
             "day(first_day) = 1 AND last_day = last_day(last_day)",
             f"{month_number('last_day')} - {month_number('first_day')} + 1 = span_months",
-            "span_months > 0",
         ]
         return derive(bounded, n_days="datediff(month, first_day)", bounds_ok=all_of(whole_months))
 

@@ -29,7 +29,10 @@ class ModelMonitor:
 
     @stage
     def transitions(self) -> DataFrame:
-        return materialize(band_monitoring.band_transitions(self.rows))
+        transitions = materialize(band_monitoring.band_transitions(self.rows))
+        if self.policy.monitoring.pooled_baseline:
+            return materialize(band_monitoring.pool_baseline(transitions, self.rows))
+        return transitions
 
     @stage
     def summary(self) -> DataFrame:

@@ -163,6 +163,7 @@ class MonitoringRules:
     discrete_values: int = 6
     lift_bounds: tuple[float, float] = (0.5, 2.0)
     market: str = "export"
+    pooled_baseline: bool = False  # the first later month moves from all baseline months at once
 
     @property
     def features(self) -> list[str]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradecredit.functions.months import month_start
 from tradecredit.jobs import studies
+from tradecredit.jobs.chains import store_final_decisions
 from tradecredit.jobs.decisions import store_decisions
 from tradecredit.jobs.features import store_features
 from tradecredit.operators import audit, quality, severity
@@ -11,7 +12,6 @@ from tradecredit.operators.skew import ready_to_probe
 from tradecredit.plans.book import CreditBook
 from tradecredit.policy import Policy
 from tradecredit.queries import DEFAULT_POLICY
-from tradecredit.queries.limits import store_final_decisions
 from tradecredit.runtime import concurrently
 from tradecredit.sources.extract import Extract
 from tradecredit.sources.warehouse import Warehouse

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradecredit.jobs.chains import replay_then_catch_up
 from tradecredit.jobs.features import store_features
-from tradecredit.jobs.replay import replay_then_catch_up
 from tradecredit.operators import aging, orders, scoring, severity, sketches
 from tradecredit.plans.book import CreditBook
 from tradecredit.policy import SHARES, Policy

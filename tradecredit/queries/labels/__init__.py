@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradecredit.jobs.chains import replay_then_catch_up
 from tradecredit.jobs.features import store_features
 from tradecredit.jobs.labels import store_labels
-from tradecredit.jobs.replay import replay_then_catch_up
 from tradecredit.operators import labels, profiling, quality
 from tradecredit.plans.book import CreditBook
 from tradecredit.policy import Policy

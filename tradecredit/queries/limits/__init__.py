@@ -1,20 +1,16 @@
 """Credit limits from the export decision to the final cap, and what that cap removes."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tradecredit.jobs.categories import catch_up_categories
-from tradecredit.jobs.decisions import finalize_limits, store_decisions
+from tradecredit.jobs.chains import store_final_decisions
+from tradecredit.jobs.decisions import store_decisions
 from tradecredit.jobs.features import store_features
-from tradecredit.jobs.replay import Job
 from tradecredit.jobs.reporting import Reports
 from tradecredit.jobs.studies import cap_impact
 from tradecredit.operators import impact, limits, markets
 from tradecredit.plans.book import CreditBook
 from tradecredit.policy import Policy
 from tradecredit.queries import DEFAULT_POLICY
-from tradecredit.runtime import concurrently
 from tradecredit.sources.tables import DECISIONS
 from tradecredit.sources.warehouse import Warehouse
 
@@ -116,18 +112,6 @@ def uncategorized_exposure(
     return impact.uncategorized_exposure(book.overlaid_decisions, book.top_categories)
 
 
-def store_final_decisions(book: CreditBook, warehouse: Warehouse, *after_features: Job) -> None:
-    """Run every job that the final limits rest on, and any others that need only the features."""
-
-    def decide() -> None:
-        store_decisions(book, warehouse)
-        finalize_limits(book, warehouse)
-
-    independent = (store_features, catch_up_categories)
-    concurrently(book.spark, *(partial(job, book, warehouse) for job in independent))
-    concurrently(book.spark, decide, *(partial(job, book, warehouse) for job in after_features))
-
-
 def _cap_impact(spark: SparkSession, folder: str, policy: Policy) -> Reports:
     book = CreditBook.open(spark, folder, policy)
     return cap_impact(book.final_decisions, book.ceilings, book.category_limits)

@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradecredit.jobs.close import monthly_close
+from tradecredit.jobs.chains import store_final_decisions
+from tradecredit.jobs.close import run_close
 from tradecredit.jobs.labels import store_labels
 from tradecredit.jobs.monitoring import (
     export_legacy_metrics,
@@ -18,8 +19,7 @@ from tradecredit.plans.book import CreditBook
 from tradecredit.plans.monitor import ModelMonitor
 from tradecredit.policy import MEDIANS, Policy
 from tradecredit.queries import DEFAULT_POLICY, EARLIER_RUN
-from tradecredit.queries.limits import store_final_decisions
-from tradecredit.runtime import concurrently, materialize
+from tradecredit.runtime import concurrently, materialize, scratch_folder
 from tradecredit.sources.tables import PANEL, PERIOD_METRICS
 from tradecredit.sources.warehouse import Warehouse, merge_action
 
@@ -90,8 +90,7 @@ def monthly_close_job(
     spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Run the whole monthly close on an empty warehouse and return the health of its tables."""
-    book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
-    return monthly_close(book, warehouse)["health"]
+    return run_close(spark, folder, scratch_folder(spark), policy)["health"]
 
 
 def portfolio_summary(

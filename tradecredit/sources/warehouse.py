@@ -132,6 +132,7 @@ class StoredTable:
         return derive(rows, first_run_date=run, run_date=run, updated_at="current_timestamp()")
 
     def _checked_months(self, rows: DataFrame) -> list[date]:
+        """The months of ``rows``, once their keys prove whole. Collects one row per month."""
         spec = self.spec
         per_key = aggregate(rows, spec.keys, copies="count(*)", latest=f"max({spec.month})")
         months = aggregate(
