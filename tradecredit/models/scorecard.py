@@ -23,8 +23,8 @@ _TERMS = {
     "log_exposure": "log1p(greatest(exposure, 0))",
     "payment_term": "payment_term",
 }
-# Keeps the weights steady, since several terms say nearly the same.
-_RIDGE_PENALTY = 1e-3
+# Keeps the weights steady in any sample, since several terms say nearly the same.
+_LEAST_PENALTY = 1e-3
 
 
 @dataclass(frozen=True)
@@ -38,14 +38,17 @@ class Scorecard:
     def fit(cls, training: DataFrame, label: str) -> "Scorecard":
         """Fit on the labelled rows. The intercept is free, so their mean is their bad rate."""
         labelled = training.where(f"{label} IS NOT NULL")
-        if not aggregate(labelled, [], both=f"min({label}) < max({label})").first()["both"]:
+        classes = {"goods": f"count_if({label} = 0)", "bads": f"count_if({label} = 1)"}
+        goods, bads = aggregate(labelled, [], **classes).first()
+        if not (goods and bads):
             return cls(None, {})
+        # A standard normal prior on each weight: the smaller a class, the more it counts.
+        penalty = max(1 / goods + 1 / bads, _LEAST_PENALTY)
         terms = F.expr(array_of(_term(name) for name in _TERMS))
         examples = labelled.select(array_to_vector(terms).alias("features"), label)
         # With so few terms, Newton's method is exact after a handful of passes over the rows.
-        fitted = GeneralizedLinearRegression(
-            family="binomial", labelCol=label, regParam=_RIDGE_PENALTY
-        ).fit(examples)
+        logistic = GeneralizedLinearRegression(family="binomial", labelCol=label, regParam=penalty)
+        fitted = logistic.fit(examples)
         weights = dict(zip(_TERMS, fitted.coefficients.toArray().tolist(), strict=True))
         return cls(fitted.intercept, weights)
 

@@ -23,7 +23,8 @@ WITH numbers AS (
     FROM edges
     WINDOW upward AS (PARTITION BY variable ORDER BY edge)
 ), binned AS (
-    SELECT month, bad_1m, n.variable, NULL::VARCHAR AS category, coalesce(edge, value) AS lower_edge,
+    SELECT month, bad_1m, n.variable, NULL::VARCHAR AS category,
+        coalesce(edge, value) AS lower_edge,
         coalesce(next_edge, value) AS upper_edge
     FROM numbers n
     LEFT JOIN intervals i ON i.variable = n.variable AND value > above AND value <= next_edge
@@ -32,5 +33,6 @@ WITH numbers AS (
 )
 SELECT *, category IS NULL AND lower_edge IS NULL AS is_missing,
     dense_rank() OVER (
-        PARTITION BY variable ORDER BY category NULLS LAST, lower_edge NULLS LAST)::INTEGER AS bin_no
+        PARTITION BY variable ORDER BY category NULLS LAST, lower_edge NULLS LAST)::INTEGER
+            AS bin_no
 FROM binned

@@ -17,5 +17,6 @@ WITH bins AS (
 SELECT variable, bin_no, goods, bads, 100 * goods / (goods + bads) AS pct_good_row,
     100 * bads / (goods + bads) AS pct_bad_row,
     100 * (goods + bads) / (all_goods + all_bads) AS pct_pop, good_share, bad_share, woe, iv_part,
-    sum(iv_part) OVER (PARTITION BY variable) AS iv_total, goods / greatest(bads, 1) AS good_bad_ratio
+    sum(iv_part) OVER (PARTITION BY variable) AS iv_total,
+    goods / greatest(bads, 1) AS good_bad_ratio
 FROM weighed

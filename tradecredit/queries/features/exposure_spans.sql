@@ -3,7 +3,8 @@ WITH billing AS (
     SELECT p.customer_id, p.vintage, count(DISTINCT order_month) AS months, sum(cents) AS cents
     FROM severity_profile p
     JOIN ledger_cents l
-        ON l.customer_id = p.customer_id AND date_diff('month', order_month, vintage) BETWEEN 0 AND 24
+        ON l.customer_id = p.customer_id AND date_diff('month', order_month, vintage) BETWEEN 0
+        AND 24
     WHERE l.cents > 0
     GROUP BY ALL
 ), unbilled AS (

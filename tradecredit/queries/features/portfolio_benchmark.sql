@@ -12,7 +12,8 @@ WITH vintages AS (
     GROUP BY vintage
     HAVING count(bucket) > 0
 ), fractions AS (
-    SELECT *, list_transform(w, lambda x: ((1000 * x // nullif(defaulted, 0) + 5) // 10) / 1e4) AS f,
+    SELECT *, list_transform(w, lambda x: ((1000 * x // nullif(defaulted, 0) + 5) // 10) / 1e4)
+        AS f,
         (w[1] * m[1] + w[2] * m[2] + w[3] * m[3] + w[4] * m[4]) // nullif(1000 * defaulted, 0) AS s
     FROM vintages
 )

@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT period, v.feature,
-        CASE WHEN value IS NULL THEN 'Missing' ELSE coalesce(b.bin, printf('%.6f', value)) END AS bin,
+        CASE WHEN value IS NULL THEN 'Missing' ELSE coalesce(b.bin, printf('%.6f', value)) END
+            AS bin,
         count(*) AS volume, count(bad_1m) AS labelled, count(*) FILTER (bad_1m = 1) AS bads
     FROM monitored_values v
     LEFT JOIN baseline_bins b

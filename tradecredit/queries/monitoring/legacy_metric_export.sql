@@ -6,7 +6,8 @@ WITH bands AS (
     SELECT * FROM (
         SELECT * REPLACE (volume::DOUBLE AS volume, lift_alert::DOUBLE AS lift_alert)
         FROM feature_metrics
-    ) UNPIVOT INCLUDE NULLS (value FOR figure IN (pct_pop, pct_pop_diff_pp, volume, lift, lift_alert))
+    ) UNPIVOT INCLUDE NULLS
+        (value FOR figure IN (pct_pop, pct_pop_diff_pp, volume, lift, lift_alert))
 ), items AS (
     SELECT 'performance' AS view_name, period, unnest(['ks', 'roc', 'gini']) AS item,
         unnest([ks, auc, gini]) AS metric_value
@@ -20,7 +21,8 @@ WITH bands AS (
     UNION ALL SELECT 'psi_feature', period, feature, psi_feature FROM feature_psi
     UNION ALL SELECT 'psi_within_group', period, feature, psi_within_group FROM feature_psi
     UNION ALL
-    SELECT 'migrations', period, previous_band || '>' || current_band, customers FROM band_migrations
+    SELECT 'migrations', period, previous_band || '>' || current_band, customers
+        FROM band_migrations
 )
 SELECT items.*, year(month)::INTEGER AS reference_year, month(month)::INTEGER AS reference_month
 FROM items
