@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import POLICY, add_file, billed_months, day, keyed, quote, values
 from tradecredit import CreditBook, Warehouse
-from tradecredit.cli import main
+from tradecredit.cli import Commands, build_parser, main
 from tradecredit.jobs import categories, decisions, features, monitoring, studies
 from tradecredit.jobs.close import monthly_close
 from tradecredit.runtime import concurrently
@@ -162,6 +162,9 @@ def test_one_customer_is_audited_within_its_whole_group(spark, book, closed):
     ("command", "shown"),
     [
         ("categories --input {input} --output {fresh}", "bounds_ok"),
+        ("check-extract --input {input}", "largest_key_rows"),
+        ("audit --input {input} --output {closed} --customer 1", "residual"),
+        ("challenger --output {closed}", "score_name"),
         ("cap-impact --output {closed} --month 2026-05-20", "reduction_rank"),
         ("validate --output {closed} --score integrated_score", "Out-of-Time"),
         ("bivariate --output {closed} --variables band score --method width", "r_squared"),
@@ -177,6 +180,23 @@ def test_a_command_prints_its_reports(folder, closed, tmp_path, capsys, command,
     assert shown in capsys.readouterr().out
 
 
+def test_the_single_commands_add_up_to_a_close(spark, folder, warehouse, closed):
+    source = f"--input {folder}"
+    for command in (
+        f"features {source}",
+        f"backfill {source} --start 2020-01-01 --end 2026-05-20",
+        f"decisions {source}",
+        f"final-limits {source}",
+        f"labels {source}",
+        "panel",
+        "monitoring --cutoff 2024-01-01",
+    ):
+        arguments = f"{command} --output {warehouse.folder} --as-of 2026-05-20".split()
+        options = build_parser().parse_args(arguments)
+        options.run(Commands(spark, options))
+    assert everything_in(warehouse) == everything_in(closed)
+
+
 def test_a_policy_file_changes_the_rules_of_a_command(spark, folder, tmp_path):
     rules = tmp_path / "policy.toml"
     rules.write_text(

@@ -56,6 +56,10 @@ def test_aliases_come_from_the_database_if_one_is_given(spark, monkeypatch):
     assert passed == {"url": url, "query": "SELECT * FROM aliases", **login}
     assert "made-up" not in repr(database)
 
+    passed.clear()
+    DatabaseQuery(url, "SELECT 1 AS n", {"partitionColumn": "n"}).read(spark)
+    assert passed == {"url": url, "dbtable": "(SELECT 1 AS n) listed", "partitionColumn": "n"}
+
 
 def test_key_health_counts_missing_and_repeated_keys(spark):
     keys = [(1, "a"), (1, "a"), (1, "a"), (1, "A"), (None, "a"), (None, "a"), (2, None)]

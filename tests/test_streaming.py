@@ -69,6 +69,7 @@ def test_a_stale_row_never_replaces_a_better_one(spark, tmp_path, warehouse):
     stored = view.catch_up()
     assert values(stored, "order_id", "amount", "versions") == [(1, 1, 2), (2, 2, 1)]
     assert len({Path(file).parent for file in stored.inputFiles()}) == 1
+    assert len(view.table.unused_loads()) == 3
 
 
 def test_a_group_is_flagged_once_it_orders_more_than_its_limit(spark, tmp_path, warehouse):
