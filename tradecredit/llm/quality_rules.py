@@ -74,7 +74,5 @@ def _perplexity_bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     low, high = F.col("quartiles")[0], F.col("quartiles")[1]
     reach = rules.band_width * F.greatest(high - low, F.lit(rules.min_range))
     return quartiles.select(
-        "language",
-        F.exp(low - reach).alias("band_low"),
-        F.exp(high + reach).alias("band_high"),
+        "language", (low - reach).alias("band_low"), (high + reach).alias("band_high")
     )
