@@ -7,10 +7,8 @@ most. The rest compile into one Spark column expression, so applying them needs
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -18,6 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradecredit.functions.sql import array_of
 from tradecredit.llm.text_statistics import with_text_statistics
 from tradecredit.runtime import materialize
 
@@ -50,9 +49,8 @@ class Condition(NamedTuple):
     def __str__(self) -> str:
         return f"{self.feature} {'>' if self.above else '<='} {self.threshold:.4g}"
 
-    def column(self) -> Column:
-        value = F.expr(FEATURES[self.feature])
-        return value > self.threshold if self.above else value <= self.threshold
+    def sql(self) -> str:
+        return f"{FEATURES[self.feature]} {'>' if self.above else '<='} {self.threshold!r}D"
 
 
 Rule = tuple[Condition, ...]
@@ -72,8 +70,8 @@ class RuleEnsemble:
 
     def probability(self) -> Column:
         """The model as an expression over the columns of ``with_text_statistics``."""
-        terms = (_holds(rule) * weight for rule, weight in self.weights.items())
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        terms = (f"{weight!r}D * {_holds(rule)}" for rule, weight in self.weights.items())
+        return 1 / (1 + F.exp(-F.expr(" + ".join([f"{self.intercept!r}D", *terms]))))
 
 
 def fit_rule_ensemble(
@@ -98,12 +96,12 @@ def fit_rule_ensemble(
     if not (good and bad):
         return constant
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=seed)
-    grown = forest.fit(_vectors(examples, [F.expr(sql) for sql in FEATURES.values()]))
-    rules = sorted({rule for tree in grown.trees for rule in tree_rules(tree.toDebugString)})
+    grown = forest.fit(_vectors(examples, FEATURES.values()))
+    rules = sorted(set(tree_rules(grown.toDebugString)))
     if not rules:
         return constant
     regression = LogisticRegression(regParam=lasso, elasticNetParam=1.0, maxIter=60, tol=1e-5)
-    fitted = regression.fit(_vectors(examples, [_holds(rule) for rule in rules]))
+    fitted = regression.fit(_vectors(examples, map(_holds, rules)))
     weighted = zip(rules, fitted.coefficients.toArray().tolist())
     return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weighted if weight})
 
@@ -116,10 +114,10 @@ def with_quality_score(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     return with_text_statistics(docs).withColumn("quality_score", model.probability())
 
 
-def tree_rules(printed_tree: str) -> Iterator[Rule]:
-    """The path to every node of a tree. Of two bounds on one side of a feature, the later holds."""
+def tree_rules(printed_trees: str) -> Iterator[Rule]:
+    """The path to every node of each tree. Of two like bounds on a feature, the later holds."""
     names, path = list(FEATURES), {}
-    for indent, feature, sign, threshold in _BRANCH.findall(printed_tree):
+    for indent, feature, sign, threshold in _BRANCH.findall(printed_trees):
         path = {level: step for level, step in path.items() if level < len(indent)}
         path[len(indent)] = Condition(names[int(feature)], sign == ">", float(threshold))
         yield tuple(sorted({(step.feature, step.above): step for step in path.values()}.values()))
@@ -136,10 +134,10 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int, seed: int) -> Data
     return materialize(measured.orderBy(*measured.columns).limit(limit))
 
 
-def _holds(rule: Rule) -> Column:
-    return reduce(and_, (condition.column() for condition in rule)).cast("double")
+def _holds(rule: Rule) -> str:
+    return f"double({' AND '.join(condition.sql() for condition in rule)})"
 
 
-def _vectors(examples: DataFrame, features: list[Column]) -> DataFrame:
-    values = F.array(*(feature.cast("double") for feature in features))
+def _vectors(examples: DataFrame, features: Iterable[str]) -> DataFrame:
+    values = F.expr(array_of(features))
     return examples.select("label", array_to_vector(values).alias("features"))
