@@ -133,7 +133,7 @@ def format_conversations(
 def _render(
     template: Template, turns: list[Turn], context: int, first: int, trained: Collection[str]
 ) -> Iterator[_Part]:
-    """The parts of ``turns``, of which the first ``context`` were rendered before turn ``first``."""
+    """The parts of ``turns``, whose first ``context`` were rendered before turn ``first``."""
     previous = template(turns[:context]) if context else ""
     part, origin = _Part(first, bool(context), False), len(previous)
     for index in range(context, len(turns)):

@@ -3,7 +3,7 @@
 Unit vectors with cosine ``c`` or more are at most ``2 - 2c`` apart in squared distance. If their
 coordinates are split into blocks, at least one block holds no more than its proportional part of
 that budget. So each block is range-joined on its own, in few dimensions, and the union of the
-candidates is verified by exact cosine. A rotation first spreads the variance evenly over the blocks.
+candidates is verified by exact cosine. A rotation first evens out the variance of the blocks.
 
 The range join puts each block on a grid and cuts crowded cells into tiles. A pair is handled in
 exactly one tile, which returns counts and a spanning forest, never the pairs themselves.
