@@ -30,11 +30,13 @@ def test_proportions_are_recovered_and_stray_words_admit_no_language(spark, prof
         mixed(south=100).upper(): {"south": 1},
         mixed(north=300, east=1): {"north": 1},
         mixed(north=30, south=70): {"south": 0.7, "north": 0.3},
-        mixed(north=100, south=60, east=40) + " 1 ?" * 200: {"north": 0.5, "south": 0.3, "east": 0.2},
+        mixed(north=40) + " 1 ?" * 200: {"north": 1},
+        mixed(north=100, south=60, east=40): {"north": 0.5, "south": 0.3, "east": 0.2},
         mixed(north=80_000, east=120_000): {"east": 0.6, "north": 0.4},
     }
     docs = with_clashes(documents(spark, expected), "languages", "lang_pred")
-    for row, shares in zip(with_languages(docs, profiles).sort("doc_id").collect(), expected.values()):
+    rows = with_languages(docs, profiles).sort("doc_id").collect()
+    for row, shares in zip(rows, expected.values(), strict=True):
         assert [part.lang for part in row.languages] == list(shares)
         assert dict(row.languages) == pytest.approx(shares, abs=0.02)
         assert (row.lang_pred, row.lang_score) == pytest.approx(tuple(row.languages[0]), abs=1e-3)

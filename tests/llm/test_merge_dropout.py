@@ -25,8 +25,8 @@ def library() -> SentencePieceProcessor:
 
 
 def encoded(vocabulary, texts, dropout) -> list[list[int]]:
-    keys = np.arange(len(texts)) * 10**15
-    return merge_dropout._encode(vocabulary, pa.array(texts, pa.string()), keys, dropout).to_pylist()
+    batch, keys = pa.array(texts, pa.string()), np.arange(len(texts)) * 10**15
+    return merge_dropout._encode(vocabulary, batch, keys, dropout).to_pylist()
 
 
 @settings(deadline=None)

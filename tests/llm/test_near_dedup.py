@@ -47,7 +47,9 @@ def test_merged_sketches_equal_the_sketch_of_the_union():
     assert single.all() and not empty.any()
 
 
-@pytest.mark.parametrize(("start", "size", "similarity"), [(10, 90, 0.8), (0, 72, 0.8), (60, 60, 0.25)])
+@pytest.mark.parametrize(
+    ("start", "size", "similarity"), [(10, 90, 0.8), (0, 72, 0.8), (60, 60, 0.25)]
+)
 def test_the_joint_estimate_and_the_bands_follow_the_similarity(start, size, similarity):
     origins = range(0, 400_000, 1000)
     one = registers(*(range(origin, origin + 90) for origin in origins))

@@ -41,7 +41,8 @@ def test_rules_compile_to_their_weighted_sum(spark):
     log_odds = {"a b c": 1.0, "a b": 0.5, "A B": -1.5, "A B C": 1.0, "": 0.5, None: 0.5}
     docs = with_clashes(documents(spark, log_odds), "words", "quality_score")
     found = keyed(with_quality_score(docs, model), "doc_id", "quality_score")
-    assert list(found.values()) == pytest.approx([1 / (1 + math.exp(-x)) for x in log_odds.values()])
+    expected = [1 / (1 + math.exp(-value)) for value in log_odds.values()]
+    assert list(found.values()) == pytest.approx(expected)
     assert str(model).splitlines()[1] == "-2.000 if words <= 2 and upper_share > 0.5"
 
 

@@ -15,7 +15,9 @@ WITH docs AS (
     SELECT * FROM windows WHERE three IS NOT NULL
     QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1
 ), covered AS (
-    SELECT doc_id, count(DISTINCT place + step) AS n FROM recurring, range(3) steps(step) GROUP BY ALL
+    SELECT doc_id, count(DISTINCT place + step) AS n
+    FROM recurring, range(3) steps(step)
+    GROUP BY ALL
 )
 SELECT doc_id, len(words) AS n_words,
     length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
