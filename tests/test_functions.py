@@ -3,6 +3,7 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.support import day, keyed, table, values
 from tradecredit.functions import grades, months, numeric, text
@@ -30,6 +31,20 @@ def test_ratio_survives_zero_null_and_huge_amounts(spark):
     assert keyed(rows, "id", percent) == {1: None, 2: None, 3: None, 4: 225.0}
 
 
+def test_products_beyond_64_bits_are_still_exact(spark):
+    just_short = 1005 * 10**15 - 1
+    rows = table(spark, "n bigint, d bigint, one bigint", [(just_short, 10**18, 1)])
+    below = numeric.compare_ratio("n", "d", "<", 1.005)
+    means = numeric.sum_of_means(("n", "d"), ("0", "one"), 4)
+    assert values(rows, numeric.ratio("n", "d", 2), below, means) == [(1.0, True, 0.01)]
+
+
+def test_a_number_too_large_for_its_type_is_an_error(spark):
+    rows = table(spark, "t string", [("9" * 25,)])
+    with pytest.raises(SparkRuntimeException, match="too large"):
+        values(rows, text.plain_number("t", "DECIMAL(38, 14)"))
+
+
 def test_exact_sum_does_not_depend_on_order(spark):
     rows = table(spark, "x double", [(0.1,), (0.2,), (-0.3,), (None,)])
     assert values(rows, numeric.exact_sum("x", 2)) == [0.0]

@@ -4,11 +4,13 @@ Rounded figures feed thresholds, so one wrong last digit can move a customer to
 is therefore added as whole cents, and whatever gets rounded is computed in integers or decimals,
 halves away from zero. Tables hold the results as doubles.
 
-One absurd amount must not stop a whole run, so a product that would overflow 64 bits is computed in
-doubles instead. Only a sum beyond 9e16 dollars is an error.
+A product that would overflow 64 bits is computed in decimals, which is slower and just as exact.
+Only a sum beyond 9e16 dollars is an error.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
 
 def exact(value: str, places: int = 0) -> str:
@@ -43,19 +45,43 @@ def ratio(numerator: str, denominator: str, places: int, times: int = 1) -> str:
 
     The quotient is cut off one digit further, which loses nothing that rounding needs.
     """
-    scaled = f"try_multiply({numerator}, {times * 10 ** (places + 1)}L)"
-    in_integers = from_units(f"{scaled} div ({denominator})", places + 1, places)
-    in_doubles = f"round({times}D * ({numerator}) / ({denominator}), {places})"
-    return f"IF({denominator} = 0, NULL, coalesce({in_integers}, {in_doubles}))"
+    quotient = scaled([numerator, str(times * 10 ** (places + 1))], denominator, places + 1, places)
+    return f"IF({denominator} = 0, NULL, {quotient})"
+
+
+def scaled(factors: Sequence[str], divisor: str, places: int, keep: int) -> str:
+    """``from_units`` of whole ``factors`` over a divisor; ``keep`` must be below ``places``."""
+    quotients = _cut_off([factors], divisor)
+    return f"coalesce({', '.join(from_units(one, places, keep) for one in quotients)})"
+
+
+def whole_quotient(factors: Sequence[str], divisor: str) -> str:
+    """Whole ``factors`` multiplied, divided, and rounded to a whole number."""
+    halves, in_decimals = _cut_off([[*factors, "2"]], divisor)
+    return f"coalesce({halves} - {halves} div 2, bigint(round({in_decimals} / 2)))"
 
 
 def sum_of_means(first: tuple[str, str], second: tuple[str, str], places: int) -> str:
     """Two means in dollars, each given as its cents and its count, added and then rounded once."""
-    (cents, count), (other_cents, other_count) = first, second
-    joint = f"try_add(try_multiply({cents}, {other_count}), try_multiply({other_cents}, {count}))"
-    cut_off = f"try_multiply({joint}, {10 ** (places - 1)}) div ({count} * {other_count})"
-    in_doubles = f"round(({cents} / {count} + {other_cents} / {other_count}) / 100, {places})"
-    return f"coalesce({from_units(cut_off, places + 1, places)}, {in_doubles})"
+    (cents, count), (other_cents, other_count), shift = first, second, str(10 ** (places - 1))
+    terms = [[cents, other_count, shift], [other_cents, count, shift]]
+    quotients = _cut_off(terms, f"{count} * {other_count}")
+    return f"coalesce({', '.join(from_units(one, places + 1, places) for one in quotients)})"
+
+
+def _cut_off(products: Sequence[Sequence[str]], divisor: str) -> tuple[str, str]:
+    """The whole part of a sum of products over a divisor: in 64 bits or null, and in decimals."""
+    narrow = reduce("try_add({}, {})".format, map(_narrow_product, products))
+    wide = f"({' + '.join(map(_wide_product, products))})"
+    return f"({narrow} div ({divisor}))", f"(({wide} - {wide} % ({divisor})) / ({divisor}))"
+
+
+def _narrow_product(factors: Sequence[str]) -> str:
+    return reduce("try_multiply({}, {})".format, factors[1:], f"try_cast({factors[0]} AS BIGINT)")
+
+
+def _wide_product(factors: Sequence[str]) -> str:
+    return reduce("{} * ({})".format, factors[1:], f"CAST({factors[0]} AS DECIMAL(38))")
 
 
 def percent(part: str, whole: str) -> str:
@@ -66,8 +92,10 @@ def percent(part: str, whole: str) -> str:
 def compare_ratio(numerator: str, denominator: str, operator: str, bound: float) -> str:
     """Compare a quotient with ``bound`` exactly. The denominator must be positive."""
     top, bottom = Fraction(str(bound)).as_integer_ratio()
-    crosswise = f"try_multiply({numerator}, {bottom}) {operator} try_multiply({denominator}, {top})"
-    return f"coalesce({crosswise}, try_divide({numerator}, {denominator}) {operator} {bound}D)"
+    sides = ([numerator, str(bottom)], [denominator, str(top)])
+    in_integers = f" {operator} ".join(map(_narrow_product, sides))
+    in_decimals = f" {operator} ".join(map(_wide_product, sides))
+    return f"coalesce({in_integers}, {in_decimals})"
 
 
 def exact_sum(value: str, places: int) -> str:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-Scalar = str | int | float | bool | date | None
+Scalar = str | int | float | Decimal | bool | date | None
 
 
 def literal(value: Scalar) -> str:

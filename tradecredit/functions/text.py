@@ -9,9 +9,13 @@ _PLAIN_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def plain_number(text: str, data_type: str) -> str:
-    """Text as a number, ignoring surrounding spaces; null unless it is a plain decimal."""
+    """Text as a number, ignoring surrounding spaces; null unless it is a plain decimal.
+
+    A plain decimal too large for ``data_type`` is an error, lest it drop out of a sum unseen.
+    """
     is_plain = f"trim({text}) RLIKE {literal(_PLAIN_NUMBER)}"
-    return f"CASE WHEN {is_plain} THEN try_cast(trim({text}) AS {data_type}) END"
+    too_large = f"raise_error(concat('number too large for {data_type}: ', {text}))"
+    return f"IF({is_plain}, coalesce(try_cast(trim({text}) AS {data_type}), {too_large}), NULL)"
 
 
 def comma_number(text: str, ignored_mark: str, data_type: str) -> str:
