@@ -60,7 +60,13 @@ def test_bins_hold_their_upper_edge(spark, options, expected):
 
 
 @pytest.mark.parametrize(
-    "options", [{"method": "magic"}, {"method": "optimal", "label": None}, {"method": "explicit"}]
+    "options",
+    [
+        {"method": "magic"},
+        {"method": "optimal", "label": None},
+        {"method": "explicit"},
+        {"time": "x"},
+    ],
 )
 def test_a_study_that_cannot_work_is_refused(spark, options):
     with pytest.raises(ValueError):
@@ -78,6 +84,13 @@ def test_history_fills_empty_cells_and_drift_leaves_missing_values_out(spark):
     assert values(third_bin, "month(month)", "n_rows", "bad_rate") == [(1, 2, 100), (3, 0, None)]
 
 
+def test_a_history_by_timestamp_has_one_row_per_month(spark):
+    rows = [(f"2023-01-1{n}T12:00:0{n}", "a", 0) for n in range(5)]
+    sample = table(spark, "seen timestamp, x string, bad_1m int", rows)
+    history = BivariateStudy(sample, ["x"], time="seen").bin_history
+    assert values(history, "month", "n_rows") == [(day("2023-01-01"), 5)]
+
+
 @pytest.fixture(scope="module")
 def wavy():
     """Values with a heavy tie and a long tail, whose bad rate falls, rises and falls again."""

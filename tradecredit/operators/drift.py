@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradecredit.functions.numeric import index_term
-from tradecredit.functions.sql import aggregate, derive, union_all
+from tradecredit.functions.sql import aggregate, derive, literal, union_all
+from tradecredit.operators.panel import BASELINE_PERIOD
 
 # Keeps the logarithm finite for a bin that one of the two populations lacks.
 EMPTY_SHARE = "1e-4"
@@ -37,17 +38,23 @@ def sum_counts(struct: str) -> str:
 
 
 def against_baseline(counts: DataFrame) -> DataFrame:
-    """Set each period beside the variable's earliest, over the bins that either of them has.
+    """Set each period beside the baseline period, over the bins that either of them has.
 
     A row holds the bin's counts in the period (``own``) and in the baseline (``base``), and those
-    of all bins together (``own_total``, ``base_total``).
+    of all bins together (``own_total``, ``base_total``). No other period stands in for a missing
+    baseline: ``base_total`` is then null.
     """
-    return _compare(counts, "first")
+    return _compare(counts, f"max(IF(period = {literal(BASELINE_PERIOD)}, {{}}, NULL))")
+
+
+def against_earliest(counts: DataFrame) -> DataFrame:
+    """Like ``against_baseline`` with each variable's earliest period, whatever its name."""
+    return _compare(counts, "first({})")
 
 
 def against_previous(counts: DataFrame) -> DataFrame:
     """Like ``against_baseline`` with the period before; ``base_total`` is null for the earliest."""
-    return _compare(counts, "lag")
+    return _compare(counts, "lag({})")
 
 
 def psi_term(smooth_all: bool = True) -> str:
@@ -70,8 +77,8 @@ def _compare(counts: DataFrame, pick_base: str) -> DataFrame:
     in_order = "PARTITION BY variable ORDER BY month"
     periods = derive(
         aggregate(cells, ["variable", "period"], month="max(month)", own_total=sum_counts("own")),
-        base_period=f"{pick_base}(period) OVER ({in_order})",
-        base_total=f"{pick_base}(own_total) OVER ({in_order})",
+        base_period=f"{pick_base.format('period')} OVER ({in_order})",
+        base_total=f"{pick_base.format('own_total')} OVER ({in_order})",
         n_periods="count(*) OVER (PARTITION BY variable)",
     )
     # One row per variable and calendar month.

@@ -7,7 +7,7 @@ from tradecredit.functions.grades import predictive_strength
 from tradecredit.functions.numeric import index_term, percent
 from tradecredit.functions.sql import aggregate, case, derive
 from tradecredit.operators.binning import MISSING, OUT_OF_RANGE, finite_or_null
-from tradecredit.operators.drift import EMPTY_SHARE, against_baseline, count_outcomes, psi_term
+from tradecredit.operators.drift import EMPTY_SHARE, against_earliest, count_outcomes, psi_term
 from tradecredit.operators.skew import running_totals, with_group_totals
 
 BIN_DEFINITION = (
@@ -136,6 +136,6 @@ def bin_history(counts: DataFrame, bins: DataFrame) -> DataFrame:
 
 def psi_history(counts: DataFrame) -> DataFrame:
     """Each month's drift from the variable's earliest, leaving missing values out."""
-    compared = against_baseline(counts.where("NOT bin.is_missing")).where("n_periods > 1")
+    compared = against_earliest(counts.where("NOT bin.is_missing")).where("n_periods > 1")
     psi = f"double(sum({psi_term(smooth_all=False)}))"
     return aggregate(compared, ["variable", "month"], psi=psi)

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
+from tradecredit.functions.months import month_of
 from tradecredit.functions.sql import aggregate, derive, literal, union_all
 from tradecredit.operators import binning, evidence
 from tradecredit.operators.optimal_binning import BinningConstraints, optimal_bins
@@ -31,6 +32,7 @@ class BivariateStudy:
     - ``explicit``: at the ``edges`` given per variable
     - ``optimal``: the cuts that best separate the label under ``constraints``
 
+    Histories go by the calendar month of ``time``, a date or timestamp, which keeps them small.
     Fitting reads the sample too, so it should be a stored or materialized table.
     """
 
@@ -51,6 +53,8 @@ class BivariateStudy:
             raise ValueError("supervised binning needs a label")
         if self.method == "explicit" and not self.edges:
             raise ValueError("explicit binning needs edges")
+        if not self.sample.selectExpr(self.time).dtypes[0][1].startswith(("date", "timestamp")):
+            raise ValueError(f"{self.time} is no date or timestamp")
 
     @stage
     def fitted(self) -> binning.Bins:
@@ -93,7 +97,7 @@ class BivariateStudy:
 
     @stage
     def _values(self) -> DataFrame:
-        keep = [f"{self.time} AS month", f"int({self.label or 'NULL'}) AS label"]
+        keep = [f"{month_of(self.time)} AS month", f"int({self.label or 'NULL'}) AS label"]
         return binning.melt(self.sample, self.variables, keep)
 
 

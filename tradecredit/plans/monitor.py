@@ -1,21 +1,26 @@
 """The monitoring tables of one panel."""
 
-
 from pyspark.sql import DataFrame
 
+from tradecredit.functions.sql import literal
 from tradecredit.operators import band_monitoring, feature_monitoring
 from tradecredit.operators.binning import Bins
-from tradecredit.operators.panel import monitored_rows
+from tradecredit.operators.panel import BASELINE_PERIOD, monitored_rows
 from tradecredit.plans.stage import stage
 from tradecredit.policy import Policy
 from tradecredit.runtime import concurrently, materialize
 
 
+class EmptyBaselineError(ValueError):
+    """No scored month lies before the cut-off, so there is nothing to compare later ones with."""
+
+
 class ModelMonitor:
     """Each monitoring table, built on first use from counts that the tables share.
 
     The panel is read once per kind of count, so it should be a stored or materialized table. It
-    needs only the columns of the tables that are asked for.
+    needs only the columns of the tables that are asked for. Those that compare with the baseline
+    raise ``EmptyBaselineError`` if the panel has scored rows, but none before the cut-off.
     """
 
     def __init__(self, panel: DataFrame, policy: Policy) -> None:
@@ -44,8 +49,8 @@ class ModelMonitor:
 
     @stage
     def stability(self) -> DataFrame:
-        counts = concurrently(self.spark, lambda: self.band_counts, lambda: self.transitions)
-        return band_monitoring.score_stability(*counts)
+        counts, moves = concurrently(self.spark, lambda: self.band_counts, lambda: self.transitions)
+        return band_monitoring.score_stability(self._with_baseline(counts), moves)
 
     @stage
     def period_metrics(self) -> DataFrame:
@@ -56,7 +61,7 @@ class ModelMonitor:
 
     @stage
     def band_metrics(self) -> DataFrame:
-        return band_monitoring.band_metrics(self.band_counts)
+        return band_monitoring.band_metrics(self._with_baseline(self.band_counts))
 
     @stage
     def band_migrations(self) -> DataFrame:
@@ -68,9 +73,17 @@ class ModelMonitor:
 
     @stage
     def feature_drift(self) -> DataFrame:
-        counts = feature_monitoring.feature_counts(self.rows, self.baseline_bins, self.policy)
+        rows = self._with_baseline(self.rows)
+        counts = feature_monitoring.feature_counts(rows, self.baseline_bins, self.policy)
         return feature_monitoring.feature_drift(materialize(counts), self.policy)
 
     @stage
     def feature_metrics(self) -> DataFrame:
         return feature_monitoring.with_coefficients(self.feature_drift, self.rows)
+
+    def _with_baseline(self, periods: DataFrame) -> DataFrame:
+        baseline = periods.where(f"period = {literal(BASELINE_PERIOD)}")
+        if baseline.isEmpty() and not periods.isEmpty():
+            cutoff = self.policy.monitoring.cutoff
+            raise EmptyBaselineError(f"the panel has no scored month before {cutoff}")
+        return periods
