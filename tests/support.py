@@ -138,10 +138,9 @@ def keyed(rows: DataFrame, key: str, *columns: str) -> dict:
 def run_definition(name: str, folder: str) -> pa.Table:
     """The result of a plain SQL definition on the extract in ``folder``."""
     with duckdb.connect() as database:
-        for table in RAW_TABLES:
-            path = Path(folder, f"{table}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return database.sql(definition(name)).to_arrow_table()
 
 

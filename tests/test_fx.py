@@ -1,3 +1,6 @@
+import pytest
+from pyspark.errors import SparkRuntimeException
+
 from tests.support import POLICY, book_of, day, keyed, quote, table, values
 from tradecredit import Policy
 from tradecredit.operators import fx
@@ -113,3 +116,39 @@ def test_quotes_in_force_leave_gaps_and_reach_past_the_as_of_date(spark):
     amounts = table(spark, AMOUNTS, [(0, "EUR", on, 1) for on in expected])
     converted = fx.convert_at_quote(amounts, book_of(spark, fx_quotes=quotes).quotes, "day", POLICY)
     assert keyed(converted, "string(day)", "amount_usd") == expected
+
+
+def test_very_large_small_and_long_rates_convert_exactly(spark):
+    cases = [
+        ("ARS", "100000000", 500_000_000, 500),
+        ("EUR", "1,00000000004", 1_000_000_000, 100_000_000_004),
+        ("AED", "0,00000000004", 0.01, 25_000_000_000),
+        ("AUD", "1,23456789012345", -9_000_000_000_000.5, -1_111_111_101_111_167),
+    ]
+    quotes = [quote(code, rate, "2025-01-01", "2025-01-01") for code, rate, *_ in cases]
+    book = book_of(spark, fx_quotes=quotes)
+    amounts = table(spark, AMOUNTS, [(0, code, "2025-01-01", due) for code, _, due, _ in cases])
+    for converted in (
+        fx.convert_at_daily_rate(amounts, book.rates, "day", POLICY),
+        fx.convert_at_quote(amounts, book.quotes, "day", POLICY),
+    ):
+        found = keyed(converted, "currency", "usd_cents", "fx_missing")
+        assert found == {code: (cents, False) for code, *_, cents in cases}
+
+
+def test_a_large_local_rate_is_not_taken_as_missing(spark):
+    weak_currency = quote("CLP", "123456789,5", "2025-01-01", "2025-01-01")
+    quotes = book_of(spark, fx_quotes=[weak_currency]).quotes
+    amounts = table(spark, "usd double", [(0.0001,), (1e9,), (None,)])
+    local = fx.with_local_amount(amounts, "local", "usd", (4, 2), quotes, POLICY)
+    assert values(local, "local") == [12345.68, 1.234567895e17, None]
+
+
+def test_a_rate_that_cannot_be_held_stops_only_a_run_that_needs_it(spark):
+    too_fine = quote("EUR", f"0,{'0' * 18}1", "2025-01-01", "2025-01-01")
+    rates = book_of(spark, fx_quotes=[too_fine]).rates
+    amounts = table(spark, AMOUNTS, [(1, "USD", "2025-01-01", 1), (2, "EUR", "2025-01-01", 1)])
+    converted = fx.convert_at_daily_rate(amounts, rates, "day", POLICY)
+    assert values(converted.where("id = 1"), "amount_usd") == [1]
+    with pytest.raises(SparkRuntimeException, match="cannot be held exactly"):
+        converted.collect()

@@ -5,6 +5,7 @@ import pytest
 from tests.support import POLICY, billed_months, book_of, quote, raw, table, values
 from tradecredit.functions.sql import derive
 from tradecredit.operators import audit, impact, limits, markets, quality
+from tradecredit.operators.limit_changes import explain_changes
 from tradecredit.runtime import materialize
 
 FEBRUARY, MARCH = "2025-02-01", "2025-03-01"
@@ -61,7 +62,8 @@ def capped(spark, overlaid):
         [(1, FEBRUARY, 500), (2, FEBRUARY, 500), (4, FEBRUARY, 7)],
     )
     quotes = book_of(spark, fx_quotes=[quote("CLP", "0,012", FEBRUARY, MARCH)]).quotes
-    return materialize(limits.apply_ceilings(overlaid, ceilings, quotes, POLICY))
+    with_ceiling = limits.with_group_ceiling(overlaid, ceilings)
+    return materialize(limits.apply_ceilings(with_ceiling, quotes, POLICY))
 
 
 def test_every_member_gets_the_limit_of_its_whole_group(members, decisions):
@@ -177,3 +179,23 @@ def test_decision_checks_show_a_faulty_load(members, decisions):
     ]
     health = quality.table_health(doubled, "decisions", ["customer_id", "month"], "month")
     assert values(health, "n_rows", "months", "customers", "duplicate_keys") == [(6, 2, 4, 1)]
+
+
+def test_each_factor_of_a_limit_takes_its_part_of_a_change(spark):
+    columns = (
+        "month date, exposure double, payment_term double, adjusted_score double, "
+        "credit_limit double, final_limit double"
+    )
+    rows = [
+        ("2025-01-01", 100, 1, 0.0, 120, 120),
+        ("2025-02-01", 200, 2, 0.5, 400, 160),
+        ("2025-03-01", 200, 2, 0.5, None, None),
+        ("2025-05-01", 900, 1, 0.0, 1080, 1080),
+    ]
+    alone = {"customer_id": "1L", "group_id": "1L", "exposure_local": "0D"}
+    stored = derive(table(spark, columns, rows), **alone)
+    changes = explain_changes(stored, derive(stored, vintage="add_months(month, -1)"), POLICY)
+    assert values(changes, "month(month)", *changes.columns[5:]) == [
+        (2, 40, 120, 240, -120, 40, -240, "term"),
+        (3, None, 0, 0, 0, None, None, "none"),
+    ]

@@ -10,10 +10,12 @@ from tradecredit.operators.quantiles import even_steps, exact_quantiles
 from tradecredit.runtime import materialize
 
 
-@pytest.fixture(params=["ordinary path", "heavy path"])
-def either_path(request, configure):
-    if request.param == "heavy path":
+@pytest.fixture(params=["ordinary path", "heavy path", "too many heavy keys to list"])
+def either_path(request, configure, monkeypatch):
+    if request.param != "ordinary path":
         configure(skew.ROWS_PER_KEY, 20)
+    if request.param == "too many heavy keys to list":
+        monkeypatch.setattr(skew, "_MOST_LISTED", 0)
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +37,23 @@ def test_heavy_keys_are_listed_heaviest_first(rows, configure):
     assert skew.heavy_keys(rows, "key") == [1, None]
 
 
+def test_a_heavy_key_is_found_however_well_it_compresses(spark):
+    copies = materialize(spark.range(3_000_000).selectExpr("7 AS key"))
+    assert skew.heavy_keys(copies, "key") == [7]
+
+
+def test_thousands_of_heavy_keys_are_all_spread(spark, configure):
+    configure(skew.ROWS_PER_KEY, 20)
+    configure("spark.sql.shuffle.partitions", 16)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    facts = spark.range(2500 * 40).selectExpr("id div 40 AS key")
+    sized = skew.with_group_totals(facts, ["key"], size="count(*)")
+    found = Counter(values(sized, "key", "size", "spark_partition_id()"))
+    assert {size for _, size, _ in found} == {40}
+    assert found.total() == 100_000 and max(found.values()) < 40
+
+
 def test_lookup_is_a_left_join(spark, rows, facts, either_path):
     names = {1: "heavy", 2: "light"}
     details = table(spark, "key bigint, name string", [*names.items(), (None, "matches nothing")])

@@ -2,19 +2,24 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import day, table, values
 from tradecredit.operators.merges import merge_update
 from tradecredit.sources.files import Folder, VersionedRecord
 from tradecredit.sources.schemas import MissingColumnsError
 from tradecredit.sources.tables import TableSpec
-from tradecredit.sources.warehouse import MONTH_FOLDERS_FROM, BadKeysError, merge_action
+from tradecredit.sources.warehouse import BadKeysError, merge_action
 
 NOTES = TableSpec(
     "notes",
     "A table for the tests",
     {"month": "date", "name": "string", "frozen": "int", "moving": "int"},
     keys=("month", "name"),
+    nullable_keys=("name",),
+)
+PER_CUSTOMER = replace(
+    NOTES, columns={**NOTES.columns, "customer_id": "bigint"}, keys=(*NOTES.keys, "customer_id")
 )
 FIRST_RUN, SECOND_RUN = day("2025-03-20"), day("2025-04-20")
 STORED = [(1, "a", 1, 1), (2, "a", 1, 1), (2, None, 1, 1)]
@@ -120,14 +125,33 @@ def test_a_reader_keeps_its_view_while_the_table_changes(spark, stored):
     assert contents(before) == contents(snapshot()) == STORED
 
 
-def test_a_large_load_rewrites_only_the_months_that_it_touches(spark, stored, configure):
-    configure(MONTH_FOLDERS_FROM, 0)
-    stored.upsert(notes(spark, CHANGES), SECOND_RUN)
+def test_a_customer_table_is_filed_by_month_however_small(spark, warehouse):
+    stored = warehouse[PER_CUSTOMER]
+    stored.insert(notes(spark, STORED).withColumn("customer_id", F.lit(1)), FIRST_RUN)
+    stored.upsert(notes(spark, CHANGES).withColumn("customer_id", F.lit(1)), SECOND_RUN)
     folders = sorted(folder.name for folder in Path(stored.path).glob("load-*/month=*"))
-    assert folders == ["month=2025-02-01", "month=2025-03-01"]
+    assert folders == [f"month=2025-0{month}-01" for month in (1, 2, 2, 3)]
+    assert not list(Path(stored.path).glob("load-*/*.parquet"))
     assert contents(stored.read()) == STORED[:2] + CHANGES
 
 
+def test_a_merge_of_named_months_takes_only_those_and_remembers_empty_ones(spark, stored):
+    stored.upsert(notes(spark, CHANGES), SECOND_RUN, [day("2025-03-01"), day("2025-04-01")])
+    assert contents(stored.read()) == [*STORED, CHANGES[1]]
+    assert stored.covered_months() == [*stored.months(), day("2025-04-01")]
+    with pytest.raises(BadKeysError):
+        stored.refresh(notes(spark, CHANGES * 2), ["moving"], SECOND_RUN, stored.months())
+
+
+def test_a_revision_keeps_the_first_run_and_needs_all_columns(warehouse, stored):
+    stored.revise(lambda rows: rows.withColumn("moving", F.lit(5)), SECOND_RUN)
+    found = values(stored.read(audited=True), "moving", "first_run_date", "run_date")
+    assert found == [(5, FIRST_RUN, SECOND_RUN)] * 3
+    wider = warehouse[replace(NOTES, columns={**NOTES.columns, "new": "int"})]
+    with pytest.raises(MissingColumnsError, match="new"):
+        wider.revise(lambda rows: rows, SECOND_RUN)
+
+
 def test_of_two_writers_the_second_fails(spark, tmp_path):
     record = VersionedRecord(spark, str(tmp_path))
     record.publish({"writer": 1}, after=0)

@@ -5,6 +5,7 @@ from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 
 from tradecredit.functions.months import month_range, month_start
 from tradecredit.functions.sql import small_table, union_all
@@ -35,18 +36,31 @@ def store_categories(book: CreditBook, warehouse: Warehouse) -> Reports:
     """Store the month of the as-of date, and report on the orders that it rests on."""
     policy, month = book.policy, book.policy.month
     _store_months(book, warehouse, month, month)
-    recent, long_term = (
-        categories.TrailingSpans(length, month, month)
-        for length in (policy.categories.ceiling_months, policy.categories.top_category_months)
-    )
+    recent = categories.TrailingSpans(policy.categories.ceiling_months, month, month)
     return Reports(
-        spans=lambda: union_all(spans.bounds(book.spark) for spans in (recent, long_term)),
+        spans=lambda: check_spans(book, warehouse, month, month),
         volume=lambda: categories.span_volume(book.sold, month, month, policy),
         unmapped_types=lambda: categories.unmapped_types(recent.select(book.sold), policy),
         health=health(warehouse, CATEGORY_LIMITS, TOP_CATEGORIES),
     )
 
 
+def check_spans(book: CreditBook, warehouse: Warehouse, first: date, last: date) -> DataFrame:
+    """Both spans of each month: their bounds, their orders, and the rows stored for them."""
+    rules = book.policy.categories
+    # Orders without a category have a row of their own; orders without a customer have none.
+    checks = (
+        (rules.ceiling_months, CATEGORY_LIMITS, "struct(category)"),
+        (rules.top_category_months, TOP_CATEGORIES, "customer_id"),
+    )
+    return union_all(
+        categories.span_checks(
+            categories.TrailingSpans(length, first, last), book.sold, warehouse[spec].read(), per
+        )
+        for length, spec, per in checks
+    )
+
+
 def backfill_categories(
     book: CreditBook,
     warehouse: Warehouse,
@@ -63,9 +77,12 @@ def backfill_categories(
 
 
 def catch_up_categories(book: CreditBook, warehouse: Warehouse) -> Reports:
-    """Store the month of the as-of date, and any earlier one that either table still lacks."""
-    complete = set(warehouse[CATEGORY_LIMITS].months()) & set(warehouse[TOP_CATEGORIES].months())
-    complete.discard(book.policy.month)
+    """Store the month of the as-of date, and any earlier one that no run has covered yet.
+
+    Covered months stay as they are, also the empty ones, whatever orders have come in since.
+    """
+    limits, top = (warehouse[spec].covered_months() for spec in (CATEGORY_LIMITS, TOP_CATEGORIES))
+    complete = set(limits) & set(top) - {book.policy.month}
     due = [month for month in month_range(*book.category_months) if month not in complete]
     return _store_batches(book, warehouse, due, _MONTHS_PER_BATCH)
 
@@ -103,24 +120,16 @@ def _store_batches(
     )
 
 
-def catch_up_categories(book: CreditBook, warehouse: Warehouse) -> Reports:
-    """Store the month of the as-of date, and any earlier one that either table still lacks."""
-    first, last = book.category_months
-    complete = set(warehouse[CATEGORY_LIMITS].months()) & set(warehouse[TOP_CATEGORIES].months())
-    start = min(set(month_range(first, last)) - complete, default=last)
-    return backfill_categories(book, warehouse, start, last)
-
-
 def _store_months(book: CreditBook, warehouse: Warehouse, first: date, last: date) -> None:
-    policy = book.policy
+    policy, months = book.policy, month_range(first, last)
 
     def store_limits() -> None:
         limits = categories.category_limits(book.sold, first, last, policy)
-        warehouse[CATEGORY_LIMITS].upsert(limits, policy.as_of)
+        warehouse[CATEGORY_LIMITS].upsert(limits, policy.as_of, months)
 
     def store_top_categories() -> None:
         top = categories.top_categories(book.sold, book.owners, first, last, policy)
-        warehouse[TOP_CATEGORIES].upsert(top, policy.as_of)
+        warehouse[TOP_CATEGORIES].upsert(top, policy.as_of, months)
 
     for spec in (CATEGORY_LIMITS, TOP_CATEGORIES):
         warehouse[spec].create()

@@ -1,7 +1,6 @@
 """Several jobs run together, for less than a whole close."""
 
 from collections.abc import Callable, Sequence
-from datetime import date
 from functools import partial
 
 from tradecredit.jobs.categories import catch_up_categories
@@ -12,7 +11,7 @@ from tradecredit.plans.book import CreditBook
 from tradecredit.runtime import concurrently
 from tradecredit.sources.warehouse import Warehouse
 
-Job = Callable[[CreditBook, Warehouse], Reports]
+Job = Callable[[CreditBook, Warehouse], Reports | None]
 
 
 def store_final_decisions(book: CreditBook, warehouse: Warehouse, *after_features: Job) -> None:
@@ -28,19 +27,19 @@ def store_final_decisions(book: CreditBook, warehouse: Warehouse, *after_feature
 
 
 def replay_then_catch_up(
-    jobs: Sequence[Job], book: CreditBook, warehouse: Warehouse, earlier_run: date
+    jobs: Sequence[Job],
+    book: CreditBook,
+    warehouse: Warehouse,
+    earlier: CreditBook,
+    todays_jobs: Sequence[Job] | None = None,
 ) -> None:
-    """Run the jobs on the rows that had arrived before ``earlier_run``, and then on all rows."""
+    """Run the jobs on the book of an ``earlier`` day, and then those or others on today's."""
 
-    def run_all(known: CreditBook) -> None:
+    def replay() -> None:
         for job in jobs:
-            job(known, warehouse)
-
-    # Today's passes over the ledger do not depend on what the earlier run stores.
-    concurrently(
-        book.spark,
-        lambda: run_all(book.as_known_on(earlier_run)),
-        lambda: book.activity,
-        lambda: book.identities,
-    )
-    run_all(book)
+            job(earlier, warehouse)
+
+    # Today's pass over the ledger does not depend on what the earlier run stores.
+    concurrently(book.spark, replay, lambda: book.ledger_pass.identities)
+    for job in jobs if todays_jobs is None else todays_jobs:
+        job(book, warehouse)

@@ -52,4 +52,7 @@ def monthly_close(book: CreditBook, warehouse: Warehouse) -> Reports:
     for name, run_stage in stages.items():
         log.info("close as of %s: %s", book.policy.as_of, name)
         reports |= run_stage().prefixed(name)
+    # Mends a view that a stop right after its table's write left one load behind.
+    for namespace in warehouse.namespaces():
+        warehouse.publish(ALL_TABLES, namespace)
     return reports | Reports(health=health(warehouse, *ALL_TABLES))

@@ -4,14 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tradecredit.functions.sql import literal
-from tradecredit.jobs.reporting import Reports, check_upstream, health
+from tradecredit.functions.months import month_start
+from tradecredit.functions.sql import literal, one_of
+from tradecredit.jobs.reporting import Report, Reports, check_upstream, health
 from tradecredit.operators import categories, impact, limits, markets, quality, scoring
 from tradecredit.operators.skew import heavy_keys
 from tradecredit.plans.book import CreditBook
+from tradecredit.runtime import concurrently
 from tradecredit.sources.tables import (
     CATEGORY_LIMITS,
     DECISIONS,
+    DEFAULT_LABELS,
     FEATURES,
     PORTFOLIO,
     TOP_CATEGORIES,
@@ -24,23 +27,28 @@ FINAL_LIMIT_INPUTS = ("cross_market", "fx_quotes")
 
 def store_decisions(book: CreditBook, warehouse: Warehouse) -> Reports:
     """Score the stored vintages that have no decisions yet, and give each group its limit."""
-    policy, decisions = book.policy, warehouse[DECISIONS]
+    decisions = warehouse[DECISIONS]
     upstream = check_upstream("decisions", warehouse, FEATURES, PORTFOLIO)
     decisions.create()
     # A vintage decides the month after it, so the latest decided month is the first vintage due.
     first_due = max(decisions.months(), default=date.min)
-    pending = warehouse[FEATURES].read().where(f"vintage >= {literal(first_due)}")
-    benchmarked = scoring.with_benchmark(pending, warehouse[PORTFOLIO].read())
-    scored = scoring.with_adjusted_score(benchmarked, policy)
-    decided = limits.export_decisions(scored, policy, heavy_keys(pending, "group_id"))
-    decisions.insert(decided.join(book.tax_ids, "customer_id", "left"), policy.as_of)
+    due = [vintage for vintage in warehouse[FEATURES].months() if vintage >= first_due]
+    if due:
+        _decide(book, warehouse, due)
     return Reports(
         upstream=upstream,
         health=health(warehouse, DECISIONS),
         checks=lambda: quality.decision_checks(decisions.read(), warehouse[FEATURES].read()),
+        last_load=last_load(warehouse),
     )
 
 
+def last_load(warehouse: Warehouse) -> Report:
+    """What the latest load of decisions wrote, and when each month was updated, as of now."""
+    decisions, labels = (warehouse[spec].snapshot() for spec in (DECISIONS, DEFAULT_LABELS))
+    return lambda: quality.last_load_checks(decisions(), labels())
+
+
 def finalize_limits(book: CreditBook, warehouse: Warehouse) -> Reports:
     """Overlay the domestic market and apply the ceilings, in one write that shows all at once."""
     decisions, feed = warehouse[DECISIONS], book.extract["cross_market"]
@@ -48,14 +56,19 @@ def finalize_limits(book: CreditBook, warehouse: Warehouse) -> Reports:
     stored, top, by_category = (
         warehouse[spec].read() for spec in (DECISIONS, TOP_CATEGORIES, CATEGORY_LIMITS)
     )
-    overlaid = markets.overlay_markets(stored, feed, heavy_keys(stored, "group_id"))
-    ceilings = categories.group_ceilings(top, by_category, heavy_keys(top, "group_id"))
-    decisions.update(
-        limits.apply_ceilings(overlaid, ceilings, book.quotes, book.policy),
-        [*markets.OVERLAY_COLUMNS, "final_limit", "final_limit_local"],
-        book.policy.as_of,
+    heavy_groups, ceilings = concurrently(
+        book.spark,
+        lambda: heavy_keys(stored, "group_id"),
+        lambda: categories.group_ceilings(top, by_category, heavy_keys(top, "group_id")),
     )
 
+    def finish(rows: DataFrame) -> DataFrame:
+        with_ceiling = limits.with_group_ceiling(rows, ceilings)
+        overlaid = markets.overlay_markets(with_ceiling, feed, heavy_groups)
+        return limits.apply_ceilings(overlaid, book.quotes, book.policy)
+
+    decisions.revise(finish, book.policy.as_of)
+
     def largest_reductions() -> DataFrame:
         latest = decisions.read().where(f"month = {literal(max(decisions.months(), default=None))}")
         return impact.largest_reductions(impact.reductions(latest, top, by_category))
@@ -66,3 +79,13 @@ def finalize_limits(book: CreditBook, warehouse: Warehouse) -> Reports:
         checks=lambda: quality.integration_checks(decisions.read(), feed),
         largest_reductions=largest_reductions,
     )
+
+
+def _decide(book: CreditBook, warehouse: Warehouse, vintages: list[date]) -> None:
+    policy = book.policy
+    pending = warehouse[FEATURES].read().where(one_of("vintage", vintages))
+    benchmarked = scoring.with_benchmark(pending, warehouse[PORTFOLIO].read())
+    scored = scoring.with_adjusted_score(benchmarked, policy)
+    decided = limits.export_decisions(scored, policy, heavy_keys(pending, "group_id"))
+    rows = decided.join(book.tax_ids, "customer_id", "left")
+    warehouse[DECISIONS].insert(rows, policy.as_of, [month_start(one, 1) for one in vintages])

@@ -2,15 +2,14 @@
 
 import logging
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tradecredit.functions.months import month_start
+from tradecredit.functions.months import month_range, month_start
 from tradecredit.jobs.reporting import Reports, health
 from tradecredit.operators import aging, quality, scoring, severity
 from tradecredit.plans.book import CreditBook
-from tradecredit.runtime import concurrently
+from tradecredit.runtime import concurrently, materialize
 from tradecredit.sources.tables import FEATURES, PORTFOLIO
 from tradecredit.sources.warehouse import Warehouse
 
@@ -52,20 +51,20 @@ def store_features(book: CreditBook, warehouse: Warehouse) -> Reports:
 
 def _store_vintages(book: CreditBook, warehouse: Warehouse, since: date | None) -> None:
     policy = book.policy
-    history, identities = concurrently(
-        book.spark,
-        partial(_store_benchmark, book, warehouse, since),
-        lambda: book.identities,
-    )
+    vintages = month_range(since, policy.last_vintage) if since else None
+
+    def store_benchmark() -> DataFrame:
+        first_month = severity.first_month_seen(since, policy) if since else date.min
+        activity = book.ledger_pass.activity_since(first_month)
+        history = severity.customer_history(activity, policy, since)
+        history = materialize(history.select(*severity.FEATURE_COLUMNS))
+        benchmark = severity.portfolio_benchmark(history, policy)
+        warehouse[PORTFOLIO].upsert(benchmark, policy.as_of, vintages)
+        return history
+
+    history, names = concurrently(book.spark, store_benchmark, lambda: book.ledger_pass.identities)
     benchmarked = scoring.with_benchmark(history, warehouse[PORTFOLIO].read())
     scored = scoring.with_own_score(benchmarked, policy)
     rows = scoring.with_limit_inputs(scored, book.owners, book.quotes, policy)
     # Features mark how far the job has come, so they are stored last.
-    warehouse[FEATURES].insert(rows.join(identities, "customer_id", "left"), policy.as_of)
-
-
-def _store_benchmark(book: CreditBook, warehouse: Warehouse, since: date | None) -> DataFrame:
-    history = severity.customer_history(book.activity, book.policy, since)
-    benchmark = severity.portfolio_benchmark(history, book.policy)
-    warehouse[PORTFOLIO].upsert(benchmark, book.policy.as_of)
-    return history
+    warehouse[FEATURES].insert(rows.join(names, "customer_id", "left"), policy.as_of, vintages)

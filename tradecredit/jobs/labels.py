@@ -29,11 +29,13 @@ def store_labels(book: CreditBook, warehouse: Warehouse) -> Reports:
     labels = warehouse[DEFAULT_LABELS]
     upstream = check_upstream("labels", warehouse, FEATURES)
     labels.create()
-    since = literal(first_vintage_to_label(warehouse, book.policy))
-    features = warehouse[FEATURES].read().where(f"vintage >= {since}")
-    scored = features.select("customer_id", "vintage", "customer_name", "country")
-    outcomes = book.activity.where(f"month > {since}")
-    labels.upsert(default_labels(scored, outcomes, book.policy), book.policy.as_of)
+    since = first_vintage_to_label(warehouse, book.policy)
+    months = [month_start(one, 1) for one in warehouse[FEATURES].months() if one >= since]
+    if months:
+        features = warehouse[FEATURES].read().where(f"vintage >= {literal(since)}")
+        scored = features.select("customer_id", "vintage", "customer_name", "country")
+        outcomes = book.ledger_pass.activity_since(months[0])
+        labels.upsert(default_labels(scored, outcomes, book.policy), book.policy.as_of, months)
     return Reports(
         upstream=upstream,
         health=health(warehouse, DEFAULT_LABELS),

@@ -9,11 +9,11 @@ from tradecredit.jobs.reporting import Reports, check_upstream, health
 from tradecredit.operators import reports
 from tradecredit.operators.legacy import legacy_views
 from tradecredit.operators.panel import REFRESHED_COLUMNS, monitoring_panel
-from tradecredit.plans.monitor import ModelMonitor
+from tradecredit.plans.monitor import EmptyBaselineError, ModelMonitor
 from tradecredit.policy import Policy
 from tradecredit.runtime import concurrently
 from tradecredit.sources import tables
-from tradecredit.sources.warehouse import Warehouse
+from tradecredit.sources.warehouse import Months, Warehouse
 
 # The tag by which dashboards tell the rows of each monitoring table apart.
 _METRIC_KEYS = {
@@ -24,23 +24,22 @@ _METRIC_KEYS = {
 }
 
 
-class EmptyBaselineError(ValueError):
-    """No scored month lies before the cut-off, so there is nothing to compare later ones with."""
-
-
 def store_panel(warehouse: Warehouse, policy: Policy) -> Reports:
     """Merge the stored decisions, features, benchmark and labels into the panel."""
     sources = (tables.DECISIONS, tables.FEATURES, tables.PORTFOLIO, tables.DEFAULT_LABELS)
     upstream = check_upstream("panel", warehouse, *sources)
-    merge_panel(monitoring_panel(*(warehouse[spec].read() for spec in sources)), warehouse, policy)
+    rows = monitoring_panel(*(warehouse[spec].read() for spec in sources))
+    merge_panel(rows, warehouse, policy, warehouse[tables.DECISIONS].months())
     return Reports(upstream=upstream, health=health(warehouse, tables.PANEL))
 
 
-def merge_panel(rows: DataFrame, warehouse: Warehouse, policy: Policy) -> None:
+def merge_panel(
+    rows: DataFrame, warehouse: Warehouse, policy: Policy, months: Months = None
+) -> None:
     """Add new rows to the panel. On stored ones outcomes and limits move, and features do not."""
     panel = warehouse[tables.PANEL]
     panel.create()
-    panel.refresh(rows, REFRESHED_COLUMNS, policy.as_of)
+    panel.refresh(rows, REFRESHED_COLUMNS, policy.as_of, months)
 
 
 def store_monitoring(warehouse: Warehouse, policy: Policy) -> Reports:

@@ -9,8 +9,10 @@ from tradecredit.functions.months import month_start
 from tradecredit.functions.sql import all_of, literal, one_of, union_all
 from tradecredit.jobs.reporting import Reports
 from tradecredit.operators import audit, discrimination, evidence, impact, quality
+from tradecredit.operators.limit_changes import explain_changes
 from tradecredit.plans.bivariate import BivariateStudy
 from tradecredit.plans.book import CreditBook
+from tradecredit.policy import Policy
 from tradecredit.runtime import materialize
 from tradecredit.sources.extract import Extract
 from tradecredit.sources.schemas import EXPECTED_KEYS
@@ -72,6 +74,7 @@ def cap_impact(
         )
     return Reports(
         overview=lambda: impact.cap_overview(decisions),
+        by_group=lambda: impact.cap_by_group(decisions),
         by_category=lambda: impact.cap_by_category(decisions, top, limits),
         by_band=lambda: impact.cap_by_band(decisions),
         capped_customers=lambda: impact.rank_reductions(impact.reductions(decisions, top, limits)),
@@ -79,6 +82,26 @@ def cap_impact(
     )
 
 
+def explain_limits(
+    warehouse: Warehouse,
+    policy: Policy,
+    customer_id: int | None = None,
+    months: Sequence[date] = (),
+) -> Reports:
+    """Why the stored final limits moved, for one customer or all, in some ``months`` or all."""
+    decisions, features = warehouse[DECISIONS].read(), warehouse[FEATURES].read()
+    wanted = ["true" if customer_id is None else f"customer_id = {literal(customer_id)}"]
+    if months:
+        compared = sorted({month_start(month, shift) for month in months for shift in (-1, 0)})
+        decisions = decisions.where(one_of("month", compared))
+        features = features.where(one_of("vintage", (month_start(one, -1) for one in compared)))
+        wanted.append(one_of("month", map(month_start, months)))
+    # A limit rests on the customer's whole group, so the customer is picked afterwards.
+    return Reports(
+        changes=lambda: explain_changes(decisions, features, policy).where(all_of(wanted))
+    )
+
+
 def audit_limits(
     book: CreditBook,
     warehouse: Warehouse,

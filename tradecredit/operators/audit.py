@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tradecredit.functions.months import month_number, month_start
 from tradecredit.functions.numeric import dollars, exact, ratio, sum_of_means
 from tradecredit.functions.sql import aggregate, case, derive, literal, union_all
-from tradecredit.operators.limits import GROUP_MONTH, with_group_limit
+from tradecredit.operators.limits import GROUP_MONTH, limit_inputs, with_group_limit
 from tradecredit.operators.markets import IS_OVERLAID
 from tradecredit.operators.orders import unbilled_by_month
 from tradecredit.operators.skew import heavy_keys, lookup, with_group_totals
@@ -27,13 +27,6 @@ def audit_limits(decisions: DataFrame, features: DataFrame, policy: Policy) -> D
     from the domestic ``feed``. Pass whole groups, since every member counts toward a limit.
     """
     heavy_groups = heavy_keys(decisions, "group_id")
-    inputs = features.selectExpr(
-        "customer_id",
-        "add_months(vintage, 1) AS month",
-        "exposure",
-        "exposure_local",
-        "payment_term",
-    )
     stored = decisions.selectExpr(
         "customer_id",
         *GROUP_MONTH,
@@ -41,7 +34,7 @@ def audit_limits(decisions: DataFrame, features: DataFrame, policy: Policy) -> D
         "domestic_limit",
         "credit_limit AS stored_limit",
     )
-    members = stored.join(inputs, ["customer_id", "month"], "left")
+    members = stored.join(limit_inputs(features), ["customer_id", "month"], "left")
     recomputed = with_group_totals(
         with_group_limit(members, policy, heavy_groups),
         GROUP_MONTH,

@@ -14,7 +14,7 @@ from tradecredit.functions.months import (
     numbered_month,
 )
 from tradecredit.functions.numeric import dollars, exact, ratio, rounded
-from tradecredit.functions.sql import aggregate, all_of, case, derive, literal, one_of
+from tradecredit.functions.sql import aggregate, all_of, case, derive, literal, one_of, union_all
 from tradecredit.functions.text import is_third_party
 from tradecredit.operators.customers import with_group
 from tradecredit.operators.fx import convert_at_quote
@@ -51,19 +51,59 @@ class TrailingSpans:
         totals = aggregate(spread, ["month_no", *keys], **measures)
         return totals.selectExpr(f"{numbered_month('month_no')} AS month", *keys, *measures)
 
+    def count_distinct(self, rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+        """Per ``month`` and keys, the number ``n`` of distinct non-null values in its span.
+
+        Values that were ordered in the same months count in the same spans, so they are counted
+        together first, and only these few patterns are spread over months.
+        """
+        seen = f"sort_array(collect_set({month_number('order_month')}))"
+        values = aggregate(rows.where(f"{column} IS NOT NULL"), [*keys, column], seen=seen)
+        patterns = aggregate(values, [*keys, "seen"], n="count(*)")
+        reached = f"flatten(transform(seen, m -> sequence(m + 1, m + {self.length})))"
+        spread = derive(patterns, month_no=f"explode(array_distinct({reached}))")
+        counts = aggregate(spread, [f"{numbered_month('month_no')} AS month", *keys], n="sum(n)")
+        first, last = literal(month_start(self.first)), literal(self.last)
+        return counts.where(f"month BETWEEN {first} AND {last}")
+
+    def volumes(self, orders: DataFrame, keys: Sequence[str], sums: DataFrame) -> DataFrame:
+        """``sums``, one row per month and keys, with their distinct orders and customers."""
+        counted = {"order_count": "order_id", "customer_count": "customer_id"}
+        counts = (
+            self.count_distinct(self.select(orders), keys, column).withColumnRenamed("n", name)
+            for name, column in counted.items()
+        )
+        return aggregate(
+            union_all([sums, *counts]),
+            ["month", *keys],
+            **{name: f"coalesce(max({name}), 0)" for name in counted},
+            **{name: f"max({name})" for name in sums.drop("month", *keys).columns},
+        )
+
     def bounds(self, spark: SparkSession) -> DataFrame:
-        """Each span's days, and whether they are whole months that end right before its own."""
-        bounded = derive(
-            month_table(spark, self.first, self.last),
-            span_months=str(self.length),
-            first_day=f"add_months(month, -{self.length})",
-            last_day="date_sub(month, 1)",
+        """Each span's days, and whether they are whole months that end right before its own.
+
+        They are found by sending every day of a wider calendar the way that orders take.
+        """
+        start, end = month_start(self.first, -self.length - 2), month_start(self.last, 2)
+        days = month_table(spark, start, end).selectExpr(
+            "month AS order_month", "explode(sequence(month, last_day(month))) AS opened_date"
+        )
+        applied = self.aggregate(
+            self.select(days), [], first_day="min(opened_date)", last_day="max(opened_date)"
         )
-        whole_months = [
-            "day(first_day) = 1 AND last_day = last_day(last_day)",
-            f"{month_number('last_day')} - {month_number('first_day')} + 1 = span_months",
+        as_promised = [
+            f"first_day <=> add_months(month, -{self.length})",
+            "last_day <=> date_sub(month, 1)",
         ]
-        return derive(bounded, n_days="datediff(month, first_day)", bounds_ok=all_of(whole_months))
+        return month_table(spark, self.first, self.last).join(applied, "month", "left").selectExpr(
+            "month",
+            f"{self.length} AS span_months",
+            "first_day",
+            "last_day",
+            "datediff(last_day, first_day) + 1 AS n_days",
+            f"{all_of(as_promised)} AS bounds_ok",
+        )
 
 
 def categorize_orders(sales_orders: DataFrame, quotes: DataFrame, policy: Policy) -> DataFrame:
@@ -104,13 +144,9 @@ def with_ceiling(volumes: DataFrame, policy: Policy) -> DataFrame:
 def category_limits(orders: DataFrame, first: date, last: date, policy: Policy) -> DataFrame:
     """Per month and category: the sales of the months before it, and the ceiling they allow."""
     spans = TrailingSpans(policy.categories.ceiling_months, first, last)
-    volumes = spans.aggregate(
-        spans.select(orders),
-        ["category"],
-        order_count="count(DISTINCT order_id)",
-        customer_count="count(DISTINCT customer_id)",
-        total_cents="sum(usd_cents)",
-    )
+    monthly = aggregate(spans.select(orders), ["category", "order_month"], cents="sum(usd_cents)")
+    totals = spans.aggregate(monthly, ["category"], total_cents="sum(cents)")
+    volumes = spans.volumes(orders, ["category"], totals)
     volumes = derive(volumes, month_cents="sum(total_cents) OVER (PARTITION BY month)")
     shares = derive(volumes, share_of_total=ratio("total_cents", "month_cents", 4))
     return with_ceiling(shares, policy).selectExpr(
@@ -174,22 +210,65 @@ def group_ceilings(top: DataFrame, limits: DataFrame, heavy_groups: HeavyKeys =
 def span_volume(orders: DataFrame, first: date, last: date, policy: Policy) -> DataFrame:
     """Per month, even an empty one: what its ceiling span holds, and how many rows are suspect."""
     spans = TrailingSpans(policy.categories.ceiling_months, first, last)
-    measures = {
-        "order_count": "count(DISTINCT order_id)",
-        "customer_count": "count(DISTINCT customer_id)",
-        "category_count": "count(DISTINCT category)",
-        "total_usd": dollars("sum(usd_cents)"),
-        "unmapped_rows": f"count_if({_is_unmapped(policy)})",
-        "untyped_rows": "count_if(category IS NULL)",
-        "fx_missing_rows": "count_if(fx_missing)",
+    suspects = {
+        "unmapped_rows": _is_unmapped(policy),
+        "untyped_rows": "category IS NULL",
+        "fx_missing_rows": "fx_missing",
     }
-    volumes = spans.aggregate(spans.select(orders), [], **measures)
+    monthly = aggregate(
+        spans.select(orders),
+        ["category", "order_month"],
+        cents="sum(usd_cents)",
+        **{name: f"count_if({suspect})" for name, suspect in suspects.items()},
+    )
+    sums = spans.aggregate(
+        monthly,
+        [],
+        category_count="count(DISTINCT category)",
+        total_usd=dollars("sum(cents)"),
+        **{name: f"sum({name})" for name in suspects},
+    )
+    volumes = spans.volumes(orders, [], sums)
     return spans.bounds(orders.sparkSession).join(volumes, "month", "left").selectExpr(
         "month",
         "first_day",
         "last_day",
         "n_days",
-        *(f"coalesce({name}, 0) AS {name}" for name in measures),
+        *(f"coalesce({name}, 0) AS {name}" for name in volumes.drop("month").columns),
+    )
+
+
+def span_checks(spans: TrailingSpans, orders: DataFrame, stored: DataFrame, per: str) -> DataFrame:
+    """Per month: a span's bounds, the orders in it, and whether ``stored`` accounts for them.
+
+    ``stored`` ought to have a row ``per`` value of that expression among those orders, bar null.
+    """
+    monthly = aggregate(
+        spans.select(orders),
+        [f"{per} AS subject", "order_month"],
+        n="count(*)",
+        earliest="min(opened_date)",
+        latest="max(opened_date)",
+    )
+    months = aggregate(
+        monthly, ["order_month"], n="sum(n)", earliest="min(earliest)", latest="max(latest)"
+    )
+    inside = spans.aggregate(
+        months, [], order_rows="sum(n)", first_opened="min(earliest)", last_opened="max(latest)"
+    )
+    bounds = spans.bounds(orders.sparkSession)
+    return (
+        bounds.join(inside, "month", "left")
+        .join(spans.count_distinct(monthly, [], "subject"), "month", "left")
+        .join(aggregate(stored, ["month"], stored_rows="count(*)"), "month", "left")
+        .selectExpr(
+            *bounds.columns,
+            "coalesce(order_rows, 0) AS order_rows",
+            "first_opened",
+            "last_opened",
+            "coalesce(n, 0) AS expected_rows",
+            "coalesce(stored_rows, 0) AS stored_rows",
+        )
     )
 
 

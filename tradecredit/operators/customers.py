@@ -77,6 +77,12 @@ def with_payer_country(master: DataFrame) -> DataFrame:
     return derive(joined, country="coalesce(country, customer_country)")
 
 
+def identities(master: DataFrame) -> DataFrame:
+    """Each customer's name in the ledger, and its country of risk."""
+    located = with_payer_country(master)
+    return located.selectExpr("customer_id", "ledger_name AS customer_name", "country")
+
+
 def customer_profiles(master: DataFrame, parties: DataFrame) -> DataFrame:
     """The country of risk, and the key dates of active foreign parties with a graded review."""
     reviewed = "exists(credit_reviews, review -> review.grade IS NOT NULL)"

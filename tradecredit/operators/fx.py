@@ -1,14 +1,22 @@
-"""Exchange quotes, daily rates and conversion to USD."""
+"""Exchange quotes, daily rates and conversion to USD.
+
+Money is converted at a rate's exact value, held as a fraction of two whole numbers. A rate that is
+needed and has more than 18 decimals, or more than 18 digits, stops the run.
+"""
+
+from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradecredit.functions.numeric import dollars
-from tradecredit.functions.sql import aggregate, case, derive, literal, one_of, union_all
+from tradecredit.functions.months import month_of
+from tradecredit.functions.numeric import dollars, scaled, units, whole_quotient
+from tradecredit.functions.sql import aggregate, array_of, case, derive, literal, one_of, union_all
 from tradecredit.functions.text import comma_number
 from tradecredit.policy import Policy
 
-_RATE_TYPE = "DECIMAL(18, 10)"
+_RATE_DIGITS = 18
 
 
 def clean_quotes(fx_quotes: DataFrame, policy: Policy) -> DataFrame:
@@ -74,23 +82,29 @@ def latest_rate(quotes: DataFrame, currency: str, policy: Policy) -> DataFrame:
     as_of = literal(policy.as_of)
     begun = f"currency = {literal(currency)} AND problem IS NULL AND valid_from <= {as_of}"
     last_in_force = f"max(struct(least(valid_to, {as_of}), valid_from, rate)).rate"
-    return aggregate(quotes.where(begun), [], rate=f"try_cast({last_in_force} AS {_RATE_TYPE})")
+    return aggregate(quotes.where(begun), [], rate=last_in_force)
 
 
-def with_local_rate(rows: DataFrame, quotes: DataFrame, policy: Policy) -> DataFrame:
-    """Add ``local_rate``: units of the local currency per USD on the as-of date."""
-    rate = latest_rate(quotes, policy.currency.local, policy)
-    return rows.withColumn("local_rate", rate.scalar())
+def with_local_amount(
+    rows: DataFrame, name: str, usd: str, places: tuple[int, int], quotes: DataFrame, policy: Policy
+) -> DataFrame:
+    """Add ``usd`` in the local currency at the as-of date's rate, null without one.
+
+    ``places`` are the decimals that the amount has, and those that the result keeps.
+    """
+    given, kept = places
+    rate = _with_fraction(latest_rate(quotes, policy.currency.local, policy)).select("fraction")
+    digits = max(given, kept + 1)
+    factors = [units(usd, given), "_rate.top", str(10 ** (digits - given))]
+    local = scaled(factors, "_rate.bottom", digits, kept)
+    rated = derive(rows.withColumn("_rate", rate.scalar()), _rate=_checked("_rate"))
+    return derive(rated, **{name: local}).drop("_rate")
 
 
 def convert_at_daily_rate(rows: DataFrame, rates: DataFrame, day: str, policy: Policy) -> DataFrame:
     """Convert ``amount`` in ``currency`` to USD at the gap-filled rate of the column ``day``."""
-    by_day = rates.selectExpr(
-        "currency AS _quoted_as", "rate_date AS _day", f"try_cast(rate AS {_RATE_TYPE}) AS _rate"
-    )
-    keyed = derive(rows, _quoted_as=_quoted_as(policy), _day=day)
-    # At most one row per currency of the policy and calendar day.
-    return _convert(keyed.join(F.broadcast(by_day), ["_quoted_as", "_day"], "left"), policy)
+    by_day = _with_fraction(rates.where("rate IS NOT NULL"))
+    return _convert(_with_rate_of_day(rows, by_day, day, policy), policy)
 
 
 def convert_at_quote(rows: DataFrame, quotes: DataFrame, day: str, policy: Policy) -> DataFrame:
@@ -100,27 +114,63 @@ def convert_at_quote(rows: DataFrame, quotes: DataFrame, day: str, policy: Polic
     later days share the as-of date's entry, which lists the quotes that reach beyond it.
     """
     as_of = literal(policy.as_of)
-    quoted_days = quotes.where("problem IS NULL").selectExpr(
-        "currency AS _quoted_as",
-        f"explode(sequence(least(valid_from, {as_of}), least(valid_to, {as_of}))) AS _day",
-        f"struct(valid_from, try_cast(rate AS {_RATE_TYPE}) AS rate, valid_to) AS quote",
+    usable = quotes.where("problem IS NULL").repartition("currency")
+    quoted_days = _with_fraction(usable).selectExpr(
+        "currency",
+        f"explode(sequence(least(valid_from, {as_of}), least(valid_to, {as_of}))) AS rate_date",
+        "struct(valid_from, fraction, valid_to) AS quote",
     )
     by_day = aggregate(
         quoted_days,
-        ["_quoted_as", "_day"],
-        _rate="max(IF(quote.valid_from <= _day, quote, NULL)).rate",
-        _ahead=f"collect_set(quote) FILTER (WHERE _day = {as_of} AND quote.valid_to > {as_of})",
-    )
-    keyed = derive(
-        rows, _quoted_as=_quoted_as(policy), _day=f"IF({day} > {as_of}, {as_of}, {day})"
+        ["currency", "rate_date"],
+        fraction="max(IF(quote.valid_from <= rate_date, quote, NULL)).fraction",
+        ahead=f"collect_set(quote) FILTER (WHERE rate_date = {as_of} AND quote.valid_to > {as_of})",
     )
-    # At most one row per currency of the policy and calendar day.
-    rated = keyed.join(F.broadcast(by_day), ["_quoted_as", "_day"], "left")
+    until_as_of = f"IF({day} > {as_of}, {as_of}, {day})"
+    ahead = "flatten(collect_list(ahead))"
+    rated = _with_rate_of_day(rows, by_day, until_as_of, policy, _ahead=ahead)
     covering = f"filter(_ahead, quote -> quote.valid_from <= {day} AND {day} <= quote.valid_to)"
-    rated = derive(rated, _rate=f"IF({day} > {as_of}, array_max({covering}).rate, _rate)")
+    rated = derive(rated, _rate=f"IF({day} > {as_of}, array_max({covering}).fraction, _rate)")
     return _convert(rated.drop("_ahead"), policy)
 
 
+def _with_fraction(rates: DataFrame) -> DataFrame:
+    """Add ``fraction``: the ``rate``, and its ``top`` and ``bottom`` if 64 bits hold them."""
+    digits = f"try_cast(rate AS DECIMAL({2 * _RATE_DIGITS}, {_RATE_DIGITS}))"
+    steps = array_of(literal(Decimal(10) ** -places) for places in range(_RATE_DIGITS + 1))
+    last_digit = f"array_max(filter({steps}, step -> {digits} % step = 0))"
+    fits = f"double({digits}) = rate AND rate / _step < 1e{_RATE_DIGITS}"
+    terms = f"IF({fits}, {digits} div _step, NULL) AS top, 1 div _step AS bottom"
+    return derive(derive(rates, _step=last_digit), fraction=f"struct(rate, {terms})").drop("_step")
+
+
+def _checked(fraction: str) -> str:
+    refusal = f"raise_error(concat('exchange rate cannot be held exactly: ', {fraction}.rate))"
+    return f"IF({fraction}.rate IS NOT NULL AND {fraction}.top IS NULL, {refusal}, {fraction})"
+
+
+def _with_rate_of_day(
+    rows: DataFrame, by_day: DataFrame, day: str, policy: Policy, /, **per_month: str
+) -> DataFrame:
+    """Add ``_rate``, the fraction of each row's currency and ``day``.
+
+    What is broadcast has one row per currency of the policy and calendar month, and a month at one
+    rate holds it once. So a stray quote from centuries ago adds little.
+    """
+    months = aggregate(
+        by_day,
+        ["currency AS _quoted_as", f"{month_of('rate_date')} AS _month"],
+        _days="map_from_entries(collect_list(struct(day(rate_date), fraction)))",
+        **per_month,
+    )
+    months = derive(months, _days="transform(sequence(1, day(last_day(_month))), n -> _days[n])")
+    months = derive(months, _days="IF(size(array_distinct(_days)) = 1, slice(_days, 1, 1), _days)")
+    keyed = derive(rows, _quoted_as=_quoted_as(policy), _month=month_of(day))
+    joined = keyed.join(F.broadcast(months), ["_quoted_as", "_month"], "left")
+    rated = derive(joined, _rate=f"element_at(_days, least(day({day}), size(_days)))")
+    return rated.drop("_month", "_days")
+
+
 def _quoted_as(policy: Policy) -> str:
     return case(
         {
@@ -134,20 +184,24 @@ def _convert(rated: DataFrame, policy: Policy) -> DataFrame:
     """Add ``usd_cents``, ``amount_usd`` and ``fx_missing``. Without a rate the amount stands."""
     foreign = policy.currency.foreign
     fallbacks = {
-        f"currency = {literal(currency.code)}": literal(currency.fallback_rate)
+        f"currency = {literal(currency.code)}": _constant_fraction(currency.fallback_rate)
         for currency in foreign
         if currency.fallback_rate
     }
-    rate = f"coalesce(_rate, CAST({case(fallbacks)} AS {_RATE_TYPE}))"
+    rate = f"coalesce({_checked('_rate')}, {case(fallbacks)})"
     multiplying = [currency.code for currency in foreign if currency.usd_per_unit]
     multiplies = one_of("currency", multiplying)
-    usd = case(
-        {f"{rate} IS NULL": "amount", multiplies: f"round(amount * {rate}, 2)"},
-        f"round(try_divide(amount, {rate}), 2)",
-    )
-    converted = derive(
-        rated,
-        usd_cents=f"CAST({usd} * 100 AS BIGINT)",
-        fx_missing="_quoted_as IS NOT NULL AND _rate IS NULL",
+    terms = derive(
+        derive(rated, fx_missing="_quoted_as IS NOT NULL AND _rate IS NULL", _rate=rate),
+        _cents="bigint(amount * 100)",
+        _times=f"IF({multiplies}, _rate.top, _rate.bottom)",
+        _over=f"IF({multiplies}, _rate.bottom, _rate.top)",
     )
-    return derive(converted, amount_usd=dollars("usd_cents")).drop("_quoted_as", "_day", "_rate")
+    usd_cents = f"IF(_times IS NULL, _cents, {whole_quotient(['_cents', '_times'], '_over')})"
+    converted = derive(derive(terms, usd_cents=usd_cents), amount_usd=dollars("usd_cents"))
+    return converted.drop("_quoted_as", "_rate", "_cents", "_times", "_over")
+
+
+def _constant_fraction(rate: float) -> str:
+    top, bottom = Fraction(str(rate)).as_integer_ratio()
+    return f"struct({rate}D AS rate, {top}L AS top, {bottom}L AS bottom)"

@@ -1,6 +1,7 @@
 """What the category ceiling does to the limits.
 
-Every member carries its group's whole limit, so the totals here count it once per member.
+Every member carries its group's whole limit, so the totals here count it once per member. Only
+``cap_by_group`` counts it once.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,8 @@ from tradecredit.functions.numeric import exact, exact_mean, exact_sum, percent,
 from tradecredit.functions.sql import aggregate, derive
 from tradecredit.operators.categories import with_own_ceiling
 from tradecredit.operators.markets import IS_OVERLAID
-from tradecredit.operators.skew import ready_to_probe, running_totals
+from tradecredit.operators.skew import running_totals
+from tradecredit.runtime import materialize
 
 IS_CAPPED = "final_limit < credit_limit"
 
@@ -43,6 +45,32 @@ def cap_overview(decisions: DataFrame) -> DataFrame:
     )
 
 
+def cap_by_group(decisions: DataFrame) -> DataFrame:
+    """Per month: the groups capped and the credit removed, each group's limit counting once.
+
+    Members' limits can differ, and the group can draw on the highest. So one member that escapes
+    the ceiling keeps its whole group uncapped. Rows without a credit limit are left out.
+    """
+    groups = aggregate(
+        decisions,
+        ["month", "group_id"],
+        credit_limit="max(credit_limit)",
+        final_limit="max(IF(credit_limit IS NULL, NULL, final_limit))",
+    )
+    return aggregate(
+        groups,
+        ["month"],
+        n_groups="count(*)",
+        groups_without_limit="count_if(credit_limit IS NULL)",
+        capped_groups=_CAPPED,
+        pct_capped=percent(_CAPPED, "count(*)"),
+        total_before=exact_sum("credit_limit", 4),
+        total_after=exact_sum("final_limit", 4),
+        reduction_usd=_TOTAL_REDUCTION,
+        pct_reduction=percent(_TOTAL_REDUCTION, exact_sum("credit_limit", 4)),
+    )
+
+
 def cap_by_band(decisions: DataFrame) -> DataFrame:
     """Per month and export band: whether the ceiling takes more from good or from bad risks."""
     return aggregate(
@@ -102,7 +130,7 @@ def reductions(decisions: DataFrame, top: DataFrame, limits: DataFrame) -> DataF
 def rank_reductions(capped: DataFrame) -> DataFrame:
     """Number all of each month's ``reductions`` from the largest, as ``reduction_rank``."""
     largest_first = ["-reduction_usd", "customer_id"]
-    ranked = running_totals(ready_to_probe(capped), ["month"], largest_first, rank="1")
+    ranked = running_totals(materialize(capped), ["month"], largest_first, rank="1")
     details = (name for name in capped.columns if name not in _CUSTOMER_MONTH)
     rank = "int(running_rank) AS reduction_rank"
     return ranked.selectExpr("month", "customer_id", rank, *details)

@@ -1,5 +1,7 @@
 """The receivables ledger: the installments that carry credit risk, in USD."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from tradecredit.functions.months import month_of
@@ -8,6 +10,7 @@ from tradecredit.functions.text import is_third_party
 from tradecredit.operators.fx import convert_at_daily_rate
 from tradecredit.operators.skew import HeavyKeys, lookup, running_totals
 from tradecredit.policy import Policy
+from tradecredit.runtime import materialize
 from tradecredit.sources.schemas import RAW_TABLES
 
 KEPT = "kept"
@@ -15,7 +18,7 @@ KEPT = "kept"
 
 def receivables(installments: DataFrame, policy: Policy) -> DataFrame:
     """The installments that a customer owes or owed, as opposed to advances and write-offs."""
-    return installments.where(_admission_rules(policy)["position"])
+    return installments.where(admission_rules(policy)["position"])
 
 
 def rank_payments(installments: DataFrame, heavy_orders: HeavyKeys = None) -> DataFrame:
@@ -38,10 +41,9 @@ def usd_ledger(
     """The admitted installments with their order's customer, converted on the day of billing.
 
     ``baseline_date`` is the day from which an installment counts as late. Repeated rows all stay.
-    For a stream of installments pass ``heavy_orders``, since a stream cannot be probed for them.
     """
     joined = _with_orders(installments, orders, heavy_orders)
-    admitted = joined.where(all_of(_admission_rules(policy).values())).drop("order_is_dated")
+    admitted = joined.where(all_of(admission_rules(policy).values())).drop("order_is_dated")
     return convert_at_daily_rate(admitted, rates, "billing_date", policy)
 
 
@@ -49,11 +51,26 @@ def screen_installments(
     installments: DataFrame, orders: DataFrame, policy: Policy, heavy_orders: HeavyKeys = None
 ) -> DataFrame:
     """Every installment with its order's customer, and as ``outcome`` the first rule it fails."""
-    rules = _admission_rules(policy).items()
+    rules = admission_rules(policy).items()
     outcome = case({f"({rule}) IS NOT TRUE": literal(name) for name, rule in rules}, literal(KEPT))
     return derive(_with_orders(installments, orders, heavy_orders), outcome=outcome)
 
 
+def invoices_active_since(
+    installments: DataFrame, month: date, heavy_orders: HeavyKeys = None
+) -> DataFrame:
+    """All installments of the orders that were opened, or were paid on, from ``month`` on.
+
+    No other invoice adds anything to those months. Few old orders are still being paid; listing
+    them first shows Spark how few, so that it need not shuffle the old installments.
+    """
+    is_recent = f"coalesce(order_month >= {literal(month)}, false)"
+    old = installments.where(f"NOT {is_recent}")
+    paid_on = aggregate(old.where(f"paid_date >= {literal(month)}"), ["order_id"], _paid="count(*)")
+    still_paid = lookup(old, materialize(paid_on), ["order_id"], heavy_orders).where("_paid > 0")
+    return installments.where(is_recent).unionByName(still_paid.drop("_paid"))
+
+
 def ledger_exclusions(installments: DataFrame, orders: DataFrame, policy: Policy) -> DataFrame:
     """Per debtor, how many installments the ledger keeps and how many each rule drops."""
     return aggregate(
@@ -64,7 +81,7 @@ def ledger_exclusions(installments: DataFrame, orders: DataFrame, policy: Policy
     )
 
 
-def _admission_rules(policy: Policy) -> dict[str, str]:
+def admission_rules(policy: Policy) -> dict[str, str]:
     """What a row must satisfy to enter the ledger, under the name given to rows that fail it."""
     rules = policy.ledger
     return {
@@ -78,6 +95,12 @@ def _admission_rules(policy: Policy) -> dict[str, str]:
     }
 
 
+def baseline_date(risk_is_delivery: str) -> str:
+    """When an installment's clock starts: if the risk lies in the delivery, on its arrival."""
+    from_arrival, from_due = "coalesce(arrival_date, due_date)", "coalesce(due_date, arrival_date)"
+    return f"IF({risk_is_delivery}, {from_arrival}, {from_due})"
+
+
 def _with_orders(installments: DataFrame, orders: DataFrame, heavy_orders: HeavyKeys) -> DataFrame:
     details = orders.selectExpr(
         "order_id",
@@ -87,8 +110,6 @@ def _with_orders(installments: DataFrame, orders: DataFrame, heavy_orders: Heavy
         "risk_type",
         "coalesce(due_date, arrival_date) IS NOT NULL AS order_is_dated",
     )
-    # Where the risk lies in the delivery, the clock starts when the ship arrives.
-    baseline = """IF(risk_type = 'PERFORMANCE',
-        coalesce(arrival_date, due_date), coalesce(due_date, arrival_date))"""
     joined = lookup(installments, details, ["order_id"], heavy_orders)
+    baseline = baseline_date("risk_type = 'PERFORMANCE'")
     return derive(joined, baseline_date=baseline, order_month=month_of("opened_date"))

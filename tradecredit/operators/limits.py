@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tradecredit.functions.grades import by_band
 from tradecredit.functions.numeric import exact, rounded
 from tradecredit.functions.sql import aggregate, derive
-from tradecredit.operators.fx import with_local_rate
+from tradecredit.operators.fx import with_local_amount
 from tradecredit.operators.skew import HeavyKeys, with_group_totals
 from tradecredit.policy import Policy
 
@@ -35,12 +35,25 @@ def group_limits(members: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
+def limit_inputs(features: DataFrame) -> DataFrame:
+    """What stored features contribute to a limit, under the ``month`` that they decide."""
+    inputs = ("exposure", "exposure_local", "payment_term")
+    return features.selectExpr("customer_id", "add_months(vintage, 1) AS month", *inputs)
+
+
+def with_limit_factors(
+    members: DataFrame, policy: Policy, heavy_groups: HeavyKeys = None
+) -> DataFrame:
+    """``with_group_limit``, and also the ``group_exposure`` and ``group_term`` behind it."""
+    grouped = with_group_totals(members, GROUP_MONTH, heavy_groups, **_GROUP_FIGURES)
+    return _with_limits(grouped, policy)
+
+
 def with_group_limit(
     members: DataFrame, policy: Policy, heavy_groups: HeavyKeys = None
 ) -> DataFrame:
     """Give every member the whole limit of its group, and the ``multiplier`` behind it."""
-    grouped = with_group_totals(members, GROUP_MONTH, heavy_groups, **_GROUP_FIGURES)
-    return _with_limits(grouped, policy).drop(*_GROUP_FIGURES)
+    return with_limit_factors(members, policy, heavy_groups).drop(*_GROUP_FIGURES)
 
 
 def export_decisions(
@@ -58,22 +71,34 @@ def export_decisions(
     }
     limited = with_group_limit(members, policy, heavy_groups).drop("multiplier")
     return derive(
-        limited, integrated_score="adjusted_score", integrated_band="band", **not_yet_known
+        limited,
+        integrated_score="adjusted_score",
+        integrated_band="band",
+        export_limit="credit_limit",
+        export_limit_local="credit_limit_local",
+        **not_yet_known,
     )
 
 
-def apply_ceilings(
-    decisions: DataFrame, ceilings: DataFrame, quotes: DataFrame, policy: Policy
-) -> DataFrame:
-    """Set the final limits: the lower of credit limit and group ceiling, or the one known."""
-    caps = ceilings.select("customer_id", "month", "group_ceiling")
-    capped = with_local_rate(decisions.join(caps, ["customer_id", "month"], "left"), quotes, policy)
-    local_ceiling = rounded(f"{exact('group_ceiling', 2)} * local_rate", 4)
+def with_group_ceiling(rows: DataFrame, ceilings: DataFrame) -> DataFrame:
+    """Add the ``group_ceiling`` of each customer and month, null without one.
+
+    Each customer's months come as one calendar-sized map, so rows that are partitioned by customer
+    stay where they are.
+    """
+    by_month = "map_from_entries(collect_list(struct(month, group_ceiling)))"
+    caps = aggregate(ceilings, ["customer_id"], group_ceiling=by_month)
+    return derive(rows.join(caps, "customer_id", "left"), group_ceiling="group_ceiling[month]")
+
+
+def apply_ceilings(decisions: DataFrame, quotes: DataFrame, policy: Policy) -> DataFrame:
+    """Set the final limits: the lower of credit limit and ``group_ceiling``, or the one known."""
+    capped = with_local_amount(decisions, "_local", "group_ceiling", (2, 4), quotes, policy)
     return derive(
         capped,
         final_limit="least(credit_limit, group_ceiling)",
-        final_limit_local=f"least(credit_limit_local, {local_ceiling})",
-    ).drop("group_ceiling", "local_rate")
+        final_limit_local="least(credit_limit_local, _local)",
+    ).drop("group_ceiling", "_local")
 
 
 def _with_limits(groups: DataFrame, policy: Policy) -> DataFrame:

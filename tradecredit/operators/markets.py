@@ -26,7 +26,14 @@ _FEED_FIGURES = {
     "domestic_limit": "nanvl(domestic_limit, NULL)",
     "domestic_limit_local": "nanvl(domestic_limit_local, NULL)",
 }
-OVERLAY_COLUMNS = (*_FEED_FIGURES, "market_scope")
+# What stands where the feed has no row; the figures not named here are then null.
+_EXPORT_FIGURES = {
+    "domestic_id": "_account",
+    "integrated_score": "adjusted_score",
+    "integrated_band": "band",
+    "credit_limit": "export_limit",
+    "credit_limit_local": "export_limit_local",
+}
 
 
 def monthly_feed(cross_market: DataFrame) -> DataFrame:
@@ -44,19 +51,39 @@ def with_integrated_score(scored: DataFrame, feed: DataFrame) -> DataFrame:
 def overlay_markets(
     decisions: DataFrame, cross_market: DataFrame, heavy_groups: HeavyKeys = None
 ) -> DataFrame:
-    """Overwrite decisions with the feed's figures, then pass on identity and combined limits."""
-    matched = merge_update(decisions, monthly_feed(cross_market), _CUSTOMER_MONTH, _FEED_FIGURES)
-    return inherit_group_limit(propagate_identity(matched, cross_market), heavy_groups)
+    """Overwrite decisions with the feed's figures, then pass on identity and combined limits.
 
+    The overlay starts from the export score and limits, which it never changes. So an earlier
+    overlay leaves no trace, even if its feed rows have since been changed or withdrawn.
+    """
+    return apply_feed(with_feed(decisions, cross_market), heavy_groups)
 
-def propagate_identity(decisions: DataFrame, cross_market: DataFrame) -> DataFrame:
-    """Mark a customer that the feed knows as shared in all its months, even the skipped ones."""
-    accounts = aggregate(cross_market, ["customer_id"], _account="max(domestic_id)")
-    return derive(
-        decisions.join(accounts, "customer_id", "left"),
-        domestic_id="coalesce(domestic_id, _account)",
-        market_scope=f"IF(_account IS NULL, market_scope, {literal(SHARED_SCOPE)})",
-    ).drop("_account")
+
+def with_feed(rows: DataFrame, cross_market: DataFrame) -> DataFrame:
+    """Attach what ``apply_feed`` needs: the month's feed row and the customer's highest account.
+
+    Each customer's months come as one calendar-sized map, so rows that are partitioned by customer
+    stay where they are.
+    """
+    figures = f"struct({', '.join(_FEED_FIGURES)})"
+    feed = aggregate(
+        monthly_feed(cross_market).where("month IS NOT NULL"),
+        ["customer_id"],
+        _account="max(domestic_id)",
+        _feed=f"map_from_entries(collect_list(struct(month, {figures})))",
+    )
+    return derive(rows.join(feed, "customer_id", "left"), _feed="_feed[month]")
+
+
+def apply_feed(decisions: DataFrame, heavy_groups: HeavyKeys = None) -> DataFrame:
+    """The overlay itself. A customer that the feed knows is shared even in the months it skips."""
+    figures = {
+        name: f"IF(_feed IS NULL, {_EXPORT_FIGURES.get(name, 'NULL')}, _feed.{name})"
+        for name in _FEED_FIGURES
+    }
+    scope = f"IF(_account IS NULL, NULL, {literal(SHARED_SCOPE)})"
+    matched = derive(decisions, **figures, market_scope=scope).drop("_feed", "_account")
+    return inherit_group_limit(matched, heavy_groups)
 
 
 def inherit_group_limit(decisions: DataFrame, heavy_groups: HeavyKeys = None) -> DataFrame:

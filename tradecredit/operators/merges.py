@@ -1,25 +1,30 @@
 """The four ways in which a source changes a table. Each returns the table's new rows.
 
-Keys match null to null, so that a row with a null key part is merged rather than added again. The
-source must hold each key once; stored tables check that before they merge.
+The source must hold each key once; stored tables check that. A key column listed as ``nullable``
+matches null to null, so that such a row is merged rather than added again. The others are joined
+plainly, which lets Spark reuse a partitioning that the rows already have.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradecredit.functions.sql import all_of
+from tradecredit.functions.sql import all_of, derive
 
 
-def merge_insert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_insert(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], nullable: Collection[str] = ()
+) -> DataFrame:
     """Add the rows with new keys and leave every stored row as it is."""
-    return target.unionByName(_without(source, target, keys))
+    return target.unionByName(_without(source, target, keys, nullable))
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_upsert(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], nullable: Collection[str] = ()
+) -> DataFrame:
     """Replace the matching rows and add the others. Nothing is deleted."""
-    return _without(target, source, keys).unionByName(source)
+    return _without(target, source, keys, nullable).unionByName(source)
 
 
 def merge_update(
@@ -28,30 +33,41 @@ def merge_update(
     keys: Sequence[str],
     columns: Iterable[str],
     when: str = "true",
+    nullable: Collection[str] = (),
 ) -> DataFrame:
     """Overwrite ``columns``, even with nulls, on the matching rows for which ``when`` holds."""
     columns = list(columns)
-    changes = source.selectExpr(*_as_other(keys), f"struct({', '.join(columns)}) AS _new")
-    applies = f"_new IS NOT NULL AND ({when})"
-    updated = {name: f"IF({applies}, _new.{name}, {name}) AS {name}" for name in columns}
-    matched = target.join(changes, _same_key(keys), "left")
+    applies = f"_in_source AND ({when})"
+    updated = {name: f"IF({applies}, _other_{name}, {name}) AS {name}" for name in columns}
+    matched = target.join(_as_other(source, [*keys, *columns]), _same_key(keys, nullable), "left")
     return matched.selectExpr(*(updated.get(name, name) for name in target.columns))
 
 
 def merge_refresh(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], columns: Iterable[str]
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    columns: Iterable[str],
+    nullable: Collection[str] = (),
 ) -> DataFrame:
     """Add the rows with new keys; on matching rows overwrite ``columns`` and freeze the rest."""
-    return merge_update(target, source, keys, columns).unionByName(_without(source, target, keys))
+    stored, changes = derive(target, _in_target="true"), _as_other(source, target.columns)
+    takes_source = dict.fromkeys(target.columns, "_in_target IS NULL")
+    takes_source |= dict.fromkeys(columns, "_in_source")
+    return stored.join(changes, _same_key(keys, nullable), "full").selectExpr(
+        *(f"IF({takes}, _other_{name}, {name}) AS {name}" for name, takes in takes_source.items())
+    )
 
 
-def _as_other(keys: Sequence[str]) -> list[str]:
-    return [f"{key} AS _other_{key}" for key in keys]
+def _as_other(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    return rows.selectExpr(*(f"{name} AS _other_{name}" for name in columns), "true AS _in_source")
 
 
-def _same_key(keys: Sequence[str]) -> Column:
-    return F.expr(all_of(f"{key} <=> _other_{key}" for key in keys))
+def _same_key(keys: Sequence[str], nullable: Collection[str]) -> Column:
+    return F.expr(all_of(f"{key} {'<=>' if key in nullable else '='} _other_{key}" for key in keys))
 
 
-def _without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.join(others.selectExpr(*_as_other(keys)), _same_key(keys), "left_anti")
+def _without(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], nullable: Collection[str]
+) -> DataFrame:
+    return rows.join(_as_other(others, keys), _same_key(keys, nullable), "left_anti")

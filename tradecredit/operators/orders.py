@@ -13,18 +13,23 @@ from tradecredit.sources.schemas import RAW_TABLES
 # The latest shipment wins, then the latest correction. The other columns settle any tie, so the
 # choice never depends on the order in which rows are read.
 _RECENCY = ("invoice_date", "loaded_at")
-_PRECEDENCE = (
+PRECEDENCE = (
     *_RECENCY,
     *(name for name in RAW_TABLES["sales_orders"] if name not in ("order_id", *_RECENCY)),
 )
 
 
+def confirmed_orders(sales_orders: DataFrame, policy: Policy) -> DataFrame:
+    """The raw rows that can stand for their order: those confirmed since the ledger begins."""
+    since = literal(policy.ledger.orders_since)
+    return sales_orders.where(f"order_id IS NOT NULL AND confirmed_date >= {since}")
+
+
 def current_versions(sales_orders: DataFrame, policy: Policy) -> DataFrame:
     """The current row of each confirmed order and its number of ``versions``; batch or stream."""
-    since = literal(policy.ledger.orders_since)
-    confirmed = sales_orders.where(f"order_id IS NOT NULL AND confirmed_date >= {since}")
+    confirmed = confirmed_orders(sales_orders, policy)
     orders = aggregate(
-        confirmed, ["order_id"], best=f"max(struct({', '.join(_PRECEDENCE)}))", versions="count(*)"
+        confirmed, ["order_id"], best=f"max(struct({', '.join(PRECEDENCE)}))", versions="count(*)"
     )
     return orders.selectExpr("order_id", "best.*", "versions")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tradecredit.functions.sql import aggregate, derive, union_all
 from tradecredit.operators.customers import direct_owners, ownership_links
-from tradecredit.operators.skew import ready_to_probe, with_group_totals
+from tradecredit.operators.skew import with_group_totals
 from tradecredit.policy import Policy
 from tradecredit.runtime import materialize
 
@@ -42,7 +42,7 @@ def ultimate_parents(parties: DataFrame, party_links: DataFrame, policy: Policy)
         "int(coalesce(hops, 0)) AS hops",
         "coalesce(reaches_ring, false) AS reaches_ring",
     )
-    return with_group_totals(ready_to_probe(placed), ["root_id"], members="count(*)")
+    return with_group_totals(materialize(placed), ["root_id"], members="count(*)")
 
 
 def related_clusters(parties: DataFrame, party_links: DataFrame, tax_ids: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def related_clusters(parties: DataFrame, party_links: DataFrame, tax_ids: DataFr
     clustered = derive(_known_ids(parties, party_links), cluster_id="party_id")
     for merged in merges:
         clustered = _follow(clustered, "cluster_id", merged)
-    return with_group_totals(ready_to_probe(clustered), ["cluster_id"], cluster_size="count(*)")
+    return with_group_totals(materialize(clustered), ["cluster_id"], cluster_size="count(*)")
 
 
 def _known_ids(parties: DataFrame, links: DataFrame) -> DataFrame:

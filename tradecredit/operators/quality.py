@@ -93,6 +93,31 @@ def decision_checks(decisions: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
+def last_load_checks(decisions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per month of two audited tables: what the latest load wrote, and each table's last run.
+
+    The last load is the decisions that carry the table's latest load time.
+    """
+    latest = aggregate(decisions, [], latest="max(updated_at)").scalar()
+    filled = ("final_limit", "domestic_id", "market_scope")
+    counts = {
+        "n_rows": "count(*)",
+        "last_load_rows": "count_if(in_last_load)",
+        "null_scores": "count_if(in_last_load AND adjusted_score IS NULL)",
+        "null_tax_ids": "count_if(in_last_load AND tax_id IS NULL)",
+        **{f"with_{name}": f"count({name})" for name in filled},
+    }
+    marked = decisions.withColumn("in_last_load", F.col("updated_at") == latest)
+    decided = aggregate(marked, ["month"], **counts, decisions_updated="max(run_date)")
+    labelled = aggregate(labels, ["month"], label_rows="count(*)", labels_updated="max(run_date)")
+    return decided.join(labelled, "month", "full").selectExpr(
+        "month",
+        *(f"coalesce({name}, 0) AS {name}" for name in (*counts, "label_rows")),
+        "decisions_updated",
+        "labels_updated",
+    )
+
+
 def feed_reach(decisions: DataFrame, cross_market: DataFrame) -> DataFrame:
     """One row: how many decisions the feed matches, of how many customers, over which months."""
     fed = cross_market.selectExpr("customer_id", "reference_month AS month")

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from tradecredit.functions.numeric import interpolate
 from tradecredit.functions.sql import aggregate, array_of, derive
-from tradecredit.operators.skew import ready_to_probe, running_totals
+from tradecredit.operators.skew import running_totals
+from tradecredit.runtime import materialize
 
 Probability = Fraction | float
 
@@ -50,7 +51,7 @@ def quantiles_of_counts(
     with at most ``list_up_to`` distinct values also lists them in ``few_values``. Any
     ``measures`` of the counts are aggregated along.
     """
-    known = ready_to_probe(counts.where("value IS NOT NULL"))
+    known = materialize(counts.where("value IS NOT NULL"))
     ranked = running_totals(known, by, ["value"], rows="n", values="1")
     if list_up_to:
         few = f"collect_list(value) FILTER (WHERE total_values <= {list_up_to})"

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradecredit.functions.grades import by_band
-from tradecredit.functions.numeric import exact, from_units, ratio, rounded, units
+from tradecredit.functions.numeric import from_units, ratio, units
 from tradecredit.functions.sql import derive, literal
 from tradecredit.operators.customers import with_group
-from tradecredit.operators.fx import with_local_rate
+from tradecredit.operators.fx import with_local_amount
 from tradecredit.policy import MEDIANS, SHARES, Policy
 
 
@@ -54,6 +54,6 @@ def with_limit_inputs(
     rows: DataFrame, owners: DataFrame, quotes: DataFrame, policy: Policy
 ) -> DataFrame:
     """Add ``group_id`` and ``exposure_local``, which is 0 if the local currency has no rate."""
-    rated = with_local_rate(with_group(rows, owners), quotes, policy)
-    local = rounded(f"{exact('exposure', 4)} * local_rate", 2)
-    return derive(rated, exposure_local=f"coalesce({local}, 0D)").drop("local_rate")
+    grouped = with_group(rows, owners)
+    local = with_local_amount(grouped, "exposure_local", "exposure", (4, 2), quotes, policy)
+    return derive(local, exposure_local="coalesce(exposure_local, 0D)")

@@ -15,12 +15,26 @@ from tradecredit.operators.quantiles import count_values, quantiles_of_counts
 from tradecredit.operators.skew import partition_for_work
 from tradecredit.policy import FRACTIONS, MEDIANS, SEVERITY_BUCKETS, SHARES, Policy
 
+# The columns of ``customer_history`` that scores, limits and stored features are made from.
+FEATURE_COLUMNS = (
+    *("customer_id", "vintage", "total_amount", "overdue_amount", "overdue_pct", "bucket"),
+    *("any_overdue", "months_billed", "months_defaulted", *SHARES, "transacted"),
+    *("exposure", "payment_term"),
+)
+
 _WEIGHTS = tuple(f"weight_{bucket}" for bucket in SEVERITY_BUCKETS)
 
 # Measures that stay with their own month, for the windows of exposure, payment term and labels.
 _MONTHLY_SERIES = ("billed_cents", "late_cents", "unbilled_cents", "paid_invoices", "term_days")
 
 
+def first_month_seen(vintage: date, policy: Policy) -> date:
+    """The earliest month of activity that bears on a vintage's features."""
+    rules = policy.limits
+    reach = max(policy.score.window_months - 1, rules.exposure_months_back, *rules.term_months_back)
+    return month_start(vintage, -reach)
+
+
 def customer_history(activity: DataFrame, policy: Policy, since: date | None = None) -> DataFrame:
     """One row per customer and vintage with billing in its window, from the vintage ``since`` on.
 
@@ -30,12 +44,7 @@ def customer_history(activity: DataFrame, policy: Policy, since: date | None = N
     first = month_number(literal(since or date.min))
     last = month_number(literal(policy.last_vintage))
     if since:
-        months_back = max(
-            policy.score.window_months - 1,
-            policy.limits.exposure_months_back,
-            *policy.limits.term_months_back,
-        )
-        activity = activity.where(f"month >= {literal(month_start(since, -months_back))}")
+        activity = activity.where(f"month >= {literal(first_month_seen(since, policy))}")
     timeline = _timeline(partition_for_work(activity, "customer_id"), policy, first)
     for add_columns in (with_exposure, with_payment_term, with_labels):
         timeline = add_columns(timeline, policy)

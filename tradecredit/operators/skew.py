@@ -2,43 +2,41 @@
 
 Aggregates need no such help, because Spark combines them before the shuffle. A join or a window,
 though, sends all rows of a key to one task. Each function here leaves ordinary keys on that cheap
-path and takes the few heavy ones along a path that spreads them. Both paths give the same rows.
+path and takes the heavy ones along a path that spreads them. If there are too many to list, all
+keys are spread, without any broadcast. Every path gives the same rows.
 
 Unless the caller passes ``heavy``, finding the heavy keys costs a pass over the key column, so the
-input should be a scan or ``ready_to_probe``.
+input should be a scan or a materialized table.
 """
 
 from collections.abc import Sequence
+from enum import Enum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradecredit.functions.sql import Scalar, aggregate, derive
-from tradecredit.runtime import input_bytes, materialize
+from tradecredit.runtime import materialize
 
 ROWS_PER_KEY = "spark.tradecredit.maxRowsPerKey"
 _DEFAULT_ROWS_PER_KEY = "200000"
-_BYTES_PER_STORED_ROW = 32
-_MOST_HEAVY_KEYS = 2000
+_MOST_LISTED = 2000
 
-HeavyKeys = Sequence[Scalar] | None
 
+class Unlisted(Enum):
+    """Stands for heavy keys that are too many to list, so that every key is taken as heavy."""
 
-def heavy_keys(rows: DataFrame, key: str) -> list[Scalar]:
-    """The values of ``key``, null included, that hold more rows than one task should get.
+    ALL_KEYS = "all keys"
 
-    Only the heaviest are listed, which bounds what is broadcast for them. Any other key holds less
-    than a 2000th of the rows and takes the ordinary path.
-    """
-    if _is_small(rows):
-        return []
-    too_large = aggregate(rows, [key], key_rows="count(*)").where(f"key_rows > {_most_rows(rows)}")
-    return [row[0] for row in too_large.orderBy(F.desc("key_rows")).take(_MOST_HEAVY_KEYS)]
 
+HeavyKeys = Sequence[Scalar] | Unlisted | None
 
-def ready_to_probe(rows: DataFrame) -> DataFrame:
-    """Materialize ``rows`` if ``heavy_keys`` would otherwise compute them a second time."""
-    return rows if _is_small(rows) else materialize(rows)
+
+def heavy_keys(rows: DataFrame, key: str) -> HeavyKeys:
+    """The values of ``key``, null included, that hold more rows than one task should get."""
+    too_large = aggregate(rows, [key], key_rows="count(*)").where(f"key_rows > {_most_rows(rows)}")
+    heaviest = too_large.orderBy(F.desc("key_rows")).take(_MOST_LISTED + 1)
+    return [row[0] for row in heaviest] if len(heaviest) <= _MOST_LISTED else Unlisted.ALL_KEYS
 
 
 def partition_for_work(rows: DataFrame, *keys: str) -> DataFrame:
@@ -46,10 +44,7 @@ def partition_for_work(rows: DataFrame, *keys: str) -> DataFrame:
 
     Left to itself Spark would pack them into tasks by that size.
     """
-    partitions = _shuffle_partitions(rows)
-    if _is_small(rows):
-        partitions = min(partitions, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
 def lookup(
@@ -64,6 +59,8 @@ def lookup(
     heavy = heavy_keys(facts, on[0]) if heavy is None else heavy
     if not heavy:
         return facts.join(details, on, "left")
+    if heavy is Unlisted.ALL_KEYS:
+        return _salted_lookup(facts, details, on)
     light_facts, heavy_facts = _split(facts, on[0], heavy)
     _, heavy_details = _split(details, on[0], heavy)
     in_place = heavy_facts.join(F.broadcast(heavy_details), on, "left")
@@ -82,6 +79,10 @@ def with_group_totals(
     windows = {name: f"{sql} OVER (PARTITION BY {', '.join(by)})" for name, sql in totals.items()}
     if not heavy:
         return derive(partition_for_work(rows, *by), **windows)
+    if heavy is Unlisted.ALL_KEYS:
+        keyed = derive(materialize(rows), _group=f"struct({', '.join(by)})")
+        groups = aggregate(keyed, ["_group"], **totals)
+        return _salted_lookup(keyed, groups, ["_group"]).drop("_group")
     light_rows, heavy_rows = _split(materialize(rows), by[0], heavy)
     heavy_rows = derive(heavy_rows, _group=f"struct({', '.join(by)})")
     in_place = heavy_rows.join(F.broadcast(aggregate(heavy_rows, ["_group"], **totals)), "_group")
@@ -104,6 +105,8 @@ def running_totals(
     heavy = heavy_keys(rows, by[0]) if heavy is None else heavy
     if not heavy:
         return _accumulate(rows, by, order, counts)
+    if heavy is Unlisted.ALL_KEYS:
+        return _accumulate_in_slices(rows, by, order, counts)
     light_rows, heavy_rows = _split(rows, by[0], heavy)
     spread = _accumulate_in_slices(heavy_rows, by, order, counts)
     return _accumulate(light_rows, by, order, counts).unionByName(spread)
@@ -113,11 +116,6 @@ def _most_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_KEY, _DEFAULT_ROWS_PER_KEY))
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether the whole input is no larger than what one key may hold."""
-    return input_bytes(rows) <= _most_rows(rows) * _BYTES_PER_STORED_ROW
-
-
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -130,6 +128,15 @@ def _split(rows: DataFrame, key: str, heavy: Sequence[Scalar]) -> tuple[DataFram
     return rows.where(column.isNull() | ~listed), rows.where(listed)
 
 
+def _salted_lookup(facts: DataFrame, details: DataFrame, on: list[str]) -> DataFrame:
+    """Deal each key's facts over all tasks, and copy its details only to where facts went."""
+    salt = f"pmod(xxhash64(monotonically_increasing_id()), {_shuffle_partitions(facts)})"
+    # Even identical rows get different salts; writing them down fixes them for both readers.
+    salted = materialize(derive(facts, _salt=salt))
+    copies = salted.select(*on, "_salt").distinct().join(details, on)
+    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
+
+
 def _accumulate(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], counts: dict[str, str]
 ) -> DataFrame:
@@ -160,12 +167,17 @@ def _accumulate_in_slices(
     offsets = offsets.selectExpr(
         *place,
         *(f"running_{name} - {name} AS _before_{name}" for name in counts),
-        *(f"total_{name}" for name in counts),
+        *(f"total_{name} AS _all_{name}" for name in counts),
+        "count(*) OVER (PARTITION BY _group) AS _slices",
     )
-    one_per_task = sliced.repartitionById(slices, "_slice")
-    within = _accumulate(one_per_task, [*by, "_slice"], order, counts)
-    within = within.drop(*(f"total_{name}" for name in counts))
-    # There are no more offsets than heavy groups and shuffle partitions together.
-    joined = within.join(F.broadcast(offsets), place)
-    shifted = {f"running_{name}": f"running_{name} + _before_{name}" for name in counts}
-    return derive(joined, **shifted).drop(*place, *(f"_before_{name}" for name in counts))
+    # Only a group that crosses a slice bound has offsets, so there are at most two per slice.
+    crossing = F.broadcast(offsets.where("_slices > 1").drop("_slices"))
+    within = _accumulate(sliced.repartitionById(slices, "_slice"), [*by, "_slice"], order, counts)
+    joined = within.join(crossing, place, "left")
+    for name in counts:
+        whole = {
+            f"running_{name}": f"running_{name} + coalesce(_before_{name}, 0)",
+            f"total_{name}": f"coalesce(_all_{name}, total_{name})",
+        }
+        joined = derive(joined, **whole).drop(f"_before_{name}", f"_all_{name}")
+    return joined.drop(*place)

@@ -1,11 +1,12 @@
 """The whole credit book of one extract, stage by stage, without any stored table."""
 
+import threading
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradecredit.functions.sql import Scalar
+from tradecredit.functions.sql import literal
 from tradecredit.operators import (
     aging,
     categories,
@@ -19,7 +20,7 @@ from tradecredit.operators import (
     severity,
 )
 from tradecredit.operators.labels import LABEL_COLUMNS
-from tradecredit.operators.skew import heavy_keys
+from tradecredit.operators.skew import HeavyKeys, heavy_keys
 from tradecredit.plans.stage import stage
 from tradecredit.policy import Policy
 from tradecredit.runtime import concurrently, materialize
@@ -42,9 +43,20 @@ class CreditBook:
     def open(cls, spark: SparkSession, folder: str, policy: Policy) -> "CreditBook":
         return cls(Extract(spark, folder), policy)
 
-    def as_known_on(self, day: date) -> "CreditBook":
-        """The book of a run on an earlier ``day``, which saw only the rows loaded before it."""
-        return CreditBook(self.extract.as_known_on(day), replace(self.policy, as_of=day))
+    def as_known_on(self, day: date, feed: str | None = None) -> "CreditBook":
+        """The book of a run on an earlier ``day``, which saw only the rows loaded before it.
+
+        ``feed`` names the file with the domestic market's feed of that day, if it was another.
+        """
+        extract = self.extract.as_known_on(day)
+        if feed:
+            delivered = extract.other_delivery("cross_market", feed)
+            extract = extract.with_table("cross_market", delivered)
+        return CreditBook(extract, replace(self.policy, as_of=day))
+
+    @stage
+    def ledger_pass(self) -> "LedgerPass":
+        return LedgerPass(self)
 
     @stage
     def quotes(self) -> DataFrame:
@@ -70,7 +82,7 @@ class CreditBook:
         return ledger.receivables(self.extract["installments"], self.policy)
 
     @stage
-    def heavy_orders(self) -> list[Scalar]:
+    def heavy_orders(self) -> HeavyKeys:
         return heavy_keys(self.receivables.where("order_id IS NOT NULL"), "order_id")
 
     @stage
@@ -88,26 +100,30 @@ class CreditBook:
         return customers.direct_owners(self.extract["party_links"], self.policy)
 
     @stage
-    def heavy_groups(self) -> list[Scalar]:
+    def heavy_groups(self) -> HeavyKeys:
         return heavy_keys(self.owners, "parent_id")
 
     @stage
     def tax_ids(self) -> DataFrame:
         return customers.tax_ids(self.extract["parties"])
 
+    @stage
+    def screened(self) -> DataFrame:
+        """Every receivable with its order's customer, and whether the ledger keeps it."""
+        heavy = self.heavy_orders
+        return ledger.screen_installments(self.receivables, self.orders, self.policy, heavy)
+
+    @stage
+    def channels(self) -> DataFrame:
+        return customers.latest_channels(self.extract["sales_channels"])
+
     @stage
     def master(self) -> DataFrame:
-        channels = customers.latest_channels(self.extract["sales_channels"])
-        screened = ledger.screen_installments(
-            self.receivables, self.orders, self.policy, self.heavy_orders
-        )
-        return materialize(customers.customer_master(screened, channels))
+        return materialize(customers.customer_master(self.screened, self.channels))
 
     @stage
     def identities(self) -> DataFrame:
-        """Each customer's name in the ledger, and its country of risk."""
-        located = customers.with_payer_country(self.master)
-        return located.selectExpr("customer_id", "ledger_name AS customer_name", "country")
+        return customers.identities(self.master)
 
     @stage
     def activity(self) -> DataFrame:
@@ -124,14 +140,19 @@ class CreditBook:
         month = "add_months(vintage, 1) AS month"
         return self.history.selectExpr("customer_id", month, *LABEL_COLUMNS)
 
+    @stage
+    def observed(self) -> DataFrame:
+        """The features and labels of ``history``, written down once for benchmark and scores."""
+        return materialize(self.history.select(*severity.FEATURE_COLUMNS, *LABEL_COLUMNS))
+
     @stage
     def benchmark(self) -> DataFrame:
-        return severity.portfolio_benchmark(self.history, self.policy)
+        return severity.portfolio_benchmark(self.observed, self.policy)
 
     @stage
     def scores(self) -> DataFrame:
         """One row per customer and month: features, benchmark, export score, band and labels."""
-        benchmarked = scoring.with_benchmark(self.history, self.benchmark)
+        benchmarked = scoring.with_benchmark(self.observed, self.benchmark)
         own = scoring.with_own_score(benchmarked, self.policy)
         return scoring.with_adjusted_score(own, self.policy)
 
@@ -157,7 +178,9 @@ class CreditBook:
 
     @stage
     def category_limits(self) -> DataFrame:
-        return categories.category_limits(self.sold, *self.category_months, self.policy)
+        """Written down, so that Spark sees how small it is and joins it without a shuffle."""
+        months = self.category_months
+        return materialize(categories.category_limits(self.sold, *months, self.policy))
 
     @stage
     def top_categories(self) -> DataFrame:
@@ -175,16 +198,14 @@ class CreditBook:
 
     @stage
     def overlaid_decisions(self) -> DataFrame:
-        feed = self.extract["cross_market"]
-        return markets.overlay_markets(self.export_decisions, feed, self.heavy_groups)
+        return self._overlaid(self.members)
 
     @stage
     def final_decisions(self) -> DataFrame:
         """``members`` with all limits; apart from name and country, the whole monitoring panel."""
-        decisions, ceilings = concurrently(
-            self.spark, lambda: self.overlaid_decisions, lambda: self.ceilings
-        )
-        return limits.apply_ceilings(decisions, ceilings, self.quotes, self.policy)
+        members, ceilings = concurrently(self.spark, lambda: self.members, lambda: self.ceilings)
+        overlaid = self._overlaid(limits.with_group_ceiling(members, ceilings))
+        return limits.apply_ceilings(overlaid, self.quotes, self.policy)
 
     @stage
     def panel(self) -> DataFrame:
@@ -193,7 +214,57 @@ class CreditBook:
         )
         return decisions.join(identities, "customer_id", "left")
 
+    def _overlaid(self, members: DataFrame) -> DataFrame:
+        """All joins by customer come first, so that both steps by group share one shuffle."""
+        fed = markets.with_feed(members, self.extract["cross_market"])
+        decided = limits.export_decisions(fed, self.policy, self.heavy_groups)
+        return markets.apply_feed(decided, self.heavy_groups)
+
     def _in_usd(self, installments: DataFrame) -> DataFrame:
         return ledger.usd_ledger(
             installments, self.orders, self.rates, self.policy, self.heavy_orders
         )
+
+
+class LedgerPass:
+    """One join of installments to orders, written down, that feeds all that a monthly run stores.
+
+    Master data reads a few of its columns. Features and labels fold only the months that they look
+    back on, so a further month does not cost what the first load did.
+    """
+
+    _COLUMNS = (
+        *("order_id", "customer_id", "customer_name", "order_month", "outcome"),
+        *("billing_date", "due_date", "paid_date", "baseline_date", "amount", "currency"),
+        *("customer_country", "destination_country"),
+    )
+
+    def __init__(self, book: CreditBook) -> None:
+        self._book = book
+        self._folding = threading.Lock()
+        self._folds: dict[date, DataFrame] = {}
+
+    @stage
+    def screened(self) -> DataFrame:
+        return materialize(self._book.screened.select(*self._COLUMNS))
+
+    @stage
+    def identities(self) -> DataFrame:
+        master = customers.customer_master(self.screened, self._book.channels)
+        return customers.identities(materialize(master))
+
+    def activity_since(self, month: date) -> DataFrame:
+        """``CreditBook.activity`` from ``month`` on; an earlier fold that covers it is reused."""
+        with self._folding:
+            if month < min(self._folds, default=date.max):
+                self._folds[month] = materialize(self._fold(month))
+            return self._folds[min(self._folds)].where(f"month >= {literal(month)}")
+
+    def _fold(self, month: date) -> DataFrame:
+        book, since = self._book, literal(month)
+        kept = self.screened.where(f"outcome = {literal(ledger.KEPT)}")
+        if month > date.min:
+            kept = ledger.invoices_active_since(kept, month, book.heavy_orders)
+        in_usd = fx.convert_at_daily_rate(kept, book.rates, "billing_date", book.policy)
+        unbilled = book.unbilled.where(f"approved_date >= {since}")
+        return aging.monthly_activity(in_usd, unbilled, book.policy).where(f"month >= {since}")

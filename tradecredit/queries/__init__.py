@@ -14,3 +14,6 @@ DEFAULT_POLICY = Policy(as_of=date(2026, 5, 20))
 
 # The day on which the queries that replay two runs take the first of them to have happened.
 EARLIER_RUN = date(2025, 11, 20)
+
+# The file in an extract that holds the domestic market's feed as it was delivered on that day.
+EARLIER_FEED = "cross_market_earlier"

@@ -1,18 +1,20 @@
 """Checks of the extract and of the stored tables, and the proof of every limit and exposure."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradecredit.functions.months import month_start
 from tradecredit.jobs import studies
-from tradecredit.jobs.chains import store_final_decisions
-from tradecredit.jobs.decisions import store_decisions
+from tradecredit.jobs.chains import replay_then_catch_up, store_final_decisions
+from tradecredit.jobs.decisions import last_load, store_decisions
 from tradecredit.jobs.features import store_features
+from tradecredit.jobs.labels import store_labels
 from tradecredit.operators import audit, quality, severity
-from tradecredit.operators.skew import ready_to_probe
 from tradecredit.plans.book import CreditBook
 from tradecredit.policy import Policy
-from tradecredit.queries import DEFAULT_POLICY
-from tradecredit.runtime import concurrently
+from tradecredit.queries import DEFAULT_POLICY, EARLIER_FEED, EARLIER_RUN
+from tradecredit.runtime import concurrently, materialize
 from tradecredit.sources.extract import Extract
 from tradecredit.sources.warehouse import Warehouse
 
@@ -34,6 +36,21 @@ def decision_checks(spark: SparkSession, folder: str, policy: Policy = DEFAULT_P
     return store_decisions(book, warehouse)["checks"]
 
 
+def last_load_checks(
+    spark: SparkSession,
+    folder: str,
+    policy: Policy = DEFAULT_POLICY,
+    earlier_run: date = EARLIER_RUN,
+    earlier_feed: str = EARLIER_FEED,
+) -> DataFrame:
+    """After an earlier run, what today's load of decisions wrote, before its overlay and cap."""
+    book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
+    earlier = book.as_known_on(earlier_run, earlier_feed)
+    today = [store_features, store_decisions, store_labels]
+    replay_then_catch_up([store_final_decisions, store_labels], book, warehouse, earlier, today)
+    return last_load(warehouse)()
+
+
 def feed_reach(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """How many decisions and customers the domestic market's feed will touch, and when."""
     book = CreditBook.open(spark, folder, policy)
@@ -69,7 +86,7 @@ def exposure_installments(
     book, vintage = CreditBook.open(spark, folder, policy), policy.last_vintage
     billed, audited = concurrently(
         spark,
-        lambda: ready_to_probe(audit.billed_in_span(book.ranked_ledger, vintage, policy)),
+        lambda: materialize(audit.billed_in_span(book.ranked_ledger, vintage, policy)),
         lambda: severity.customer_history(book.activity, policy, vintage),
     )
     return audit.exposure_installments(billed, audited, vintage)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradecredit.jobs.categories import backfill_categories, store_categories
+from tradecredit.jobs.categories import backfill_categories, check_spans, store_categories
 from tradecredit.operators import categories, sketches
 from tradecredit.plans.book import CreditBook
 from tradecredit.policy import Policy
@@ -79,3 +79,12 @@ def category_backfill_job(
     book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
     backfill_categories(book, warehouse, *book.category_months)
     return warehouse[CATEGORY_LIMITS].read()
+
+
+def category_span_checks(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Backfill, then check both spans of every month against the orders and the stored rows."""
+    book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
+    backfill_categories(book, warehouse, *book.category_months)
+    return check_spans(book, warehouse, *book.category_months)

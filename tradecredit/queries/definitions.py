@@ -10,12 +10,19 @@ from datetime import date
 from pathlib import Path
 from string import Template
 
-from tradecredit.queries import DEFAULT_POLICY, EARLIER_RUN
+from tradecredit.queries import DEFAULT_POLICY, EARLIER_FEED, EARLIER_RUN
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
-# ``earlier_<name>`` stands for ``<name>`` as the earlier of two replayed runs computed it.
-_EARLIER = "earlier_"
+# Prefixes for the queries that replay two runs. ``earlier_<name>`` is ``<name>`` as the first run
+# computed it, and ``first_fed_<name>`` the same with the feed of that day. ``carried_<name>`` is
+# ``<name>`` as the second run computes it from the tables that both runs have stored.
+_SCENARIO = re.compile("(earlier_|first_fed_|carried_|)(.*)")
+_STORED_BY_BOTH_RUNS = {
+    "credit_decisions_job": "added_decisions",
+    "top_categories": "added_top_categories",
+    "category_backfill_job": "added_category_limits",
+}
 _TABLES_WITH_LOAD_TIME = ("sales_orders", "installments")
 
 
@@ -37,15 +44,26 @@ def _statement(name: str, as_of: date, steps: dict[str, str]) -> str:
 def _add_step(name: str, as_of: date, steps: dict[str, str]) -> None:
     if name in steps:
         return
-    if name.startswith(_EARLIER):
-        loaded = f"loaded_at < TIMESTAMPTZ '{EARLIER_RUN} 00:00:00+00'"
-        known = {table: f"SELECT * FROM {table} WHERE {loaded}" for table in _TABLES_WITH_LOAD_TIME}
-        steps[name] = _statement(name.removeprefix(_EARLIER), EARLIER_RUN, known)
+    scenario, plain = _SCENARIO.fullmatch(name).groups()
+    if scenario:
+        steps[name] = _statement(plain, *_inputs_of(scenario))
         return
     sql = Template(_FILES[name].read_text()).safe_substitute(
         as_of=f"DATE '{as_of}'", earlier_run=f"DATE '{EARLIER_RUN}'"
     )
     for table in re.findall(r"\b(?:FROM|JOIN) (\w+)", sql):
-        if table.removeprefix(_EARLIER) in _FILES:
+        if _SCENARIO.fullmatch(table)[2] in _FILES:
             _add_step(table, as_of, steps)
     steps[name] = sql
+
+
+def _inputs_of(scenario: str) -> tuple[date, dict[str, str]]:
+    """A scenario's as-of date, and the tables that it puts in place of the usual ones."""
+    if scenario == "carried_":
+        stored = {table: definition(name) for table, name in _STORED_BY_BOTH_RUNS.items()}
+        return DEFAULT_POLICY.as_of, stored
+    loaded = f"loaded_at < TIMESTAMPTZ '{EARLIER_RUN} 00:00:00+00'"
+    known = {table: f"SELECT * FROM {table} WHERE {loaded}" for table in _TABLES_WITH_LOAD_TIME}
+    if scenario == "first_fed_":
+        known["cross_market"] = f"SELECT * FROM {EARLIER_FEED}"
+    return EARLIER_RUN, known

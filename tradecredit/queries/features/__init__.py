@@ -121,7 +121,7 @@ def features_incremental_load(
 ) -> DataFrame:
     """Replay an earlier run, then catch up: what it stored stays frozen despite late rows."""
     book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
-    replay_then_catch_up([store_features], book, warehouse, earlier_run)
+    replay_then_catch_up([store_features], book, warehouse, book.as_known_on(earlier_run))
     stored = warehouse[FEATURES].read(audited=True)
     return scoring.with_benchmark(stored, warehouse[PORTFOLIO].read()).selectExpr(
         "customer_id",

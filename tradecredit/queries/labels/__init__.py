@@ -41,7 +41,8 @@ def labels_lookback_refresh(
 ) -> DataFrame:
     """Replay an earlier run, then relabel: recent labels take in late outcomes, old ones stay."""
     book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
-    replay_then_catch_up([store_features, store_labels], book, warehouse, earlier_run)
+    earlier = book.as_known_on(earlier_run)
+    replay_then_catch_up([store_features, store_labels], book, warehouse, earlier)
     stored = warehouse[DEFAULT_LABELS].read(audited=True)
     return stored.selectExpr("customer_id", "month", "run_date", *labels.LABEL_COLUMNS)
 

@@ -1,19 +1,29 @@
 """Credit limits from the export decision to the final cap, and what that cap removes."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradecredit.jobs.chains import store_final_decisions
 from tradecredit.jobs.decisions import store_decisions
 from tradecredit.jobs.features import store_features
 from tradecredit.jobs.reporting import Reports
-from tradecredit.jobs.studies import cap_impact
+from tradecredit.jobs.studies import cap_impact, explain_limits
 from tradecredit.operators import impact, limits, markets
 from tradecredit.plans.book import CreditBook
 from tradecredit.policy import Policy
-from tradecredit.queries import DEFAULT_POLICY
+from tradecredit.queries import DEFAULT_POLICY, EARLIER_FEED, EARLIER_RUN
+from tradecredit.runtime import concurrently
 from tradecredit.sources.tables import DECISIONS
 from tradecredit.sources.warehouse import Warehouse
 
+_EXPORT = ("group_id", "adjusted_score", "band")
+_OVERLAID = (
+    *("integrated_score", "integrated_band", "credit_limit", "credit_limit_local"),
+    *("domestic_score", "domestic_limit", "domestic_limit_local", "domestic_id", "market_scope"),
+)
+_FINAL = ("final_limit", "final_limit_local")
+
 
 def group_limits(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each group's monthly limit, from its exposure, longest payment term and worst score."""
@@ -29,21 +39,8 @@ def combine_markets(spark: SparkSession, folder: str, policy: Policy = DEFAULT_P
 
 def market_overlay(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The decisions after the domestic market's feed has been laid over them."""
-    return CreditBook.open(spark, folder, policy).overlaid_decisions.selectExpr(
-        "customer_id",
-        "month",
-        "group_id",
-        "integrated_score",
-        "integrated_band",
-        "credit_limit",
-        "credit_limit_local",
-        "domestic_score",
-        "domestic_limit",
-        "domestic_limit_local",
-        "domestic_id",
-        "market_scope",
-        "inherited",
-    )
+    overlaid = CreditBook.open(spark, folder, policy).overlaid_decisions
+    return overlaid.select("customer_id", "month", "group_id", *_OVERLAID, "inherited")
 
 
 def credit_decisions_job(
@@ -53,7 +50,7 @@ def credit_decisions_job(
     book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
     store_features(book, warehouse)
     store_decisions(book, warehouse)
-    return warehouse[DECISIONS].read()
+    return warehouse[DECISIONS].read().drop(*DECISIONS.incidental)
 
 
 def final_limits_job(
@@ -62,24 +59,46 @@ def final_limits_job(
     """Run the jobs up to the overlay and the cap, and return the decisions as stored."""
     book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
     store_final_decisions(book, warehouse)
-    return warehouse[DECISIONS].read().selectExpr(
-        "customer_id",
-        "month",
-        "group_id",
-        "adjusted_score",
-        "band",
-        "integrated_score",
-        "integrated_band",
-        "credit_limit",
-        "credit_limit_local",
-        "domestic_score",
-        "domestic_limit",
-        "domestic_limit_local",
-        "domestic_id",
-        "market_scope",
-        "final_limit",
-        "final_limit_local",
+    return warehouse[DECISIONS].read().select("customer_id", "month", *_EXPORT, *_OVERLAID, *_FINAL)
+
+
+def decisions_incremental_load(
+    spark: SparkSession,
+    folder: str,
+    policy: Policy = DEFAULT_POLICY,
+    earlier_run: date = EARLIER_RUN,
+    earlier_feed: str = EARLIER_FEED,
+) -> DataFrame:
+    """Decide on two days: export figures stay frozen, and the earlier feed leaves no trace."""
+    book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
+    earlier, key = book.as_known_on(earlier_run, earlier_feed), ["customer_id", "month"]
+    concurrently(
+        spark, lambda: store_final_decisions(earlier, warehouse), lambda: book.ledger_pass.identities
+    )
+    first = warehouse[DECISIONS].read().selectExpr(
+        *key, "final_limit AS first_final_limit", "domestic_id AS first_domestic_id"
+    )
+    store_final_decisions(book, warehouse)
+    stored = warehouse[DECISIONS].read(audited=True).selectExpr(
+        *key, "first_run_date AS run_date", *_EXPORT, "export_limit", *_OVERLAID, *_FINAL
     )
+    return stored.join(first, key, "left")
+
+
+def limit_change_job(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Why each stored final limit moved: exposure, payment term, risk, the feed or the ceiling."""
+    book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
+    store_final_decisions(book, warehouse)
+    return explain_limits(warehouse, policy)["changes"]
+
+
+def group_cap_impact(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """How much credit the ceiling removes each month, with each group's limit counted once."""
+    return _cap_impact(spark, folder, policy)["by_group"]
 
 
 def cap_impact_job(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

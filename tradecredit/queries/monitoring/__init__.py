@@ -13,6 +13,7 @@ from tradecredit.jobs.monitoring import (
     rebuild_monitoring,
     store_panel,
 )
+from tradecredit.jobs.publishing import publish_tables
 from tradecredit.operators import feature_monitoring, legacy, reports, sketches
 from tradecredit.operators.panel import monitored_rows
 from tradecredit.plans.book import CreditBook
@@ -93,6 +94,18 @@ def monthly_close_job(
     return run_close(spark, folder, scratch_folder(spark), policy)["health"]
 
 
+def catalog_publish_job(
+    spark: SparkSession,
+    folder: str,
+    policy: Policy = DEFAULT_POLICY,
+    namespace: str = "tradecredit_trial",
+) -> DataFrame:
+    """Close the month, publish the tables in ``namespace``, and return their data dictionary."""
+    warehouse = Warehouse.temporary(spark)
+    run_close(spark, folder, warehouse.folder, policy)
+    return publish_tables(warehouse, namespace)["dictionary"]
+
+
 def portfolio_summary(
     spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

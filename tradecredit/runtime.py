@@ -18,9 +18,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
@@ -36,8 +33,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tradecredit-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -59,12 +55,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of all the tables that ``rows`` are computed from. Runs no job."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
-
-
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:

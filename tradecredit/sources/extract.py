@@ -50,6 +50,10 @@ class Extract:
         renamed = rows.withColumnsRenamed(dict(renames or {}))
         return replace(self, supplied={**self.supplied, table: renamed})
 
+    def other_delivery(self, table: str, name: str) -> DataFrame:
+        """Another delivery of a table, kept in the same folder as ``<name>.parquet``."""
+        return self.spark.read.schema(ddl(RAW_TABLES[table])).parquet(self._path(name))
+
     def as_known_on(self, day: date) -> "Extract":
         """The extract without the rows that arrived on or after ``day`` (UTC), to replay a run."""
         return replace(self, loaded_before=day)

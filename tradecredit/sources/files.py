@@ -19,6 +19,11 @@ class Folder:
         self._location = self._to_path(self.path)
         self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified_path(self) -> str:
+        """The path with its file system, which means the same to every session."""
+        return self._fs.makeQualified(self._location).toString()
+
     def create_temporary(self) -> None:
         """Make the folder, which must be new, and have it removed when the application ends."""
         if self._fs.exists(self._location):

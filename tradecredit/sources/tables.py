@@ -9,13 +9,23 @@ from tradecredit.sources.schemas import Columns
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table: what it is for, its columns, its key, and the month that it is filed by."""
+    """A stored table: what it is for, its columns, its key, and the month that it is filed by.
+
+    ``incidental`` columns serve the jobs or repeat another table; the data dictionary omits them.
+    """
 
     name: str
     purpose: str
     columns: Columns
     keys: tuple[str, ...]
     month: str = "month"
+    nullable_keys: tuple[str, ...] = ()
+    incidental: tuple[str, ...] = ()
+
+    @property
+    def per_customer(self) -> bool:
+        """Whether the table grows with the business, and not just with the calendar."""
+        return "customer_id" in self.keys
 
 
 def _doubles(names: Iterable[str]) -> Columns:
@@ -34,6 +44,7 @@ _SCORES = {
     "integrated_band": "string",
 }
 _CREDIT_LIMITS = _doubles(["credit_limit", "credit_limit_local"])
+_EXPORT_LIMITS = _doubles(["export_limit", "export_limit_local"])
 _FINAL_LIMITS = _doubles(["final_limit", "final_limit_local"])
 _OUTCOMES = {**dict.fromkeys(LABELS, "int"), **_doubles(LABEL_AMOUNTS)}
 _METRIC_TAGS = {"market": "string", "metric_key": "string"}
@@ -74,6 +85,7 @@ CATEGORY_LIMITS = TableSpec(
         **_doubles(["total_usd", "share_of_total", "limit_rate", "ceiling_usd"]),
     },
     keys=("month", "category"),
+    nullable_keys=("category",),
 )
 TOP_CATEGORIES = TableSpec(
     "top_categories",
@@ -101,14 +113,17 @@ DECISIONS = TableSpec(
         "domestic_id": "bigint",
         "market_scope": "string",
         "group_id": "bigint",
+        **_EXPORT_LIMITS,
     },
     keys=("customer_id", "month"),
+    incidental=tuple(_EXPORT_LIMITS),
 )
 DEFAULT_LABELS = TableSpec(
     "default_labels",
     "Whether each scored customer went on to default",
     {**_CUSTOMER_MONTH, **_IDENTITY, **_OUTCOMES},
     keys=("customer_id", "month"),
+    incidental=tuple(_IDENTITY),
 )
 PANEL = TableSpec(
     "panel",
@@ -129,6 +144,7 @@ PANEL = TableSpec(
         **_OUTCOMES,
     },
     keys=("customer_id", "month"),
+    incidental=("customer_name",),
 )
 PERIOD_METRICS = TableSpec(
     "period_metrics",
@@ -164,6 +180,7 @@ BAND_METRICS = TableSpec(
         **_METRIC_TAGS,
     },
     keys=("period", "band"),
+    incidental=tuple(_METRIC_TAGS),
 )
 FEATURE_METRICS = TableSpec(
     "feature_metrics",
@@ -182,6 +199,7 @@ FEATURE_METRICS = TableSpec(
         **_METRIC_TAGS,
     },
     keys=("period", "feature", "bin"),
+    incidental=tuple(_METRIC_TAGS),
 )
 BAND_MIGRATIONS = TableSpec(
     "band_migrations",
@@ -196,6 +214,7 @@ BAND_MIGRATIONS = TableSpec(
         **_METRIC_TAGS,
     },
     keys=("period", "previous_band", "current_band"),
+    incidental=tuple(_METRIC_TAGS),
 )
 
 MONITORING_TABLES = (PERIOD_METRICS, BAND_METRICS, FEATURE_METRICS, BAND_MIGRATIONS)

@@ -3,21 +3,25 @@
 A write puts the months that it changes into a new ``load-*`` folder, and then publishes a small
 index that names the folder holding each month. Until then readers see the table as it was. No file
 is ever overwritten or removed, and months that a write does not touch are not rewritten.
+
+Within a load, a table with a row per customer always has a folder per month. The other tables have
+a few rows per month however large the business, and never do.
 """
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradecredit.functions.sql import aggregate, case, ddl, derive, literal, one_of, union_all
 from tradecredit.operators.merges import merge_insert, merge_refresh, merge_update, merge_upsert
-from tradecredit.runtime import input_bytes, materialize, scratch_folder
+from tradecredit.runtime import materialize, scratch_folder
+from tradecredit.sources.catalog import create_namespace, replace_view
 from tradecredit.sources.files import Folder, VersionedRecord, new_load_name, other_loads
-from tradecredit.sources.schemas import conform
+from tradecredit.sources.schemas import MissingColumnsError, conform
 from tradecredit.sources.tables import TableSpec
 
 log = logging.getLogger(__name__)
@@ -25,13 +29,11 @@ log = logging.getLogger(__name__)
 # The as-of dates of the runs that added a row and last changed it, and the time of that change.
 AUDIT_COLUMNS = {"first_run_date": "date", "run_date": "date", "updated_at": "timestamp"}
 
-# A load from less input than this is not split into a folder per month: its files would be tiny.
-MONTH_FOLDERS_FROM = "spark.tradecredit.monthFoldersFromBytes"
-_DEFAULT_MONTH_FOLDERS_FROM = str(1 << 30)
-
 _CHANGE_STAMPS = ("run_date", "updated_at")
 
-Merge = Callable[[DataFrame, DataFrame, tuple[str, ...]], DataFrame]
+# The folder that holds each month; None for a month that was worked out and has no rows.
+Loads = dict[date, str | None]
+Months = Sequence[date] | None
 
 
 class BadKeysError(ValueError):
@@ -46,14 +48,21 @@ def merge_action(run_date: date) -> str:
 
 
 class StoredTable:
-    """One table of a warehouse. It expects a single writer at a time."""
+    """One table of a warehouse. It expects a single writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
-        self.spark = spark
-        self.path = path
+    A merge that is told which ``months`` it covers takes only those from its source, and writes
+    them in one pass. Otherwise it first has to compute the source and look.
+    """
+
+    def __init__(self, warehouse: "Warehouse", spec: TableSpec) -> None:
+        self.spark = warehouse.spark
+        self.path = f"{warehouse.folder}/{spec.name}"
         self.spec = spec
-        self._index = VersionedRecord(spark, f"{path}/_index")
+        self._warehouse = warehouse
+        self._index = VersionedRecord(self.spark, f"{self.path}/_index")
         self._columns = {**spec.columns, **AUDIT_COLUMNS}
+        # A load never changes, so its files need to be listed only once.
+        self._read_load = cache(self._list_load)
 
     @property
     def version(self) -> int:
@@ -62,6 +71,10 @@ class StoredTable:
 
     def months(self) -> list[date]:
         """The months that have rows, ascending. Reads the index only."""
+        return sorted(month for month, load in self._state()[1].items() if load)
+
+    def covered_months(self) -> list[date]:
+        """``months``, and those that a merge has covered without finding rows for them."""
         return sorted(self._state()[1])
 
     def read(self, audited: bool = False) -> DataFrame:
@@ -79,52 +92,73 @@ class StoredTable:
         if emptied or not version:
             self._publish({}, version)
 
-    def insert(self, source: DataFrame, run_date: date) -> None:
+    def insert(self, source: DataFrame, run_date: date, months: Months = None) -> None:
         """Add new keys and never change a stored row."""
-        self._merge(source, run_date, merge_insert)
+        self._merge(self._stamp(source, run_date, self.spec.columns), merge_insert, months)
 
-    def upsert(self, source: DataFrame, run_date: date) -> None:
+    def upsert(self, source: DataFrame, run_date: date, months: Months = None) -> None:
         """Replace matching rows and add the others."""
-        self._merge(source, run_date, merge_upsert)
+        self._merge(self._stamp(source, run_date, self.spec.columns), merge_upsert, months)
 
-    def refresh(self, source: DataFrame, columns: Iterable[str], run_date: date) -> None:
+    def refresh(
+        self, source: DataFrame, columns: Iterable[str], run_date: date, months: Months = None
+    ) -> None:
         """Add new keys; on stored ones change only ``columns``."""
-        self._merge(source, run_date, partial(merge_refresh, columns=[*columns, *_CHANGE_STAMPS]))
+        merge = partial(merge_refresh, columns=[*columns, *_CHANGE_STAMPS])
+        self._merge(self._stamp(source, run_date, self.spec.columns), merge, months)
 
     def update(self, source: DataFrame, columns: Iterable[str], run_date: date) -> None:
         """Change ``columns`` of matching rows and add none. The source needs just them and keys."""
-        version, loads = self._state()
+        spec, (version, loads) = self.spec, self._state()
         columns = list(columns)
-        changes = materialize(self._stamp(source, run_date, [*self.spec.keys, *columns]))
-        touched = {month: loads[month] for month in self._checked_months(changes) if month in loads}
-        if touched:
-            changed = [*columns, *_CHANGE_STAMPS]
-            load = self._write(merge_update(self._scan(touched), changes, self.spec.keys, changed))
-            self._publish({**loads, **dict.fromkeys(touched, load)}, version)
+        changes = materialize(self._stamp(source, run_date, [*spec.keys, *columns]))
+        touched = {month: loads.get(month) for month in self._checked_months(changes)}
+        if any(touched.values()):
+            merge = partial(merge_update, columns=[*columns, *_CHANGE_STAMPS])
+            rows = merge(self._scan(touched), changes, spec.keys, nullable=spec.nullable_keys)
+            self._publish(loads | self._write(rows), version)
+
+    def revise(self, change: Callable[[DataFrame], DataFrame], run_date: date) -> None:
+        """Replace all rows by a ``change`` of them, which must carry along the other columns."""
+        version, loads = self._state()
+        missing = set(self._columns) - set(self._index.latest()[1].get("columns", self._columns))
+        if missing:
+            raise MissingColumnsError(f"stored {self.spec.name} lack {', '.join(sorted(missing))}")
+        stamps = {"run_date": literal(run_date), "updated_at": "current_timestamp()"}
+        rows = conform(derive(change(self._scan(loads)), **stamps), self._columns, self.spec.name)
+        self._publish(dict.fromkeys(loads) | self._write(rows), version)
 
     def replace(self, source: DataFrame, run_date: date) -> None:
         """Replace all rows and the schema, unless ``source`` is empty."""
         version = self.version
-        load = self._write(self._stamp(source, run_date, self.spec.columns))
-        months = self._checked_months(self._read_load(load))
-        if months:
-            self._publish(dict.fromkeys(months, load), version)
+        loads = self._write(self._stamp(source, run_date, self.spec.columns))
+        if loads:
+            self._publish(loads, version)
 
     def unused_loads(self) -> list[str]:
         """The folders that the table no longer reads, for whoever decides how long to keep them."""
         return other_loads(Folder(self.spark, self.path), self._state()[1].values())
 
-    def _merge(self, source: DataFrame, run_date: date, merge: Merge) -> None:
-        version, loads = self._state()
-        if not loads:
-            self.replace(source, run_date)
+    def show_in_catalog(self, namespace: str) -> None:
+        """Point the commented view ``namespace.name`` at the rows as they are now."""
+        months_of = {f"{self.path}/{load}": on for load, on in _by_load(self._state()[1]).items()}
+        replace_view(self.spark, namespace, self.spec, self._columns, months_of)
+
+    def _merge(self, source: DataFrame, merge: Callable[..., DataFrame], months: Months) -> None:
+        spec, (version, loads) = self.spec, self._state()
+        if months is not None:
+            source = source.where(one_of(spec.month, months))
+        elif any(loads.values()):
+            source = materialize(source)
+            months = self._checked_months(source)
+        if months is not None and not months:
             return
-        source = materialize(self._stamp(source, run_date, self.spec.columns))
-        months = self._checked_months(source)
-        if months:
-            touched = {month: loads[month] for month in months if month in loads}
-            rows = merge(self._scan(touched), source, self.spec.keys) if touched else source
-            self._publish({**loads, **dict.fromkeys(months, self._write(rows))}, version)
+        touched = {month: loads.get(month) for month in months or ()}
+        if any(touched.values()):
+            source = merge(self._scan(touched), source, spec.keys, nullable=spec.nullable_keys)
+        merged = loads | touched | self._write(source)
+        if merged != loads:
+            self._publish(merged, version)
 
     def _stamp(self, source: DataFrame, run_date: date, names: Iterable[str]) -> DataFrame:
         rows = conform(source, {name: self.spec.columns[name] for name in names}, self.spec.name)
@@ -147,44 +181,52 @@ class StoredTable:
         log.info("%s: %d rows in %d months, no repeated key", spec.name, n_rows, len(months))
         return [row.month for row in months]
 
-    def _write(self, rows: DataFrame) -> str:
-        load = new_load_name()
-        large = int(self.spark.conf.get(MONTH_FOLDERS_FROM, _DEFAULT_MONTH_FOLDERS_FROM))
-        writer = rows.write
-        if input_bytes(rows) >= large:
+    def _write(self, rows: DataFrame) -> Loads:
+        """Write a new load, check its keys, and tell which months it holds."""
+        load, writer = new_load_name(), rows.write
+        if self.spec.per_customer:
             # Rebalancing gathers each month into few files, yet splits a month that is large.
             writer = rows.hint("rebalance", self.spec.month).write.partitionBy(self.spec.month)
         writer.parquet(f"{self.path}/{load}")
-        return load
+        return dict.fromkeys(self._checked_months(self._read_load(load)), load)
 
-    def _read_load(self, load: str) -> DataFrame:
+    def _list_load(self, load: str) -> DataFrame:
         rows = self.spark.read.schema(ddl(self._columns)).parquet(f"{self.path}/{load}")
         return rows.selectExpr(*self._columns)
 
-    def _scan(self, loads: dict[date, str]) -> DataFrame:
-        if not loads:
+    def _scan(self, loads: Loads) -> DataFrame:
+        if not any(loads.values()):
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._columns.items())
             return self.spark.range(0).selectExpr(*nulls)
-        months_of = defaultdict(list)
-        for month, load in loads.items():
-            months_of[load].append(month)
         return union_all(
             self._read_load(load).where(one_of(self.spec.month, months))
-            for load, months in months_of.items()
+            for load, months in _by_load(loads).items()
         )
 
-    def _state(self) -> tuple[int, dict[date, str]]:
+    def _state(self) -> tuple[int, Loads]:
         version, index = self._index.latest()
         return version, {date.fromisoformat(m): load for m, load in index.get("months", {}).items()}
 
-    def _publish(self, loads: dict[date, str], after: int) -> None:
+    def _publish(self, loads: Loads, after: int) -> None:
+        previous = self._index.latest()[1]
+        carried_over = any(set(loads.values()) & set(previous.get("months", {}).values()))
         index = {
             "purpose": self.spec.purpose,
             "keys": self.spec.keys,
-            "columns": self._columns,
+            "columns": previous["columns"] if carried_over else self._columns,
             "months": {month.isoformat(): loads[month] for month in sorted(loads)},
         }
         self._index.publish(index, after)
+        for namespace in self._warehouse.namespaces():
+            self.show_in_catalog(namespace)
+
+
+def _by_load(loads: Loads) -> dict[str, list[date]]:
+    months_of = defaultdict(list)
+    for month, load in loads.items():
+        if load:
+            months_of[load].append(month)
+    return months_of
 
 
 class Warehouse:
@@ -193,6 +235,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._published = VersionedRecord(spark, f"{self.folder}/_published")
+        self._tables: dict[str, StoredTable] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -200,7 +244,24 @@ class Warehouse:
         return cls(spark, scratch_folder(spark))
 
     def __getitem__(self, spec: TableSpec) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{spec.name}", spec)
+        if spec.name not in self._tables or self._tables[spec.name].spec != spec:
+            self._tables[spec.name] = StoredTable(self, spec)
+        return self._tables[spec.name]
+
+    def publish(self, specs: Iterable[TableSpec], namespace: str) -> None:
+        """Give the tables lasting, commented names in Spark's catalog, which follow every write."""
+        create_namespace(self.spark, namespace, f"{self.folder}/_published/{namespace}")
+        version, record = self._published.latest()
+        listed = record.get("namespaces", [])
+        if namespace not in listed:
+            self._published.publish({"namespaces": [*listed, namespace]}, version)
+        for spec in specs:
+            self[spec].show_in_catalog(namespace)
+
+    def namespaces(self) -> list[str]:
+        """Where in this session's catalog the tables are published."""
+        listed = self._published.latest()[1].get("namespaces", [])
+        return [namespace for namespace in listed if self.spark.catalog.databaseExists(namespace)]
 
     def create_views(self, specs: Iterable[TableSpec]) -> None:
         """Make the tables, as they are now, available to SQL under their names."""
