@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import POLICY, add_file, assert_same_table, run_definition, table, values
 from tradecredit import CreditBook, Extract
+from tradecredit.operators.labels import realized_overdue
 from tradecredit.sources.schemas import RAW_TABLES
 from tradecredit.streaming import views
 from tradecredit.streaming.sink import LiveTable
@@ -35,6 +36,7 @@ def shuffled(data_folder, tmp_path_factory) -> Path:
     ("view", "definition"),
     [
         (views.live_orders, "stream_latest_orders"),
+        (views.live_invoices, "stream_invoice_matching"),
         (views.live_overdue, "stream_realized_overdue"),
         (views.live_ceilings, "stream_category_ceilings"),
     ],
@@ -46,15 +48,17 @@ def test_a_batch_replayed_after_a_stop_counts_once(
 
     def stop_after_second_write(live_table, changes):
         upsert(live_table, changes)
-        batches.append(changes)
-        if len(batches) == 2:
-            raise OSError("stopped")
+        if live_table is first_start.table or len(batches) >= 2:
+            batches.append(live_table.path)
+            if len(batches) == 2:
+                raise OSError("stopped")
 
+    first_start = view(one_file_at_a_time(spark, shuffled), warehouse)
     monkeypatch.setattr(LiveTable, "upsert", stop_after_second_write)
     with pytest.raises(StreamingQueryException, match="stopped"):
-        view(one_file_at_a_time(spark, shuffled), warehouse).catch_up()
+        first_start.catch_up()
     stored = view(one_file_at_a_time(spark, shuffled), warehouse).catch_up()
-    assert len(batches) == 4
+    assert batches.count(first_start.table.path) == 4
     assert_same_table(stored.toArrow(), run_definition(definition, str(shuffled)))
 
 
@@ -86,3 +90,33 @@ def test_a_group_is_flagged_once_it_orders_more_than_its_limit(spark, tmp_path,
     assert values(view.catch_up(), *columns) == [(3, 100, None, False), (9, 200, 200, False)]
     add_file(spark, tmp_path, "sales_orders", [{"amount": 0.01}])
     assert values(view.catch_up(), *columns) == [(3, 100, None, False), (9, 200.01, 200, True)]
+
+    decided_later = decisions.where("customer_id = 3").replace(3, 4)
+    book = one_file_at_a_time(spark, tmp_path)
+    restarted = views.live_limit_usage(book, warehouse, decisions.union(decided_later))
+    assert values(restarted.catch_up(), *columns)[1] == (4, 100, None, False)
+
+
+def test_an_installment_waits_for_its_order_and_follows_a_correction(spark, tmp_path, warehouse):
+    def after_restart() -> list[tuple]:
+        book = CreditBook.open(spark, str(tmp_path), POLICY)
+        return values(views.live_overdue(book, warehouse).catch_up(), "customer_id", *amounts)
+
+    amounts = ("billed", "overdue")
+    late_unless_shipped = {"paid_date": "2025-02-20", "arrival_date": "2025-02-19"}
+    arrived = {
+        "sales_orders": [{}],
+        "installments": [{}, {"order_id": 2, "amount": 900, **late_unless_shipped}],
+        "order_due_dates": [{"order_id": 2, "due_date": "2025-01-20"}],
+        "payment_methods": [{"payment_method_id": 7, "risk_text": "cash no risk"}],
+    }
+    for name in RAW_TABLES:
+        add_file(spark, tmp_path, name, arrived.get(name, []))
+    assert after_restart() == [(1, 100, 0)]
+    second = {"order_id": 2, "arrival_date": None}
+    add_file(spark, tmp_path, "sales_orders", [{**second, "customer_id": 2}])
+    assert after_restart() == [(1, 100, 0), (2, 900, 900)]
+    corrected = {**second, "payment_method_id": 7, "loaded_at": "2025-06-01"}
+    add_file(spark, tmp_path, "sales_orders", [corrected])
+    in_batch = realized_overdue(CreditBook.open(spark, str(tmp_path), POLICY).ledger, POLICY)
+    assert after_restart() == values(in_batch, "customer_id", *amounts) == [(1, 1000, 0)]

@@ -18,21 +18,14 @@ def turned_out_overdue(policy: Policy) -> str:
 
 
 def realized_overdue(ledger: DataFrame, policy: Policy) -> DataFrame:
-    """Per customer and order month: what was billed, credits aside, and what turned out overdue.
-
-    Works on a stream too, where the count of distinct ``invoices`` is left out.
-    """
-    charges = ledger.where("order_month IS NOT NULL AND amount > 0")
-    overdue = turned_out_overdue(policy)
-    measures = {
-        "n_installments": "count(*)",
-        "n_overdue": f"count_if({overdue})",
-        "billed": dollars("sum(usd_cents)"),
-        "overdue": dollars(f"sum(IF({overdue}, usd_cents, 0))"),
-    }
-    if not ledger.isStreaming:
-        measures["invoices"] = "count(DISTINCT order_id)"
-    return aggregate(charges, ["customer_id", "order_month"], **measures)
+    """Per customer and order month: what was billed, credits aside, and what became overdue."""
+    return aggregate(
+        ledger.where("order_month IS NOT NULL AND amount > 0"),
+        ["customer_id", "order_month"],
+        invoices="count(DISTINCT order_id)",
+        billed=dollars("sum(usd_cents)"),
+        overdue=dollars(f"sum(IF({turned_out_overdue(policy)}, usd_cents, 0))"),
+    )
 
 
 def with_labels(timeline: DataFrame, policy: Policy) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradecredit.plans.book import CreditBook
 from tradecredit.policy import Policy
 from tradecredit.queries import DEFAULT_POLICY
+from tradecredit.runtime import materialize
 from tradecredit.sources.warehouse import Warehouse
 from tradecredit.streaming import views
 
@@ -17,6 +18,14 @@ def stream_latest_orders(
     return views.live_orders(book, warehouse).catch_up()
 
 
+def stream_invoice_matching(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Each invoice's customer and amounts, kept up while orders and receivables both arrive."""
+    book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
+    return views.live_invoices(book, warehouse).catch_up()
+
+
 def stream_realized_overdue(
     spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -38,5 +47,5 @@ def stream_limit_usage(
 ) -> DataFrame:
     """Arriving orders against each group's final limit of the month, with breaches flagged."""
     book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
-    view = views.live_limit_usage(book, warehouse, book.final_decisions, book.heavy_groups)
-    return view.catch_up()
+    decisions = book.final_decisions.select("customer_id", "month", "group_id", "final_limit")
+    return views.live_limit_usage(book, warehouse, materialize(decisions)).catch_up()

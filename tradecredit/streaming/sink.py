@@ -1,13 +1,16 @@
 """A stored table that a streaming aggregate upserts into."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tradecredit.functions.sql import ddl, derive, greatest_row, small_table, union_all
+from tradecredit.functions.sql import ddl, derive, greatest_row, union_all
 from tradecredit.sources.files import Folder, VersionedRecord, new_load_name, other_loads
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class LiveTable:
     """One row per key, kept as Parquet folders of changed rows in which the latest one wins.
@@ -25,37 +28,50 @@ class LiveTable:
         self.compact_after = compact_after
         self._index = VersionedRecord(spark, f"{path}/_index")
 
-    def follow(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start upserting ``updates``, from where an earlier stream into this table stopped.
+    def follow(
+        self, updates: DataFrame, finish: Callable[[DataFrame], DataFrame], every: str | None = None
+    ) -> StreamingQuery:
+        """Upsert ``finish`` of each batch, from where an earlier stream into this table stopped.
 
         With an interval such as ``"1 minute"`` it runs until stopped. Otherwise it ends once it has
-        taken in all that is there.
+        taken in all that is there. Unless the session names a state store, it is set to RocksDB,
+        where state need not fit in memory.
         """
-        version, _ = self._index.latest()
-        if not version:
-            self._index.publish({"columns": dict(updates.dtypes), "loads": []}, version)
+        if not self.spark.conf.get(_STATE_STORE, None):
+            self.spark.conf.set(_STATE_STORE, _ROCKS_DB)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             updates.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.path}/_progress")
             .trigger(**trigger)
-            .foreachBatch(lambda changes, _batch_id: self.upsert(changes))
+            .foreachBatch(lambda changes, _batch_id: self.upsert(finish(changes)))
             .start()
         )
 
+    def exists(self) -> bool:
+        """Whether anything has been written, if only a batch without rows."""
+        return self._index.latest()[0] > 0
+
     def upsert(self, changes: DataFrame) -> None:
         """Store the new values of some keys, and fold the folders into one when they get many."""
         version, index = self._index.latest()
-        loads = [*index["loads"], self._write(changes)]
+        columns = index.get("columns", dict(changes.dtypes))
+        loads = [*index.get("loads", []), self._write(changes)]
         if len(loads) > self.compact_after:
-            loads = [self._write(self._latest_rows(index["columns"], loads))]
-        self._index.publish({**index, "loads": loads}, version)
+            loads = [self._write(self._latest_rows(columns, loads))]
+        self._index.publish({"columns": columns, "loads": loads}, version)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        index = {"columns": dict(rows.dtypes), "loads": [self._write(rows)]}
+        self._index.publish(index, self._index.latest()[0])
 
-    def read(self) -> DataFrame:
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that match a row of ``among``, which holds some of the key columns."""
         version, index = self._index.latest()
         if not version:
             raise FileNotFoundError(f"no stream has written to {self.path}")
-        return self._latest_rows(index["columns"], index["loads"])
+        return self._latest_rows(index["columns"], index["loads"], among)
 
     def unused_loads(self) -> list[str]:
         """The folders that the table no longer reads, for whoever decides how long to keep them."""
@@ -66,10 +82,14 @@ class LiveTable:
         rows.write.parquet(f"{self.path}/{load}")
         return load
 
-    def _latest_rows(self, columns: dict[str, str], loads: list[str]) -> DataFrame:
+    def _latest_rows(
+        self, columns: dict[str, str], loads: list[str], among: DataFrame | None = None
+    ) -> DataFrame:
         parts = [self.spark.read.schema(ddl(columns)).parquet(f"{self.path}/{n}") for n in loads]
-        if len(parts) < 2:
-            return parts[0] if parts else small_table(self.spark, [], columns)
-        numbered = union_all(derive(part, load_no=str(n)) for n, part in enumerate(parts))
-        values = [name for name in columns if name not in self.keys]
-        return greatest_row(numbered, self.keys, ["load_no", *values]).selectExpr(*columns)
+        rows = union_all(derive(part, load_no=str(n)) for n, part in enumerate(parts))
+        if among is not None:
+            rows = rows.join(among, among.columns, "semi")
+        if len(parts) > 1:
+            values = [name for name in columns if name not in self.keys]
+            rows = greatest_row(rows, self.keys, ["load_no", *values])
+        return rows.selectExpr(*columns)

@@ -1,44 +1,59 @@
-"""The four live tables. Each applies the batch jobs' own rules to a stream of raw rows.
+"""The live tables. Each applies the batch jobs' own rules to streams of raw rows.
 
-All are sums, counts or maxima per key, so neither the order of arrival nor the cut into batches
-matters. None has a watermark: a row that comes years late still has to count. Their state is one
-row per result key; ``build_session`` puts it in RocksDB, where it need not fit in memory.
+All rest on sums, counts or maxima per key, so neither the order of arrival nor the cut into batches
+matters. None has a watermark: a row that comes years late still has to count. No row is joined away
+inside a stream either. Tables that grow with the business are consulted after the aggregate, and
+only for the keys that a batch has changed.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tradecredit.functions.numeric import dollars
-from tradecredit.functions.sql import aggregate, derive
+from tradecredit.functions.sql import aggregate, derive, union_all
 from tradecredit.operators.categories import categorize_orders, with_ceiling
-from tradecredit.operators.labels import realized_overdue
-from tradecredit.operators.ledger import usd_ledger
 from tradecredit.operators.limits import GROUP_MONTH
 from tradecredit.operators.orders import current_versions
-from tradecredit.operators.skew import HeavyKeys, heavy_keys, lookup, with_group_totals
 from tradecredit.plans.book import CreditBook
-from tradecredit.runtime import concurrently, materialize
+from tradecredit.runtime import materialize
 from tradecredit.sources.warehouse import Warehouse
+from tradecredit.streaming.matching import MEASURES, invoice_states, settle_invoices
 from tradecredit.streaming.sink import LiveTable
 
+_IN_DOLLARS = (f"{dollars('billed_cents')} AS billed", f"{dollars('overdue_cents')} AS overdue")
+
 
 @dataclass(frozen=True)
 class LiveView:
-    """A streaming aggregate and the table that it keeps current."""
+    """A streaming aggregate and the table that it keeps current.
+
+    ``finish`` turns the aggregate's changed rows into the table's. Stored rows are ``shown`` only
+    under that condition, which is how a row is withdrawn.
+    """
 
     updates: DataFrame
     table: LiveTable
+    finish: Callable[[DataFrame], DataFrame] = lambda changes: changes
+    shown: str = "true"
 
     def start(self, every: str) -> StreamingQuery:
         """Take in new files at an interval such as ``"1 minute"``, until the query is stopped."""
-        return self.table.follow(self.updates, every)
+        return self.table.follow(self.updates, self.finish, every)
 
     def catch_up(self) -> DataFrame:
         """Take in all files that have arrived since the last run, and return the stored table."""
-        self.table.follow(self.updates).awaitTermination()
-        return self.table.read()
+        self.table.follow(self.updates, self.finish).awaitTermination()
+        if not self.table.exists():
+            no_rows = self.table.spark.createDataFrame([], self.updates.schema)
+            self.table.upsert(self.finish(no_rows))
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
+        return self.table.read().where(self.shown)
 
 
 def live_orders(book: CreditBook, warehouse: Warehouse) -> LiveView:
@@ -55,18 +70,42 @@ def live_orders(book: CreditBook, warehouse: Warehouse) -> LiveView:
         "loaded_at",
         "versions",
     )
-    return _view(orders, warehouse, "orders", ["order_id"])
+    return LiveView(orders, _table(warehouse, "orders", "order_id"))
+
+
+def live_invoices(book: CreditBook, warehouse: Warehouse) -> LiveView:
+    """Each invoice's customer, billed and overdue amounts, and whether its order has come yet."""
+
+    def finish(states: DataFrame) -> DataFrame:
+        invoices = _settled(states, book)
+        shown = invoices.drop(*MEASURES).columns
+        return invoices.selectExpr(*shown, "n_installments", *_IN_DOLLARS)
+
+    return LiveView(_invoice_states(book), _table(warehouse, "invoices", "order_id"), finish)
 
 
 def live_overdue(book: CreditBook, warehouse: Warehouse) -> LiveView:
-    """Billed and overdue totals per customer and order month, for the orders known at the start."""
-    orders, rates = concurrently(
-        book.spark, lambda: materialize(book.orders), lambda: materialize(book.rates)
-    )
-    installments = book.extract.stream("installments")
-    ledger = usd_ledger(installments, orders, rates, book.policy, book.heavy_orders)
-    totals = realized_overdue(ledger, book.policy)
-    return _view(totals, warehouse, "overdue", ["customer_id", "order_month"])
+    """Billed and overdue totals per customer and order month, as orders and receivables arrive.
+
+    A second table holds what each invoice contributes. When a correction moves an invoice to
+    another customer or month, its old contribution is set to zero and both totals are added anew.
+    """
+    key = ["customer_id", "order_month"]
+    parts = _table(warehouse, "overdue_by_invoice", "order_id", *key)
+    sums = {name: f"coalesce(sum({name}), 0)" for name in MEASURES}
+
+    def finish(states: DataFrame) -> DataFrame:
+        invoices = materialize(_settled(states, book))
+        changed = invoices.where("n_installments > 0").select(*parts.keys, *MEASURES)
+        if parts.exists():
+            earlier = parts.read(among=invoices.select("order_id")).select(*parts.keys)
+            changed = materialize(aggregate(union_all([changed, earlier]), parts.keys, **sums))
+        parts.upsert(changed)
+        totals = aggregate(parts.read(among=changed.select(*key).distinct()), key, **sums)
+        return totals.selectExpr(*key, "n_installments", "n_overdue", *_IN_DOLLARS)
+
+    totals = _table(warehouse, "overdue_by_customer", *key)
+    return LiveView(_invoice_states(book), totals, finish, shown="n_installments > 0")
 
 
 def live_ceilings(book: CreditBook, warehouse: Warehouse) -> LiveView:
@@ -79,40 +118,65 @@ def live_ceilings(book: CreditBook, warehouse: Warehouse) -> LiveView:
         total_cents="sum(usd_cents)",
     )
     ceilings = with_ceiling(volumes, book.policy).drop("limit_rate")
-    return _view(ceilings, warehouse, "ceilings", ["month", "category"])
+    return LiveView(ceilings, _table(warehouse, "ceilings", "month", "category"))
+
+
+def live_limit_usage(book: CreditBook, warehouse: Warehouse, decisions: DataFrame) -> LiveView:
+    """What each group has ordered in a month, against the lowest final limit among its members.
+
+    ``decisions`` should be a stored table. Orders are kept per customer and month whether that has
+    a decision or not, and a new view first sets all of them against its own decisions. So after a
+    close, a restart counts the orders that came before their month was decided.
+    """
+    key = ["customer_id", "month"]
+    ordered = _table(warehouse, "ordered_by_customer", *key)
+    usage = _table(warehouse, "usage_by_group", *GROUP_MONTH)
+    limits = decisions.select("customer_id", *GROUP_MONTH, "final_limit")
+
+    def finish(changes: DataFrame) -> DataFrame:
+        changes = materialize(changes)
+        ordered.upsert(changes)
+        groups = materialize(limits.join(changes, key, "semi").select(*GROUP_MONTH).distinct())
+        members = materialize(limits.join(groups, list(GROUP_MONTH), "semi"))
+        return _usage(members, ordered.read(among=members.select(*key)))
+
+    if ordered.exists():
+        usage.replace(_usage(limits, ordered.read()))
+    totals = aggregate(
+        _arriving_sales(book).where("customer_id IS NOT NULL"),
+        ["customer_id", "order_month AS month"],
+        order_rows="count(*)",
+        cents="sum(usd_cents)",
+    )
+    return LiveView(totals, usage, finish)
 
 
-def live_limit_usage(
-    book: CreditBook, warehouse: Warehouse, decisions: DataFrame, heavy_groups: HeavyKeys = None
-) -> LiveView:
-    """What each group has ordered in a month, against the lowest final limit among its members."""
-    limited = with_group_totals(
-        decisions.select("customer_id", *GROUP_MONTH, "final_limit"),
-        GROUP_MONTH,
-        heavy_groups,
-        group_limit="min(final_limit)",
-    )
-    large_customers = heavy_keys(book.extract["sales_orders"], "customer_id")
-    orders = lookup(
-        derive(_arriving_sales(book), month="order_month"),
-        materialize(limited.drop("final_limit")),
-        ["customer_id", "month"],
-        large_customers,
-    )
+def _usage(members: DataFrame, ordered: DataFrame) -> DataFrame:
     usage = aggregate(
-        orders.where("group_id IS NOT NULL"),
+        members.join(ordered, ["customer_id", "month"], "left"),
         GROUP_MONTH,
-        order_rows="count(*)",
-        ordered_usd=dollars("sum(usd_cents)"),
-        group_limit="min(group_limit)",
+        order_rows="sum(order_rows)",
+        ordered_usd=dollars("sum(cents)"),
+        group_limit="min(final_limit)",
     )
-    flagged = derive(usage, breached="coalesce(ordered_usd > group_limit, false)")
-    return _view(flagged, warehouse, "limit_usage", list(GROUP_MONTH))
+    breached = "coalesce(ordered_usd > group_limit, false)"
+    return derive(usage.where("order_rows > 0"), breached=breached)
+
+
+def _invoice_states(book: CreditBook) -> DataFrame:
+    orders, installments = map(book.extract.stream, ("sales_orders", "installments"))
+    return invoice_states(orders, installments, materialize(book.rates), book.policy)
+
+
+def _settled(states: DataFrame, book: CreditBook) -> DataFrame:
+    """Writing a batch down runs its aggregate once, and shows Spark how few keys it has."""
+    lookups = (book.extract[table] for table in ("order_due_dates", "payment_methods"))
+    return settle_invoices(materialize(states), *lookups, book.policy)
 
 
 def _arriving_sales(book: CreditBook) -> DataFrame:
     return categorize_orders(book.extract.stream("sales_orders"), book.quotes, book.policy)
 
 
-def _view(updates: DataFrame, warehouse: Warehouse, name: str, keys: list[str]) -> LiveView:
-    return LiveView(updates, LiveTable(warehouse.spark, f"{warehouse.folder}/live/{name}", keys))
+def _table(warehouse: Warehouse, name: str, *keys: str) -> LiveTable:
+    return LiveTable(warehouse.spark, f"{warehouse.folder}/live/{name}", keys)
