@@ -6,6 +6,7 @@ import pytest
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_clashes
 from tests.support import keyed, table, values
 from tradecredit.llm import queries
+from tradecredit.llm.lasso import lasso_logistic
 from tradecredit.llm.rule_ensemble import (
     Condition,
     RuleEnsemble,
@@ -35,6 +36,19 @@ def test_the_path_to_every_node_becomes_a_rule():
     ]
 
 
+def test_the_lasso_meets_its_conditions_of_optimality_and_drops_idle_rules():
+    draw = np.random.default_rng(1)
+    holds = draw.random((4000, 30)) < 0.4
+    holds[:, 28], holds[:, 29] = holds[:, 0], False
+    labels = draw.random(4000) < 1 / (1 + np.exp(1 - 3 * holds[:, 0] + 2 * holds[:, 1]))
+    intercept, *weights = lasso_logistic(holds, labels, 0.01)
+    residuals = labels - 1 / (1 + np.exp(-intercept - holds @ weights))
+    slopes = holds.T @ residuals / 4000
+    assert np.flatnonzero(np.round(weights, 4)).tolist() in ([0, 1], [0, 1, 28])
+    assert (residuals.mean(), *slopes[:2]) == pytest.approx((0, 0.01, -0.01), abs=1e-5)
+    assert abs(slopes).max() < 0.01 + 1e-5
+
+
 def test_rules_compile_to_their_weighted_sum(spark):
     short, loud = Condition("words", False, 2), Condition("upper_share", True, 0.5)
     model = RuleEnsemble(1.0, {(short,): -0.5, (short, loud): -2.0})

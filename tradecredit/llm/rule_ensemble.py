@@ -7,16 +7,18 @@ most. The rest compile into one Spark column expression, so applying them needs
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradecredit.functions.sql import array_of
+from tradecredit.llm.lasso import lasso_logistic
 from tradecredit.llm.text_statistics import with_text_statistics
 from tradecredit.runtime import materialize
 
@@ -49,6 +51,10 @@ class Condition(NamedTuple):
     def __str__(self) -> str:
         return f"{self.feature} {'>' if self.above else '<='} {self.threshold:.4g}"
 
+    def holds(self, features: np.ndarray) -> np.ndarray:
+        """For each row of a matrix with the columns of ``FEATURES``."""
+        return (features[:, list(FEATURES).index(self.feature)] > self.threshold) == self.above
+
     def sql(self) -> str:
         return f"{FEATURES[self.feature]} {'>' if self.above else '<='} {self.threshold!r}D"
 
@@ -85,25 +91,22 @@ def fit_rule_ensemble(
 ) -> RuleEnsemble:
     """Learn ``labels.quality``, 1 for good and 0 for bad, from the texts with the same ``doc_id``.
 
-    At most ``max_examples`` labelled documents are used, those whose ids hash lowest. Other and
-    null labels are ignored; a document labelled both ways counts as bad, and a repeated one once.
-    Without examples of both kinds, or without a split, there are no rules and every text gets the
-    smoothed share of good examples.
+    At most ``max_examples`` labelled documents are used, those whose ids hash lowest, and only
+    their features are collected. Other and null labels are ignored; a document labelled both ways
+    counts as bad, and a repeated one once. Without examples of both kinds, or without a split,
+    there are no rules and every text gets the smoothed share of good examples.
     """
     examples = _examples(docs, labels, max_examples, seed)
-    good, bad = examples.agg(*(F.count_if(F.col("label") == kind) for kind in (1, 0))).first()
-    constant = RuleEnsemble(math.log((good + 1) / (bad + 1)), {})
-    if not (good and bad):
-        return constant
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=seed)
-    grown = forest.fit(_vectors(examples, FEATURES.values()))
-    rules = sorted(set(tree_rules(grown.toDebugString)))
+    sample = examples.toArrow()
+    is_good = sample["label"].to_numpy()
+    good, bad = is_good.sum(), (1 - is_good).sum()
+    rules = _grow_rules(examples, trees, depth, seed) if good and bad else []
     if not rules:
-        return constant
-    regression = LogisticRegression(regParam=lasso, elasticNetParam=1.0, maxIter=60, tol=1e-5)
-    fitted = regression.fit(_vectors(examples, map(_holds, rules)))
-    weighted = zip(rules, fitted.coefficients.toArray().tolist())
-    return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weighted if weight})
+        return RuleEnsemble(math.log((good + 1) / (bad + 1)), {})
+    features = sample["features"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
+    holds = np.array([np.all([step.holds(features) for step in rule], axis=0) for rule in rules])
+    intercept, *weights = lasso_logistic(holds.T, is_good, lasso).round(6).tolist()
+    return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
 
 
 def with_quality_score(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
@@ -124,20 +127,23 @@ def tree_rules(printed_trees: str) -> Iterator[Rule]:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int, seed: int) -> DataFrame:
-    """The sample with its statistics, in a fixed order so that partitioning cannot sway a fit."""
+    """The sample with its features, in a fixed order so that partitioning cannot sway a fit."""
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.min("quality").cast("double").alias("label"))
     present = known.join(docs.select("doc_id"), "doc_id", "semi")
     chosen = materialize(present.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(limit))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     measured = with_text_statistics(texts).drop("text").distinct()
-    return materialize(measured.orderBy(*measured.columns).limit(limit))
+    ordered = measured.orderBy(*measured.columns).limit(limit)
+    return materialize(ordered.selectExpr("label", f"{array_of(FEATURES.values())} AS features"))
 
 
-def _holds(rule: Rule) -> str:
-    return f"double({' AND '.join(condition.sql() for condition in rule)})"
+def _grow_rules(examples: DataFrame, trees: int, depth: int, seed: int) -> list[Rule]:
+    """The forest's distinct rules, the shortest first, so that the lasso prefers them on a tie."""
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=seed)
+    grown = forest.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
+    return sorted(set(tree_rules(grown.toDebugString)), key=lambda rule: (len(rule), rule))
 
 
-def _vectors(examples: DataFrame, features: Iterable[str]) -> DataFrame:
-    values = F.expr(array_of(features))
-    return examples.select("label", array_to_vector(values).alias("features"))
+def _holds(rule: Rule) -> str:
+    return f"double({' AND '.join(condition.sql() for condition in rule)})"
