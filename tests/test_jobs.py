@@ -7,7 +7,8 @@ import pytest
 from tests.support import POLICY, add_file, billed_months, day, keyed, quote, values
 from tradecredit import CreditBook, Warehouse
 from tradecredit.cli import Commands, build_parser, main
-from tradecredit.jobs import categories, decisions, features, monitoring, studies
+from tradecredit.functions.sql import derive
+from tradecredit.jobs import categories, decisions, features, monitoring, publishing, studies
 from tradecredit.jobs.close import monthly_close
 from tradecredit.runtime import concurrently
 from tradecredit.sources import tables
@@ -149,6 +150,23 @@ def test_a_backfill_lists_its_failed_months_and_completes_on_a_rerun(
         assert values(warehouse[spec].read()) == values(expected)
 
 
+def test_published_names_follow_later_loads_in_any_session(spark, warehouse, closed):
+    dictionary = publishing.publish_tables(warehouse, "credit_test")["dictionary"]
+    assert set(values(dictionary, "n_rows")) == {0}
+    stored = closed[tables.DECISIONS].read().where("month >= '2026-04-01'")
+    warehouse[tables.DECISIONS].insert(stored, POLICY.as_of)
+    halved = derive(stored.where("month = '2026-05-01'"), final_limit="0.5")
+    Warehouse(spark, warehouse.folder)[tables.DECISIONS].upsert(halved, POLICY.as_of)
+
+    other = spark.newSession()
+    found = publishing.look_up_customer(other, "credit_test", 3)
+    assert [row.final_limit == 0.5 for row in found["decisions"].collect()] == [True, False]
+    assert found["features"].isEmpty()
+    assert other.catalog.getTable("credit_test.decisions").description == tables.DECISIONS.purpose
+    described = keyed(other.sql("DESCRIBE credit_test.decisions"), "col_name", "comment")
+    assert described["final_limit"].endswith("in USD")
+
+
 def test_one_customer_is_audited_within_its_whole_group(spark, book, closed):
     reports = read_all(spark, studies.audit_limits(book, closed, 2, [day("2025-03-10")]))
     assert [(row.customer_id, row.finding) for row in reports["limits"]] == [(2, "match")]
@@ -164,6 +182,7 @@ def test_one_customer_is_audited_within_its_whole_group(spark, book, closed):
         ("categories --input {input} --output {fresh}", "bounds_ok"),
         ("check-extract --input {input}", "largest_key_rows"),
         ("audit --input {input} --output {closed} --customer 1", "residual"),
+        ("explain --output {closed} --customer 1 --months 2025-03-01", "main_driver"),
         ("challenger --output {closed}", "score_name"),
         ("cap-impact --output {closed} --month 2026-05-20", "reduction_rank"),
         ("validate --output {closed} --score integrated_score", "Out-of-Time"),

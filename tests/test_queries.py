@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +18,9 @@ from tests import brute_force
 from tests.support import assert_same_table, run_definition
 from tradecredit import CreditBook, Extract
 from tradecredit.operators.skew import ROWS_PER_KEY
+from tradecredit.policy import Policy
 from tradecredit.queries import DEFAULT_POLICY
-from tradecredit.queries.catalog import all_queries
+from tradecredit.queries.catalog import all_queries, run_query
 from tradecredit.queries.definitions import has_definition
 from tradecredit.sources.schemas import RAW_TABLES
 
@@ -60,20 +61,25 @@ class Runs:
 
 
 def run_queries(spark: SparkSession, folder: str, names: Iterable[str]) -> Runs:
-    runs, book = Runs(), CreditBook(Extract(spark, folder), DEFAULT_POLICY)
+    # An equal policy but another object, so that a query shows if it falls back on its default.
+    runs, book = Runs(), CreditBook(Extract(spark, folder), replace(DEFAULT_POLICY))
     write_parquet = DataFrameWriter.parquet
 
     def noting_write(writer: DataFrameWriter, path: str) -> None:
         runs.note_plan(writer._df)
         write_parquet(writer, path)
 
+    def open_shared(session: SparkSession, path: str, policy: Policy) -> CreditBook:
+        assert (session, path) == (spark, folder) and policy is book.policy
+        return book
+
     def run(name: str) -> tuple[pa.Table, pa.Table | None]:
-        rows = QUERIES[name](spark, folder)
+        rows = run_query(name, spark, folder, book.policy)
         runs.note_plan(rows)
         return rows.toArrow(), run_definition(name, folder) if has_definition(name) else None
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
-        patch.setattr(CreditBook, "open", lambda *_: book)
+        patch.setattr(CreditBook, "open", open_shared)
         patch.setattr(DataFrameWriter, "parquet", noting_write)
         runs.results.update((name, pool.submit(run, name)) for name in names)
     return runs
@@ -177,6 +183,31 @@ def feature_values(sample_folder) -> pd.DataFrame:
     return run_definition("monitored_values", sample_folder).to_pandas().dropna(subset="value")
 
 
+def test_the_dictionary_describes_the_rows_of_each_tables_query(sample):
+    queries = {
+        "features": "customer_features_job",
+        "portfolio": "portfolio_benchmark",
+        "category_limits": "category_backfill_job",
+        "decisions": "credit_decisions_job",
+        "default_labels": "default_labels_job",
+        "panel": "monitoring_panel_job",
+        "period_metrics": "model_monitoring_job",
+    }
+    entries = answer(sample, "catalog_publish_job")
+    final = sample.results["final_limits_job"].result()[1]
+    types = {"int64": "bigint", "int32": "int", "date32[day]": "date", "bool": "boolean"}
+    assert entries.table_name.nunique() == 11
+    assert all(entries.table_comment) and all(entries.column_comment)
+    for name, columns in entries.groupby("table_name"):
+        rows = sample.results[queries.get(name, name)].result()[1]
+        assert sorted(columns.column_name) == sorted(rows.column_names)
+        for entry in columns.itertuples():
+            finished = name == "decisions" and entry.column_name in final.column_names
+            column = (final if finished else rows)[entry.column_name]
+            assert entry.data_type == types.get(str(column.type), str(column.type))
+            assert (entry.n_rows, entry.null_rows) == (len(column), column.null_count)
+
+
 def test_sketched_medians_keep_their_rank_error(sample, sample_folder):
     buckets = run_definition("severity_buckets", sample_folder).to_pandas()
     exact = buckets.groupby(["vintage", "bucket"])["overdue_pct"].agg(sorted)

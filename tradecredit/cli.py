@@ -17,6 +17,7 @@ from tradecredit.jobs import (
     features,
     labels,
     monitoring,
+    publishing,
     studies,
     training,
 )
@@ -34,6 +35,7 @@ Tables = Mapping[str, DataFrame]
 
 _LIVE_VIEWS = {
     "orders": views.live_orders,
+    "invoices": views.live_invoices,
     "overdue": views.live_overdue,
     "ceilings": views.live_ceilings,
     "limit-usage": lambda book, warehouse: views.live_limit_usage(
@@ -90,6 +92,20 @@ class Commands:
         """Write the sixteen single-value tables of older dashboards."""
         return monitoring.export_legacy_metrics(self._warehouse, self.options.to)
 
+    def publish(self) -> Tables:
+        """Give the stored tables commented names in the catalog."""
+        return publishing.publish_tables(self._warehouse, self.options.namespace)
+
+    def look_up(self) -> Tables:
+        """Show one customer's features and decisions from the published tables."""
+        options = self.options
+        return publishing.look_up_customer(self.spark, options.namespace, options.customer)
+
+    def explain(self) -> Tables:
+        """Tell why final limits moved since the month before."""
+        customer, months = self.options.customer, self.options.months
+        return studies.explain_limits(self._warehouse, self._policy, customer, months)
+
     def check_extract(self) -> Tables:
         """Count the rows, missing keys and repeated keys of the raw tables."""
         return studies.check_extract(self._book().extract)
@@ -199,9 +215,13 @@ def build_parser() -> argparse.ArgumentParser:
     bivariate.add_argument("--method", choices=fitted_methods, default="auto")
     command(Commands.validate, "output").add_argument("--score", default="adjusted_score")
     command(Commands.cap_impact, "output").add_argument("--month", type=day)
-    audit = command(Commands.audit, *both)
-    audit.add_argument("--customer", type=int)
-    audit.add_argument("--months", type=day, nargs="+", default=())
+    for study in (command(Commands.audit, *both), command(Commands.explain, "output")):
+        study.add_argument("--customer", type=int)
+        study.add_argument("--months", type=day, nargs="+", default=())
+    look_up = command(Commands.look_up)
+    look_up.add_argument("--customer", type=int, required=True)
+    for named in (command(Commands.publish, "output"), look_up):
+        named.add_argument("--namespace", required=True, help="where in the catalog the tables are")
 
     stream = command(Commands.stream, *both)
     stream.add_argument("view", choices=_LIVE_VIEWS)
