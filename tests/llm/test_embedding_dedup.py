@@ -25,7 +25,7 @@ def embeddings(spark, rows):
     ("dimensions", "join"),
     [
         (64, PigeonholeJoin()),
-        (13, PigeonholeJoin(0.93, block_size=4, grid_axes=3, chunk_rows=25)),
+        (13, PigeonholeJoin(0.93, block_size=4, grid_axes=3, chunk_values=325, sweep_rows=7)),
     ],
     ids=["defaults", "fine grid and small tiles"],
 )

@@ -22,17 +22,22 @@ LINK = "high long, low long"
 _ROWS_AT_ONCE = 128
 
 
-def spanning_links(one: np.ndarray, other: np.ndarray) -> Columns:
-    """Restate links as stars: from each node, ``high``, to the lowest that it reaches, ``low``."""
-    places, nodes = pd.factorize(np.concatenate([one, other]), sort=True)
-    one, other = places[: len(one)], places[len(one) :]
-    root = np.arange(len(nodes))
+def unite(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Given the lowest place that each place reaches, the same once these are linked as well."""
+    root, one, other = root.copy(), root[one], root[other]
     while (apart := one != other).any():
         one, other = one[apart], other[apart]
         np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
         while not np.array_equal(root, above := root[root]):
             root = above
         one, other = root[one], root[other]
+    return root
+
+
+def spanning_links(one: np.ndarray, other: np.ndarray) -> Columns:
+    """Restate links as stars: from each node, ``high``, to the lowest that it reaches, ``low``."""
+    places, nodes = pd.factorize(np.concatenate([one, other]), sort=True)
+    root = unite(np.arange(len(nodes)), places[: len(one)], places[len(one) :])
     hanging = root != np.arange(len(nodes))
     return {"high": nodes[hanging], "low": nodes[root[hanging]]}
 

@@ -5,11 +5,13 @@ coordinates are split into blocks, at least one block holds no more than its pro
 that budget. So each block is range-joined on its own, in few dimensions, and the union of the
 candidates is verified by exact cosine. A rotation first evens out the variance of the blocks.
 
-The range join puts each block on a grid and cuts crowded cells into tiles. A pair is handled in
-exactly one tile, which returns counts and a spanning forest, never the pairs themselves.
+The range join puts each block on a grid, cuts crowded cells into tiles, and sweeps each tile along
+one more axis. A pair is handled in exactly one tile, which returns counts and a spanning forest,
+never the pairs themselves.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tradecredit.llm.arrays import bounds_of, list_array, mix
 from tradecredit.llm.batches import Columns, map_groups, with_computed
-from tradecredit.llm.components import connected_components, spanning_pairs, with_component
+from tradecredit.llm.components import connected_components, unite, with_component
 from tradecredit.llm.grouping import (
     TILE,
     in_tiles,
@@ -42,13 +44,15 @@ class PigeonholeJoin:
 
     A block has ``block_size`` coordinates, a power of two, of which ``grid_axes`` span its grid.
     Each axis copies a vector 1.5 times, and pays off the more, the higher ``min_cosine`` is.
-    A task compares two chunks of about ``chunk_rows`` vectors.
+    A task holds two chunks of about ``chunk_values`` coordinates, and compares ``sweep_rows`` of
+    their vectors at a time.
     """
 
     min_cosine: float = 0.93
     block_size: int = 16
     grid_axes: int = 1
-    chunk_rows: int = 1500
+    chunk_values: int = 2_000_000
+    sweep_rows: int = 512
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -141,7 +145,8 @@ def _range_join(distinct: DataFrame, join: PigeonholeJoin) -> DataFrame:
         members=F.count("*"),
         guests_only=F.bit_and("guest"),
     )
-    chunks = F.ceil(F.col("members") / join.chunk_rows)
+    width = F.greatest("dimensions", F.lit(join.block_size))
+    chunks = F.ceil(F.col("members") * width / join.chunk_values)
     tiles = in_tiles(sized, F.pmod(F.xxhash64("vec_id"), chunks), chunks)
     tiles = tiles.drop("members", "guests_only")
     return map_groups(tiles, [*cell, *TILE], _TILE_RESULT, partial(_join_tile, join))
@@ -174,43 +179,58 @@ def _cells(join: PigeonholeJoin, embeddings: pa.Array, norms: pa.Array) -> Colum
 
 
 def _join_tile(join: PigeonholeJoin, tile: pa.RecordBatch) -> Columns:
-    ids, norms, copies, guest, chunk = (
-        tile[name].to_numpy() for name in ("vec_id", "norm", "copies", "guest", "chunk")
-    )
-    left, right = (np.flatnonzero(chunk == tile[side][0].as_py()) for side in TILE)
+    tile = tile.sort_by("vec_id")
+    ids, copies = tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
+    n_links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for left, right, linked in _verified(join, tile):
+        n_links[left] += linked @ copies[right]
+        n_links[right] += copies[left] @ linked
+        rows, columns = np.nonzero(linked & (root[left, None] != root[right]))
+        root = unite(root, left[rows], right[columns])
+    found = n_links > 0
+    return {"vec_id": ids[found], "n_links": n_links[found], "low": ids[root[found]]}
+
+
+def _verified(join: PigeonholeJoin, tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    """Some rows of either chunk at a time, and which of their pairs are links of this tile."""
+    norms, guest = tile["norm"].to_numpy(), tile["guest"].to_numpy()
     vectors, block = _matrix(tile["embedding"]), tile["block"][0].as_py()
-    blocks, budget = join.blocks(vectors, norms), join.radius(vectors.shape[1]) ** 2
-
-    pairs = _in_range(blocks[block], left, right, budget) & (guest[left, None] & guest[right] == 0)
-    if tile[TILE[0]][0] == tile[TILE[1]][0]:
-        pairs = np.triu(pairs, 1)
-    has_right, has_left = pairs.any(axis=1), pairs.any(axis=0)
-    left, right, pairs = left[has_right], right[has_left], pairs[has_right][:, has_left]
-    # A pair belongs to the first block that has it in range.
-    for earlier in blocks[:block]:
-        pairs &= ~_in_range(earlier, left, right, budget)
-    cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
-    pairs &= cosines >= join.min_cosine
-
-    n_links = np.zeros(len(ids), np.int64)
-    n_links[left] += pairs @ copies[right]
-    n_links[right] += copies[left] @ pairs
-    stars = spanning_pairs(ids[left], ids[right], pairs)
-    lowest = dict(zip(stars["high"].tolist(), stars["low"].tolist()))
-    linked = ids[n_links > 0].tolist()
-    return {
-        "vec_id": linked,
-        "n_links": n_links[n_links > 0],
-        "low": [lowest.get(vec_id, vec_id) for vec_id in linked],
-    }
+    blocks, radius = join.blocks(vectors, norms), join.radius(vectors.shape[1])
+    for left, right in _sweep(tile, blocks[block][:, -1], radius, join.sweep_rows):
+        pairs = _in_range(blocks[block], left, right, radius**2)
+        pairs &= guest[left, None] & guest[right] == 0
+        if left[0] == right[0]:
+            pairs = np.triu(pairs, 1)
+        has_right, has_left = pairs.any(axis=1), pairs.any(axis=0)
+        if has_right.any():
+            left, right, pairs = left[has_right], right[has_left], pairs[has_right][:, has_left]
+            # A pair belongs to the first block that has it in range.
+            for earlier in blocks[:block]:
+                pairs &= ~_in_range(earlier, left, right, radius**2)
+            cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
+            yield left, right, pairs & (cosines >= join.min_cosine)
+
+
+def _sweep(
+    tile: pa.RecordBatch, axis: np.ndarray, radius: int, size: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut both chunks into strips along ``axis``, and pair those that come within ``radius``."""
+    order = np.argsort(axis)
+    chunks = [tile[side][0].as_py() for side in TILE]
+    members = (order[tile["chunk"].to_numpy()[order] == chunk] for chunk in chunks)
+    lefts, rights = ([rows[n : n + size] for n in range(0, len(rows), size)] for rows in members)
+    for number, left in enumerate(lefts):
+        for right in rights[number if chunks[0] == chunks[1] else 0 :]:
+            if max(axis[right[0]] - axis[left[-1]], axis[left[0]] - axis[right[-1]]) <= radius:
+                yield left, right
 
 
 def _in_range(points: np.ndarray, left: np.ndarray, right: np.ndarray, budget: int) -> np.ndarray:
     """Which pairs have a squared distance within ``budget``."""
-    squares = np.einsum("ij,ij->i", points, points)
-    excess = -2 * points[left] @ points[right].T
-    excess += squares[right]
-    return excess <= (budget - squares[left])[:, None]
+    one, other = points[left], points[right]
+    excess = -2 * one @ other.T
+    excess += np.square(other).sum(axis=1)
+    return excess <= budget - np.square(one).sum(axis=1, keepdims=True)
 
 
 def _matrix(embeddings: pa.Array) -> np.ndarray:
