@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -33,7 +34,12 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    return tempfile.gettempdir()
+    return _private_local_folder()
+
+
+@cache
+def _private_local_folder() -> str:
+    return tempfile.mkdtemp(prefix="tradecredit-")
 
 
 def scratch_folder(spark: SparkSession) -> str:
