@@ -6,7 +6,7 @@ Bytes need no vocabulary, and suit scripts without spaces as well as any other.
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -58,12 +58,20 @@ class KneserNeyModel:
         grams = shorten(grams, self.order)
         found = self.probabilities[-1].get(languages, grams, np.nan)
         missing = np.isnan(found)
-        languages, grams = languages[missing], grams[missing]
+        languages, grams = np.broadcast_to(languages, grams.shape)[missing], grams[missing]
         lower = KneserNeyModel(self.probabilities[:-1], self.backoffs[:-1])
         backoff = self.backoffs[-1].get(languages, grams >> 8, 0.0)
         found[missing] = backoff + lower.log10_probability(languages, grams)
         return found
 
+    def score_texts(self, texts: pa.Array, languages: pa.Array) -> np.ndarray:
+        """The log10 probability of each text of a batch, given its ``language_key``."""
+        keys, scores = languages.to_numpy(), np.empty(len(texts))
+        for key in np.unique(keys):
+            own, score = keys == key, partial(self.log10_probability, key)
+            scores[own], _ = sum_over_grams(texts.filter(own), self.order, False, score)
+        return scores
+
     def extended(self, entries: pa.Table) -> "KneserNeyModel":
         """This model with the ``entries`` of the next order interpolated on top of it."""
         languages, grams, share, backoff = (
@@ -115,22 +123,11 @@ def with_log_probability(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array, languages: pa.Array) -> Columns:
-        keys = languages.to_numpy()
-        scores = np.empty(len(texts))
-        for key in np.unique(keys):
-            scores[keys == key] = _score_texts(shared.value, key, texts.filter(keys == key))
-        return {"log10_probability": scores}
+        return {"log10_probability": shared.value.score_texts(texts, languages)}
 
     return with_computed(docs, "log10_probability double", score, "text", language_key())
 
 
-def _score_texts(model: KneserNeyModel, language: int, texts: pa.Array) -> np.ndarray:
-    def score(grams: np.ndarray) -> np.ndarray:
-        return model.log10_probability(np.full(len(grams), language), grams)
-
-    return sum_over_grams(texts, model.order, False, score)[0]
-
-
 def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
     """The grams of every ``width`` with their ``occurrences`` and their ``adjusted`` count.
 

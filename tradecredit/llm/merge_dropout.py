@@ -163,15 +163,14 @@ def with_piece_ids(
     ids differently, and a new seed gives a new epoch. Without dropout the ids are SentencePiece's
     own, except that a literal space mark in the text goes as bytes, so that it comes back.
     """
-    if not 0 <= dropout <= 1:
-        raise ValueError(f"dropout is a probability, not {dropout}")
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    return _with_encoding(docs, vocabulary, dropout, seed, decode=False)
 
-    def encode(texts: pa.Array, keys: pa.Array) -> Columns:
-        return {"ids": _encode(shared.value, texts, keys.to_numpy(), dropout)}
 
-    key = F.xxhash64(F.lit(seed).cast("long"), "doc_id")
-    return with_computed(docs, "ids array<int>", encode, "text", key)
+def with_round_trip(
+    docs: DataFrame, vocabulary: PieceVocabulary, dropout: float = 0.1, seed: int = 0
+) -> DataFrame:
+    """``with_piece_ids`` and ``with_decoded_text`` in one step, which needs one Python worker."""
+    return _with_encoding(docs, vocabulary, dropout, seed, decode=True)
 
 
 def with_decoded_text(rows: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
@@ -183,14 +182,34 @@ def with_decoded_text(rows: DataFrame, vocabulary: PieceVocabulary) -> DataFrame
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decode(ids: pa.Array) -> Columns:
-        data, byte_bounds = flat_bytes(shared.value.spellings.take(ids.flatten()))
-        bounds = byte_bounds[bounds_of(ids.value_lengths().fill_null(0).to_numpy())]
-        texts = (part.tobytes().decode(errors="replace") for part in np.split(data, bounds[1:-1]))
-        return {"decoded": [text.removeprefix(shared.value.prefix) for text in texts]}
+        return {"decoded": _decode(shared.value, ids)}
 
     return with_computed(rows, "decoded string", decode, "ids")
 
 
+def _with_encoding(
+    docs: DataFrame, vocabulary: PieceVocabulary, dropout: float, seed: int, decode: bool
+) -> DataFrame:
+    if not 0 <= dropout <= 1:
+        raise ValueError(f"dropout is a probability, not {dropout}")
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def encode(texts: pa.Array, keys: pa.Array) -> Columns:
+        ids = _encode(shared.value, texts, keys.to_numpy(), dropout)
+        return {"ids": ids, "decoded": _decode(shared.value, ids)} if decode else {"ids": ids}
+
+    schema = "ids array<int>, decoded string" if decode else "ids array<int>"
+    key = F.xxhash64(F.lit(seed).cast("long"), "doc_id")
+    return with_computed(docs, schema, encode, "text", key)
+
+
+def _decode(vocabulary: PieceVocabulary, ids: pa.Array) -> list[str]:
+    data, byte_bounds = flat_bytes(vocabulary.spellings.take(ids.flatten()))
+    bounds = byte_bounds[bounds_of(ids.value_lengths().fill_null(0).to_numpy())]
+    texts = (part.tobytes().decode(errors="replace") for part in np.split(data, bounds[1:-1]))
+    return [text.removeprefix(vocabulary.prefix) for text in texts]
+
+
 def _encode(
     vocabulary: PieceVocabulary, texts: pa.Array, keys: np.ndarray, dropout: float
 ) -> pa.Array:

@@ -14,7 +14,7 @@ from tradecredit.llm.embedding_dedup import PigeonholeJoin, embedding_duplicates
 from tradecredit.llm.kneser_ney import fit_kneser_ney
 from tradecredit.llm.language_id import fit_language_profiles, with_languages
 from tradecredit.llm.licenses import CORE_NOTICES, with_licenses
-from tradecredit.llm.merge_dropout import PieceVocabulary, with_decoded_text, with_piece_ids
+from tradecredit.llm.merge_dropout import PieceVocabulary, with_round_trip
 from tradecredit.llm.near_dedup import NearDuplicates, duplicate_classes
 from tradecredit.llm.packing import pack_pieces
 from tradecredit.llm.ppm import fit_context_trie, with_code_length
@@ -68,8 +68,8 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
 def dropout_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's ids with a tenth of the merges dropped, and whether they decode to it."""
     vocabulary = PieceVocabulary(tokenizer_file(PIECE_MODEL, tokenizers))
-    encoded = with_piece_ids(read_table(spark, folder, "documents"), vocabulary, dropout=0.1)
-    return with_decoded_text(encoded, vocabulary).select(
+    encoded = with_round_trip(read_table(spark, folder, "documents"), vocabulary, dropout=0.1)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",

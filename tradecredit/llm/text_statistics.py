@@ -23,6 +23,7 @@ STATISTICS = {
     "n_stops": "full stops, commas, colons and semicolons",
     "n_exclamations": "exclamation and question marks",
 }
+STATISTICS_SCHEMA = ", ".join(f"{name} long" for name in STATISTICS)
 
 _CHARACTER_CLASSES = {
     "word_chars": byte_class(rb"[^\x20\x09-\x0D\x80-\xBF]"),
@@ -37,10 +38,11 @@ _NOT_LINE_FEED = byte_class(rb"[^\n]")
 
 def with_text_statistics(docs: DataFrame) -> DataFrame:
     """Add the exact counts described in ``STATISTICS``. All are 0 for a null or blank text."""
-    return with_computed(docs, ", ".join(f"{name} long" for name in STATISTICS), _measure, "text")
+    return with_computed(docs, STATISTICS_SCHEMA, measure_texts, "text")
 
 
-def _measure(texts: pa.Array) -> Columns:
+def measure_texts(texts: pa.Array) -> Columns:
+    """The ``STATISTICS`` of one batch."""
     words = Words(texts)
     cells = owners(words.byte_bounds) << 8 | words.data
     byte_counts = np.bincount(cells, minlength=256 * len(texts)).reshape(-1, 256)
