@@ -10,17 +10,20 @@ from tradecredit.runtime import CHECKPOINT_DIR, RECOMMENDED_SETTINGS
 
 pytest.register_assert_rewrite("tests.support")
 
-# Tiny inputs never repay the JVM's optimizing compiler.
-_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Tiny inputs repay neither the optimizing compiler, nor checksum files, nor a job to list folders.
+_LESS_OVERHEAD = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
-        .config(map=RECOMMENDED_SETTINGS)
+        .config(map=RECOMMENDED_SETTINGS | _LESS_OVERHEAD)
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.enabled", "false")
