@@ -1,7 +1,10 @@
 """Running vectorized Python on Arrow batches inside Spark tasks, with bounded working memory."""
 
+import ctypes
 import os
+import platform
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -41,13 +44,15 @@ def with_computed(
     struct = _result_type(rows, schema)
     layout = to_arrow_schema(struct)
 
-    def evaluate(*columns: pa.Array) -> pa.Array:
-        _keep_freed_memory()
-        parts = (compute(*(column[part] for column in columns)) for part in slices(columns[0]))
-        return pa.concat_arrays([_batch(part, layout).to_struct_array() for part in parts])
+    def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with _task_memory():
+            for columns in (batch.flatten() for batch in batches):
+                for part in slices(columns[0]):
+                    results = compute(*(column[part] for column in columns))
+                    yield _batch(results, layout).to_struct_array()
 
     # Spark would copy a plain call into every later filter on its result; a generator stays put.
-    computed = F.inline(F.array(F.arrow_udf(evaluate, struct)(*inputs)))
+    computed = F.inline(F.array(F.arrow_udf(evaluate, struct)(F.struct(*inputs))))
     others = (f"`{name.replace('`', '``')}`" for name in rows.drop(*struct.names).columns)
     return rows.select(*others, computed)
 
@@ -63,9 +68,9 @@ def map_slices(
     layout = to_arrow_schema(struct)
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _keep_freed_memory()
         sliced = (batch[part] for batch in batches for part in slices(batch.column(0), size))
-        return (_batch(columns, layout) for columns in transform(sliced))
+        with _task_memory():
+            yield from (_batch(columns, layout) for columns in transform(sliced))
 
     return rows.mapInArrow(evaluate, struct)
 
@@ -88,9 +93,17 @@ def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=layout)
 
 
-def _keep_freed_memory() -> None:
-    """Freeing one large block makes glibc reuse smaller ones, instead of mapping each anew."""
+@contextmanager
+def _task_memory() -> Iterator[None]:
+    """Reuse freed memory during a task and give it back after, as the worker may then sit idle."""
+    # Freeing one large block makes glibc keep smaller ones, instead of mapping each anew.
     np.empty(31 << 20, np.uint8)
+    try:
+        yield
+    finally:
+        pa.default_memory_pool().release_unused()
+        if platform.libc_ver()[0] == "glibc":
+            ctypes.CDLL(None).malloc_trim(0)
 
 
 def _result_type(rows: DataFrame, schema: str) -> StructType:

@@ -99,7 +99,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", held_out(5), "text")
     trie = fit_context_trie(docs.where(~F.col("held_out")), fold_case=True)
     counts = count_tokens(docs, ~F.col("held_out"))
-    return unigram_scores(with_code_length(docs, trie), counts).select(
+    coded = with_code_length(docs, trie).select("doc_id", "log10_probability", "bits_per_byte")
+    return unigram_scores(docs, counts).join(coded, "doc_id").select(
         *("doc_id", "held_out", "n_tokens", "n_known", "train_tokens"),
         F.col("unigram_score").alias("base_score"),
         F.col("log10_probability").alias("score"),
