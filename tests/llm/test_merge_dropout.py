@@ -25,7 +25,7 @@ def library() -> SentencePieceProcessor:
 
 
 def encoded(vocabulary, texts, dropout) -> list[list[int]]:
-    batch, keys = pa.array(texts, pa.string()), np.arange(len(texts)) * 10**15
+    batch, keys = pa.array(texts, pa.string()), (np.arange(len(texts)) - 1) * 10**15
     return merge_dropout._encode(vocabulary, batch, keys, dropout).to_pylist()
 
 
@@ -68,7 +68,7 @@ def test_a_segmentation_depends_on_seed_and_id_but_not_on_partitioning(spark, vo
 
 
 def test_odd_and_very_long_texts_come_back(spark, vocabulary):
-    texts = [*ODD_TEXTS, " leading", prose(1, 150_000), "ab" * 2000]
+    texts = [*ODD_TEXTS, " leading", prose(1, 150_000), "ab" * 100_000]
     docs = with_clashes(documents(spark, texts), "ids", "decoded")
     decoded = with_decoded_text(with_piece_ids(docs, vocabulary), vocabulary)
     assert keyed(decoded, "doc_id", "decoded") == {n: text or "" for n, text in enumerate(texts)}

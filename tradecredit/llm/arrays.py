@@ -3,6 +3,10 @@
 import numpy as np
 import pyarrow as pa
 
+# The constants of SplitMix64.
+_MIX_INCREMENT = 0x9E3779B97F4A7C15
+_MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, and where the last one ends."""
@@ -39,13 +43,19 @@ def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def mix(keys: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers, one to one, with the SplitMix64 finalizer."""
-    mixed = keys.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> np.uint64(30)
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> np.uint64(27)
-    mixed *= np.uint64(0x94D049BB133111EB)
-    mixed ^= mixed >> np.uint64(31)
-    return mixed
+    mixed = keys.astype(np.uint64) + _MIX_INCREMENT
+    for shift, factor in _MIX_STEPS:
+        mixed ^= mixed >> shift
+        mixed *= factor
+    return mixed ^ mixed >> 31
+
+
+def mix_one(key: int) -> int:
+    """``mix`` of a single integer."""
+    mixed = (key + _MIX_INCREMENT) % 2**64
+    for shift, factor in _MIX_STEPS:
+        mixed = (mixed ^ mixed >> shift) * factor % 2**64
+    return mixed ^ mixed >> 31
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ same on every run and every partitioning, and a retried task repeats it exactly.
 
 import heapq
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tradecredit.llm.arrays import bounds_of, flat_bytes, list_array, mix, owners
+from tradecredit.llm.arrays import bounds_of, flat_bytes, list_array, mix, mix_one, owners
 from tradecredit.llm.batches import Columns, with_computed
 
 SPACE_MARK = "▁"
@@ -73,6 +74,13 @@ class PieceVocabulary:
         """One integer for two ids, either of which may be that of no piece."""
         return (left + 1) * np.int64(self.size + 1) + right + 1
 
+    @cached_property
+    def merge_of(self) -> dict[tuple[int, int], tuple[int, int, int]]:
+        """For two ids that make a piece: the merge's rank, its number, and the piece's id."""
+        pairs = zip(*(np.array(np.divmod(self.merges.to_numpy(), self.size + 1)) - 1).tolist())
+        numbers = range(len(self.merges))
+        return dict(zip(pairs, zip(self.ranks.tolist(), numbers, self.merged_ids.tolist())))
+
 
 @dataclass
 class _Symbols:
@@ -128,30 +136,30 @@ class _Symbols:
             inner = np.flatnonzero(left)
             schedule(run[inner], before[cell[inner]], left[inner])
 
-    def merge_long_runs(self, starts: np.ndarray, ends: np.ndarray) -> None:
-        """The same with a heap per run, since scanning a wide row for every pick is quadratic."""
-        heaps: list[list[tuple[int, ...]]] = [[] for _ in starts]
-        spans = list(zip(starts.tolist(), ends.tolist()))
-        after = {place: place + 1 for start, end in spans for place in range(start, end)}
-        before = {right: left for left, right in after.items()}
-        new = [(run, left) for run, span in enumerate(spans) for left in range(*span)[:-1]]
-        while new:
-            runs, lefts = np.array(new).T
-            rights = np.array([after[left] for _, left in new])
-            merges = self.candidates(lefts, rights)
-            entries = np.c_[runs, self.vocabulary.ranks[merges], lefts, rights, merges]
-            for run, *entry in entries[(merges >= 0) & ~self.skips(lefts, merges)].tolist():
-                heapq.heappush(heaps[run], (*entry, after[entry[2]]))
-            new = []
-            for run in np.unique(runs).tolist():
-                while heaps[run]:
-                    _, left, right, merge, beyond = heapq.heappop(heaps[run])
-                    if after.get(left) == right and after[right] == beyond:
-                        self.ids[[left, right]] = self.vocabulary.merged_ids[merge], _ABSORBED
-                        after[left], before[beyond] = after.pop(right), left
-                        new += [(run, before[left])] if left > spans[run][0] else []
-                        new += [(run, left)] if beyond < spans[run][1] else []
-                        break
+    def merge_long_run(self, start: int, end: int) -> None:
+        """The same for one run, on a heap: scanning a wide row for every pick is quadratic."""
+        merge_of, agenda = self.vocabulary.merge_of, []
+        ids, keys = [*self.ids[start:end].tolist(), _NO_PIECE], self.keys[start:end].tolist()
+        before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
+
+        def schedule(left: int) -> None:
+            if merge := merge_of.get((ids[left], ids[after[left]])):
+                heapq.heappush(agenda, (merge[0], left, merge))
+
+        for left in range(end - start):
+            schedule(left)
+        while agenda:
+            _, left, merge = heapq.heappop(agenda)
+            right, (_, number, piece) = after[left], merge
+            is_stale = merge_of.get((ids[left], ids[right])) is not merge
+            if is_stale or mix_one(keys[left] ^ number << 32) >> 32 < int(self.dropout * 2**32):
+                continue
+            ids[left], ids[right] = piece, _ABSORBED
+            after[left], before[after[right]] = after[right], left
+            schedule(left)
+            if left:
+                schedule(before[left])
+        self.ids[start:end] = ids[:-1]
 
 
 def with_piece_ids(
@@ -230,7 +238,8 @@ def _encode(
         fitting = np.flatnonzero((lengths > narrower) & (lengths <= width))
         symbols.merge_short_runs(starts[fitting], ends[fitting], width)
     long = lengths > _TABLE_WIDTHS[-1]
-    symbols.merge_long_runs(starts[long], ends[long])
+    for start, end in zip(starts[long].tolist(), ends[long].tolist()):
+        symbols.merge_long_run(start, end)
 
     places = np.flatnonzero(symbols.ids != _ABSORBED)
     ids, bounds = symbols.ids[places], np.searchsorted(places, bounds)

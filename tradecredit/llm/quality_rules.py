@@ -29,7 +29,7 @@ class QualityRules:
 def apply_quality_rules(
     docs: DataFrame, model: KneserNeyModel, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``lang``, its statistics, perplexity, band and verdict.
+    """One row per input row: ``doc_id``, ``lang``, statistics, perplexity, band and ``kept``.
 
     ``log_perplexity`` is the log10 perplexity per word, the text's end counting as a word.
     ``base_failed`` marks too few words or too much repetition, as in any null or empty text. The
