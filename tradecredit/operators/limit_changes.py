@@ -8,7 +8,7 @@ from tradecredit.operators.limits import limit_inputs, with_limit_factors
 from tradecredit.operators.skew import heavy_keys
 from tradecredit.policy import Policy
 
-DRIVERS = ("exposure", "term", "risk", "feed", "ceiling")
+CAUSES = ("exposure", "term", "risk", "feed", "ceiling")
 
 # A limit's factors and the steps after them, as decimals narrow enough to multiply exactly.
 _FIGURES = {
@@ -53,9 +53,9 @@ def explain_changes(decisions: DataFrame, features: DataFrame, policy: Policy) -
         "before.final_limit AS previous_limit",
         "now.final_limit",
         f"{rounded(change, 4)} AS limit_change",
-        *(f"{rounded(effects[driver], 4)} AS {driver}_effect" for driver in DRIVERS),
+        *(f"{rounded(effects[cause], 4)} AS {cause}_effect" for cause in CAUSES),
     )
-    sizes = {driver: f"abs({driver}_effect)" for driver in DRIVERS}
+    sizes = {cause: f"abs({cause}_effect)" for cause in CAUSES}
     largest = f"greatest({', '.join(sizes.values())})"
-    named = {f"{size} = {largest}": literal(driver) for driver, size in sizes.items()}
+    named = {f"{size} = {largest}": literal(cause) for cause, size in sizes.items()}
     return derive(explained, main_driver=case({f"{largest} = 0": "'none'", **named}))

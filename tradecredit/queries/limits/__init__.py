@@ -73,7 +73,9 @@ def decisions_incremental_load(
     book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
     earlier, key = book.as_known_on(earlier_run, earlier_feed), ["customer_id", "month"]
     concurrently(
-        spark, lambda: store_final_decisions(earlier, warehouse), lambda: book.ledger_pass.identities
+        spark,
+        lambda: store_final_decisions(earlier, warehouse),
+        lambda: book.ledger_pass.identities,
     )
     first = warehouse[DECISIONS].read().selectExpr(
         *key, "final_limit AS first_final_limit", "domestic_id AS first_domestic_id"
