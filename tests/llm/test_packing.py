@@ -53,8 +53,9 @@ def gapless_fills(places: list[tuple[int, int, int]]) -> list[int]:
 
 
 def encoded(encoder: DocumentEncoder, texts: list[str | None]) -> list[list[int]]:
-    ids, bounds = encoder.encode(pa.array(texts, pa.string()))
-    return [part.tolist() for part in np.split(ids, bounds[1:-1])]
+    parts = [pa.array(texts[start : start + 2], pa.string()) for start in range(0, len(texts), 2)]
+    found = encoder.encode(parts)
+    return [one.tolist() for ids, bounds in found for one in np.split(ids, bounds[1:-1])]
 
 
 @given(st.lists(st.integers(1, 16), max_size=80), st.integers(16, 40))

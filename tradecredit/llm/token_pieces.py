@@ -4,7 +4,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -37,23 +37,26 @@ class DocumentEncoder:
         self._definition = definition
         self._by_word = _is_plain_byte_level(json.loads(definition))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, without added special tokens, and each text's bounds in them."""
-        if not self._by_word:
-            encoded = [self._ids(text or "") for text in texts.to_pylist()]
-            ids = np.fromiter(chain.from_iterable(encoded), TOKEN_ID)
-            return ids, bounds_of(np.array([len(one) for one in encoded]))
-        data, bounds = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & in_class(data[1:], _OPENS_VISIBLE)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        parts = slices(words.dictionary, _BYTES_PER_CALL)
-        encoded = [self._encode_words(words.dictionary[part]) for part in parts]
+    def encode(self, parts: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each part of a batch: its texts' ids, without added special tokens, and bounds."""
+        words, word_bounds = zip(*map(_cut_at_spaces, parts))
+        if not (self._by_word and any(map(len, words))):
+            yield from map(self._encode_texts, parts)
+            return
+        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        calls = slices(coded.dictionary, _BYTES_PER_CALL)
+        encoded = [self._encode_words(coded.dictionary[call]) for call in calls]
         per_word = pa.chunked_array(encoded, pa.large_binary()).combine_chunks()
-        ids, word_bounds = flat_bytes(per_word.take(words.indices))
-        return ids.view(TOKEN_ID), word_bounds[np.searchsorted(cuts, bounds)] // TOKEN_ID.itemsize
+        start = 0
+        for bounds in word_bounds:
+            ids, id_bounds = flat_bytes(per_word.take(coded.indices.slice(start, bounds[-1])))
+            yield ids.view(TOKEN_ID), id_bounds[bounds] // TOKEN_ID.itemsize
+            start += bounds[-1]
+
+    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [self._ids(text or "") for text in texts.to_pylist()]
+        ids = np.fromiter(chain.from_iterable(encoded), TOKEN_ID)
+        return ids, bounds_of(np.array([len(one) for one in encoded]))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words in one call, and tell their ids apart by the bytes that they cover."""
@@ -101,26 +104,43 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            ids, bounds = shared.value.encode(batch["text"])
-            sizes = np.diff(bounds) + 1
-            piece_bounds = bounds_of(-(-sizes // max_tokens))
-            doc = owners(piece_bounds)
-            piece = np.arange(len(doc)) - piece_bounds[doc]
-            first_length = ((sizes - 1) % max_tokens + 1)[doc]
-            length = np.where(piece == 0, first_length, max_tokens)
-            yield {
-                "doc_id": batch["doc_id"].take(doc),
-                "piece": piece,
-                "start": first_length + piece * max_tokens - length,
-                "length": length,
-                "ids": binary_array(np.insert(ids, bounds[1:], end_id), bounds_of(length)),
-            }
+            parts = [batch[part] for part in slices(batch["text"])]
+            for part, encoded in zip(parts, shared.value.encode([one["text"] for one in parts])):
+                yield _pieces(part["doc_id"], *encoded, max_tokens, end_id)
 
     texts = docs.select("text", F.col("doc_id").cast("long").alias("doc_id"))
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return map_slices(texts, schema, cut, _BYTES_PER_BATCH)
 
 
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, max_tokens: int, end_id: int
+) -> Columns:
+    sizes = np.diff(bounds) + 1
+    piece_bounds = bounds_of(-(-sizes // max_tokens))
+    doc = owners(piece_bounds)
+    piece = np.arange(len(doc)) - piece_bounds[doc]
+    first_length = ((sizes - 1) % max_tokens + 1)[doc]
+    length = np.where(piece == 0, first_length, max_tokens)
+    return {
+        "doc_id": doc_ids.take(doc),
+        "piece": piece,
+        "start": first_length + piece * max_tokens - length,
+        "length": length,
+        "ids": binary_array(np.insert(ids, bounds[1:], end_id), bounds_of(length)),
+    }
+
+
+def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before each space that a visible character follows, and each text's bounds."""
+    data, bounds = flat_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & in_class(data[1:], _OPENS_VISIBLE)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return binary_array(data, cuts), np.searchsorted(cuts, bounds)
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     model = definition["model"]
