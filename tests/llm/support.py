@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import assert_same_table
 from tradecredit.llm.definitions import definition
+from tradecredit.llm.gram_model import GramModel, Layout
 
 ODD_TEXTS = [
     None,
@@ -24,6 +25,11 @@ ODD_TEXTS = [
     "a" * 300 + " " * 200 + "thethethe" * 30,
 ]
 
+LAYOUTS = {
+    "one shard": Layout(),
+    "small shards, few scores broadcast": Layout(shard_rows=40, broadcast_grams=30),
+}
+
 _SYLLABLES = {
     "north": ["sk", "jor", "dal", "vik", "heim", "ska", "by"],
     "south": ["la", "mi", "ño", "que", "ro", "ta", "lu"],
@@ -64,6 +70,16 @@ def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     return rows.selectExpr("*", *(f"'clash' AS {name}" for name in (*names, "`odd.name`")))
 
 
+def scores_after(model: GramModel, contexts: Iterable[bytes]) -> list[list[float]]:
+    """Per context, the score of each of the 256 bytes after it, in a model of one corpus."""
+    corpus = model.entries.first().corpus
+    grams = [int.from_bytes(context) << 8 | byte for context in contexts for byte in range(256)]
+    asked = pa.table({"corpus": [corpus] * len(grams), "gram": grams})
+    scored = model.score_grams(model.entries.sparkSession.createDataFrame(asked))
+    found = dict(scored.select("gram", "score").collect())
+    return [[found[gram] for gram in grams[n : n + 256]] for n in range(0, len(grams), 256)]
+
+
 def lowest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     classes = {node: {node} for node in nodes}
     for one, other in links:

@@ -6,9 +6,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_clashes, words_of
+from tests.llm.support import (
+    LAYOUTS,
+    ODD_TEXTS,
+    documents,
+    prose,
+    sample_rows,
+    scores_after,
+    with_clashes,
+    words_of,
+)
 from tests.support import keyed, values
 from tradecredit.llm import queries
+from tradecredit.llm.gram_model import Layout
 from tradecredit.llm.ppm import fit_context_trie, with_code_length
 from tradecredit.llm.unigram import count_tokens, unigram_scores
 
@@ -54,21 +64,32 @@ def plain_unigram(training: list[str | None]):
     return figures, counts.total()
 
 
-def test_code_lengths_equal_the_textbook_coder(spark):
-    trie = fit_context_trie(documents(spark, TRAINING), max_context=3)
+@pytest.mark.parametrize("layout", LAYOUTS.values(), ids=LAYOUTS)
+def test_code_lengths_equal_the_textbook_coder(spark, layout):
+    trie = fit_context_trie(documents(spark, TRAINING), max_context=3, layout=layout)
+    assert 0 < len(trie.frequent_scores.value.hashes) <= layout.broadcast_grams
     texts = [prose(77, 40), "cadabra abrac", "cadabra abrac", *ODD_TEXTS]
     scored = with_code_length(with_clashes(documents(spark, texts), "code_bits"), trie)
     found = keyed(scored, "doc_id", "code_bits")
     assert list(found.values()) == pytest.approx([textbook_bits(text, 3) for text in texts])
 
 
-@pytest.mark.parametrize("max_entries", [10_000, 80, 0])
-def test_every_context_shares_out_all_its_probability(spark, max_entries):
-    trie = fit_context_trie(documents(spark, TRAINING), 3, max_entries)
-    assert sum(len(level.counts) for level in trie.levels) <= max_entries
-    for context in (b"abr", b"zbr", b" sk", b"zzz", b"\xfe\xfe\xfe"):
-        bits = trie.code_lengths(int.from_bytes(context) << 8 | np.arange(256))
-        assert (2**-bits).sum() == pytest.approx(1)
+@pytest.mark.parametrize("layout", LAYOUTS.values(), ids=LAYOUTS)
+def test_every_context_shares_out_all_its_probability(spark, layout):
+    trie = fit_context_trie(documents(spark, TRAINING), 3, layout=layout)
+    bits = np.array(scores_after(trie, (b"abr", b"zbr", b" sk", b"zzz", b"\xfe\xfe\xfe")))
+    assert (2**-bits).sum(axis=1) == pytest.approx(1)
+
+
+def test_repeated_rows_and_null_ids_keep_their_own_scores_when_nothing_is_broadcast(spark):
+    trie = fit_context_trie(documents(spark, TRAINING), 3, layout=Layout(broadcast_grams=0))
+    texts, ids = ["abra", "abra", "cadabra", None], [1, 1, None, None]
+    docs = documents(spark, texts, ids).withColumn("original", F.col("text"))
+    rows = with_code_length(with_clashes(docs, "row", "corpus", "rare"), trie).collect()
+    assert Counter(row.original for row in rows) == Counter(texts)
+    for row in rows:
+        assert row.code_bits == pytest.approx(textbook_bits(row.original, 3))
+        assert row.row == row.corpus == row.rare == row["odd.name"] == "clash"
 
 
 def test_an_untrained_trie_charges_every_byte_of_a_very_long_text(spark):

@@ -5,17 +5,20 @@ import numpy as np
 import pytest
 
 from tests.llm.support import (
+    LAYOUTS,
     ODD_TEXTS,
     assert_agrees_with,
     documents,
     prose,
     sample_rows,
+    scores_after,
     with_clashes,
     words_of,
 )
 from tests.support import keyed, values
 from tradecredit.llm import queries
-from tradecredit.llm.kneser_ney import fit_kneser_ney, language_key, with_log_probability
+from tradecredit.llm.gram_model import Layout
+from tradecredit.llm.kneser_ney import fit_kneser_ney, with_log_probability
 from tradecredit.llm.quality_rules import apply_quality_rules
 from tradecredit.llm.text_statistics import with_text_statistics
 
@@ -73,10 +76,11 @@ def test_statistics_of_odd_and_very_long_texts(spark):
     assert "odd.name" in measured.columns
 
 
-def test_each_language_gets_the_textbook_model(spark):
+@pytest.mark.parametrize("layout", LAYOUTS.values(), ids=LAYOUTS)
+def test_each_language_gets_the_textbook_model(spark, layout):
     north, nameless = [prose(seed, 30) for seed in range(8)], ODD_TEXTS
     langs = ["north"] * len(north) + [None] * len(nameless)
-    model = fit_kneser_ney(documents(spark, north + nameless, langs=langs), order=3)
+    model = fit_kneser_ney(documents(spark, north + nameless, langs=langs), 3, layout)
     texts = [prose(99, 20), prose(9, 9, "south"), *ODD_TEXTS]
     asked = [(lang, text) for lang in ("north", None, "unseen") for text in texts]
     docs = documents(spark, [text for _, text in asked], langs=[lang for lang, _ in asked])
@@ -86,14 +90,12 @@ def test_each_language_gets_the_textbook_model(spark):
     assert list(found.values()) == pytest.approx([expected[lang](t) for lang, t in asked], rel=1e-5)
 
 
-def test_a_pruned_model_keeps_its_bound_and_sums_to_one(spark):
-    docs = documents(spark, map(prose, range(10)))
-    model = fit_kneser_ney(docs, order=3, max_ngrams=60)
-    assert 30 < sum(len(table.hashes) for table in model.probabilities) <= 60
-    language = np.full(256, docs.select(language_key()).first()[0])
-    for context in (b"sk", b"ka", b"zz", b"\xfe\xfe"):
-        grams = int.from_bytes(context) << 8 | np.arange(256)
-        assert (10 ** model.log10_probability(language, grams)).sum() == pytest.approx(1, abs=1e-5)
+def test_a_sharded_model_keeps_its_broadcast_bound_and_sums_to_one(spark):
+    layout = Layout(shard_rows=100, broadcast_grams=60)
+    model = fit_kneser_ney(documents(spark, map(prose, range(10))), 3, layout)
+    assert 30 < len(model.frequent_scores.value.hashes) <= 60
+    scores = np.array(scores_after(model, (b"sk", b"ka", b"zz", b"\xfe\xfe")))
+    assert (10**scores).sum(axis=1) == pytest.approx(1, abs=1e-5)
 
 
 def test_each_language_has_a_band_with_an_upper_and_a_lower_end(spark):

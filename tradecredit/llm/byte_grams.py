@@ -1,20 +1,19 @@
-"""Byte n-grams packed into integers: reading them off texts, counting them, and scoring by them.
+"""Byte n-grams packed into integers: reading them off texts, and counting them.
 
 The newest byte of a gram is its lowest. So ``gram >> 8`` is the context of that byte, and
 ``shorten`` forgets the oldest bytes.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradecredit.llm.arrays import flat_bytes, row_sums, run_starts, tally
+from tradecredit.llm.arrays import flat_bytes, run_starts, tally
 from tradecredit.llm.batches import Columns, map_slices
 
 MAX_WIDTH = 7
@@ -45,15 +44,6 @@ def read_grams(texts: pa.Array, width: int, fold_case: bool) -> tuple[np.ndarray
     return np.delete(grams, straddling.ravel()), bounds
 
 
-def sum_over_grams(
-    texts: pa.Array, width: int, fold_case: bool, score: Callable[[np.ndarray], np.ndarray]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's total ``score`` and number of grams. A distinct gram is scored only once."""
-    grams, bounds = read_grams(texts, width, fold_case)
-    codes, distinct = pd.factorize(grams, size_hint=len(grams) // 8)
-    return row_sums(score(distinct)[codes], bounds), np.diff(bounds)
-
-
 def count_grams(docs: DataFrame, width: int, fold_case: bool, corpus: Column) -> DataFrame:
     """The ``occurrences`` of every ``gram`` in each ``corpus``, an integer that groups documents.
 

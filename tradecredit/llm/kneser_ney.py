@@ -1,86 +1,51 @@
 """A byte n-gram model per language with modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
 Spark counts the n-grams of all documents and works out continuation counts, discounts and back-off
-weights. The finished model is a few sorted arrays of hashes, which tasks search by bisection.
-Bytes need no vocabulary, and suit scripts without spaces as well as any other.
+weights. Each shard of the finished model is loaded into sorted arrays of hashes, which are searched
+by bisection. Bytes need no vocabulary, and suit scripts without spaces as well as any other.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradecredit.llm.arrays import mix
-from tradecredit.llm.batches import Columns, with_computed
-from tradecredit.llm.byte_grams import BEGIN, count_grams, most_frequent, shorten, sum_over_grams
+from tradecredit.llm.batches import Columns
+from tradecredit.llm.byte_grams import BEGIN, count_grams, shorten
+from tradecredit.llm.gram_model import GramModel, HashArray, Layout
 from tradecredit.runtime import materialize
 
 
 @dataclass(frozen=True)
-class HashArray:
-    """Values in the order of their keys' 64-bit hashes; the keys themselves are not kept."""
-
-    hashes: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, languages: np.ndarray, grams: np.ndarray, values: np.ndarray) -> "HashArray":
-        hashes, first = np.unique(mix(languages ^ grams), return_index=True)
-        return cls(hashes, values[first].astype(np.float32))
-
-    def get(self, languages: np.ndarray, grams: np.ndarray, default: float) -> np.ndarray:
-        if not len(self.hashes):
-            return np.full(len(grams), default)
-        wanted = mix(languages ^ grams)
-        places = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-        return np.where(self.hashes[places] == wanted, self.values[places], np.float64(default))
-
-
-@dataclass(frozen=True)
-class KneserNeyModel:
+class BackoffArrays:
     """Per order from 1 up: log10 probabilities of n-grams, and log10 back-offs of contexts."""
 
     probabilities: tuple[HashArray, ...] = ()
     backoffs: tuple[HashArray, ...] = ()
 
-    @property
-    def order(self) -> int:
-        return len(self.probabilities)
-
-    def log10_probability(self, languages: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        """Of each gram's last byte, given those before it and its ``language_key``."""
-        if not self.order:
+    def log10_probability(self, grams: np.ndarray) -> np.ndarray:
+        """Of each gram's last byte, given those before it."""
+        if not self.probabilities:
             return np.full(len(grams), -np.log10(256))
-        grams = shorten(grams, self.order)
-        found = self.probabilities[-1].get(languages, grams, np.nan)
+        grams = shorten(grams, len(self.probabilities))
+        found = self.probabilities[-1].get(grams, np.nan)
         missing = np.isnan(found)
-        languages, grams = np.broadcast_to(languages, grams.shape)[missing], grams[missing]
-        lower = KneserNeyModel(self.probabilities[:-1], self.backoffs[:-1])
-        backoff = self.backoffs[-1].get(languages, grams >> 8, 0.0)
-        found[missing] = backoff + lower.log10_probability(languages, grams)
+        lower = BackoffArrays(self.probabilities[:-1], self.backoffs[:-1])
+        backoff = self.backoffs[-1].get(grams[missing] >> 8, 0.0)
+        found[missing] = backoff + lower.log10_probability(grams[missing])
         return found
 
-    def score_texts(self, texts: pa.Array, languages: pa.Array) -> np.ndarray:
-        """The log10 probability of each text of a batch, given its ``language_key``."""
-        keys, scores = languages.to_numpy(), np.empty(len(texts))
-        for key in np.unique(keys):
-            own, score = keys == key, partial(self.log10_probability, key)
-            scores[own], _ = sum_over_grams(texts.filter(own), self.order, False, score)
-        return scores
-
-    def extended(self, entries: pa.Table) -> "KneserNeyModel":
-        """This model with the ``entries`` of the next order interpolated on top of it."""
-        languages, grams, share, backoff = (
-            entries[name].to_numpy() for name in ("corpus", "gram", "share", "backoff")
-        )
-        probability = share + backoff * 10 ** self.log10_probability(languages, grams)
-        return KneserNeyModel(
-            (*self.probabilities, HashArray.of(languages, grams, np.log10(probability))),
-            (*self.backoffs, HashArray.of(languages, grams >> 8, np.log10(backoff))),
+    def extended(self, entries: pa.RecordBatch) -> "BackoffArrays":
+        """These arrays with the ``entries`` of the next order interpolated on top of them."""
+        grams, share, backoff = (entries[name].to_numpy() for name in ("gram", "share", "backoff"))
+        probability = share + backoff * 10 ** self.log10_probability(grams)
+        return BackoffArrays(
+            (*self.probabilities, HashArray.of(grams, np.log10(probability))),
+            (*self.backoffs, HashArray.of(grams >> 8, np.log10(backoff))),
         )
 
 
@@ -89,43 +54,39 @@ def language_key() -> Column:
     return F.xxhash64("lang")
 
 
-def fit_kneser_ney(docs: DataFrame, order: int = 5, max_ngrams: int = 2_000_000) -> KneserNeyModel:
-    """Estimate a model for each ``lang`` from every byte of every document.
-
-    All n-grams enter the counts and discounts. At most ``max_ngrams``, the most frequent, are
-    stored, which bounds the model at 24 bytes times that. The probability of the others moves to
-    their contexts' back-off weights, so each distribution still sums to one.
-    """
+def fit_kneser_ney(docs: DataFrame, order: int = 5, layout: Layout = Layout()) -> GramModel:
+    """Estimate a model for each ``lang`` from every byte of every document; nothing is pruned."""
     counts = _adjusted_counts(count_grams(docs, order, False, language_key()), order)
+    # A context has at most 256 followers.
     context = Window.partitionBy("corpus", "width", F.shiftright("gram", 8))
     discount = F.element_at("discounts", F.least("adjusted", F.lit(3)).cast("int"))
-    shares = counts.join(materialize(_discounts(counts)), ["corpus", "width"]).withColumn(
-        "share", (F.col("adjusted") - discount) / F.sum("adjusted").over(context)
+    total = F.sum("adjusted").over(context)
+    entries = counts.join(materialize(_discounts(counts)), ["corpus", "width"]).select(
+        *("corpus", "width", "gram", "occurrences"),
+        ((F.col("adjusted") - discount) / total).cast("float").alias("share"),
+        (F.sum(discount).over(context) / total).cast("float").alias("backoff"),
     )
-    stored = most_frequent(shares, "occurrences", max_ngrams)
-    entries = stored.select(
-        "corpus",
-        "gram",
-        F.col("width").cast("byte"),
-        F.col("share").cast("float"),
-        F.greatest(1 - F.sum("share").over(context), F.lit(1e-15)).cast("float").alias("backoff"),
-    ).toArrow()
-    by_order = (entries.filter(pc.field("width") == width) for width in range(1, order + 1))
-    return reduce(KneserNeyModel.extended, by_order, KneserNeyModel())
+    return GramModel(materialize(entries), _log10_probabilities, order, layout=layout)
 
 
-def with_log_probability(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
-    """Add ``log10_probability`` of the whole text under the model of the document's ``lang``.
+def with_log_probability(
+    docs: DataFrame,
+    model: GramModel,
+    measures: dict[str, Callable[[pa.Array], Columns]] | None = None,
+) -> DataFrame:
+    """Replace ``text`` by its ``log10_probability`` under the model of the document's ``lang``.
 
     The end of a text counts as a byte, and is all that a null or empty text has. In a language
-    that the model has not seen, every byte has a probability of 1/256.
+    that the model has not seen, every byte has a probability of 1/256. Repeated rows stay.
+    ``measures`` are those of ``GramModel.score_texts``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return model.score_texts(
+        docs, language_key(), lambda total, _: {"log10_probability": total}, measures
+    )
 
-    def score(texts: pa.Array, languages: pa.Array) -> Columns:
-        return {"log10_probability": shared.value.score_texts(texts, languages)}
 
-    return with_computed(docs, "log10_probability double", score, "text", language_key())
+def _log10_probabilities(levels: Sequence[pa.RecordBatch], grams: np.ndarray) -> np.ndarray:
+    return reduce(BackoffArrays.extended, levels, BackoffArrays()).log10_probability(grams)
 
 
 def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:

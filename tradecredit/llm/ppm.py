@@ -1,22 +1,23 @@
 """Scoring documents by their code length under prediction by partial matching.
 
-The model is pretrained: Spark counts which bytes follow which contexts, and the counts become a
-trie that tasks only read. A byte is coded in its longest known context, or escapes to shorter ones
+The model is pretrained: Spark counts which bytes follow which contexts, and each shard of the
+counts becomes a trie. A byte is coded in its longest known context, or escapes to shorter ones
 (Cleary and Witten, 1984). Escapes are estimated by method D, and bytes that a longer context has
 already ruled out are excluded from the shorter ones.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradecredit.llm.batches import Columns, with_computed
-from tradecredit.llm.byte_grams import count_grams, most_frequent, sum_over_grams
+from tradecredit.llm.byte_grams import count_grams
+from tradecredit.llm.gram_model import GramModel, Layout
 from tradecredit.runtime import materialize
 
 
@@ -36,8 +37,7 @@ class TrieLevel:
 class ContextTrie:
     """One level per context length, from the empty context on."""
 
-    levels: tuple[TrieLevel, ...]
-    fold_case: bool
+    levels: tuple[TrieLevel, ...] = ()
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that each gram's last byte costs after the bytes before it."""
@@ -60,8 +60,9 @@ class ContextTrie:
         bits[uncoded] += np.log2(256 - excluded_bytes[uncoded])
         return bits
 
-    def extended(self, grams: np.ndarray, counts: np.ndarray) -> "ContextTrie":
+    def extended(self, entries: pa.RecordBatch) -> "ContextTrie":
         """This trie with one more level, from the counts of that level's contexts and followers."""
+        grams, counts = entries["gram"].to_numpy(), entries["occurrences"].to_numpy()
         parents = self._descend(grams)[-1] if self.levels else np.zeros(len(grams), np.int64)
         nodes, edges = pd.factorize(_edges(parents, grams, len(self.levels)))
         above = np.zeros(len(grams))
@@ -76,7 +77,7 @@ class ContextTrie:
             distinct=np.bincount(nodes),
             excluded=np.bincount(nodes, above),
         )
-        return ContextTrie((*self.levels, level), self.fold_case)
+        return ContextTrie((*self.levels, level))
 
     def _descend(self, grams: np.ndarray) -> list[np.ndarray]:
         """The node of each gram's context on every level; -1 from where the trie ends."""
@@ -88,48 +89,40 @@ class ContextTrie:
 
 
 def fit_context_trie(
-    docs: DataFrame, max_context: int = 4, max_entries: int = 2_000_000, fold_case: bool = False
-) -> ContextTrie:
+    docs: DataFrame, max_context: int = 4, fold_case: bool = False, layout: Layout = Layout()
+) -> GramModel:
     """Count what follows each context of up to ``max_context`` bytes, in all of every document.
 
-    The trie holds at most ``max_entries`` counts, and 48 bytes for each. Beyond that the rarest
-    contexts are left out whole, and their bytes are coded in the next shorter context, whose counts
-    include them. ``fold_case`` lowers A to Z, now and in scoring.
+    Every context is kept, however rare. ``fold_case`` lowers A to Z, now and in scoring.
     """
-    longest = count_grams(docs, max_context + 1, fold_case, F.lit(0))
-    by_depth = longest.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(max_context))))
-    suffix = F.expr("gram & (shiftleft(256L, 8 * depth) - 1)").alias("gram")
-    counts = by_depth.groupBy("depth", suffix).agg(F.sum("occurrences").alias("occurrences"))
-    context = Window.partitionBy("depth", F.shiftright("gram", 8))
-    counts = materialize(counts.withColumn("visits", F.sum("occurrences").over(context)))
-    entries = most_frequent(counts, "visits", max_entries).drop("visits").toArrow()
+    order = max_context + 1
+    longest = count_grams(docs, order, fold_case, F.lit(0))
+    by_width = longest.withColumn("width", F.explode(F.sequence(F.lit(1), F.lit(order))))
+    suffix = F.expr("gram & (shiftleft(1L, 8 * width) - 1)").alias("gram")
+    counts = by_width.groupBy("corpus", "width", suffix)
+    entries = materialize(counts.agg(F.sum("occurrences").alias("occurrences")))
+    return GramModel(entries, _code_lengths, order, fold_case, layout)
 
-    trie = ContextTrie((), fold_case)
-    for depth in range(max_context + 1):
-        level = entries.filter(pc.field("depth") == depth)
-        trie = trie.extended(level["gram"].to_numpy(), level["occurrences"].to_numpy())
-    return trie
 
-
-def with_code_length(docs: DataFrame, trie: ContextTrie) -> DataFrame:
-    """Add ``code_bits``, ``bits_per_byte`` and ``log10_probability`` of the whole text.
+def with_code_length(docs: DataFrame, trie: GramModel) -> DataFrame:
+    """Replace ``text`` by its ``code_bits``, ``bits_per_byte`` and ``log10_probability``.
 
     The end of a text is coded as one more byte, so a null or empty text costs just that. A trie
-    fitted on nothing charges 8 bits for each byte.
+    fitted on nothing charges 8 bits for each byte. Repeated rows stay.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(trie)
 
-    def score(texts: pa.Array) -> Columns:
-        model = shared.value
-        bits, length = sum_over_grams(texts, len(model.levels), model.fold_case, model.code_lengths)
+    def results(bits: Column, length: Column) -> dict[str, Column]:
         return {
             "code_bits": bits,
             "bits_per_byte": bits / length,
-            "log10_probability": -bits * np.log10(2),
+            "log10_probability": -bits * F.log10(F.lit(2)),
         }
 
-    schema = "code_bits double, bits_per_byte double, log10_probability double"
-    return with_computed(docs, schema, score, "text")
+    return trie.score_texts(docs, F.lit(0), results)
+
+
+def _code_lengths(levels: Sequence[pa.RecordBatch], grams: np.ndarray) -> np.ndarray:
+    return reduce(ContextTrie.extended, levels, ContextTrie()).code_lengths(grams)
 
 
 def _edges(parents: np.ndarray, grams: np.ndarray, depth: int) -> np.ndarray:

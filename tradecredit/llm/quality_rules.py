@@ -2,12 +2,11 @@
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradecredit.llm.batches import Columns, with_computed
-from tradecredit.llm.kneser_ney import KneserNeyModel, language_key
+from tradecredit.llm.gram_model import GramModel
+from tradecredit.llm.kneser_ney import language_key, with_log_probability
 from tradecredit.llm.text_statistics import STATISTICS, STATISTICS_SCHEMA, measure_texts
 from tradecredit.runtime import materialize
 
@@ -27,7 +26,7 @@ class QualityRules:
 
 
 def apply_quality_rules(
-    docs: DataFrame, model: KneserNeyModel, rules: QualityRules = QualityRules()
+    docs: DataFrame, model: GramModel, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``lang``, statistics, perplexity, band and ``kept``.
 
@@ -37,7 +36,8 @@ def apply_quality_rules(
     Above it is noise, below it boilerplate. Documents without ``lang`` share a band. Other input
     columns are ignored.
     """
-    measured = _measured(docs.select("doc_id", "lang", "text"), model).drop("text")
+    texts = docs.select("doc_id", "lang", "text")
+    measured = with_log_probability(texts, model, {STATISTICS_SCHEMA: measure_texts})
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
@@ -61,18 +61,6 @@ def apply_quality_rules(
     )
 
 
-def _measured(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
-    """Add statistics and probability in one step, so that a task needs one Python worker."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def measure(texts: pa.Array, languages: pa.Array) -> Columns:
-        scores = shared.value.score_texts(texts, languages)
-        return {**measure_texts(texts), "log10_probability": scores}
-
-    schema = f"{STATISTICS_SCHEMA}, log10_probability double"
-    return with_computed(docs, schema, measure, "text", language_key())
-
-
 def _perplexity_bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     """Fences around the quartiles of each language's log perplexity.
 
