@@ -72,6 +72,17 @@ def test_a_long_conversation_is_rendered_in_parts_that_join_up(spark, configure)
     assert values(audit_conversations(parts), "n_turns", "loss_sha256") == [(101, digest(answers))]
 
 
+def test_digests_do_not_depend_on_which_conversations_are_cut_into_parts(spark):
+    lengths = {1: 1, 2: 4, 3: 5, None: 9}
+    rows = [(key, n, "assistant", f"<turn>{n}") for key in lengths for n in range(lengths[key])]
+    parts = format_conversations(table(spark, TURNS, rows), turns_per_part=4)
+    audited = audit_conversations(with_clashes(parts, "waiting", "loss_chars"))
+    assert values(audited, "n_turns", "conv_id", "loss_sha256") == [
+        (length, key, digest("".join(f"<turn>{n}" for n in range(length))))
+        for key, length in lengths.items()
+    ]
+
+
 def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
     long_text = "</turn>é" * 200_000
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a")]

@@ -8,14 +8,17 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tradecredit.llm.batches import Columns, map_slices
+from tradecredit.llm.batches import Columns, map_slices, with_computed
 from tradecredit.llm.chat import MarkedTemplate
+from tradecredit.runtime import materialize
 
 _FIGURES = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
     "formatted_chars long, rewrites_history boolean"
 )
+_PART = ("text", "spans", "rewrites_history")
 _ROWS_PER_BATCH = 10_000
 
 
@@ -23,23 +26,42 @@ def audit_conversations(parts: DataFrame, template: MarkedTemplate = MarkedTempl
     """One row per conversation, from nothing but the texts and spans of ``format_conversations``.
 
     ``turns_sha256`` digests role, line feed, text, line feed of every turn parsed. ``loss_chars``
-    and ``loss_sha256`` cover the unescaped text under the loss mask. A digest must see its input
-    in order, so the parts of a long conversation stream through one task, one at a time.
+    and ``loss_sha256`` cover the unescaped text under the loss mask. A conversation of one part is
+    digested where it lies. A digest must see its input in order, so the parts of any other are
+    shuffled and stream through one task, one at a time.
     """
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    ordered = ordered.select("text", "conv_id", "spans", "rewrites_history")
+    whole = F.size("spans") == F.col("n_turns")
+    waiting = F.when(~whole, F.struct(*_PART, "first_turn")).alias("waiting")
+    marked = parts.select("conv_id", "n_turns", *_PART, waiting)
+    alone = (F.when(whole, F.col(name)).alias(name) for name in _PART)
+    audited = with_computed(marked, _FIGURES, partial(_audit_each, template), *alone)
+    audited = materialize(audited.drop("text", "spans"))
+
+    split = audited.where("waiting IS NOT NULL").select("waiting.*", "conv_id")
+    ordered = split.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
     schema = f"conv_id {dict(parts.dtypes)['conv_id']}, {_FIGURES}"
-    return map_slices(ordered, schema, partial(_audit, template))
+    joined_up = map_slices(ordered, schema, partial(_audit_runs, template))
+    return audited.where("waiting IS NULL").drop("waiting").unionByName(joined_up)
+
+
+def _audit_each(template: MarkedTemplate, *columns: pa.Array) -> Columns:
+    """Take each part as a whole conversation, and a null as one without turns."""
+    parts = pa.record_batch(list(columns), _PART).to_pylist()
+    return _columns([_figures(template, [part] if part["spans"] else []) for part in parts])
 
 
-def _audit(template: MarkedTemplate, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _audit_runs(template: MarkedTemplate, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     parts = (part for batch in batches for part in batch.to_pylist())
     rows = (
         {"conv_id": conv_id, **_figures(template, own)}
         for conv_id, own in groupby(parts, itemgetter("conv_id"))
     )
     while some := list(islice(rows, _ROWS_PER_BATCH)):
-        yield {name: [row[name] for row in some] for name in some[0]}
+        yield _columns(some)
+
+
+def _columns(rows: list[dict]) -> Columns:
+    return {name: [row[name] for row in rows] for name in rows[0]}
 
 
 def _figures(template: MarkedTemplate, parts: Iterable[dict]) -> dict:
