@@ -3,7 +3,7 @@ from collections import Counter
 from itertools import pairwise
 
 from tests.support import POLICY, keyed, raw
-from tradecredit.operators import customers, ownership
+from tradecredit.operators import customers, ownership, skew
 
 
 def links_of(spark, pairs, link_type=4):
@@ -43,6 +43,25 @@ def test_ultimate_parents_equal_a_walk_from_every_party(spark):
     }
 
 
+def test_a_holding_that_only_walks_make_heavy_is_split(spark, configure, monkeypatch):
+    configure(skew.ROWS_PER_KEY, 20)
+    probes, find = [], skew.heavy_keys
+
+    def recorded(rows, key):
+        probes.append(find(rows, key))
+        return probes[-1]
+
+    monkeypatch.setattr(skew, "heavy_keys", recorded)
+    # No party owns more than ten others directly, but seventy lie below party 2.
+    parents = {n: n // 10 for n in range(100, 160)} | dict.fromkeys(range(10, 20), 2) | {2: 1}
+    parties = raw(spark, "parties", [{"party_id": 1}])
+    found = ownership.ultimate_parents(parties, links_of(spark, parents.items()), POLICY)
+    assert keyed(found, "party_id", "root_id", "hops", "reaches_ring") == {
+        party: walk_up(party, parents) for party in (1, *parents)
+    }
+    assert [2] in probes
+
+
 def test_clusters_equal_merging_sets_one_tie_at_a_time(spark):
     draw = random.Random(6)
     ids = draw.sample(range(1000), 500)

@@ -1,15 +1,15 @@
 """Following relations between parties beyond the single step that economic groups take.
 
 Both searches multiply their reach with every pass, so passes grow with the logarithm of the longest
-chain. Each pass is written to shared storage. That keeps plans short, and it makes every join one
-between plain tables, which adaptive execution splits when one holding owns a large part of all.
+chain. Each step is written to shared storage, which keeps plans short. Walks gather at the top of
+a large holding as they go, so every join looks for heavy keys anew.
 """
 
 from pyspark.sql import DataFrame
 
 from tradecredit.functions.sql import aggregate, derive, union_all
 from tradecredit.operators.customers import direct_owners, ownership_links
-from tradecredit.operators.skew import with_group_totals
+from tradecredit.operators.skew import lookup, with_group_totals
 from tradecredit.policy import Policy
 from tradecredit.runtime import materialize
 
@@ -61,12 +61,13 @@ def related_clusters(parties: DataFrame, party_links: DataFrame, tax_ids: DataFr
     merges = []
     while not ties.isEmpty():
         merged = _climb(aggregate(ties, ["one AS party_id"], parent_id="min(other)"))
-        ties = _distinct_ties(_follow(_follow(ties, "one", merged), "other", merged))
+        restated = materialize(_follow(ties, "one", merged))
+        ties = _distinct_ties(_follow(restated, "other", merged))
         merges.append(merged)
 
     clustered = derive(_known_ids(parties, party_links), cluster_id="party_id")
     for merged in merges:
-        clustered = _follow(clustered, "cluster_id", merged)
+        clustered = _follow(materialize(clustered), "cluster_id", merged)
     return with_group_totals(materialize(clustered), ["cluster_id"], cluster_size="count(*)")
 
 
@@ -84,9 +85,9 @@ def _distinct_ties(pairs: DataFrame) -> DataFrame:
 
 
 def _follow(rows: DataFrame, column: str, tops: DataFrame) -> DataFrame:
-    """Replace the ids in ``column`` by their tops."""
+    """Replace the ids in ``column`` of a stored table by their tops."""
     moves = tops.selectExpr(f"party_id AS {column}", "root_id")
-    moved = derive(rows.join(moves, column, "left"), **{column: f"coalesce(root_id, {column})"})
+    moved = derive(lookup(rows, moves, [column]), **{column: f"coalesce(root_id, {column})"})
     return moved.selectExpr(*rows.columns)
 
 
@@ -107,9 +108,9 @@ def _climb(parents: DataFrame) -> DataFrame:
         onward = walks.selectExpr(
             "party_id AS root_id", "struct(root_id, hops, lowest, reaches_ring, done) AS next"
         )
-        going = walks.where("NOT done")
-        for _ in range(_JUMPS_PER_PASS):
-            going = _jump(going.join(onward, "root_id", "left"))
+        going = _jump(lookup(walks.where("NOT done"), onward, ["root_id"]))
+        for _ in range(_JUMPS_PER_PASS - 1):
+            going = _jump(lookup(materialize(going), onward, ["root_id"]))
         walks = materialize(walks.where("done").unionByName(going))
     return walks.drop("lowest", "done")
 
