@@ -26,10 +26,10 @@ from tradecredit.llm.components import connected_components, unite, with_compone
 from tradecredit.llm.grouping import (
     TILE,
     in_tiles,
+    join_stored_summary,
     join_summary,
     salted,
     salts_in_use,
-    with_group_summary,
 )
 from tradecredit.runtime import materialize
 
@@ -136,19 +136,16 @@ def _range_join(distinct: DataFrame, join: PigeonholeJoin) -> DataFrame:
     """Per tile and linked vector: its links there, and the lowest id that they reach."""
     gridded = with_computed(distinct, _CELLS, partial(_cells, join), "embedding", "norm")
     placed = gridded.select("*", F.size("embedding").alias("dimensions"), F.inline("cells"))
+    placed = salted(placed.drop("cells"), "vec_id")
     cell = ["label", "dimensions", "block", "cell"]
-    sized = with_group_summary(
-        placed.drop("cells"),
-        cell,
-        "vec_id",
-        having="members > 1 AND guests_only = 0",
-        members=F.count("*"),
-        guests_only=F.bit_and("guest"),
+    sizes = placed.groupBy(*cell).agg(
+        F.count("*").alias("members"), F.bit_and("guest").alias("guests_only"), salts_in_use()
     )
+    shared = materialize(sizes.where("members > 1 AND guests_only = 0").drop("guests_only"))
+    sized = join_stored_summary(placed, shared, cell)
     width = F.greatest("dimensions", F.lit(join.block_size))
     chunks = F.ceil(F.col("members") * width / join.chunk_values)
-    tiles = in_tiles(sized, F.pmod(F.xxhash64("vec_id"), chunks), chunks)
-    tiles = tiles.drop("members", "guests_only")
+    tiles = in_tiles(sized, F.pmod(F.xxhash64("vec_id"), chunks), chunks).drop("members")
     return map_groups(tiles, [*cell, *TILE], _TILE_RESULT, partial(_join_tile, join))
 
 

@@ -9,6 +9,7 @@ TILE = ["left_chunk", "right_chunk"]
 
 _SALTS = 64
 _BROADCAST_IDS = 1_000_000
+_BROADCAST_GROUPS = 200_000
 
 
 def salted(rows: DataFrame, spread_by: str) -> DataFrame:
@@ -32,6 +33,18 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(copies, [*keys, "salt"]).drop("salt")
 
 
+def join_stored_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], max_broadcast: int = _BROADCAST_GROUPS
+) -> DataFrame:
+    """``join_summary`` for wide rows, which stay in place if the groups are few.
+
+    ``summary`` is counted first, so it should be a stored table.
+    """
+    if summary.count() <= max_broadcast:
+        return rows.drop("salt").join(F.broadcast(summary.drop("salts")), list(keys))
+    return join_summary(rows, summary.hint("merge"), keys)
+
+
 def with_group_summary(
     rows: DataFrame, keys: Sequence[str], spread_by: str, having: str = "true", **figures: Column
 ) -> DataFrame:
