@@ -50,7 +50,9 @@ class HashArray:
         if not len(self.hashes):
             return np.full(len(keys), default)
         wanted = mix(keys)
-        places = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+        # Searches in ascending order find most of their path in the processor's cache.
+        order, places = np.argsort(wanted), np.empty(len(keys), np.int64)
+        places[order] = np.searchsorted(self.hashes[:-1], wanted[order])
         return np.where(self.hashes[places] == wanted, self.values[places], np.float64(default))
 
 
