@@ -25,9 +25,11 @@ def embeddings(spark, rows):
     ("dimensions", "join"),
     [
         (64, PigeonholeJoin()),
+        (64, PigeonholeJoin(chunk_values=3000, sweep_rows=16)),
+        (64, PigeonholeJoin(grid_axes=1)),
         (13, PigeonholeJoin(0.93, block_size=4, grid_axes=3, chunk_values=325, sweep_rows=7)),
     ],
-    ids=["defaults", "fine grid and small tiles"],
+    ids=["defaults", "small shared tiles", "coarse grid", "fine grid and small tiles"],
 )
 def test_links_and_classes_equal_brute_force(spark, dimensions, join):
     draw = np.random.default_rng(dimensions)
@@ -49,6 +51,11 @@ def test_links_and_classes_equal_brute_force(spark, dimensions, join):
     }
 
 
+def test_only_a_narrow_threshold_gets_a_grid():
+    assert [PigeonholeJoin(cosine).axes for cosine in (-1, 0.93, 0.99, 1)] == [0, 0, 1, 1]
+    assert PigeonholeJoin(0.93, grid_axes=2).axes == 2
+
+
 def test_the_rotation_keeps_distances():
     vectors = np.random.default_rng(0).normal(size=(2, 50))
     norms = np.linalg.norm(vectors, axis=1)

@@ -6,8 +6,9 @@ that budget. So each block is range-joined on its own, in few dimensions, and th
 candidates is verified by exact cosine. A rotation first evens out the variance of the blocks.
 
 The range join puts each block on a grid, cuts crowded cells into tiles, and sweeps each tile along
-one more axis. A pair is handled in exactly one tile, which returns counts and a spanning forest,
-never the pairs themselves.
+one more axis. Where the threshold is too wide for a grid to part any vectors, the blocks share their
+tiles, so that a vector travels once for all of them. A pair is handled in exactly one tile, which
+returns counts and a spanning forest, never the pairs themselves.
 """
 
 import math
@@ -34,6 +35,9 @@ from tradecredit.llm.grouping import (
 from tradecredit.runtime import materialize
 
 _UNIT = 1 << 16
+_EVERY_BLOCK = -1
+# In standard deviations of a coordinate: beyond this radius, overlapping cells add comparisons.
+_WIDEST_USEFUL_RADIUS = 0.75
 _CELLS = "cells array<struct<block: int, cell: long, guest: int>>"
 _TILE_RESULT = "vec_id long, n_links long, low long"
 
@@ -43,23 +47,30 @@ class PigeonholeJoin:
     """Only ``min_cosine`` changes the result; the other settings change the work.
 
     A block has ``block_size`` coordinates, a power of two, of which ``grid_axes`` span its grid.
-    Each axis copies a vector 1.5 times, and pays off the more, the higher ``min_cosine`` is.
-    A task holds two chunks of about ``chunk_values`` coordinates, and compares ``sweep_rows`` of
-    their vectors at a time.
+    Each axis copies a vector 1.5 times, and pays off the more, the higher ``min_cosine`` is; by
+    default there is one if it saves comparisons at that threshold. A task holds two chunks of about
+    ``chunk_values`` coordinates, and compares ``sweep_rows`` of their vectors at a time.
     """
 
     min_cosine: float = 0.93
     block_size: int = 16
-    grid_axes: int = 1
+    grid_axes: int | None = None
     chunk_values: int = 2_000_000
     sweep_rows: int = 512
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.block_size.bit_count() != 1 or not 0 <= self.grid_axes <= self.block_size:
-            raise ValueError("block_size must be a power of two, and at least grid_axes")
         if not -1 <= self.min_cosine <= 1:
             raise ValueError(f"no cosine is {self.min_cosine}")
+        if self.block_size.bit_count() != 1 or not 0 <= self.axes <= self.block_size:
+            raise ValueError("block_size must be a power of two, and at least grid_axes")
+
+    @property
+    def axes(self) -> int:
+        """The number of axes of each block's grid. It does not depend on the data."""
+        if self.grid_axes is not None:
+            return self.grid_axes
+        return int(math.sqrt((2 - 2 * self.min_cosine) * self.block_size) < _WIDEST_USEFUL_RADIUS)
 
     def blocks(self, vectors: np.ndarray, norms: np.ndarray) -> np.ndarray:
         """Rotate by random signs and a Hadamard transform: block by vector by coordinate.
@@ -134,9 +145,8 @@ def _prepared(vectors: DataFrame) -> DataFrame:
 
 def _range_join(distinct: DataFrame, join: PigeonholeJoin) -> DataFrame:
     """Per tile and linked vector: its links there, and the lowest id that they reach."""
-    gridded = with_computed(distinct, _CELLS, partial(_cells, join), "embedding", "norm")
-    placed = gridded.select("*", F.size("embedding").alias("dimensions"), F.inline("cells"))
-    placed = salted(placed.drop("cells"), "vec_id")
+    measured = distinct.withColumn("dimensions", F.size("embedding"))
+    placed = salted(_in_cells(measured, join), "vec_id")
     cell = ["label", "dimensions", "block", "cell"]
     sizes = placed.groupBy(*cell).agg(
         F.count("*").alias("members"), F.bit_and("guest").alias("guests_only"), salts_in_use()
@@ -149,6 +159,14 @@ def _range_join(distinct: DataFrame, join: PigeonholeJoin) -> DataFrame:
     return map_groups(tiles, [*cell, *TILE], _TILE_RESULT, partial(_join_tile, join))
 
 
+def _in_cells(vectors: DataFrame, join: PigeonholeJoin) -> DataFrame:
+    """One row per cell that a vector visits. Without a grid, one cell serves every block."""
+    if not join.axes:
+        return vectors.selectExpr("*", f"{_EVERY_BLOCK} AS block", "0L AS cell", "0 AS guest")
+    gridded = with_computed(vectors, _CELLS, partial(_cells, join), "embedding", "norm")
+    return gridded.select("*", F.inline("cells")).drop("cells")
+
+
 def _cells(join: PigeonholeJoin, embeddings: pa.Array, norms: pa.Array) -> Columns:
     """The grid cells that each vector visits in each block.
 
@@ -157,13 +175,13 @@ def _cells(join: PigeonholeJoin, embeddings: pa.Array, norms: pa.Array) -> Colum
     one cell in which they are not both guests along the same axis.
     """
     lengths = embeddings.value_lengths().to_numpy()
-    steps = np.arange(1 << join.grid_axes)[:, None] >> np.arange(join.grid_axes) & 1
+    steps = np.arange(1 << join.axes)[:, None] >> np.arange(join.axes) & 1
     visits = []
     for dimensions in np.unique(lengths).tolist():
         rows = np.flatnonzero(lengths == dimensions)
         blocks = join.blocks(_matrix(embeddings.take(rows)), norms.to_numpy()[rows])
         radius = join.radius(dimensions)
-        home, offset = np.divmod(blocks[:, :, : join.grid_axes].astype(np.int64), 2 * radius)
+        home, offset = np.divmod(blocks[:, :, : join.axes].astype(np.int64), 2 * radius)
         block, row, guest = np.nonzero(((offset < radius)[:, :, None] >= steps).all(axis=3))
         cell = np.zeros(len(row), np.int64)
         for coordinate in (home[block, row] - steps[guest]).T:
@@ -191,21 +209,24 @@ def _join_tile(join: PigeonholeJoin, tile: pa.RecordBatch) -> Columns:
 def _verified(join: PigeonholeJoin, tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
     """Some rows of either chunk at a time, and which of their pairs are links of this tile."""
     norms, guest = tile["norm"].to_numpy(), tile["guest"].to_numpy()
-    vectors, block = _matrix(tile["embedding"]), tile["block"][0].as_py()
+    vectors, own = _matrix(tile["embedding"]), tile["block"][0].as_py()
     blocks, radius = join.blocks(vectors, norms), join.radius(vectors.shape[1])
-    for left, right in _sweep(tile, blocks[block][:, -1], radius, join.sweep_rows):
-        pairs = _in_range(blocks[block], left, right, radius**2)
-        pairs &= guest[left, None] & guest[right] == 0
-        if left[0] == right[0]:
-            pairs = np.triu(pairs, 1)
-        has_right, has_left = pairs.any(axis=1), pairs.any(axis=0)
-        if has_right.any():
+    for block in range(len(blocks)) if own == _EVERY_BLOCK else [own]:
+        for left, right in _sweep(tile, blocks[block][:, -1], radius, join.sweep_rows):
+            pairs = _in_range(blocks[block], left, right, radius**2)
+            if left[0] == right[0]:
+                pairs = np.triu(pairs, 1)
+            if not pairs.any():
+                continue
+            has_right, has_left = pairs.any(axis=1), pairs.any(axis=0)
             left, right, pairs = left[has_right], right[has_left], pairs[has_right][:, has_left]
+            pairs &= guest[left, None] & guest[right] == 0
             # A pair belongs to the first block that has it in range.
             for earlier in blocks[:block]:
                 pairs &= ~_in_range(earlier, left, right, radius**2)
-            cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
-            yield left, right, pairs & (cosines >= join.min_cosine)
+            if pairs.any():
+                cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
+                yield left, right, pairs & (cosines >= join.min_cosine)
 
 
 def _sweep(
@@ -225,9 +246,10 @@ def _sweep(
 def _in_range(points: np.ndarray, left: np.ndarray, right: np.ndarray, budget: int) -> np.ndarray:
     """Which pairs have a squared distance within ``budget``."""
     one, other = points[left], points[right]
-    excess = -2 * one @ other.T
-    excess += np.square(other).sum(axis=1)
-    return excess <= budget - np.square(one).sum(axis=1, keepdims=True)
+    # With the squared lengths as two more coordinates, one product gives the distances.
+    one = np.column_stack([-2 * one, np.square(one).sum(axis=1), np.ones(len(one))])
+    other = np.column_stack([other, np.ones(len(other)), np.square(other).sum(axis=1)])
+    return one @ other.T <= budget
 
 
 def _matrix(embeddings: pa.Array) -> np.ndarray:
