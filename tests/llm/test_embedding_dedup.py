@@ -11,11 +11,11 @@ from tradecredit.llm import queries
 from tradecredit.llm.embedding_dedup import PigeonholeJoin, embedding_duplicates
 
 
-def embeddings(spark, rows):
+def embeddings(spark, rows, coordinate=pa.float32()):
     ids, vectors, labels = zip(*rows) if rows else ((), (), ())
     columns = {
         "vec_id": pa.array(ids, pa.int64()),
-        "embedding": pa.array(vectors, pa.list_(pa.float32())),
+        "embedding": pa.array(vectors, pa.list_(coordinate)),
         "label": pa.array(labels, pa.int32()),
     }
     return spark.createDataFrame(pa.table(columns)).coalesce(2)
@@ -80,6 +80,12 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     ]
 
 
+def test_doubles_keep_their_range_and_copies_stay_within_their_label(spark):
+    rows = [(1, [1e100, 1e99], 1), (2, [1e-100, 0], 1), (3, [1e-100, 0], 2), (4, [0, 1], 1)]
+    found = embedding_duplicates(embeddings(spark, rows, pa.float64()))
+    assert values(found) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True)]
+
+
 def test_no_vectors_give_no_rows(spark):
     assert embedding_duplicates(embeddings(spark, [])).collect() == []
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradecredit.llm.arrays import bounds_of, list_array, mix
+from tradecredit.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, mix, row_sums
 from tradecredit.llm.batches import Columns, map_groups, with_computed
 from tradecredit.llm.components import connected_components, unite, with_component
 from tradecredit.llm.grouping import (
@@ -38,6 +38,8 @@ _UNIT = 1 << 16
 _EVERY_BLOCK = -1
 # In standard deviations of a coordinate: beyond this radius, overlapping cells add comparisons.
 _WIDEST_USEFUL_RADIUS = 0.75
+_PACKED = "coordinates binary, dimensions int, norm double"
+_COPY = ["label", "digest"]
 _CELLS = "cells array<struct<block: int, cell: long, guest: int>>"
 _TILE_RESULT = "vec_id long, n_links long, low long"
 
@@ -110,8 +112,11 @@ def embedding_duplicates(vectors: DataFrame, join: PigeonholeJoin = PigeonholeJo
     rows = materialize(salted(_prepared(vectors), "vec_id"))
     usable = rows.where(F.col("digest").isNotNull())
     distinct = materialize(
-        usable.groupBy("digest", "label", "embedding", "norm").agg(
-            F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), salts_in_use()
+        usable.groupBy(*_COPY, "coordinates", "dimensions").agg(
+            F.min("vec_id").alias("vec_id"),
+            F.min("norm").alias("norm"),
+            F.count("*").alias("copies"),
+            salts_in_use(),
         )
     )
     found = materialize(_range_join(distinct.drop("digest", "salts"), join))
@@ -119,12 +124,12 @@ def embedding_duplicates(vectors: DataFrame, join: PigeonholeJoin = PigeonholeJo
     degrees = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     classes = with_component(distinct, "vec_id", connected_components(links))
     classes = classes.join(degrees, "vec_id", "left").select(
-        "digest",
+        *_COPY,
         "salts",
         (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
         "component_id",
     )
-    linked = join_summary(usable.select("vec_id", "digest", "salt"), classes, ["digest"])
+    linked = join_summary(usable.select("vec_id", *_COPY, "salt"), classes, _COPY)
     alone = rows.where(F.col("digest").isNull())
     everyone = linked.select("vec_id", "n_links", "component_id").union(
         alone.selectExpr("vec_id", "0L", "vec_id")
@@ -133,20 +138,39 @@ def embedding_duplicates(vectors: DataFrame, join: PigeonholeJoin = PigeonholeJo
 
 
 def _prepared(vectors: DataFrame) -> DataFrame:
-    """Add each vector's ``norm``, and a ``digest`` that copies share; null if it cannot link."""
-    square = F.expr("aggregate(embedding, 0D, (total, x) -> total + double(x) * double(x))")
-    rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding")
-    rows = rows.withColumn("norm", F.sqrt(square))
+    """Pack each vector, and add a ``digest`` that copies share; null if the row cannot link.
+
+    Spark stores, groups and shuffles one binary value far faster than an array of numbers.
+    """
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    rows = vectors.select(F.col("vec_id").cast("long"), "label", embedding)
+    rows = with_computed(rows, _PACKED, _pack, "embedding").drop("embedding")
     has_direction = (F.col("norm") > 0) & (F.col("norm") < math.inf)
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & has_direction
-    digest = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))
-    return rows.withColumn("digest", F.when(usable, digest))
+    return rows.withColumn("digest", F.when(usable, F.unhex(F.sha2("coordinates", 256))))
+
+
+def _pack(embeddings: pa.Array) -> Columns:
+    """A null coordinate becomes NaN, and so does the norm of its vector."""
+    bounds = bounds_of(embeddings.value_lengths().fill_null(0).to_numpy())
+    values = embeddings.flatten().to_numpy(zero_copy_only=False)
+    return {
+        "coordinates": binary_array(values, bounds),
+        "dimensions": np.diff(bounds),
+        "norm": np.sqrt(row_sums(np.square(values, dtype=np.float64), bounds)),
+    }
+
+
+def _unpack(coordinates: pa.Array, dimensions: int) -> np.ndarray:
+    """Packed vectors of one length as a matrix of doubles."""
+    data, bounds = flat_bytes(coordinates)
+    return data.view(f"f{bounds[1] // dimensions}").astype(np.float64).reshape(-1, dimensions)
 
 
 def _range_join(distinct: DataFrame, join: PigeonholeJoin) -> DataFrame:
     """Per tile and linked vector: its links there, and the lowest id that they reach."""
-    measured = distinct.withColumn("dimensions", F.size("embedding"))
-    placed = salted(_in_cells(measured, join), "vec_id")
+    placed = salted(_in_cells(distinct, join), "vec_id")
     cell = ["label", "dimensions", "block", "cell"]
     sizes = placed.groupBy(*cell).agg(
         F.count("*").alias("members"), F.bit_and("guest").alias("guests_only"), salts_in_use()
@@ -163,23 +187,24 @@ def _in_cells(vectors: DataFrame, join: PigeonholeJoin) -> DataFrame:
     """One row per cell that a vector visits. Without a grid, one cell serves every block."""
     if not join.axes:
         return vectors.selectExpr("*", f"{_EVERY_BLOCK} AS block", "0L AS cell", "0 AS guest")
-    gridded = with_computed(vectors, _CELLS, partial(_cells, join), "embedding", "norm")
+    packed = ("coordinates", "dimensions", "norm")
+    gridded = with_computed(vectors, _CELLS, partial(_cells, join), *packed)
     return gridded.select("*", F.inline("cells")).drop("cells")
 
 
-def _cells(join: PigeonholeJoin, embeddings: pa.Array, norms: pa.Array) -> Columns:
+def _cells(join: PigeonholeJoin, packed: pa.Array, sizes: pa.Array, norms: pa.Array) -> Columns:
     """The grid cells that each vector visits in each block.
 
     Cells are two radii wide. Within one radius of its cell's lower edge, a vector is also a
     ``guest`` in the cell below; that has one bit per axis. Two vectors in range then share exactly
     one cell in which they are not both guests along the same axis.
     """
-    lengths = embeddings.value_lengths().to_numpy()
+    lengths = sizes.to_numpy()
     steps = np.arange(1 << join.axes)[:, None] >> np.arange(join.axes) & 1
     visits = []
     for dimensions in np.unique(lengths).tolist():
         rows = np.flatnonzero(lengths == dimensions)
-        blocks = join.blocks(_matrix(embeddings.take(rows)), norms.to_numpy()[rows])
+        blocks = join.blocks(_unpack(packed.take(rows), dimensions), norms.to_numpy()[rows])
         radius = join.radius(dimensions)
         home, offset = np.divmod(blocks[:, :, : join.axes].astype(np.int64), 2 * radius)
         block, row, guest = np.nonzero(((offset < radius)[:, :, None] >= steps).all(axis=3))
@@ -209,8 +234,9 @@ def _join_tile(join: PigeonholeJoin, tile: pa.RecordBatch) -> Columns:
 def _verified(join: PigeonholeJoin, tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
     """Some rows of either chunk at a time, and which of their pairs are links of this tile."""
     norms, guest = tile["norm"].to_numpy(), tile["guest"].to_numpy()
-    vectors, own = _matrix(tile["embedding"]), tile["block"][0].as_py()
-    blocks, radius = join.blocks(vectors, norms), join.radius(vectors.shape[1])
+    dimensions, own = tile["dimensions"][0].as_py(), tile["block"][0].as_py()
+    vectors = _unpack(tile["coordinates"], dimensions)
+    blocks, radius = join.blocks(vectors, norms), join.radius(dimensions)
     for block in range(len(blocks)) if own == _EVERY_BLOCK else [own]:
         for left, right in _sweep(tile, blocks[block][:, -1], radius, join.sweep_rows):
             pairs = _in_range(blocks[block], left, right, radius**2)
@@ -250,7 +276,3 @@ def _in_range(points: np.ndarray, left: np.ndarray, right: np.ndarray, budget: i
     one = np.column_stack([-2 * one, np.square(one).sum(axis=1), np.ones(len(one))])
     other = np.column_stack([other, np.ones(len(other)), np.square(other).sum(axis=1)])
     return one @ other.T <= budget
-
-
-def _matrix(embeddings: pa.Array) -> np.ndarray:
-    return embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
