@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import keyed
-from tradecredit.llm.grouping import join_stored_summary, salted, salts_in_use
+from tradecredit.llm.grouping import in_lanes, join_stored_summary, salted, salts_in_use
 from tradecredit.runtime import materialize
 
 
@@ -15,3 +15,12 @@ def test_a_stored_summary_is_broadcast_only_within_its_bound(spark, max_broadcas
     assert joined.columns == ["cell", "id", "members"]
     assert keyed(joined, "id", "members") == {1: 1} | dict.fromkeys(range(2, 200), 198)
     assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == broadcasts
+
+
+def test_only_a_large_group_is_dealt_over_several_lanes(spark, configure):
+    configure("spark.sql.shuffle.partitions", 4)
+    rows = spark.range(1000).selectExpr("id", "int(id >= 50) + int(id >= 150) AS leader")
+    sizes = in_lanes(rows, "leader", "id", 50).groupBy("leader", "lane").count().collect()
+    assert sorted(row[:2] for row in sizes) == [(0, 0), (1, 0), (1, 1), *((2, n) for n in range(4))]
+    assert sum(row[2] for row in sizes) == 1000
+    assert max(row[2] for row in sizes) < 260

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import (
     assert_agrees_with,
@@ -13,7 +14,7 @@ from tests.llm.support import (
     words_of,
 )
 from tests.support import keyed, values
-from tradecredit.llm import queries
+from tradecredit.llm import near_dedup, queries
 from tradecredit.llm.arrays import bounds_of, mix
 from tradecredit.llm.near_dedup import NearDuplicates, drop_near_duplicates, duplicate_classes
 from tradecredit.llm.set_sketch import SetSketch
@@ -93,6 +94,20 @@ def test_a_crowd_around_the_threshold_equals_brute_force(spark):
     }
 
 
+def test_the_followers_of_one_leader_are_confirmed_in_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 8)
+    texts = documents(spark, [prose(1)] * 400).select("doc_id", "text")
+    sketch = F.lit(registers(range(100)).tobytes()).alias("registers")
+    sketches = texts.select("doc_id", F.lit(100).alias("n_shingles"), sketch)
+    followers = texts.where("doc_id > 0").selectExpr("doc_id", "doc_id DIV 400 AS leader")
+    links = near_dedup._links_to_leaders(followers, sketches, texts, NearDuplicates(chunk_rows=10))
+    per_task = values(links.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 399
+    assert max(per_task) < 200
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     long_text = prose(5, 200_000)
     expected = [

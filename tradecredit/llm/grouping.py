@@ -57,6 +57,18 @@ def with_group_summary(
     return join_summary(rows, rows.groupBy(*keys).agg(salts_in_use(), *named).where(having), keys)
 
 
+def in_lanes(rows: DataFrame, key: str, spread_by: str, rows_per_lane: int) -> DataFrame:
+    """Add the ``lane`` that deals a large group over the tasks. A small group has only lane 0.
+
+    This salts a join with wide details, such as a text, which is then copied once per lane instead
+    of once for nearly every row of a small group.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = F.least(F.ceil(F.count("*") / rows_per_lane), F.lit(tasks))
+    sized = with_group_summary(rows, [key], spread_by, lanes=needed)
+    return sized.withColumn("lane", F.pmod(F.xxhash64(spread_by), F.col("lanes"))).drop("lanes")
+
+
 def in_tiles(rows: DataFrame, chunk: Column, partners: Column) -> DataFrame:
     """Copy each row into the ``TILE`` in which its ``chunk`` meets each of the first ``partners``.
 

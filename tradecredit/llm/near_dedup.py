@@ -23,6 +23,7 @@ from tradecredit.llm.components import LINK, connected_components, spanning_pair
 from tradecredit.llm.grouping import (
     TILE,
     filter_by_ids,
+    in_lanes,
     in_tiles,
     join_summary,
     salted,
@@ -43,7 +44,8 @@ class NearDuplicates:
     """Texts are linked if their sets of ``shingle_words`` words overlap by ``min_percent``.
 
     A task compares two chunks of a bucket, each of about ``chunk_rows`` documents or
-    ``chunk_shingles`` shingles, whichever is less.
+    ``chunk_shingles`` shingles, whichever is less. A bucket's lowest id meets more than
+    ``chunk_rows`` others in several tasks.
     """
 
     shingle_words: int = 5
@@ -136,20 +138,26 @@ def _shared_buckets(sketches: DataFrame, sketch: SetSketch) -> DataFrame:
 def _links_to_leaders(
     followers: DataFrame, sketches: DataFrame, texts: DataFrame, rule: NearDuplicates
 ) -> DataFrame:
+    """Compare each follower with its leaders. One of those may lead a third of the corpus."""
+    pairs = followers.selectExpr("doc_id AS high", "leader AS low").distinct()
+    pairs = materialize(in_lanes(pairs, "low", "high", rule.chunk_rows))
+    lanes = pairs.select("low", "lane").distinct()
+
+    def at(end: str, details: DataFrame) -> DataFrame:
+        named = (f"{name} AS {end}_{name}" for name in details.columns if name != "doc_id")
+        return details.selectExpr(f"doc_id AS {end}", *named)
+
     def with_both(pairs: DataFrame, details: DataFrame) -> DataFrame:
-        for end in ("high", "low"):
-            named = (f"{name} AS {end}_{name}" for name in details.columns if name != "doc_id")
-            pairs = pairs.join(details.selectExpr(f"doc_id AS {end}", *named), end)
-        return pairs
+        leaders = lanes.join(at("low", details), "low")
+        return pairs.join(at("high", details), "high").join(leaders, ["low", "lane"])
 
-    pairs = followers.selectExpr("doc_id AS high", "leader AS low").distinct()
     screened = with_computed(
         with_both(pairs, sketches),
         "plausible boolean",
         partial(_screen_pairs, rule),
         *("high_registers", "low_registers", "high_n_shingles", "low_n_shingles"),
     )
-    pairs = with_both(screened.where("plausible").select("high", "low"), texts)
+    pairs = with_both(screened.where("plausible").select("high", "low", "lane"), texts)
     confirm = partial(_confirm_pairs, rule)
     return with_computed(pairs, "linked boolean", confirm, "high_text", "low_text").where("linked")
 
