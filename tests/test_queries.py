@@ -85,23 +85,33 @@ def run_queries(spark: SparkSession, folder: str, names: Iterable[str]) -> Runs:
     return runs
 
 
+def needed(request: pytest.FixtureRequest, names: Iterable[str]) -> list[str]:
+    """The queries that the selected tests of a fixture ask for; all, if one of them names none."""
+    asked = {
+        test.callspec.params.get("name") if hasattr(test, "callspec") else None
+        for test in request.session.items
+        if test.path == request.path and request.fixturename in test.fixturenames
+    }
+    return [name for name in names if name in asked or None in asked]
+
+
 @pytest.fixture(scope="module")
 def sample_folder(data_folder: Path) -> str:
     return str(data_folder / "sf0.01")
 
 
 @pytest.fixture(scope="module")
-def sample(spark: SparkSession, sample_folder: str) -> Runs:
-    return run_queries(spark, sample_folder, QUERIES)
+def sample(request: pytest.FixtureRequest, spark: SparkSession, sample_folder: str) -> Runs:
+    return run_queries(spark, sample_folder, needed(request, QUERIES))
 
 
 @pytest.fixture(scope="module")
-def skewed(spark, data_folder, tmp_path_factory) -> Runs:
+def skewed(request, spark, data_folder, tmp_path_factory) -> Runs:
     folder = tmp_path_factory.mktemp("skewed")
     write_skewed_extract(data_folder / "sf0.001", folder)
     spark.conf.set(ROWS_PER_KEY, "3")
     try:
-        return run_queries(spark, str(folder), SKEW_SENSITIVE)
+        return run_queries(spark, str(folder), needed(request, SKEW_SENSITIVE))
     finally:
         spark.conf.unset(ROWS_PER_KEY)
 
