@@ -6,9 +6,9 @@ that budget. So each block is range-joined on its own, in few dimensions, and th
 candidates is verified by exact cosine. A rotation first evens out the variance of the blocks.
 
 The range join puts each block on a grid, cuts crowded cells into tiles, and sweeps each tile along
-one more axis. Where the threshold is too wide for a grid to part any vectors, the blocks share their
-tiles, so that a vector travels once for all of them. A pair is handled in exactly one tile, which
-returns counts and a spanning forest, never the pairs themselves.
+one more axis. Where the threshold is too wide for a grid to part any vectors, the blocks share
+their tiles, so that a vector travels once for all of them. A pair is handled in exactly one tile,
+which returns counts and a spanning forest, never the pairs themselves.
 """
 
 import math
