@@ -10,7 +10,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tradecredit.sources.files import Folder
+from tradecredit.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -44,11 +44,37 @@ def _private_local_folder() -> str:
     return tempfile.mkdtemp(prefix="tradecredit-")
 
 
+class Scratch:
+    """A new folder inside the cluster's checkpoint folder, for intermediate tables.
+
+    It lasts as long as the session, unless it is released or its ``with`` block ends. Work that
+    repeats, such as the batches of a stream, releases it so that it leaves nothing behind.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = TemporaryFolder(spark, _shared_folder(spark))
+        self.path = self._folder.path
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` here and read them back."""
+        path = f"{self.path}/rows-{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def release(self) -> None:
+        """Remove the folder. Its tables can no longer be read."""
+        self._folder.remove()
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release()
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder inside the cluster's checkpoint folder; it lasts as long as the session."""
-    folder = Folder(spark, f"{_shared_folder(spark).rstrip('/')}/tradecredit-{uuid.uuid4().hex}")
-    folder.create_temporary()
-    return folder.path
+    """The path of new ``Scratch`` space that lasts as long as the session."""
+    return Scratch(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -57,10 +83,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache the result survives the loss of any executor. Its readers scan only the columns
     they need, and Spark plans their joins from its true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Scratch(rows.sparkSession).materialize(rows)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

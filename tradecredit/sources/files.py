@@ -24,13 +24,6 @@ class Folder:
         """The path with its file system, which means the same to every session."""
         return self._fs.makeQualified(self._location).toString()
 
-    def create_temporary(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
-        if self._fs.exists(self._location):
-            raise FileExistsError(self.path)
-        self._fs.mkdirs(self._location)
-        self._fs.deleteOnExit(self._location)
-
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder does not exist."""
         if not self._fs.exists(self._location):
@@ -59,6 +52,21 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
 
 
+class TemporaryFolder(Folder):
+    """A folder newly made inside ``parent``, and removed when the application ends, or before."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/tradecredit-{uuid.uuid4().hex}")
+        if self._fs.exists(self._location):
+            raise FileExistsError(self.path)
+        self._fs.mkdirs(self._location)
+        self._fs.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._fs.delete(self._location, True)
+        self._fs.cancelDeleteOnExit(self._location)
+
+
 class VersionedRecord:
     """A small JSON record that is changed by publishing its next version; old ones remain."""
 
