@@ -1,5 +1,6 @@
 """Small corpora for the tests. Every text in them is made up."""
 
+import math
 import random
 import re
 from collections.abc import Iterable
@@ -25,6 +26,14 @@ ODD_TEXTS = [
     "a" * 300 + " " * 200 + "thethethe" * 30,
 ]
 
+# In a table whose vectors have four entries.
+UNUSABLE_VECTORS = [
+    None,
+    [],
+    [1.0, 2.0],
+    *([1.0, entry, 2.0, 3.0] for entry in (None, math.nan, math.inf, -math.inf)),
+]
+
 LAYOUTS = {
     "one shard": Layout(),
     "small shards, few scores broadcast": Layout(shard_rows=40, broadcast_grams=30),
@@ -34,6 +43,9 @@ _SYLLABLES = {
     "north": ["sk", "jor", "dal", "vik", "heim", "ska", "by"],
     "south": ["la", "mi", "ño", "que", "ro", "ta", "lu"],
     "east": ["да", "ни", "ко", "ст", "ва", "ру", "ле"],
+    "west": ["gw", "ydd", "ff", "wy", "ch", "aeth", "dd"],
+    "isles": ["κα", "λη", "μέ", "ρα", "το", "πο", "σι"],
+    "steppe": ["öz", "gür", "üş", "çe", "tür", "kö", "zü"],
 }
 
 
@@ -65,6 +77,18 @@ def documents(
     return spark.createDataFrame(pa.table(columns)).coalesce(2)
 
 
+def embeddings(
+    spark: SparkSession, vectors: list[list[float] | None], ids: list[int | None] | None = None
+) -> DataFrame:
+    """Vectors without a label, numbered from 0 unless ``ids`` are given."""
+    columns = {
+        "vec_id": pa.array(range(len(vectors)) if ids is None else ids, pa.int64()),
+        "embedding": pa.array(vectors, pa.list_(pa.float64())),
+        "label": pa.nulls(len(vectors), pa.int32()),
+    }
+    return spark.createDataFrame(pa.table(columns)).coalesce(2)
+
+
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add text columns under names that an operator uses itself, and one that is hard to quote."""
     return rows.selectExpr("*", *(f"'clash' AS {name}" for name in (*names, "`odd.name`")))

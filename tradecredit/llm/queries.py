@@ -4,6 +4,7 @@ Where a model is learned, a fold of the documents is held out by a checksum of t
 result shows how the model does on texts it has not seen.
 """
 
+import hashlib
 import os
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradecredit.llm.embedding_dedup import PigeonholeJoin, embedding_duplicates
+from tradecredit.llm.grouping import join_stored_summary, salted, salts_in_use
 from tradecredit.llm.kneser_ney import fit_kneser_ney
 from tradecredit.llm.language_id import fit_language_profiles, with_languages
 from tradecredit.llm.licenses import CORE_NOTICES, with_licenses
@@ -20,13 +22,22 @@ from tradecredit.llm.packing import pack_pieces
 from tradecredit.llm.ppm import fit_context_trie, with_code_length
 from tradecredit.llm.quality_rules import apply_quality_rules
 from tradecredit.llm.rule_ensemble import fit_rule_ensemble, with_quality_score
+from tradecredit.llm.token_counts import TokenCounter, with_token_counts
 from tradecredit.llm.token_pieces import token_pieces
 from tradecredit.llm.unigram import count_tokens, unigram_scores
+from tradecredit.llm.vector_codes import ProductQuantizer, compress_vectors
+from tradecredit.llm.vectors import is_finite
+from tradecredit.llm.whitening import fit_whitening, identity_error, with_whitened
+from tradecredit.runtime import materialize
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
+WHITENED_COMPONENTS = 32
+# Embeddings are whitened as whole numbers: this many steps to a unit, counted from this origin.
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,11 +54,11 @@ def held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds == 1).alias("held_out")
 
 
-def packing_manifest(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids."""
+def document_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Each document's pieces for packing, with their ``ids`` and a checksum of those."""
     vocabulary = tokenizer_file(PACKING_TOKENIZER, tokenizers)
     pieces = token_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def perplexity_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,8 +72,9 @@ def perplexity_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """All documents packed into as few sequences as best fit finds."""
-    return packing_manifest(read_table(spark, folder, "documents"), tokenizers)
+    """Where each piece of each document goes, in as few sequences as best fit finds."""
+    pieces = document_pieces(read_table(spark, folder, "documents"), tokenizers)
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def dropout_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -142,3 +154,69 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near copies, by two-word shingles that overlap 80% or more."""
     rule = NearDuplicates(shingle_words=2, min_percent=80)
     return duplicate_classes(read_table(spark, folder, "documents"), rule)
+
+
+def document_token_counts(
+    spark: SparkSession, folder: str, tokenizers: str | None = None
+) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for a model's context."""
+    counter = TokenCounter(tokenizer_file(PIECE_MODEL, tokenizers))
+    return with_token_counts(read_table(spark, folder, "documents"), counter).select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable embedding's whitened coordinate on each leading component, numbered from 1.
+
+    ``deviation`` is its exact squared distance from the mean, times the squared number of vectors.
+    It is null where 64 bits cannot hold that.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        return F.when(is_finite(entry), F.floor(entry.cast("double") * GRID_STEPS) + GRID_ORIGIN)
+
+    vectors = read_table(spark, folder, "embeddings")
+    vectors = vectors.select("vec_id", F.transform("embedding", on_grid).alias("embedding"))
+    model = fit_whitening(vectors, WHITENED_COMPONENTS)
+    whitened = with_whitened(vectors, model)
+
+    n, sums = F.lit(model.n).cast("long"), F.lit(model.sums.tolist()).cast("array<long>")
+    gaps = F.zip_with("embedding", sums, lambda entry, total: n * entry - total)
+    deviation = F.aggregate(
+        gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
+    )
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        whitened.withColumn("deviation", deviation)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("axis") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, "axis").alias("explained"),
+            F.lit(identity_error(whitened, model)).alias("identity_error"),
+        )
+    )
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable embedding's code of eight parts, its error, and the error of its whole label."""
+    quantizer = ProductQuantizer(parts=8, entries=16, rounds=6, scale=4096)
+    vectors = read_table(spark, folder, "embeddings")
+    compressed = compress_vectors(vectors, quantizer, keep=("vec_id", "label"))
+    spelled = ",".join(map(str, compressed.codebooks.entries.ravel()))
+
+    # Inside a struct, a null label joins like any other.
+    codes = salted(compressed.codes.withColumn("group", F.struct("label")), "vec_id")
+    errors = codes.groupBy("group").agg(F.sum("error").alias("label_error"), salts_in_use())
+    return join_stored_summary(codes, materialize(errors), ["group"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(spelled.encode()).hexdigest()).alias("codebooks_sha256"),
+        "rescans",
+    )
