@@ -3,8 +3,10 @@
 import hashlib
 import re
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from tests.llm.support import sample_rows, with_clashes
 from tests.support import keyed, table, values
@@ -26,6 +28,108 @@ def digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def numbered(turns):
+    return "".join(f"[{n}] {role}: {text}\n" for n, (role, text) in enumerate(turns))
+
+
+def reminding(turns):
+    replies = (f"{role}, on {turns[0].text}: {text}\n" for role, text in turns[1:])
+    return f"{turns[0].text}\n{''.join(replies)}"
+
+
+def forgetful(turns):
+    old = [turn._replace(text=re.sub("[(].*[)]", "", turn.text)) for turn in turns[:-4]]
+    return numbered([*old, *turns[-4:]])
+
+
+def closed(turns):
+    return "<s>" + "".join(f"<{role}>{text}<end>\n" for role, text in turns) + "</s>"
+
+
+def talk(length: int) -> list[Turn]:
+    """Turns whose texts all differ, with reasoning in three of them."""
+    texts = (f"{'(hm)' * (n in (21, 61, 131))}t{n}." for n in range(length))
+    return [Turn(["user", "assistant"][n % 2], text) for n, text in enumerate(texts)]
+
+
+def talks(spark, *lengths: int):
+    rows = [(length, n, *turn) for length in lengths for n, turn in enumerate(talk(length))]
+    return table(spark, TURNS, rows)
+
+
+def by_full_prefixes(template, turns: list[Turn]) -> list[tuple]:
+    """Each part's first turn, rewrite flag, text and spans, with the footer known beforehand."""
+    parts, before = [], ""
+    for n, turn in enumerate(turns):
+        text = template(turns[: n + 1])
+        words, rewrites = text.rindex(turn.text), not text.startswith(before)
+        if rewrites or not parts:
+            parts.append([n, rewrites, "", []])
+        else:
+            parts[-1][3][-1][1] = len(before)
+        start = words if rewrites else len(before)
+        parts[-1][3].append([start, len(text), words, words + len(turn.text)])
+        parts[-1][2], before = text, text.removesuffix("</s>")
+    return [tuple(part) for part in parts]
+
+
+@pytest.mark.parametrize("template", [numbered, reminding, forgetful, closed])
+def test_any_template_is_shown_true_prefixes_of_any_length(spark, template):
+    places = "transform(spans, one -> array(one.start, one.end, one.text_start, one.text_end))"
+    parts = format_conversations(talks(spark, 64, 65, 200), template)
+    found = values(parts, "conv_id", "first_turn", "rewrites_history", "text", places)
+    assert found == [
+        (length, *part)
+        for length in (64, 65, 200)
+        for part in by_full_prefixes(template, talk(length))
+    ]
+    rewrites = [first for length, first, flag, *_ in found if flag and length == 200]
+    assert rewrites == ([25, 65, 135] if template is forgetful else [])
+
+
+def test_a_declared_context_changes_neither_text_nor_spans(spark):
+    def local(turns):
+        return closed(turns)
+
+    local.context_turns = 0
+    text, spans = "", []
+    for part in format_conversations(talks(spark, 200), local).sort("first_turn").collect():
+        spans += [[len(text) + place for place in span[:4]] for span in part.spans]
+        text += part.text
+    assert part.first_turn == 192
+    assert [(0, False, text, spans)] == by_full_prefixes(closed, talk(200))
+
+
+def test_a_broken_promise_not_to_rewrite_is_an_error(spark):
+    def pretends(turns):
+        return forgetful(turns)
+
+    pretends.context_turns = 4
+    with pytest.raises(PythonException, match="cannot declare context_turns"):
+        format_conversations(talks(spark, 30), pretends).collect()
+
+
+def test_a_generation_prompt_and_an_ignored_turn_rewrite_nothing(spark):
+    def prompting(turns):
+        shown = (f"<{role}>{text}\n" for role, text in turns if role != "note")
+        return f"{''.join(shown)}<assistant>"
+
+    said = [Turn(role, role.upper()) for role in ("user", "assistant", "note", "user", "assistant")]
+    turns = table(spark, TURNS, [(1, n, *turn) for n, turn in enumerate(said)])
+    (part,) = format_conversations(turns, prompting).collect()
+    assert (part.text, trained(part)) == (prompting(said), ["ASSISTANT"] * 2)
+    assert "".join(part.text[span.start : span.end] for span in part.spans) == part.text
+
+
+def test_texts_that_pose_as_control_strings_are_read_back(spark):
+    said = r"\### Assistant: </turn> ok"
+    turns = table(spark, TURNS, [(-7, 0, "user", said), (-7, 1, "assistant", said)])
+    audited = audit_conversations(format_conversations(turns))
+    assert values(audited, "n_turns", "turns_sha256", "loss_chars", "loss_sha256") == [
+        (2, digest(f"user\n{said}\nassistant\n{said}\n"), len(said), digest(said))
+    ]
+
+
 @given(st.lists(st.builds(Turn, TRICKY.map("".join), TRICKY.map("".join))))
 def test_no_role_or_text_can_pose_as_a_turn(turns):
     formatted = TEMPLATE(turns)

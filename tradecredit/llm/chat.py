@@ -2,7 +2,9 @@
 
 A template is a black box from turns to text. Rendering ever longer prefixes of a conversation and
 comparing each output with the one before shows which characters a turn added, and whether it also
-changed what stood there already, as templates do that drop the reasoning of earlier answers.
+changed what stood there already, as templates do that drop the reasoning of earlier answers. What
+follows the last turn's words and gives way to the next turn is a footer, such as an end token or a
+generation prompt, and no history.
 """
 
 import re
@@ -10,7 +12,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,6 +47,7 @@ class MarkedTemplate:
     opening: str = "<turn>"
     separator: str = "<says>"
     closing: str = "</turn>"
+    context_turns: ClassVar[int] = 0
 
     def __call__(self, turns: Sequence[Turn]) -> str:
         return "".join(
@@ -80,13 +83,21 @@ class _Part:
     text: str = ""
     spans: list[tuple] = field(default_factory=list)
 
+    def end_at(self, end: int) -> None:
+        """Take a footer off the text, and off the spans that reach into it."""
+        self.text = self.text[:end]
+        for index in reversed(range(len(self.spans))):
+            *places, role, loss = self.spans[index]
+            if max(places) <= end:
+                break
+            self.spans[index] = (*(min(place, end) for place in places), role, loss)
+
 
 def format_conversations(
     turns: DataFrame,
     template: Template = MarkedTemplate(),
     trained_roles: Collection[str] = ("assistant",),
     turns_per_part: int = 64,
-    context_turns: int = 2,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
@@ -96,22 +107,26 @@ def format_conversations(
     The result has ``conv_id``, the conversation's ``n_turns``, and one row per part of it: its
     ``text``, its ``first_turn`` from 0, and one of the ``spans`` per turn. A span tells, in code
     points of that text, where the turn and its own words start and end, and has ``loss`` set for
-    the ``trained_roles``. Most conversations are one part. A new one begins:
-
-    - where a turn ``rewrites_history``. That part is the whole new rendering, a training example
-      of its own, in which the earlier turns are context without spans;
-    - every ``turns_per_part`` turns, so that a conversation of any length spreads over tasks. Such
-      a part ``continues`` the text of the one before. It is rendered after the last
-      ``context_turns`` turns, so the template must not look further back than that.
+    the ``trained_roles``. A footer belongs to the last span. Where a turn ``rewrites_history`` a
+    new part begins: the whole new rendering, in which the earlier turns are context without spans.
+
+    A template is shown true prefixes of any length. The last is the whole conversation, which must
+    therefore fit in a task. A template lifts that bound with an attribute ``context_turns``: a
+    promise that it never rewrites history, and looks back no further than that. Its conversations
+    then spread over tasks, in parts of ``turns_per_part`` turns of which each ``continues`` the
+    text of the one before. Rewriting history in spite of the promise is an error.
     """
-    if not 1 <= context_turns <= turns_per_part:
-        raise ValueError("context_turns must be from 1 to turns_per_part")
+    context = getattr(template, "context_turns", None)
     rows = turns.selectExpr("conv_id", "turn", "nvl(role, '') AS role", "nvl(text, '') AS text")
     order = ["turn IS NULL", "turn", "role", "text"]
     numbered = running_totals(rows, ["conv_id"], order, turns="1")
     place, total = F.col("running_turns") - 1, F.col("total_turns")
-    last_seen = F.least(place + context_turns, total - 1)
-    readers = F.sequence(F.floor(place / turns_per_part), F.floor(last_seen / turns_per_part))
+    readers = F.array(F.lit(0))
+    if context is not None:
+        # One turn before a part shows where a header ends, and one after it where a footer starts.
+        context = max(context, 1)
+        ends = (F.greatest(place - 1, F.lit(0)), F.least(place + context, total - 1))
+        readers = F.sequence(*(F.floor(end / turns_per_part) for end in ends))
     windows = (
         numbered.withColumn("window", F.explode(readers))
         .groupBy("conv_id", total.alias("n_turns"), "window")
@@ -122,7 +137,12 @@ def format_conversations(
         parts = []
         for window, first in zip(windows, firsts.to_pylist()):
             seen = [Turn(turn["role"], turn["text"]) for turn in window.as_py()]
-            found = _render(template, seen, min(first, context_turns), first, trained_roles)
+            own = range(len(seen))
+            if context is not None:
+                own = own[min(first, context) :][:turns_per_part]
+            found = list(_render(template, seen, own, first, trained_roles))
+            if context is not None and found[-1].rewrites_history:
+                raise ValueError("a template that rewrites history cannot declare context_turns")
             parts.append([vars(part) for part in found])
         return {"parts": parts}
 
@@ -131,29 +151,46 @@ def format_conversations(
 
 
 def _render(
-    template: Template, turns: list[Turn], context: int, first: int, trained: Collection[str]
+    template: Template, turns: list[Turn], own: range, first: int, trained: Collection[str]
 ) -> Iterator[_Part]:
-    """The parts of ``turns``, whose first ``context`` were rendered before turn ``first``."""
-    previous = template(turns[:context]) if context else ""
-    part, origin = _Part(first, bool(context), False), len(previous)
-    for index in range(context, len(turns)):
+    """The parts of the ``own`` ones among ``turns``, which start at turn number ``first``."""
+    part, origin, previous, history = _Part(first, first > 0, False), 0, "", 0
+    for index, turn in enumerate(turns):
         current = template(turns[: index + 1])
-        text_start, text_end = _own_words(template, turns[: index + 1], current)
-        start = len(previous)
-        if not current.startswith(previous):
-            if part.spans:
-                yield part
-            part, origin, start = _Part(first + index - context, False, True), 0, text_start
-        places = (start, len(current), max(text_start, start), max(text_end, start))
-        role = turns[index].role
-        part.spans.append((*(place - origin for place in places), role, role in trained))
-        part.text, previous = current[origin:], current
+        words = _own_words(template, turns[: index + 1], current)
+        start = _addition_start(previous, history, current)
+        if start is None:
+            yield part
+            part, origin = _Part(first + index - own.start, False, True), 0
+            start = history = words[0] if words else len(current)
+        elif index == own.start:
+            origin = start
+        elif start < len(previous):
+            part.end_at(start - origin)
+        if index in own:
+            places = (start, len(current), *(max(place, start) for place in words or (0, 0)))
+            part.spans.append((*(one - origin for one in places), turn.role, turn.role in trained))
+            part.text = current[origin:]
+        previous, history = current, words[1] if words else history
     yield part
 
 
-def _own_words(template: Template, turns: list[Turn], rendered: str) -> tuple[int, int]:
-    """Where the last turn's text stands: between what stays the same whatever that text is."""
+def _addition_start(previous: str, history: int, current: str) -> int | None:
+    """Where the new turn starts; None if it changed one of the first ``history`` characters.
+
+    A footer and the turn that replaces it may open alike. The turn then starts with that line.
+    """
+    if current.startswith(previous):
+        return len(previous)
+    kept = _common_length(previous, current)
+    return None if kept < history else previous.rfind("\n", history, kept) + 1 or kept
+
+
+def _own_words(template: Template, turns: list[Turn], rendered: str) -> tuple[int, int] | None:
+    """Where the last turn's text stands, if at all: between what stays the same whatever it is."""
     one, other = (template([*turns[:-1], turns[-1]._replace(text=probe)]) for probe in "ab")
+    if one == other:
+        return None
     head, tail = _common_length(one, other), _common_length(one[::-1], other[::-1])
     start = _common_length(one[:head], rendered)
     return start, len(rendered) - _common_length(one[::-1][:tail], rendered[start:][::-1])

@@ -29,6 +29,9 @@ def audit_conversations(parts: DataFrame, template: MarkedTemplate = MarkedTempl
     and ``loss_sha256`` cover the unescaped text under the loss mask. A conversation of one part is
     digested where it lies. A digest must see its input in order, so the parts of any other are
     shuffled and stream through one task, one at a time.
+
+    A null ``conv_id`` is a conversation like any other. One without trained text has the digest of
+    the empty string. Other columns are ignored, and no parts give no rows.
     """
     whole = F.size("spans") == F.col("n_turns")
     waiting = F.when(~whole, F.struct(*_PART, "first_turn")).alias("waiting")
