@@ -1,12 +1,16 @@
+from itertools import combinations
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, prose, sample_rows, with_clashes
 from tests.support import values
 from tradecredit.llm import queries
-from tradecredit.llm.language_id import fit_language_profiles, with_languages
+from tradecredit.llm.language_id import MixturePenalty, fit_language_profiles, with_languages
 
-LANGUAGES = ("north", "south", "east")
+LANGUAGES = ("north", "south", "east", "west", "isles", "steppe")
 
 
 @pytest.fixture(scope="module")
@@ -20,6 +24,31 @@ def mixed(**words: int) -> str:
     return " ".join(prose(50, count, language) for language, count in words.items())
 
 
+def best_of_all_subsets(text: str, profiles) -> dict[str, float]:
+    """The shares of the set of languages with the highest penalised likelihood, by plain EM."""
+    words = text.split()
+    likelihoods = np.exp(profiles.word_log_ratios(pa.array(words)))
+    fits, numbers = [], range(len(profiles.languages))
+    for chosen in (list(one) for size in numbers for one in combinations(numbers, size + 1)):
+        shares = np.full(len(chosen), 1 / len(chosen))
+        for _ in range(100):
+            shares = shares * (likelihoods[chosen] / (shares @ likelihoods[chosen])).mean(axis=1)
+        penalty = len(chosen) * MixturePenalty().cost(len(words))
+        fits.append((np.log(shares @ likelihoods[chosen]).sum() - penalty, chosen, shares))
+    _, chosen, shares = max(fits, key=lambda fit: fit[0])
+    return {profiles.languages[number]: share for number, share in zip(chosen, shares)}
+
+
+def test_the_chosen_languages_are_the_best_of_all_subsets(spark, profiles):
+    sizes = np.random.default_rng(5).choice([0, 1, 3, 6, 20, 90], (40, len(LANGUAGES)))
+    texts = [mixed(**dict(zip(LANGUAGES, counts))) for counts in [*sizes.tolist(), [50] * 6]]
+    rows = with_languages(documents(spark, texts), profiles).sort("doc_id").collect()
+    for row in rows:
+        expected = best_of_all_subsets(row.text, profiles)
+        assert dict(row.languages) == pytest.approx(expected, abs=1e-3)
+    assert {len(row.languages) for row in rows} >= {2, 3, 4, 5, 6}
+
+
 def test_only_named_languages_with_letters_are_learned(profiles):
     assert profiles.languages == tuple(sorted(LANGUAGES))
 
@@ -32,6 +61,12 @@ def test_proportions_are_recovered_and_stray_words_admit_no_language(spark, prof
         mixed(north=30, south=70): {"south": 0.7, "north": 0.3},
         mixed(north=40) + " 1 ?" * 200: {"north": 1},
         mixed(north=100, south=60, east=40): {"north": 0.5, "south": 0.3, "east": 0.2},
+        mixed(west=440, north=200, isles=190, east=170): {
+            "west": 0.44,
+            "north": 0.2,
+            "isles": 0.19,
+            "east": 0.17,
+        },
         mixed(north=80_000, east=120_000): {"east": 0.6, "north": 0.4},
     }
     docs = with_clashes(documents(spark, expected), "languages", "lang_pred")
@@ -66,8 +101,13 @@ def test_profiles_beyond_their_bound_are_refused(spark):
         fit_language_profiles(documents(spark, "abc", langs="abc"), buckets=64, max_cells=128)
 
 
-def test_held_out_sample_documents_get_their_language(spark, sample):
+def test_held_out_sample_documents_get_their_language_unseen(spark, sample, tmp_path):
     truth = {row["doc_id"]: row["lang"] for row in sample_rows(sample, "documents")}
     rows = queries.document_languages(spark, sample).collect()
     assert len(rows) == len(truth) and all(0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.98
+
+    docs = queries.read_table(spark, sample, "documents")
+    misled = docs.withColumn("lang", F.when(queries.held_out(3), "xx").otherwise(F.col("lang")))
+    misled.write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(queries.document_languages(spark, str(tmp_path)).collect()) == sorted(rows)

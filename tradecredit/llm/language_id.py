@@ -2,8 +2,8 @@
 
 Each word of a document is taken to come from one language, drawn by the document's own proportions.
 A word's likelihood in a language follows from its byte n-grams. Expectation-maximisation estimates
-the proportions, and a further language is admitted only while it raises the likelihood by more than
-a penalty.
+the proportions of all learned languages, and each is admitted only if it raises the likelihood by
+more than a penalty. Nothing else limits how many a document can have.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradecredit.llm.arrays import bounds_of, mix, owners, row_sums
-from tradecredit.llm.batches import Columns, map_slices, with_computed
+from tradecredit.llm.batches import Columns, map_slices, slices, with_computed
 from tradecredit.llm.byte_grams import read_grams, shorten
 from tradecredit.llm.words import Words
 from tradecredit.runtime import materialize
@@ -25,9 +25,11 @@ UNDETERMINED = "und"
 
 _GRAM_WIDTHS = (1, 2, 3, 4)
 _SMOOTHING = 1e-3
-_ITERATIONS = 8
+_SHARE_TOLERANCE = 1e-4
 _LOWEST_LOG_RATIO = -12.0
 _CELLS_PER_TASK = 4_000_000
+# Bytes of text times languages that are worked on at once.
+_LOAD_AT_ONCE = 1 << 24
 _PREDICTION = (
     "lang_pred string, lang_score double, languages array<struct<lang: string, share: double>>"
 )
@@ -60,7 +62,6 @@ class MixturePenalty:
     so that scattered names and loanwords do not add up to a language in a long text.
     """
 
-    max_languages: int = 3
     per_log_word: float = 4.0
     per_word: float = 0.05
 
@@ -70,7 +71,7 @@ class MixturePenalty:
 
 @dataclass(frozen=True)
 class _Bags:
-    """The distinct words of some documents, with likelihoods under each one's candidates."""
+    """The distinct words of some documents, with their likelihoods in every language."""
 
     likelihoods: np.ndarray
     counts: np.ndarray
@@ -79,15 +80,21 @@ class _Bags:
     def only(self, chosen: np.ndarray) -> "_Bags":
         sizes = np.diff(self.bounds)
         words = np.flatnonzero(np.repeat(chosen, sizes))
-        return _Bags(self.likelihoods[:, words], self.counts[words], bounds_of(sizes[chosen]))
+        likelihoods = self.likelihoods.take(words, axis=1)
+        return _Bags(likelihoods, self.counts[words], bounds_of(sizes[chosen]))
 
     def fit(self, shares: np.ndarray) -> np.ndarray:
-        """Improve proportions by expectation-maximisation. A share of 0 stays 0."""
-        for _ in range(_ITERATIONS):
-            joint = self._joint(shares)
-            joint *= self.counts / joint.sum(axis=0)
-            expected = row_sums(joint, self.bounds)
-            shares = expected / expected.sum(axis=0)
+        """Expectation-maximisation, until each document's own shares rest. A 0 stays 0."""
+        shares, bags, moving = shares / shares.sum(axis=0), self, np.arange(shares.shape[1])
+        while len(moving):
+            joint = bags._joint(shares[:, moving])
+            joint *= bags.counts / joint.sum(axis=0)
+            expected = row_sums(joint, bags.bounds)
+            expected /= expected.sum(axis=0)
+            moved = abs(expected - shares[:, moving]).max(axis=0) > _SHARE_TOLERANCE
+            shares[:, moving] = expected
+            if not moved.all():
+                bags, moving = bags.only(moved), moving[moved]
         return shares
 
     def log_likelihood(self, shares: np.ndarray) -> np.ndarray:
@@ -150,10 +157,11 @@ def with_languages(
             "lang_score": [0.0] * len(texts),
             "languages": [[]] * len(texts),
         }
-        for text, mixture, score in _mixtures(Words(texts), shared.value, penalty):
-            found["lang_pred"][text] = mixture[0][0]
-            found["lang_score"][text] = score
-            found["languages"][text] = mixture
+        for part in slices(texts, _LOAD_AT_ONCE // max(len(shared.value.languages), 1)):
+            for text, mixture, score in _mixtures(Words(texts[part]), shared.value, penalty):
+                found["lang_pred"][part.start + text] = mixture[0][0]
+                found["lang_score"][part.start + text] = score
+                found["languages"][part.start + text] = mixture
         return found
 
     return with_computed(docs, _PREDICTION, predict, "text")
@@ -170,37 +178,39 @@ def _mixtures(
         return
     bounds = np.r_[bounds[texts], len(ids)]
     log_ratios = profiles.word_log_ratios(spellings).astype(np.float32)
-    ratios, counts = np.exp(log_ratios), counts.astype(np.float32)
+    bags = _Bags(np.exp(log_ratios).take(ids, axis=1), counts.astype(np.float32), bounds)
+    shares = _select(bags, penalty)
 
-    # The first expectation step, from equal proportions, covers all languages and ranks them.
-    credit = np.array([row_sums(row[ids] * counts, bounds) for row in ratios / ratios.sum(axis=0)])
-    candidates = np.argsort(-credit, axis=0, kind="stable")[: penalty.max_languages + 2]
-    cells = np.repeat(candidates * len(spellings), np.diff(bounds), axis=1) + ids
-    bags = _Bags(ratios.ravel()[cells], counts, bounds)
-    shares = _select(bags, bags.fit(np.take_along_axis(credit, candidates, axis=0)), penalty)
-
-    alone = row_sums(log_ratios.ravel()[cells] * counts, bounds)
+    alone = row_sums(log_ratios.take(ids, axis=1) * bags.counts, bounds)
     leading = np.take_along_axis(alone, shares.argmax(axis=0)[None], axis=0)
     rivals = np.logaddexp.reduce(np.where(shares > 0, -np.inf, alone - leading), initial=0.0)
     scores = shares.max(axis=0) * np.exp(-rivals)
-    for text, options, own, score in zip(texts, candidates.T, shares.T.tolist(), scores.tolist()):
-        mixture = [(profiles.languages[one], share) for one, share in zip(options, own) if share]
+    for text, own, score in zip(texts, shares.T.tolist(), scores.tolist()):
+        mixture = [(language, share) for language, share in zip(profiles.languages, own) if share]
         yield text, sorted(mixture, key=lambda part: (-part[1], part[0])), score
 
 
-def _select(bags: _Bags, proportions: np.ndarray, penalty: MixturePenalty) -> np.ndarray:
-    """Admit languages in order of their proportions while the penalised likelihood rises."""
+def _select(bags: _Bags, penalty: MixturePenalty) -> np.ndarray:
+    """Try the languages by falling proportion, and admit each that is worth its penalty.
+
+    No set is likelier than all languages together, so a document is done once even they would not
+    pay for one more.
+    """
+    proportions = bags.fit(np.ones((len(bags.likelihoods), len(bags.bounds) - 1)))
     rank = np.argsort(np.argsort(-proportions, axis=0, kind="stable"), axis=0)
     shares = (rank == 0).astype(float)
-    reached = bags.log_likelihood(shares)
+    reached, utmost = bags.log_likelihood(shares), bags.log_likelihood(proportions)
     cost = penalty.cost(row_sums(bags.counts, bags.bounds))
-    growing = np.arange(shares.shape[1])
-    for size in range(2, min(penalty.max_languages, len(shares)) + 1):
-        trial = bags.fit((rank[:, growing] < size) * proportions[:, growing])
-        likelihood = bags.log_likelihood(trial)
-        better = likelihood - cost[growing] > reached
-        growing, reached, bags = growing[better], likelihood[better], bags.only(better)
-        shares[:, growing] = trial[:, better]
+    for candidate in range(1, len(shares)):
+        hopeful = utmost - cost > reached
+        if not hopeful.any():
+            break
+        some, tried = bags.only(hopeful), (shares > 0) | (rank == candidate)
+        trial = some.fit(tried[:, hopeful].astype(float))
+        likelihood = some.log_likelihood(trial)
+        better = likelihood - cost[hopeful] > reached[hopeful]
+        gained = np.flatnonzero(hopeful)[better]
+        shares[:, gained], reached[gained] = trial[:, better], likelihood[better]
     return shares
 
 
