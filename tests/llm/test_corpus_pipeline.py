@@ -1,11 +1,16 @@
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import documents, prose, with_clashes
 from tests.support import table, values
+from tradecredit.llm import queries
+from tradecredit.llm.packing import assemble_sequences
 from tradecredit.runtime import materialize
 
-CLEAN = {seed: prose(seed, 80 + seed) for seed in range(40)}
+CLEAN = {seed: prose(seed, 80 + seed) for seed in range(40)} | {41: prose(41, 100_000)}
 # Spoilt on purpose for the test.
 JUNK = {seed: prose(seed, seed).replace(" ", "### ") for seed in range(100, 120)}
 COPIES = {200: CLEAN[3], 201: f"{CLEAN[4]} vik"}
@@ -18,6 +23,7 @@ def folder(spark, tmp_path_factory) -> str:
     rows = [*(CLEAN | JUNK | COPIES | LETTERLESS).items(), (5, CLEAN[5])]
     docs = documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows])
     docs = with_clashes(docs, "lang_pred", "n_words", "quality_score", "document", "kept")
+    docs = docs.withColumn("meta", F.create_map(F.lit("lang"), "lang"))
     docs.write.parquet(f"{path}/documents.parquet")
     labels = [(doc_id, int(doc_id in CLEAN)) for doc_id in CLEAN | JUNK if doc_id % 4]
     table(spark, "doc_id bigint, quality int", labels).write.parquet(f"{path}/labels.parquet")
@@ -39,12 +45,26 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, folder, m
         sorted(CLEAN),
     ]
     original = spark.read.parquet(f"{folder}/documents.parquet")
-    assert set(written[2].collect()) <= set(original.collect())
+    assert set(map(str, written[2].collect())) <= set(map(str, original.collect()))
     assert values(pieces.where("piece = 0"), "doc_id") == sorted(CLEAN)
 
+    tokens = {}
+    for sequence in assemble_sequences(pieces).collect():
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert len(ids) == sequence.n_tokens <= queries.SEQUENCE_TOKENS
+        for one in sequence.pieces:
+            tokens[one.doc_id, one.piece] = ids[one.offset : one.offset + one.length]
+    encode = Tokenizer.from_file(queries.tokenizer_file(queries.PACKING_TOKENIZER)).encode
+    assert [token for piece in sorted(tokens) for token in tokens[piece]] == [
+        token for text in CLEAN.values() for token in (*encode(text).ids, queries.END_OF_DOCUMENT)
+    ]
+
 
-@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:2]])
-def test_a_filter_turns_no_rows_into_no_rows(spark, folder, stage):
-    nothing = documents(spark, [])
-    kept = stage(spark, nothing, folder)
-    assert (kept.dtypes, kept.collect()) == (nothing.dtypes, [])
+@pytest.mark.parametrize(
+    ("texts", "kept"), [([], []), ([CLEAN[1], CLEAN[1], None], [0, 2])], ids=["no rows", "no lang"]
+)
+def test_with_nothing_to_learn_from_only_copies_go(spark, tmp_path, texts, kept):
+    docs = documents(spark, texts, langs=[None] * len(texts))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, "doc_id bigint, quality int", []).write.parquet(f"{tmp_path}/labels.parquet")
+    assert values(corpus_pipeline.run(spark, str(tmp_path)), "doc_id") == kept

@@ -93,12 +93,19 @@ def duplicate_classes(docs: DataFrame, rule: NearDuplicates = NearDuplicates())
 
 
 def drop_near_duplicates(docs: DataFrame, rule: NearDuplicates = NearDuplicates()) -> DataFrame:
-    """The rows that ``duplicate_classes`` keeps, with all their columns; a repeated row once."""
+    """The rows that ``duplicate_classes`` keeps, with all their columns, of whatever type.
+
+    Of several rows under one id, the one whose printed form has the lowest digest stays.
+    """
     verdicts = duplicate_classes(docs, rule).where(F.col("doc_id").isNotNull()).groupBy("doc_id")
     verdicts = verdicts.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
     affected = materialize(verdicts.where("NOT kept OR n_rows > 1"))
     single, repeated = filter_by_ids(docs, affected, "anti"), affected.where("kept")
-    return single if repeated.isEmpty() else single.union(filter_by_ids(docs, repeated).distinct())
+    if repeated.isEmpty():
+        return single
+    versions = filter_by_ids(docs, repeated).select("doc_id", F.struct("*").alias("row"))
+    chosen = F.min_by("row", F.sha2(F.col("row").cast("string"), 256)).alias("row")
+    return single.union(versions.groupBy("doc_id").agg(chosen).select("row.*"))
 
 
 def _components(distinct: DataFrame, texts: DataFrame, rule: NearDuplicates) -> DataFrame:

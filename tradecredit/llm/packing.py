@@ -115,6 +115,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids`` joined, ``n_tokens``, and the ``pieces`` that it holds.
 
     ``pieces`` tells a trainer where attention must not cross from one document to the next.
+    A null ``doc_id`` is listed as such, and null ``ids`` make those of their sequence null. Other
+    columns are ignored, and no pieces give no rows. A sequence has at most its capacity of pieces.
     """
     part = F.struct("offset", "length", "doc_id", "piece", "ids")
     parts = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(part)).alias("parts"))
