@@ -2,7 +2,9 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return the rows that they keep, with the columns that they got. No stage
-fails on nulls, repeated rows or further columns, and each turns no rows into no rows.
+fails on nulls, repeated rows or further columns of any type, and each turns no rows into no rows.
+Texts are judged and packed whole, however long. A score exactly on a threshold passes, and of equal
+texts the lowest id stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tradecredit.llm.language_id import UNDETERMINED, fit_language_profiles, with_languages
 from tradecredit.llm.near_dedup import drop_near_duplicates
-from tradecredit.llm.queries import packing_manifest, read_table
+from tradecredit.llm.packing import pack_pieces
+from tradecredit.llm.queries import SEQUENCE_TOKENS, document_pieces, read_table
 from tradecredit.llm.rule_ensemble import fit_rule_ensemble, with_quality_score
 from tradecredit.runtime import materialize
 
@@ -21,9 +24,12 @@ MIN_QUALITY_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep texts in which one language clearly leads. Languages are learned from ``docs.lang``.
 
-    Null texts and texts without a letter go, as does everything if no document names its language.
+    Null texts and texts without a letter go. Without any language to learn, all are kept.
     """
-    judged = with_languages(_wrapped(docs), fit_language_profiles(docs))
+    profiles = fit_language_profiles(docs)
+    if not profiles.languages:
+        return docs
+    judged = with_languages(_wrapped(docs), profiles)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE)
     return judged.where(known).select("document.*")
 
@@ -44,8 +50,11 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's pieces in training sequences, one row per piece."""
-    return packing_manifest(docs)
+    """One row per piece of a document, with its token ``ids`` and its place in a sequence.
+
+    ``packing.assemble_sequences`` joins these up for a trainer that wants a row per sequence.
+    """
+    return pack_pieces(document_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
