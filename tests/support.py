@@ -1,6 +1,7 @@
 """Helpers shared by the tests: small tables in, plain Python values out."""
 
 import math
+import re
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
@@ -57,6 +58,12 @@ _ORDINARY_ROWS = {
     },
     "party_links": {"link_type": 4},
     "cross_market": {"customer_id": 1, "domestic_id": 90, "reference_month": "2025-02-01"},
+    "limit_overrides": {
+        "customer_id": 1,
+        "first_month": "2025-02-20",
+        "limit_usd": 100,
+        "approver": "COMMITTEE",
+    },
     "fx_quotes": {"to_currency": "USD", "rate_type": "B"},
 }
 
@@ -135,6 +142,22 @@ def keyed(rows: DataFrame, key: str, *columns: str) -> dict:
     return by_key
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffle_keys(rows: DataFrame) -> list[str]:
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(rows))
+    return [re.sub(r"#\d+L?", "", keys) for keys in exchanges]
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a plan that has a single scan and no shuffle, and tell how many rows that scan read."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def run_definition(name: str, folder: str) -> pa.Table:
     """The result of a plain SQL definition on the extract in ``folder``."""
     with duckdb.connect() as database:

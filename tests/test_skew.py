@@ -106,3 +106,15 @@ def test_quantiles_equal_those_of_the_sorted_values(spark, either_path):
 def test_a_probability_above_one_is_refused(rows):
     with pytest.raises(ValueError, match="from 0 to 1"):
         exact_quantiles(rows, ["key"], "amount", [50])
+
+
+def test_rows_are_picked_by_a_list_even_if_its_bitmap_overflows(spark, either_path, monkeypatch):
+    ids = [None, -(2**63), 2**63 - 1, *range(-70, 300), *[5] * 30, *[6] * 30]
+    listed = [-(2**63), -65, -1, 5, 63, 64, 999]
+    rows, keys = (table(spark, "id bigint", [(one,) for one in side]) for side in (ids, listed))
+    expected = sorted(one for one in ids if one in listed)
+    assert values(skew.roughly_among(rows, keys), "id") == expected
+    monkeypatch.setattr(skew, "_BITMAP_WORDS", 1)
+    assert skew.roughly_among(rows, keys).count() > len(expected)
+    assert values(skew.among(rows, keys), "id") == expected
+    assert skew.not_among(rows, keys).count() == len(ids) - len(expected)

@@ -33,6 +33,10 @@ def literal(value: Scalar) -> str:
     return format(Decimal(str(value)), "f")
 
 
+def identifier(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def one_of(value: str, choices: Iterable[Scalar]) -> str:
     """``value IN (choices)``, and false if there are no choices."""
     listed = ", ".join(literal(choice) for choice in choices)
@@ -86,6 +90,11 @@ def small_table(
     return spark.createDataFrame(pa.table(values), ddl(columns))
 
 
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+    return spark.range(0).selectExpr(*nulls)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null on its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

@@ -12,7 +12,7 @@ input should be a scan or a materialized table.
 from collections.abc import Sequence
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradecredit.functions.sql import Scalar, aggregate, derive
@@ -21,6 +21,7 @@ from tradecredit.runtime import materialize
 ROWS_PER_KEY = "spark.tradecredit.maxRowsPerKey"
 _DEFAULT_ROWS_PER_KEY = "200000"
 _MOST_LISTED = 2000
+_BITMAP_WORDS = 1 << 21
 
 
 class Unlisted(Enum):
@@ -34,9 +35,31 @@ HeavyKeys = Sequence[Scalar] | Unlisted | None
 
 def heavy_keys(rows: DataFrame, key: str) -> HeavyKeys:
     """The values of ``key``, null included, that hold more rows than one task should get."""
+    heaviest = heaviest_keys(rows, key, _MOST_LISTED + 1)
+    return heaviest if len(heaviest) <= _MOST_LISTED else Unlisted.ALL_KEYS
+
+
+def heaviest_keys(rows: DataFrame, key: str, most: int = _MOST_LISTED) -> list[Scalar]:
+    """Up to so many of the ``heavy_keys``. Any other key holds less than that part of the rows."""
     too_large = aggregate(rows, [key], key_rows="count(*)").where(f"key_rows > {_most_rows(rows)}")
-    heaviest = too_large.orderBy(F.desc("key_rows")).take(_MOST_LISTED + 1)
-    return [row[0] for row in heaviest] if len(heaviest) <= _MOST_LISTED else Unlisted.ALL_KEYS
+    return [row[0] for row in too_large.orderBy(F.desc("key_rows")).take(most)]
+
+
+def split_heavy(rows: DataFrame, key: str, heavy: HeavyKeys) -> tuple[DataFrame, DataFrame]:
+    """The rows of the ordinary keys, and those of the ``heavy`` ones."""
+    if heavy is Unlisted.ALL_KEYS:
+        return rows.where("false"), rows
+    if not heavy:
+        return rows, rows.where("false")
+    column = F.col(key)
+    listed = column.isin([value for value in heavy if value is not None])
+    if None in heavy:
+        return rows.where(column.isNotNull() & ~listed), rows.where(column.isNull() | listed)
+    return rows.where(column.isNull() | ~listed), rows.where(listed)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def partition_for_work(rows: DataFrame, *keys: str) -> DataFrame:
@@ -44,7 +67,7 @@ def partition_for_work(rows: DataFrame, *keys: str) -> DataFrame:
 
     Left to itself Spark would pack them into tasks by that size.
     """
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def lookup(
@@ -61,12 +84,42 @@ def lookup(
         return facts.join(details, on, "left")
     if heavy is Unlisted.ALL_KEYS:
         return _salted_lookup(facts, details, on)
-    light_facts, heavy_facts = _split(facts, on[0], heavy)
-    _, heavy_details = _split(details, on[0], heavy)
+    light_facts, heavy_facts = split_heavy(facts, on[0], heavy)
+    _, heavy_details = split_heavy(details, on[0], heavy)
     in_place = heavy_facts.join(F.broadcast(heavy_details), on, "left")
     return light_facts.join(details, on, "left").unionByName(in_place)
 
 
+def broadcast_if_few(rows: DataFrame, most_rows: int = 10_000) -> DataFrame:
+    """``rows`` with a broadcast hint, if a count proves them to be few."""
+    return F.broadcast(rows) if rows.limit(most_rows + 1).count() <= most_rows else rows
+
+
+def roughly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of the integer ``keys``, and a few others, without any shuffle.
+
+    What is broadcast is a bitmap of at most two million words, however many the keys are.
+    Consecutive keys share a word.
+    """
+    (key,) = keys.columns
+    word, bit = f"pmod(xxhash64(shiftright({key}, 6)), {_BITMAP_WORDS})", f"int({key} & 63)"
+    bitmap = aggregate(keys, [f"{word} AS _word"], _bits=f"bit_or(shiftleft(1L, {bit}))")
+    is_set = F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1")
+    return rows.join(F.broadcast(bitmap), is_set, "semi")
+
+
+def among(rows: DataFrame, keys: DataFrame, heavy: HeavyKeys = None) -> DataFrame:
+    """Exactly the rows that match one of the distinct ``keys``. Hardly any others are shuffled."""
+    listed = lookup(roughly_among(rows, keys), derive(keys, _listed="true"), keys.columns, heavy)
+    return listed.where("_listed").select(*rows.columns)
+
+
+def not_among(rows: DataFrame, keys: DataFrame, heavy: HeavyKeys = None) -> DataFrame:
+    """The rows that match none of the distinct ``keys``: an anti join that spreads heavy keys."""
+    listed = lookup(rows, derive(keys, _listed="true"), keys.columns, heavy)
+    return listed.where("_listed IS NULL").select(*rows.columns)
+
+
 def with_group_totals(
     rows: DataFrame, by: Sequence[str], heavy: HeavyKeys = None, /, **totals: str
 ) -> DataFrame:
@@ -83,7 +136,7 @@ def with_group_totals(
         keyed = derive(materialize(rows), _group=f"struct({', '.join(by)})")
         groups = aggregate(keyed, ["_group"], **totals)
         return _salted_lookup(keyed, groups, ["_group"]).drop("_group")
-    light_rows, heavy_rows = _split(materialize(rows), by[0], heavy)
+    light_rows, heavy_rows = split_heavy(materialize(rows), by[0], heavy)
     heavy_rows = derive(heavy_rows, _group=f"struct({', '.join(by)})")
     in_place = heavy_rows.join(F.broadcast(aggregate(heavy_rows, ["_group"], **totals)), "_group")
     return derive(light_rows, **windows).unionByName(in_place.drop("_group"))
@@ -107,7 +160,7 @@ def running_totals(
         return _accumulate(rows, by, order, counts)
     if heavy is Unlisted.ALL_KEYS:
         return _accumulate_in_slices(rows, by, order, counts)
-    light_rows, heavy_rows = _split(rows, by[0], heavy)
+    light_rows, heavy_rows = split_heavy(rows, by[0], heavy)
     spread = _accumulate_in_slices(heavy_rows, by, order, counts)
     return _accumulate(light_rows, by, order, counts).unionByName(spread)
 
@@ -116,21 +169,10 @@ def _most_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_KEY, _DEFAULT_ROWS_PER_KEY))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _split(rows: DataFrame, key: str, heavy: Sequence[Scalar]) -> tuple[DataFrame, DataFrame]:
-    column = F.col(key)
-    listed = column.isin([value for value in heavy if value is not None])
-    if None in heavy:
-        return rows.where(column.isNotNull() & ~listed), rows.where(column.isNull() | listed)
-    return rows.where(column.isNull() | ~listed), rows.where(listed)
-
-
 def _salted_lookup(facts: DataFrame, details: DataFrame, on: list[str]) -> DataFrame:
     """Deal each key's facts over all tasks, and copy its details only to where facts went."""
-    salt = f"pmod(xxhash64(monotonically_increasing_id()), {_shuffle_partitions(facts)})"
+    tasks = shuffle_partitions(facts.sparkSession)
+    salt = f"pmod(xxhash64(monotonically_increasing_id()), {tasks})"
     # Even identical rows get different salts; writing them down fixes them for both readers.
     salted = materialize(derive(facts, _salt=salt))
     copies = salted.select(*on, "_salt").distinct().join(details, on)
@@ -156,7 +198,7 @@ def _accumulate_in_slices(
     """Cut the groups into ordered slices, sum within each, and add what the slices before hold."""
     # The input partition breaks ties, so that even a mass of identical rows is cut apart.
     keyed = derive(rows, _group=f"struct({', '.join(by)})", _origin="spark_partition_id()")
-    slices = _shuffle_partitions(rows)
+    slices = shuffle_partitions(rows.sparkSession)
     ranged = keyed.repartitionByRange(slices, *by, *(F.expr(sql) for sql in order), "_origin")
     # Range bounds are drawn anew by every evaluation; writing the slices down fixes them.
     sliced = materialize(derive(ranged, _slice="spark_partition_id()").drop("_origin"))

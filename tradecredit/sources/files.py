@@ -91,6 +91,18 @@ class VersionedRecord:
         self._folder.publish_text(_version_file(after + 1), json.dumps(content, indent=1))
 
 
+def bloom_filters(columns: Iterable[str]) -> dict[str, str]:
+    """Parquet options by which a look-up of one value skips the row groups that lack it.
+
+    Each filter takes the smallest of eleven sizes, from a kilobyte up, that fits its values.
+    """
+    options = {"parquet.bloom.filter.adaptive.enabled": "true"}
+    for column in columns:
+        options[f"parquet.bloom.filter.enabled#{column}"] = "true"
+        options[f"parquet.bloom.filter.candidates.number#{column}"] = "11"
+    return options
+
+
 def new_load_name() -> str:
     """A name for the folder of one write to a table, which no other write will get."""
     return f"{_LOAD_PREFIX}{uuid.uuid4().hex}"

@@ -1,5 +1,7 @@
 """The declared columns of the raw tables. Any column may be null and any row may repeat."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 Columns = dict[str, str]
@@ -92,6 +94,16 @@ RAW_TABLES: dict[str, Columns] = {
         "domestic_limit": "double",
         "domestic_limit_local": "double",
     },
+    "limit_overrides": {
+        "override_id": "bigint",
+        "customer_id": "bigint",
+        "first_month": "date",
+        "last_month": "date",
+        "limit_usd": "decimal(18,2)",
+        "approver": "string",
+        "approved_at": "timestamp",
+        "reason": "string",
+    },
     "fx_quotes": {
         "from_currency": "string",
         "to_currency": "string",
@@ -107,6 +119,9 @@ RAW_TABLES: dict[str, Columns] = {
     },
 }
 
+# The tables that the ledger joins on ``order_id``.
+ORDER_TABLES = ("sales_orders", "installments", "order_due_dates")
+
 # The columns that ought to identify a row of each table that grows with the business.
 EXPECTED_KEYS = {
     "sales_orders": ("order_id",),
@@ -126,9 +141,9 @@ class MissingColumnsError(ValueError):
     """A table lacks columns that the jobs rely on."""
 
 
-def require_columns(rows: DataFrame, columns: Columns, table: str) -> None:
+def require_columns(rows: DataFrame, columns: Iterable[str], table: str) -> None:
     present = {name.lower() for name in rows.columns}
-    missing = [name for name in columns if name not in present]
+    missing = [name for name in columns if name.lower() not in present]
     if missing:
         raise MissingColumnsError(f"{table} lacks the columns: {', '.join(missing)}")
 
