@@ -1,3 +1,6 @@
+import random
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -152,3 +155,20 @@ def test_a_rate_that_cannot_be_held_stops_only_a_run_that_needs_it(spark):
     assert values(converted.where("id = 1"), "amount_usd") == [1]
     with pytest.raises(SparkRuntimeException, match="cannot be held exactly"):
         converted.collect()
+
+
+def test_long_overlapping_quotes_leave_each_day_few_contenders(spark):
+    draw, origin = random.Random(3), day("1969-01-01")
+    spans = [(first, draw.choice([999, draw.randint(first, 999)])) for first in range(0, 1000, 2)]
+    ranks = draw.sample(range(len(spans)), len(spans))
+    rows = [
+        ("EUR", origin + timedelta(first), origin + timedelta(last), rank)
+        for (first, last), rank in zip(spans, ranks)
+    ]
+    columns = "currency string, first_day date, last_day date, quote int"
+    found = values(fx.contenders_per_day(table(spark, columns, rows)), "rate_date", "quote")
+    assert len(found) <= 1000 * 10
+    assert dict(found) == {
+        origin + timedelta(n): max(rank for (a, b), rank in zip(spans, ranks) if a <= n <= b)
+        for n in range(1000)
+    }

@@ -53,19 +53,18 @@ def daily_rates(quotes: DataFrame, policy: Policy) -> DataFrame:
         first_day="min(valid_from)",
         currencies="collect_set(currency)",
     )
-    calendar = (
-        series.where(f"first_day <= {as_of}")
-        .selectExpr("explode(currencies) AS currency", "first_day")
-        .selectExpr("currency", f"explode(sequence(first_day, {as_of})) AS rate_date")
+    calendar = series.where(f"first_day <= {as_of}").selectExpr(
+        "explode(currencies) AS currency", "first_day", f"{as_of} AS last_day"
     )
-    quoted_days = quotes.where(f"problem IS NULL AND valid_from <= {as_of}").selectExpr(
+    spans = quotes.where(f"problem IS NULL AND valid_from <= {as_of}").selectExpr(
         "currency",
-        f"explode(sequence(valid_from, least(valid_to, {as_of}))) AS rate_date",
+        "valid_from AS first_day",
+        f"least(valid_to, {as_of}) AS last_day",
         "struct(valid_from, rate) AS quote",
     )
     # Quotes do not grow with the business, and one shuffle by currency serves all that follows.
-    series_days = union_all([calendar, quoted_days]).repartition("currency")
-    days = aggregate(series_days, ["currency", "rate_date"], quoted="max(quote).rate")
+    contenders = contenders_per_day(union_all([calendar, spans]).repartition("currency"))
+    days = aggregate(contenders, ["currency", "rate_date"], quoted="max(quote).rate")
     frame = "PARTITION BY currency ORDER BY rate_date ROWS BETWEEN UNBOUNDED PRECEDING AND"
     rate_before = f"last(quoted) IGNORE NULLS OVER ({frame} CURRENT ROW)"
     first_rate = f"first(quoted) IGNORE NULLS OVER ({frame} UNBOUNDED FOLLOWING)"
@@ -77,6 +76,26 @@ def daily_rates(quotes: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
+def contenders_per_day(spans: DataFrame) -> DataFrame:
+    """For each currency and ``rate_date``, a few quotes among which is the greatest in force.
+
+    A row of ``spans`` holds a ``quote`` from ``first_day`` through ``last_day``. Listing every
+    span's days would take quadratic work for open-ended daily quotes. Instead a span is covered by
+    its first and last aligned block of 1, 2, 4 and so on days, as in a segment tree. Blocks of one
+    size are disjoint and each keeps only its greatest quote, so a day gets one row per size.
+    """
+    numbered = derive(spans, _start="unix_date(first_day)", _end="unix_date(last_day) + 1")
+    sized = derive(numbered, _bits="explode(sequence(0, int(log2(_end - _start + 0.5))))")
+    ends = derive(sized, _first="-shiftright(-_start, _bits)", _last="shiftright(_end, _bits) - 1")
+    covering = "explode(array_distinct(array(_first, _last)))"
+    blocks = derive(ends.where("_first <= _last"), _block=covering)
+    best = aggregate(blocks, ["currency", "_bits", "_block"], quote="max(quote)")
+    days = "explode(sequence(shiftleft(_block, _bits), shiftleft(_block + 1, _bits) - 1))"
+    return derive(best, _day=days).selectExpr(
+        "currency", "date_from_unix_date(_day) AS rate_date", "quote"
+    )
+
+
 def latest_rate(quotes: DataFrame, currency: str, policy: Policy) -> DataFrame:
     """Exactly one row: the daily ``rate`` of ``currency`` on the as-of date, null without one."""
     as_of = literal(policy.as_of)
@@ -114,17 +133,20 @@ def convert_at_quote(rows: DataFrame, quotes: DataFrame, day: str, policy: Polic
     later days share the as-of date's entry, which lists the quotes that reach beyond it.
     """
     as_of = literal(policy.as_of)
-    usable = quotes.where("problem IS NULL").repartition("currency")
-    quoted_days = _with_fraction(usable).selectExpr(
-        "currency",
-        f"explode(sequence(least(valid_from, {as_of}), least(valid_to, {as_of}))) AS rate_date",
-        "struct(valid_from, fraction, valid_to) AS quote",
+    usable = derive(
+        _with_fraction(quotes.where("problem IS NULL").repartition("currency")),
+        first_day="valid_from",
+        last_day=f"least(valid_to, {as_of})",
+        quote="struct(valid_from, fraction, valid_to)",
+    )
+    beyond = usable.where(f"valid_to > {as_of}").selectExpr(
+        "currency", f"{as_of} AS rate_date", "quote AS later"
     )
     by_day = aggregate(
-        quoted_days,
+        union_all([contenders_per_day(usable.where(f"valid_from <= {as_of}")), beyond]),
         ["currency", "rate_date"],
-        fraction="max(IF(quote.valid_from <= rate_date, quote, NULL)).fraction",
-        ahead=f"collect_set(quote) FILTER (WHERE rate_date = {as_of} AND quote.valid_to > {as_of})",
+        fraction="max(quote).fraction",
+        ahead="collect_set(later)",
     )
     until_as_of = f"IF({day} > {as_of}, {as_of}, {day})"
     ahead = "flatten(collect_list(ahead))"
