@@ -112,6 +112,17 @@ def test_optimal_bins_equal_the_best_of_all_and_apply_to_other_rows(spark, wavy)
     assert values(binning.assign_bins(unseen, fitted), "position") == [-1, 1, len(edges) - 1]
 
 
+def test_many_candidates_and_bins_are_searched_without_listing_all_paths(spark):
+    # Eight steps of a rising bad rate, whose edges are among fifty candidates.
+    sizes = [120, 240, 160, 400, 280, 200, 360, 240]
+    steps = np.repeat(range(8), sizes)
+    pairs = [(n, int(n % 20 < 2 * step + 2)) for n, step in enumerate(steps.tolist())]
+    wide = BinningConstraints(max_bins=8, candidate_bins=50)
+    study = BivariateStudy(sample_of(spark, pairs), ["x"], method="optimal", constraints=wide)
+    (edges,) = values(study.fitted.table, "edges")
+    assert np.ceil(edges[1:-1]).tolist() == np.cumsum(sizes)[:-1].tolist()
+
+
 def test_optimal_bins_obey_the_trend_or_stay_one_bin(spark, wavy):
     sample = derive(sample_of(spark, zip(*wavy, strict=True)), constant="1")
     rising = BinningConstraints(trend="ascending")

@@ -1,8 +1,8 @@
 """Supervised binning: the few cuts of a variable that best separate bad rows from good ones.
 
-The data is reduced to class counts at a fixed number of candidate cuts. The search then tries every
-valid way to choose among those cuts, so its result is the best there is and its cost does not grow
-with the data.
+The data is reduced to class counts at a fixed number of candidate cuts. Dynamic programming then
+adds a bin at a time, keeping only the best path into each state, so its result is the best there
+is. Its cost grows with the cube of the candidates and the number of bins, and not with the data.
 """
 
 from dataclasses import dataclass
@@ -57,7 +57,7 @@ def optimal_bins(values: DataFrame, label: str, constraints: BinningConstraints)
         course="''",
     )
     for _ in range(constraints.max_bins):
-        paths = _add_bin(paths, constraints)
+        paths = _best_per_state(_add_bin(paths, constraints))
     enough_bins = f"size(stops) > {constraints.min_bins}"
     complete = paths.where(
         f"array_max(stops) = {constraints.candidate_bins} AND ({enough_bins} OR size(stops) = 2)"
@@ -95,6 +95,13 @@ def _candidate_cuts(values: DataFrame, label: str, constraints: BinningConstrain
     )
 
 
+def _best_per_state(paths: DataFrame) -> DataFrame:
+    """Paths go on alike if they agree in their end, bins, course so far and last bad rate."""
+    state = "variable, cuts, array_max(stops), size(stops), course, bad_rate"
+    place = f"row_number() OVER (PARTITION BY {state} ORDER BY iv DESC, stops)"
+    return derive(paths, place=place).where("place = 1").drop("place")
+
+
 def _add_bin(paths: DataFrame, constraints: BinningConstraints) -> DataFrame:
     """Extend each unfinished path by every valid next bin; finished paths pass unchanged."""
     end = constraints.candidate_bins
