@@ -70,6 +70,7 @@ class LedgerRules:
     performance_risk_texts: tuple[str, ...] = ("MODERATE UNSECURED", "CASH NO RISK")
     dormant_statuses: tuple[str, ...] = ("CANCELLED", "WAITING")
     grace_days: int = 7
+    arrears_days: tuple[int, ...] = (30, 60, 90)  # the last day of each state of arrears
     prepayment_days: int = 180  # paid this early, an installment never was on credit
     ownership_link_type: int = 4
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradecredit.jobs.chains import replay_then_catch_up
 from tradecredit.jobs.features import store_features
 from tradecredit.jobs.labels import store_labels
-from tradecredit.operators import labels, profiling, quality
+from tradecredit.operators import labels, profiling, quality, rolls
 from tradecredit.plans.book import CreditBook
 from tradecredit.policy import Policy
 from tradecredit.queries import DEFAULT_POLICY, EARLIER_RUN
@@ -23,6 +23,14 @@ def realized_overdue(
     return totals.selectExpr("customer_id", "order_month", "invoices", "billed", "overdue")
 
 
+def receivables_roll_job(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Per month and risk band, how much is newly billed, gets paid or rolls into later arrears."""
+    book = CreditBook.open(spark, folder, policy)
+    return rolls.roll_rates(rolls.customer_moves(book.ledger, policy), book.scores)
+
+
 def default_labels_job(
     spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
