@@ -2,7 +2,7 @@
 
 from tradecredit.plans.book import CreditBook
 from tradecredit.policy import Policy
-from tradecredit.sources.extract import Extract
+from tradecredit.sources.extract import CatalogSource, Extract
 from tradecredit.sources.warehouse import Warehouse
 
-__all__ = ["CreditBook", "Extract", "Policy", "Warehouse"]
+__all__ = ["CatalogSource", "CreditBook", "Extract", "Policy", "Warehouse"]

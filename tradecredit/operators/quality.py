@@ -1,12 +1,13 @@
 """Checks of the raw extract and of the stored tables. They report findings and change nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StructField
 
 from tradecredit.functions.numeric import exact_mean, exact_sum, percent
-from tradecredit.functions.sql import aggregate, all_of, derive, literal
+from tradecredit.functions.sql import aggregate, all_of, array_of, derive, literal
 from tradecredit.operators.band_monitoring import BAND_NUMBERS
 from tradecredit.operators.impact import IS_CAPPED
 from tradecredit.operators.markets import IS_OVERLAID
@@ -30,6 +31,24 @@ def key_health(rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def control_figures(rows: DataFrame, name: str, read_from: Mapping[str, str]) -> DataFrame:
+    """One row per column, from one pass: its nulls, the range of numbers and dates, and totals."""
+
+    def figures(field: StructField) -> str:
+        column, kind = field.name, field.dataType
+        ranged = column if isinstance(kind, IntegralType | DecimalType | DateType) else "int(NULL)"
+        total = f"sum({column})" if isinstance(kind, DecimalType) else "NULL"
+        return f"""struct(
+            {literal(column)} AS column_name, {literal(read_from[column])} AS source_column,
+            {literal(kind.simpleString())} AS data_type,
+            count(*) AS n_rows, count(*) - count({column}) AS null_rows,
+            string(min({ranged})) AS min_value, string(max({ranged})) AS max_value,
+            CAST({total} AS DECIMAL(38, 2)) AS amount_total)"""
+
+    counted = aggregate(rows, [], figures=array_of(map(figures, rows.schema)))
+    return counted.selectExpr(f"{literal(name)} AS table_name", "inline(figures)")
+
+
 def table_health(rows: DataFrame, name: str, keys: Sequence[str], month: str) -> DataFrame:
     """One row on a stored table: its size, its months and customers, and its repeated keys."""
     per_key = aggregate(rows, keys, n="count(*)", earliest=f"min({month})", latest=f"max({month})")

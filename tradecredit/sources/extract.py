@@ -5,71 +5,137 @@ from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime, time
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from tradecredit.functions.sql import ddl, literal
+from tradecredit.functions.sql import ddl, identifier, literal
+from tradecredit.operators.skew import broadcast_if_few
 from tradecredit.runtime import concurrently
-from tradecredit.sources.schemas import RAW_TABLES, conform, require_columns
+from tradecredit.sources.buckets import BucketedTable
+from tradecredit.sources.files import Folder
+from tradecredit.sources.schemas import ORDER_TABLES, RAW_TABLES, conform, require_columns
+
+
+class MissingSourceError(LookupError):
+    """A raw table is not where it was said to be, or nothing says where it is."""
+
+
+@dataclass(frozen=True)
+class CatalogSource:
+    """A raw table that another system keeps in Spark's catalog under ``name``.
+
+    ``columns`` maps declared names to that table's own, where the two differ. Its types may differ
+    too, as long as its values can be cast.
+    """
+
+    name: str
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+    def own_names(self, table: str) -> dict[str, str]:
+        """What each declared column of ``table`` is called in the source."""
+        if undeclared := sorted(set(self.columns) - set(RAW_TABLES[table])):
+            raise ValueError(f"{table} declares no column {', '.join(undeclared)}")
+        return {name: self.columns.get(name, name) for name in RAW_TABLES[table]}
 
 
 @dataclass(frozen=True)
 class Extract:
     """A folder with one Parquet file or folder ``<table>.parquet`` per raw table.
 
-    ``supplied`` replaces tables by DataFrames from anywhere else, such as a catalog or a database.
+    ``sources`` takes tables from the catalog instead, for batch jobs and streams alike; if it names
+    all that a job reads, no folder is needed. ``supplied`` replaces tables by DataFrames from
+    anywhere else, such as a database.
     """
 
     spark: SparkSession
-    folder: str
+    folder: str | None = None
     supplied: Mapping[str, DataFrame] = field(default_factory=dict)
     loaded_before: date | None = None
     files_per_batch: int = 1000
+    sources: Mapping[str, CatalogSource] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := sorted({*self.supplied, *self.sources} - set(RAW_TABLES)):
+            raise ValueError(f"there is no raw table {', '.join(unknown)}")
 
     def __getitem__(self, table: str) -> DataFrame:
         """The table with its declared columns and types."""
-        columns = RAW_TABLES[table]
         if table in self.supplied:
-            rows = conform(self.supplied[table], columns, table)
-        else:
-            rows = self.spark.read.schema(ddl(columns)).parquet(self._path(table))
-        return self._visible(rows, table)
+            return self._visible(conform(self.supplied[table], RAW_TABLES[table], table), table)
+        return self._read(self.spark.read, table, f"{table}.parquet")
+
+    def __contains__(self, table: str) -> bool:
+        in_folder = self.folder and Folder(self.spark, self.folder).has(f"{table}.parquet")
+        return table in self.supplied or table in self.sources or bool(in_folder)
 
     def stream(self, table: str) -> DataFrame:
         """The table as a stream of its files, present and still to come."""
-        reader = self.spark.readStream.schema(ddl(RAW_TABLES[table]))
-        reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if table in self.supplied:
+            raise ValueError(f"{table} is a DataFrame, which no stream can follow; name a source")
+        reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
         # By default Spark skips a file that is a week older than the newest one it has seen.
         reader = reader.option("maxFileAge", "36500d")
         # A stream takes a plain path only for a folder; as a pattern it also matches a single file.
-        return self._visible(reader.parquet(f"{self.folder}/{{{table}.parquet}}"), table)
+        return self._read(reader, table, f"{{{table}.parquet}}")
 
     def with_table(
         self, table: str, rows: DataFrame, renames: Mapping[str, str] | None = None
     ) -> "Extract":
         """Take one table from ``rows``; ``renames`` maps its column names to the declared ones."""
-        renamed = rows.withColumnsRenamed(dict(renames or {}))
-        return replace(self, supplied={**self.supplied, table: renamed})
+        return self.with_tables({table: rows.withColumnsRenamed(dict(renames or {}))})
+
+    def with_tables(self, tables: Mapping[str, DataFrame]) -> "Extract":
+        return replace(self, supplied={**self.supplied, **tables})
+
+    def order_parts(self) -> list["Extract"]:
+        """Of a staged extract: its bucketed orders and any heavy ones, as extracts of their own."""
+        if not self.folder or {*self.supplied, *self.sources} & set(ORDER_TABLES):
+            return []
+        staged = []
+        for table in ORDER_TABLES:
+            staged.append(BucketedTable(self.spark, self._path(f"{table}.parquet")))
+            if not staged[-1].exists():
+                return []
+        # A shuffle by payment method would undo the buckets.
+        shared = self.with_tables({"payment_methods": broadcast_if_few(self["payment_methods"])})
+        parts = zip(*(table.parts for table in staged), strict=True)
+        return [shared.with_tables(dict(zip(ORDER_TABLES, part, strict=True))) for part in parts]
 
     def other_delivery(self, table: str, name: str) -> DataFrame:
         """Another delivery of a table, kept in the same folder as ``<name>.parquet``."""
-        return self.spark.read.schema(ddl(RAW_TABLES[table])).parquet(self._path(name))
+        return self.spark.read.schema(ddl(RAW_TABLES[table])).parquet(self._path(f"{name}.parquet"))
 
     def as_known_on(self, day: date) -> "Extract":
         """The extract without the rows that arrived on or after ``day`` (UTC), to replay a run."""
         return replace(self, loaded_before=day)
 
     def require(self, tables: Iterable[str]) -> None:
-        """Refuse files that lack a declared column, which a scan would silently read as nulls."""
+        """Refuse tables that are absent or lack a column, which a scan would read as nulls."""
         concurrently(self.spark, *(partial(self._require, table) for table in tables))
 
     def _require(self, table: str) -> None:
-        rows = self.supplied.get(table)
-        if rows is None:
-            rows = self.spark.read.parquet(self._path(table))
+        if table in self.supplied or table in self.sources:
+            rows = self[table]
+        else:
+            rows = self.spark.read.parquet(self._path(f"{table}.parquet"))
         require_columns(rows, RAW_TABLES[table], table)
 
-    def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+    def _read(self, reader: DataFrameReader | DataStreamReader, table: str, file: str) -> DataFrame:
+        columns, source = RAW_TABLES[table], self.sources.get(table)
+        if not source:
+            rows = reader.schema(ddl(columns)).parquet(self._path(file))
+            return self._visible(rows.selectExpr(*columns), table)
+        if not self.spark.catalog.tableExists(source.name):
+            raise MissingSourceError(f"{source.name}, the source of {table}, is not in the catalog")
+        rows, own = reader.table(source.name), source.own_names(table)
+        require_columns(rows, own.values(), source.name)
+        renamed = rows.selectExpr(*(f"{identifier(own[name])} AS {name}" for name in columns))
+        return self._visible(conform(renamed, columns, table), table)
+
+    def _path(self, file: str) -> str:
+        if not self.folder:
+            raise MissingSourceError(f"no source is named, and no folder that could hold {file}")
+        return f"{self.folder}/{file}"
 
     def _visible(self, rows: DataFrame, table: str) -> DataFrame:
         if self.loaded_before is None or "loaded_at" not in RAW_TABLES[table]:
