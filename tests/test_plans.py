@@ -3,9 +3,9 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrameWriter
 
-from tests.support import POLICY
+from tests.support import POLICY, plan_of, shuffle_keys
 from tradecredit import CreditBook
 from tradecredit.jobs.features import store_features
 from tradecredit.jobs.labels import store_labels
@@ -20,15 +20,6 @@ def book(spark, data_folder) -> CreditBook:
     return CreditBook.open(spark, str(data_folder / "sf0.001"), POLICY)
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-def shuffle_keys(rows: DataFrame) -> list[str]:
-    exchanges = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(rows))
-    return [re.sub(r"#\d+L?", "", keys) for keys in exchanges]
-
-
 def test_decisions_move_once_by_customer_and_once_by_group(book, configure):
     configure(BROADCAST_UP_TO, -1)
     keys = shuffle_keys(book.final_decisions)
@@ -59,15 +50,21 @@ def test_a_refresh_is_one_join(spark):
 
 
 def test_a_run_joins_installments_to_orders_once(book, warehouse, monkeypatch):
-    plans, write_parquet = [], DataFrameWriter.parquet
+    plans = []
+
+    def noting(write):
+        def noting_write(writer: DataFrameWriter, *arguments, **options) -> None:
+            plans.append(plan_of(writer._df))
+            write(writer, *arguments, **options)
 
-    def noting_write(writer: DataFrameWriter, path: str) -> None:
-        plans.append(plan_of(writer._df))
-        write_parquet(writer, path)
+        return noting_write
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    for method in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, method, noting(getattr(DataFrameWriter, method)))
     store_features(book, warehouse)
     store_labels(book, warehouse)
     scans = re.findall(r"FileScan parquet \[(.*?)\]", "".join(plans))
     assert sum("financial_position" in columns for columns in scans) == 1
-    assert sum("confirmed_date" in columns for columns in scans) == 1
+    # Orders are read for the join, and once more for the marks by which the next run finds changes.
+    assert sum("confirmed_date" in columns for columns in scans) == 2
+    assert sum("financial_position" in plan and "confirmed_date" in plan for plan in plans) == 1

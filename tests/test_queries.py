@@ -1,7 +1,7 @@
 """Every query on a sample extract: its result against plain SQL or brute force, and its plans."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from pathlib import Path
@@ -30,6 +30,7 @@ DEFINED = [name for name in QUERIES if has_definition(name)]
 # Together these take every path that spreads a heavy key.
 SKEW_SENSITIVE = [
     "installment_ledger",
+    "ledger_incremental_load",
     "receivables_with_claims",
     "ledger_exclusions",
     "customer_master",
@@ -63,11 +64,13 @@ class Runs:
 def run_queries(spark: SparkSession, folder: str, names: Iterable[str]) -> Runs:
     # An equal policy but another object, so that a query shows if it falls back on its default.
     runs, book = Runs(), CreditBook(Extract(spark, folder), replace(DEFAULT_POLICY))
-    write_parquet = DataFrameWriter.parquet
 
-    def noting_write(writer: DataFrameWriter, path: str) -> None:
-        runs.note_plan(writer._df)
-        write_parquet(writer, path)
+    def noting(write: Callable[..., None]) -> Callable[..., None]:
+        def noting_write(writer: DataFrameWriter, *arguments: str, **options: str) -> None:
+            runs.note_plan(writer._df)
+            write(writer, *arguments, **options)
+
+        return noting_write
 
     def open_shared(session: SparkSession, path: str, policy: Policy) -> CreditBook:
         assert (session, path) == (spark, folder) and policy is book.policy
@@ -80,7 +83,8 @@ def run_queries(spark: SparkSession, folder: str, names: Iterable[str]) -> Runs:
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(CreditBook, "open", open_shared)
-        patch.setattr(DataFrameWriter, "parquet", noting_write)
+        for method in ("parquet", "saveAsTable"):
+            patch.setattr(DataFrameWriter, method, noting(getattr(DataFrameWriter, method)))
         runs.results.update((name, pool.submit(run, name)) for name in names)
     return runs
 
@@ -128,7 +132,7 @@ def write_skewed_extract(source: Path, target: Path) -> None:
     random = np.random.default_rng(7)
     for name in RAW_TABLES:
         rows = pq.read_table(source / f"{name}.parquet")
-        if name not in ("payment_methods", "cross_market"):
+        if name not in ("payment_methods", "cross_market", "limit_overrides"):
             columns = dict(zip(rows.column_names, rows.columns, strict=True))
             for column in crowded.get(name, []):
                 counts = pc.value_counts(columns[column].drop_null()).to_pylist()
@@ -218,6 +222,14 @@ def test_the_dictionary_describes_the_rows_of_each_tables_query(sample):
             assert (entry.n_rows, entry.null_rows) == (len(column), column.null_count)
 
 
+def test_published_names_point_at_files_that_outlast_the_session(spark, sample):
+    sample.results["catalog_publish_job"].result()
+    lasting = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    for name in ("panel", "portfolio"):
+        files = spark.table(f"tradecredit_trial.{name}").inputFiles()
+        assert files and all(lasting in file for file in files)
+
+
 def test_sketched_medians_keep_their_rank_error(sample, sample_folder):
     buckets = run_definition("severity_buckets", sample_folder).to_pandas()
     exact = buckets.groupby(["vintage", "bucket"])["overdue_pct"].agg(sorted)

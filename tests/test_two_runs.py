@@ -113,9 +113,15 @@ def test_the_panel_keeps_refreshes_and_inserts(book, runs):
     assert found["3 2025-12"][:2] == ("inserted", 120)
 
 
+def test_a_further_run_joins_only_the_late_orders(runs):
+    first, second = runs[0].ledger.latest().loads
+    assert first.entries.light.count() == 12
+    assert values(second.entries.light, "order_id") == sorted([1005, 1006, 1007] * 2)
+
+
 def test_a_further_run_folds_only_invoices_that_bear_on_it(book, runs):
     since = day("2024-06-01")
-    active = ledger.invoices_active_since(book.ledger_pass.screened, since)
+    active = ledger.invoices_active_since(runs[0].ledger.latest().entries, since)
     assert values(active, "order_id") == sorted([1, 1003, 1004, 1006, 1007] * 2)
     stored = runs[0][tables.FEATURES].read().where("customer_id = 3 AND vintage = '2026-04-01'")
     # The old order's 180 days, and two invoices that were due at once.

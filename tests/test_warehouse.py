@@ -9,7 +9,7 @@ from tradecredit.operators.merges import merge_update
 from tradecredit.sources.files import Folder, VersionedRecord
 from tradecredit.sources.schemas import MissingColumnsError
 from tradecredit.sources.tables import TableSpec
-from tradecredit.sources.warehouse import BadKeysError, merge_action
+from tradecredit.sources.warehouse import BadKeysError, StoredTable, merge_action
 
 NOTES = TableSpec(
     "notes",
@@ -21,6 +21,7 @@ NOTES = TableSpec(
 PER_CUSTOMER = replace(
     NOTES, columns={**NOTES.columns, "customer_id": "bigint"}, keys=(*NOTES.keys, "customer_id")
 )
+SPLIT = replace(NOTES, nullable_keys=(), moving=("moving",))
 FIRST_RUN, SECOND_RUN = day("2025-03-20"), day("2025-04-20")
 STORED = [(1, "a", 1, 1), (2, "a", 1, 1), (2, None, 1, 1)]
 CHANGES = [(2, None, 2, None), (3, "b", 2, 2)]
@@ -152,6 +153,32 @@ def test_a_revision_keeps_the_first_run_and_needs_all_columns(warehouse, stored)
         wider.revise(lambda rows: rows, SECOND_RUN)
 
 
+def test_a_split_table_takes_over_and_rewrites_no_frozen_column(spark, warehouse, monkeypatch):
+    warehouse[NOTES].insert(notes(spark, STORED[:2]), FIRST_RUN)
+    split, changes = warehouse[SPLIT], notes(spark, [(2, "a", 2, None), (3, "b", 2, 2)])
+    split.create()
+    frozen_files, publish = set(split.frozen.read().inputFiles()), StoredTable._publish
+
+    def stop_between_the_halves(half, loads, after):
+        if half is split.moving:
+            raise OSError("stopped")
+        publish(half, loads, after)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(StoredTable, "_publish", stop_between_the_halves)
+        split.merge(changes, SECOND_RUN)
+    assert contents(split.read()) == STORED[:2]
+    with pytest.raises(BadKeysError):
+        split.merge(changes.union(changes), SECOND_RUN)
+
+    split.merge(changes, SECOND_RUN)
+    assert contents(split.read()) == [STORED[0], (2, "a", 1, None), (3, "b", 2, 2)]
+    actions = values(split.read(audited=True), "month", merge_action(SECOND_RUN))
+    assert [action for _, action in actions] == ["kept", "refreshed", "inserted"]
+    added = set(split.frozen.read().inputFiles()) - frozen_files
+    assert values(spark.read.parquet(*added), "name") == ["b"]
+
+
 def test_of_two_writers_the_second_fails(spark, tmp_path):
     record = VersionedRecord(spark, str(tmp_path))
     record.publish({"writer": 1}, after=0)

@@ -34,12 +34,7 @@ def replay_then_catch_up(
     todays_jobs: Sequence[Job] | None = None,
 ) -> None:
     """Run the jobs on the book of an ``earlier`` day, and then those or others on today's."""
-
-    def replay() -> None:
-        for job in jobs:
-            job(earlier, warehouse)
-
-    # Today's pass over the ledger does not depend on what the earlier run stores.
-    concurrently(book.spark, replay, lambda: book.ledger_pass.identities)
+    for job in jobs:
+        job(earlier, warehouse)
     for job in jobs if todays_jobs is None else todays_jobs:
         job(book, warehouse)

@@ -1,13 +1,15 @@
 """The monthly close: every job of the credit cycle, in order."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from tradecredit.jobs import categories, decisions, features, labels, monitoring
+from tradecredit.jobs import categories, decisions, features, labels, ledger, monitoring
 from tradecredit.jobs.reporting import Reports, check_inputs, health
 from tradecredit.plans.book import CreditBook
 from tradecredit.policy import Policy
+from tradecredit.sources.extract import CatalogSource, Extract
 from tradecredit.sources.tables import ALL_TABLES
 from tradecredit.sources.warehouse import Warehouse
 
@@ -25,21 +27,29 @@ INPUTS = tuple(
 
 
 def run_close(
-    spark: SparkSession, input_folder: str, output_folder: str, policy: Policy
+    spark: SparkSession,
+    input_folder: str | None,
+    output_folder: str,
+    policy: Policy,
+    sources: Mapping[str, CatalogSource] | None = None,
 ) -> Reports:
-    """Close the month of the policy's as-of date, and monitor against the policy's cut-off."""
-    book = CreditBook.open(spark, input_folder, policy)
+    """Close the month of the policy's as-of date, and monitor against the policy's cut-off.
+
+    Raw tables come from the catalog ``sources`` that are named, and otherwise from the folder.
+    """
+    book = CreditBook(Extract(spark, input_folder, sources=sources or {}), policy)
     return monthly_close(book, Warehouse(spark, output_folder))
 
 
 def monthly_close(book: CreditBook, warehouse: Warehouse) -> Reports:
-    """Bring all eleven tables up to the book's as-of date.
+    """Bring the ledger and all eleven tables up to the book's as-of date.
 
     The close keeps no progress file. Each stage finds what is left to do from the tables, and each
     of its writes shows whole or not at all, so after a stop the close is simply run again.
     """
     book.extract.require(INPUTS)
     stages = {
+        "ledger": lambda: ledger.store_ledger(book, warehouse),
         "features": lambda: features.store_features(book, warehouse),
         "categories": lambda: categories.catch_up_categories(book, warehouse),
         "decisions": lambda: decisions.store_decisions(book, warehouse),

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from tradecredit.functions.months import month_range, month_start
 from tradecredit.jobs.reporting import Reports, health
-from tradecredit.operators import aging, quality, scoring, severity
+from tradecredit.operators import aging, ledger, quality, scoring, severity
 from tradecredit.plans.book import CreditBook
+from tradecredit.plans.ledger_pass import LedgerPass
 from tradecredit.runtime import concurrently, materialize
 from tradecredit.sources.tables import FEATURES, PORTFOLIO
 from tradecredit.sources.warehouse import Warehouse
@@ -42,27 +43,32 @@ def store_features(book: CreditBook, warehouse: Warehouse) -> Reports:
         log.info("features: no vintage is pending")
     else:
         _store_vintages(book, warehouse, since)
+
+    def pending_vintages() -> DataFrame:
+        stored = ledger.kept_entries(warehouse.ledger.latest().entries)
+        return aging.pending_vintages(stored, since, book.policy)
+
     return Reports(
-        pending_vintages=lambda: aging.pending_vintages(book.ledger, since, book.policy),
+        pending_vintages=pending_vintages,
         health=health(warehouse, FEATURES, PORTFOLIO),
         zero_exposures=lambda: quality.zero_exposures(features.read()).orderBy("vintage"),
     )
 
 
 def _store_vintages(book: CreditBook, warehouse: Warehouse, since: date | None) -> None:
-    policy = book.policy
+    policy, loaded = book.policy, LedgerPass.of(book, warehouse.ledger)
     vintages = month_range(since, policy.last_vintage) if since else None
 
     def store_benchmark() -> DataFrame:
         first_month = severity.first_month_seen(since, policy) if since else date.min
-        activity = book.ledger_pass.activity_since(first_month)
+        activity = loaded.activity_since(first_month)
         history = severity.customer_history(activity, policy, since)
         history = materialize(history.select(*severity.FEATURE_COLUMNS))
         benchmark = severity.portfolio_benchmark(history, policy)
         warehouse[PORTFOLIO].upsert(benchmark, policy.as_of, vintages)
         return history
 
-    history, names = concurrently(book.spark, store_benchmark, lambda: book.ledger_pass.identities)
+    history, names = concurrently(book.spark, store_benchmark, lambda: loaded.identities)
     benchmarked = scoring.with_benchmark(history, warehouse[PORTFOLIO].read())
     scored = scoring.with_own_score(benchmarked, policy)
     rows = scoring.with_limit_inputs(scored, book.owners, book.quotes, policy)

@@ -4,15 +4,17 @@ from datetime import date
 
 from tradecredit.functions.months import month_start
 from tradecredit.functions.sql import literal
+from tradecredit.jobs import ledger
 from tradecredit.jobs.reporting import Reports, check_upstream, health
 from tradecredit.operators.labels import default_labels
 from tradecredit.operators.quality import label_coverage
 from tradecredit.plans.book import CreditBook
+from tradecredit.plans.ledger_pass import LedgerPass
 from tradecredit.policy import Policy
 from tradecredit.sources.tables import DEFAULT_LABELS, FEATURES
 from tradecredit.sources.warehouse import Warehouse
 
-INPUTS = ("sales_orders", "installments", "order_due_dates", "payment_methods", "fx_quotes")
+INPUTS = ledger.INPUTS
 
 
 def first_vintage_to_label(warehouse: Warehouse, policy: Policy) -> date:
@@ -34,7 +36,7 @@ def store_labels(book: CreditBook, warehouse: Warehouse) -> Reports:
     if months:
         features = warehouse[FEATURES].read().where(f"vintage >= {literal(since)}")
         scored = features.select("customer_id", "vintage", "customer_name", "country")
-        outcomes = book.ledger_pass.activity_since(months[0])
+        outcomes = LedgerPass.of(book, warehouse.ledger).activity_since(months[0])
         labels.upsert(default_labels(scored, outcomes, book.policy), book.policy.as_of, months)
     return Reports(
         upstream=upstream,

@@ -4,16 +4,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tradecredit.functions.sql import derive, literal
+from tradecredit.functions.months import month_start
+from tradecredit.functions.sql import derive, literal, one_of
 from tradecredit.jobs.reporting import Reports, check_upstream, health
 from tradecredit.operators import reports
+from tradecredit.operators.changes import changed_months
+from tradecredit.operators.labels import LABEL_COLUMNS
 from tradecredit.operators.legacy import legacy_views
-from tradecredit.operators.panel import REFRESHED_COLUMNS, monitoring_panel
+from tradecredit.operators.panel import (
+    REVISABLE_DECISION,
+    frozen_half,
+    monitored_columns,
+    moving_half,
+)
 from tradecredit.plans.monitor import EmptyBaselineError, ModelMonitor
 from tradecredit.policy import Policy
-from tradecredit.runtime import concurrently
+from tradecredit.runtime import concurrently, materialize
 from tradecredit.sources import tables
-from tradecredit.sources.warehouse import Months, Warehouse
+from tradecredit.sources.warehouse import Warehouse
 
 # The tag by which dashboards tell the rows of each monitoring table apart.
 _METRIC_KEYS = {
@@ -25,27 +33,43 @@ _METRIC_KEYS = {
 
 
 def store_panel(warehouse: Warehouse, policy: Policy) -> Reports:
-    """Merge the stored decisions, features, benchmark and labels into the panel."""
+    """Merge the stored decisions, features, benchmark and labels into the panel.
+
+    Features are read, and frozen columns written, only for months with new rows. Moving columns are
+    written only for months in which a decision or a label differs from the panel's.
+    """
     sources = (tables.DECISIONS, tables.FEATURES, tables.PORTFOLIO, tables.DEFAULT_LABELS)
     upstream = check_upstream("panel", warehouse, *sources)
-    rows = monitoring_panel(*(warehouse[spec].read() for spec in sources))
-    merge_panel(rows, warehouse, policy, warehouse[tables.DECISIONS].months())
+    decisions, features, benchmark, labels = (warehouse[spec].read() for spec in sources)
+    panel, key = warehouse[tables.PANEL], tables.PANEL.keys
+    panel.create()
+    new = moved = decided = warehouse[tables.DECISIONS].months()
+    if panel.months():
+        unseen, revised, relabelled = concurrently(
+            warehouse.spark,
+            lambda: changed_months(decisions, panel.frozen.read(), key),
+            lambda: changed_months(decisions, panel.moving.read(), (*key, *REVISABLE_DECISION)),
+            lambda: changed_months(labels, panel.moving.read(), (*key, *LABEL_COLUMNS)),
+        )
+        new = [month for month in decided if month in unseen]
+        moved = [month for month in decided if month in revised | relabelled]
+    features = features.where(one_of("vintage", (month_start(month, -1) for month in new)))
+    frozen, moving = frozen_half(decisions, features, benchmark), moving_half(decisions, labels)
+    panel.merge_halves(frozen, new, moving, moved, policy.as_of)
     return Reports(upstream=upstream, health=health(warehouse, tables.PANEL))
 
 
-def merge_panel(
-    rows: DataFrame, warehouse: Warehouse, policy: Policy, months: Months = None
-) -> None:
+def merge_panel(rows: DataFrame, warehouse: Warehouse, policy: Policy) -> None:
     """Add new rows to the panel. On stored ones outcomes and limits move, and features do not."""
     panel = warehouse[tables.PANEL]
     panel.create()
-    panel.refresh(rows, REFRESHED_COLUMNS, policy.as_of, months)
+    panel.merge(rows, policy.as_of)
 
 
 def store_monitoring(warehouse: Warehouse, policy: Policy) -> Reports:
     """Rebuild the four monitoring tables from the stored panel."""
     upstream = check_upstream("monitoring", warehouse, tables.PANEL)
-    panel = warehouse[tables.PANEL].read()
+    panel = materialize(warehouse[tables.PANEL].read().select(*monitored_columns(policy)))
     return Reports(upstream=upstream) | rebuild_monitoring(panel, warehouse, policy)
 
 

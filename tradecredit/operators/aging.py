@@ -29,7 +29,9 @@ def oldest_age(month: str, policy: Policy) -> str:
 def pending_vintages(ledger: DataFrame, since: date | None, policy: Policy) -> DataFrame:
     """The ended vintages from ``since``, or else from the first order, and what each observes."""
     last = literal(policy.last_vintage)
-    start = aggregate(ledger, [], first=literal(since) if since else "min(order_month)")
+    start = aggregate(ledger, [], first="min(order_month)")
+    if since:
+        start = ledger.sparkSession.range(1).selectExpr(f"{literal(since)} AS first")
     vintages = start.selectExpr(
         f"explode(IF(first <= {last}, sequence(first, {last}, INTERVAL 1 MONTH), NULL)) AS vintage"
     )

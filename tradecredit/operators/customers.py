@@ -49,16 +49,25 @@ def customer_master(screened: DataFrame, channels: DataFrame) -> DataFrame:
     All screened receivables count, whether the ledger keeps them or not. ``ledger_name`` is the
     customer's name on the last of its orders that the ledger does keep.
     """
+    return with_channels(last_invoices(screened), channels)
+
+
+def last_invoices(screened: DataFrame) -> DataFrame:
+    """The part of ``customer_master`` that the receivables alone tell."""
     invoice = "billing_date, order_id, customer_country, destination_country, customer_name"
-    last_invoices = aggregate(
+    return aggregate(
         screened.where("customer_id IS NOT NULL"),
         ["customer_id"],
         last_invoice=f"max(struct({invoice}))",
         ledger_name=f"max_by(customer_name, order_id) FILTER (WHERE outcome = {literal(KEPT)})",
     ).selectExpr("customer_id", "last_invoice.*", "ledger_name")
+
+
+def with_channels(invoices: DataFrame, channels: DataFrame) -> DataFrame:
+    """Add each invoice's payer, by default its customer, and its sales channels."""
     undecided, missing = literal(_UNDECIDED_CHANNEL), literal(_MISSING_CHANNEL)
-    return last_invoices.join(channels, "order_id", "left").selectExpr(
-        *last_invoices.columns,
+    return invoices.join(channels, "order_id", "left").selectExpr(
+        *invoices.columns,
         "coalesce(payer_id, customer_id) AS payer_id",
         f"coalesce(nullif(payer_channel, {undecided}), {missing}) AS payer_channel",
         f"coalesce(nullif(buyer_channel, {undecided}), {missing}) AS buyer_channel",

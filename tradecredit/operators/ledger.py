@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tradecredit.functions.months import month_of
+from tradecredit.functions.numeric import dollars
 from tradecredit.functions.sql import aggregate, all_of, case, derive, literal, one_of
 from tradecredit.functions.text import is_third_party
 from tradecredit.operators.fx import convert_at_daily_rate
@@ -15,6 +16,13 @@ from tradecredit.sources.schemas import RAW_TABLES
 
 KEPT = "kept"
 
+LEDGER_KEY = ("order_id", "pay_rank")
+LEDGER_VALUES = (
+    *("installment_id", "customer_id", "customer_name", "opened_date", "risk_type"),
+    *("billing_date", "due_date", "paid_date", "baseline_date"),
+    *("destination_country", "currency", "amount", "amount_usd"),
+)
+
 
 def receivables(installments: DataFrame, policy: Policy) -> DataFrame:
     """The installments that a customer owes or owed, as opposed to advances and write-offs."""
@@ -56,6 +64,27 @@ def screen_installments(
     return derive(_with_orders(installments, orders, heavy_orders), outcome=outcome)
 
 
+def kept_entries(entries: DataFrame) -> DataFrame:
+    """The ledger proper, out of screened and converted installments."""
+    return derive(entries.where(f"outcome = {literal(KEPT)}"), amount_usd=dollars("usd_cents"))
+
+
+def compare_ledgers(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every row of either ledger with its latest values, and as ``change_type`` what befell it."""
+    old, new = (
+        rows.selectExpr(*LEDGER_KEY, f"struct({', '.join(LEDGER_VALUES)}) AS {name}")
+        for name, rows in (("old", before), ("new", after))
+    )
+    kinds = {"old IS NULL": "'inserted'", "new IS NULL": "'deleted'", "old = new": "'unchanged'"}
+    return derive(old.join(new, list(LEDGER_KEY), "full"), latest="coalesce(new, old)").selectExpr(
+        *LEDGER_KEY,
+        f"{case(kinds, literal('updated'))} AS change_type",
+        "latest.*",
+        "old.customer_id AS previous_customer_id",
+        "old.amount_usd AS previous_amount_usd",
+    )
+
+
 def invoices_active_since(
     installments: DataFrame, month: date, heavy_orders: HeavyKeys = None
 ) -> DataFrame:

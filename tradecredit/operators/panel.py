@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from tradecredit.functions.sql import case, derive, literal
 from tradecredit.operators.labels import LABEL_COLUMNS
 from tradecredit.operators.scoring import with_benchmark
-from tradecredit.policy import BANDS, SHARES, Policy
+from tradecredit.policy import BANDS, MEDIANS, SHARES, Policy
 
 BASELINE_PERIOD = "Train"
 IN_TIME, OUT_OF_TIME = "In-Time", "Out-of-Time"
 NO_BAND = -1
 
+_KEY = ["customer_id", "month"]
 _FEATURES = (
     "total_amount",
     "overdue_amount",
@@ -27,7 +28,8 @@ _FEATURES = (
     "exposure_local",
     "payment_term",
 )
-_REVISABLE_DECISION = (
+# What later news may still change of a decision. The rest is frozen as it was first seen.
+REVISABLE_DECISION = (
     "integrated_score",
     "integrated_band",
     "credit_limit",
@@ -35,35 +37,41 @@ _REVISABLE_DECISION = (
     "final_limit",
     "final_limit_local",
 )
-# What later news may still change on a stored row. The rest is frozen as it was first seen.
-REFRESHED_COLUMNS = (*_REVISABLE_DECISION, *LABEL_COLUMNS)
 
 
-def monitoring_panel(
-    decisions: DataFrame, features: DataFrame, benchmark: DataFrame, labels: DataFrame
-) -> DataFrame:
-    """Join each decision to its labels, and to the features and benchmark of the month before."""
-    key = ["customer_id", "month"]
+def frozen_half(decisions: DataFrame, features: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Each decision's export score, with the features and benchmark of the month before."""
     decided = decisions.selectExpr(
-        *key,
+        *_KEY,
         "add_months(month, -1) AS vintage",
         "customer_name",
         "country",
         "adjusted_score",
         "band",
-        *_REVISABLE_DECISION,
     )
     observed = features.selectExpr("customer_id", "add_months(vintage, 1) AS month", *_FEATURES)
-    outcomes = labels.selectExpr(*key, *LABEL_COLUMNS)
-    joined = decided.join(observed, key, "left").join(outcomes, key, "left")
     return derive(
-        with_benchmark(joined, benchmark),
+        with_benchmark(decided.join(observed, _KEY, "left"), benchmark),
         exposure="coalesce(exposure, 0D)",
         exposure_local="coalesce(exposure_local, 0D)",
         payment_term="coalesce(payment_term, 1D)",
     )
 
 
+def moving_half(decisions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each decision's integrated score and limits, with the outcomes that followed it."""
+    decided = decisions.selectExpr(*_KEY, *REVISABLE_DECISION)
+    return decided.join(labels.selectExpr(*_KEY, *LABEL_COLUMNS), _KEY, "left")
+
+
+def monitored_columns(policy: Policy) -> list[str]:
+    """The columns of the panel that the four monitoring tables rest on."""
+    rules = policy.monitoring
+    amounts = ("final_limit", "final_limit_local", "total_amount", "overdue_amount")
+    watched = (rules.score, rules.band, rules.label, *rules.features)
+    return list(dict.fromkeys([*_KEY, *watched, *amounts, *MEDIANS]))
+
+
 def monitored_rows(panel: DataFrame, policy: Policy) -> DataFrame:
     """The scored rows with their ``period``, ``band_no`` and ``label``.
 

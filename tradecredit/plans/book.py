@@ -1,15 +1,17 @@
 """The whole credit book of one extract, stage by stage, without any stored table."""
 
-import threading
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradecredit.functions.sql import literal
+from tradecredit.functions.sql import union_all
 from tradecredit.operators import (
     aging,
     categories,
+    changes,
     customers,
     fx,
     ledger,
@@ -20,11 +22,22 @@ from tradecredit.operators import (
     severity,
 )
 from tradecredit.operators.labels import LABEL_COLUMNS
-from tradecredit.operators.skew import HeavyKeys, heavy_keys
+from tradecredit.operators.skew import HeavyKeys, among, heavy_keys
 from tradecredit.plans.stage import stage
 from tradecredit.policy import Policy
 from tradecredit.runtime import concurrently, materialize
 from tradecredit.sources.extract import Extract
+from tradecredit.sources.schemas import ORDER_TABLES
+
+
+def _stage_per_order(build: Callable[["CreditBook"], DataFrame]) -> stage:
+    """A stage in which no order bears on another, so that it can be built part by part."""
+
+    @wraps(build)
+    def in_parts(book: "CreditBook") -> DataFrame:
+        return union_all(map(build, book.parts or [book]))
+
+    return stage(in_parts)
 
 
 class CreditBook:
@@ -38,6 +51,8 @@ class CreditBook:
         self.spark = extract.spark
         self.extract = extract
         self.policy = policy
+        # Filled by ``LedgerPass.of``, so that a book loads each stored ledger once.
+        self.ledger_passes = {}
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, policy: Policy) -> "CreditBook":
@@ -54,9 +69,19 @@ class CreditBook:
             extract = extract.with_table("cross_market", delivered)
         return CreditBook(extract, replace(self.policy, as_of=day))
 
+    def of_orders(self, order_ids: DataFrame) -> "CreditBook":
+        """The book of a stored list of distinct orders, whose raw rows are picked out once."""
+
+        def picked(table: str) -> DataFrame:
+            return materialize(among(self.extract[table], order_ids))
+
+        tables = concurrently(self.spark, *(partial(picked, table) for table in ORDER_TABLES))
+        return self._at_same_rates(self.extract.with_tables(dict(zip(ORDER_TABLES, tables))))
+
     @stage
-    def ledger_pass(self) -> "LedgerPass":
-        return LedgerPass(self)
+    def parts(self) -> list["CreditBook"]:
+        """The books of a staged extract's parts. Working on each alone keeps its buckets."""
+        return [self._at_same_rates(part) for part in self.extract.order_parts()]
 
     @stage
     def quotes(self) -> DataFrame:
@@ -64,14 +89,21 @@ class CreditBook:
 
     @stage
     def rates(self) -> DataFrame:
-        return fx.daily_rates(self.quotes, self.policy)
+        return materialize(fx.daily_rates(self.quotes, self.policy))
 
     @stage
+    def order_inputs(self) -> list[DataFrame]:
+        """Listed once, so that the orders and their marks rest on the same files."""
+        tables = ("sales_orders", "order_due_dates", "payment_methods")
+        return [self.extract[table] for table in tables]
+
+    @_stage_per_order
     def orders(self) -> DataFrame:
-        raw = self.extract
-        return orders.latest_orders(
-            raw["sales_orders"], raw["order_due_dates"], raw["payment_methods"], self.policy
-        )
+        return orders.latest_orders(*self.order_inputs, self.policy)
+
+    @_stage_per_order
+    def order_marks(self) -> DataFrame:
+        return changes.order_marks(*self.order_inputs, self.policy)
 
     @stage
     def unbilled(self) -> DataFrame:
@@ -85,14 +117,30 @@ class CreditBook:
     def heavy_orders(self) -> HeavyKeys:
         return heavy_keys(self.receivables.where("order_id IS NOT NULL"), "order_id")
 
-    @stage
+    @_stage_per_order
     def ledger(self) -> DataFrame:
-        return self._in_usd(self.receivables)
+        latest, rates, heavy = self._ledger_inputs()
+        return ledger.usd_ledger(self.receivables, latest, rates, self.policy, heavy)
 
-    @stage
+    @_stage_per_order
     def ranked_ledger(self) -> DataFrame:
         """The ledger with ``pay_rank``, which costs a sort that no score needs."""
-        return self._in_usd(ledger.rank_payments(self.receivables, self.heavy_orders))
+        latest, rates, heavy = self._ledger_inputs()
+        ranked = ledger.rank_payments(self.receivables, heavy)
+        return ledger.usd_ledger(ranked, latest, rates, self.policy, heavy)
+
+    @_stage_per_order
+    def entries(self) -> DataFrame:
+        """What the stored ledger holds: all receivables ranked, screened, converted and marked."""
+        latest, _, heavy = self._ledger_inputs()
+        ranked = ledger.rank_payments(self.receivables, heavy)
+        return self._marked(ledger.screen_installments(ranked, latest, self.policy, heavy))
+
+    @stage
+    def installment_marks(self) -> DataFrame:
+        """The marks of ``entries``, without their sort and their join."""
+        of_an_order = self.receivables.where("order_id IS NOT NULL")
+        return self._marked(of_an_order).select("order_id", "loaded_at", "mark")
 
     @stage
     def owners(self) -> DataFrame:
@@ -107,7 +155,7 @@ class CreditBook:
     def tax_ids(self) -> DataFrame:
         return customers.tax_ids(self.extract["parties"])
 
-    @stage
+    @_stage_per_order
     def screened(self) -> DataFrame:
         """Every receivable with its order's customer, and whether the ledger keeps it."""
         heavy = self.heavy_orders
@@ -220,51 +268,16 @@ class CreditBook:
         decided = limits.export_decisions(fed, self.policy, self.heavy_groups)
         return markets.apply_feed(decided, self.heavy_groups)
 
-    def _in_usd(self, installments: DataFrame) -> DataFrame:
-        return ledger.usd_ledger(
-            installments, self.orders, self.rates, self.policy, self.heavy_orders
-        )
-
-
-class LedgerPass:
-    """One join of installments to orders, written down, that feeds all that a monthly run stores.
-
-    Master data reads a few of its columns. Features and labels fold only the months that they look
-    back on, so a further month does not cost what the first load did.
-    """
+    def _marked(self, installments: DataFrame) -> DataFrame:
+        in_usd = fx.convert_at_daily_rate(installments, self.rates, "billing_date", self.policy)
+        return changes.with_installment_mark(in_usd)
 
-    _COLUMNS = (
-        *("order_id", "customer_id", "customer_name", "order_month", "outcome"),
-        *("billing_date", "due_date", "paid_date", "baseline_date", "amount", "currency"),
-        *("customer_country", "destination_country"),
-    )
+    def _ledger_inputs(self) -> list:
+        """Orders, rates and heavy orders. The last two each take a job, so they run together."""
+        stages = (lambda: self.orders, lambda: self.rates, lambda: self.heavy_orders)
+        return concurrently(self.spark, *stages)
 
-    def __init__(self, book: CreditBook) -> None:
-        self._book = book
-        self._folding = threading.Lock()
-        self._folds: dict[date, DataFrame] = {}
-
-    @stage
-    def screened(self) -> DataFrame:
-        return materialize(self._book.screened.select(*self._COLUMNS))
-
-    @stage
-    def identities(self) -> DataFrame:
-        master = customers.customer_master(self.screened, self._book.channels)
-        return customers.identities(materialize(master))
-
-    def activity_since(self, month: date) -> DataFrame:
-        """``CreditBook.activity`` from ``month`` on; an earlier fold that covers it is reused."""
-        with self._folding:
-            if month < min(self._folds, default=date.max):
-                self._folds[month] = materialize(self._fold(month))
-            return self._folds[min(self._folds)].where(f"month >= {literal(month)}")
-
-    def _fold(self, month: date) -> DataFrame:
-        book, since = self._book, literal(month)
-        kept = self.screened.where(f"outcome = {literal(ledger.KEPT)}")
-        if month > date.min:
-            kept = ledger.invoices_active_since(kept, month, book.heavy_orders)
-        in_usd = fx.convert_at_daily_rate(kept, book.rates, "billing_date", book.policy)
-        unbilled = book.unbilled.where(f"approved_date >= {since}")
-        return aging.monthly_activity(in_usd, unbilled, book.policy).where(f"month >= {since}")
+    def _at_same_rates(self, extract: Extract) -> "CreditBook":
+        book = CreditBook(extract, self.policy)
+        book.rates = self.rates
+        return book

@@ -1,8 +1,8 @@
 """Ready-made questions, each a function from a session and an extract folder to a DataFrame.
 
 Every query starts from the raw tables and keeps nothing between calls. One that runs a job does so
-in a temporary warehouse. Beside most queries lies a ``.sql`` file that states the same result in
-plain SQL; see ``definitions``.
+in a temporary warehouse, unless it publishes the tables. Beside most queries lies a ``.sql`` file
+that states the same result in plain SQL; see ``definitions``.
 """
 
 from datetime import date

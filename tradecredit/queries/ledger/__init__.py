@@ -1,13 +1,19 @@
 """Exchange rates, orders, claims, master data and the receivables ledger."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tradecredit.jobs.intake import stage_extract
+from tradecredit.jobs.ledger import store_ledger
 from tradecredit.operators import claims, customers, ledger
 from tradecredit.plans.book import CreditBook
 from tradecredit.policy import Policy
-from tradecredit.queries import DEFAULT_POLICY
+from tradecredit.queries import DEFAULT_POLICY, EARLIER_RUN
+from tradecredit.runtime import scratch_folder
 from tradecredit.sources.extract import Extract
 from tradecredit.sources.jdbc import DatabaseQuery
+from tradecredit.sources.warehouse import Warehouse
 
 
 def fx_quotes_clean(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -109,23 +115,32 @@ def installment_ledger(
     spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The cleaned receivables in USD, each with the day from which it counts as late."""
-    return CreditBook.open(spark, folder, policy).ranked_ledger.selectExpr(
-        "order_id",
-        "pay_rank",
-        "installment_id",
-        "customer_id",
-        "customer_name",
-        "opened_date",
-        "risk_type",
-        "billing_date",
-        "due_date",
-        "paid_date",
-        "baseline_date",
-        "destination_country",
-        "currency",
-        "amount",
-        "amount_usd",
-    )
+    rows = CreditBook.open(spark, folder, policy).ranked_ledger
+    return rows.selectExpr(*ledger.LEDGER_KEY, *ledger.LEDGER_VALUES)
+
+
+def staged_installment_ledger(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Stage the extract in buckets by order, then build the ledger from it without a shuffle."""
+    staged = stage_extract(Extract(spark, folder), scratch_folder(spark))
+    rows = CreditBook(staged, policy).ranked_ledger
+    return rows.selectExpr(*ledger.LEDGER_KEY, *ledger.LEDGER_VALUES)
+
+
+def ledger_incremental_load(
+    spark: SparkSession,
+    folder: str,
+    policy: Policy = DEFAULT_POLICY,
+    earlier_run: date = EARLIER_RUN,
+) -> DataFrame:
+    """Load the stored ledger on an earlier day and today, and show what befell each of its rows."""
+    book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
+    stored = []
+    for run in (book.as_known_on(earlier_run), book):
+        store_ledger(run, warehouse)
+        stored.append(ledger.kept_entries(warehouse.ledger.latest().entries))
+    return ledger.compare_ledgers(*stored)
 
 
 def ledger_exclusions(

@@ -1,5 +1,6 @@
 """The monitoring panel, its four tables of metrics, and the reports read from them."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,9 +100,15 @@ def catalog_publish_job(
     folder: str,
     policy: Policy = DEFAULT_POLICY,
     namespace: str = "tradecredit_trial",
+    output_folder: str | None = None,
 ) -> DataFrame:
-    """Close the month, publish the tables in ``namespace``, and return their data dictionary."""
-    warehouse = Warehouse.temporary(spark)
+    """Close the month, publish the tables in ``namespace``, and return their data dictionary.
+
+    The names must outlast the session, so the tables are kept: in ``output_folder``, or else in a
+    new folder under ``spark.sql.warehouse.dir``.
+    """
+    new_folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/tradecredit-{uuid.uuid4().hex}"
+    warehouse = Warehouse(spark, output_folder or new_folder)
     run_close(spark, folder, warehouse.folder, policy)
     return publish_tables(warehouse, namespace)["dictionary"]
 

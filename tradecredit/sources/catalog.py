@@ -1,14 +1,18 @@
 """Stored tables under lasting names in Spark's own catalog, for SQL and dashboards.
 
-A table's folder also holds superseded loads, so its name stands for a view of the current ones.
+A table's folder also holds superseded loads. Its current files are therefore registered as an
+external table, with a partition for each month that points into the load holding it, and with
+statistics. Partitions cannot be moved all at once, so each state gets such a table of its own, in
+the namespace ``<namespace>_files``. The lasting name is a view that is then switched over to it.
 """
 
+import re
 from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradecredit.functions.sql import aggregate, array_of, literal, one_of, union_all
+from tradecredit.functions.sql import aggregate, array_of, ddl, identifier, literal, union_all
 from tradecredit.sources.files import Folder
 from tradecredit.sources.glossary import meaning
 from tradecredit.sources.schemas import Columns
@@ -16,34 +20,59 @@ from tradecredit.sources.tables import TableSpec
 
 
 def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
-    """Make the namespace unless it exists. Views put nothing in its ``location``."""
+    """Make the namespace unless it exists. Publishing puts nothing in its ``location``."""
     where = literal(Folder(spark, location).qualified_path)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)} LOCATION {where}")
 
 
-def replace_view(
+def files_namespace(namespace: str) -> str:
+    return f"{namespace}_files"
+
+
+def register_files(
     spark: SparkSession,
     namespace: str,
     spec: TableSpec,
     columns: Columns,
-    months_of: Mapping[str, list[date]],
+    location: str,
+    months: Mapping[date, str] | None = None,
+) -> str:
+    """Make a new external table of the files at ``location``, or of a folder per month; name it."""
+    generation = max(_generations(spark, namespace, spec), default=0) + 1
+    name = _files_table(namespace, spec, generation)
+    by_month = f"PARTITIONED BY ({spec.month})" if months else ""
+    spark.sql(
+        f"CREATE TABLE {name} ({ddl(columns)}) USING parquet {by_month}"
+        f" COMMENT {literal(spec.purpose)} LOCATION {literal(location)}"
+    )
+    if months:
+        partitions = (
+            f"PARTITION ({spec.month} = '{month}') LOCATION {literal(folder)}"
+            for month, folder in months.items()
+        )
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
+        spark.sql(f"ANALYZE TABLE {name} PARTITION ({spec.month}) COMPUTE STATISTICS")
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
+    return name
+
+
+def replace_view(
+    spark: SparkSession, namespace: str, spec: TableSpec, columns: Columns, source: str
 ) -> None:
-    """Define the table's view, with its comments, as the given months of each Parquet folder."""
-    typed = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items())
-    parts = [
-        f"SELECT {typed} FROM parquet.{_identifier(Folder(spark, folder).qualified_path)}"
-        f" WHERE {one_of(spec.month, months)}"
-        for folder, months in months_of.items()
-    ]
-    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+    """Give the lasting name, with its comments, to the ``columns`` of a table or a join."""
     commented = ", ".join(f"{name} COMMENT {literal(meaning(spec.name, name))}" for name in columns)
-    rows = " UNION ALL ".join(parts) or f"SELECT {nulls} WHERE false"
     spark.sql(
         f"CREATE OR REPLACE VIEW {_quoted(namespace)}.{spec.name} ({commented})"
-        f" COMMENT {literal(spec.purpose)} AS {rows}"
+        f" COMMENT {literal(spec.purpose)} AS SELECT {', '.join(columns)} FROM {source}"
     )
 
 
+def unregister_superseded(spark: SparkSession, namespace: str, spec: TableSpec) -> None:
+    """Keep the latest external table, and for running queries the one before. No file goes."""
+    for generation in _generations(spark, namespace, spec)[:-2]:
+        spark.sql(f"DROP TABLE {_files_table(namespace, spec, generation)}")
+
+
 def published(spark: SparkSession, namespace: str, spec: TableSpec) -> DataFrame:
     """A table as any other session on the same catalog sees it."""
     return spark.table(f"{_quoted(namespace)}.{spec.name}")
@@ -70,9 +99,15 @@ def _entries(spark: SparkSession, namespace: str, spec: TableSpec) -> DataFrame:
     return counted.selectExpr(f"{literal(spec.name)} AS table_name", "inline(entries)")
 
 
-def _quoted(namespace: str) -> str:
-    return ".".join(map(_identifier, namespace.split(".")))
+def _generations(spark: SparkSession, namespace: str, spec: TableSpec) -> list[int]:
+    listed = spark.sql(f"SHOW TABLES IN {_quoted(files_namespace(namespace))}").collect()
+    matches = (re.fullmatch(rf"{spec.name}_v(\d+)", row.tableName) for row in listed)
+    return sorted(int(match[1]) for match in matches if match)
 
 
-def _identifier(name: str) -> str:
-    return f"`{name.replace('`', '``')}`"
+def _files_table(namespace: str, spec: TableSpec, generation: int) -> str:
+    return f"{_quoted(files_namespace(namespace))}.{spec.name}_v{generation}"
+
+
+def _quoted(namespace: str) -> str:
+    return ".".join(map(identifier, namespace.split(".")))

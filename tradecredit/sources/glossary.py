@@ -88,12 +88,21 @@ _MEANINGS = {
     "psi_within_group": "The feature's part of its group's summed index, 0 to 1",
     "previous_band": f"Band in the month before: {_BAND_NUMBERS}, -1 none or new",
     "current_band": f"Band in this month: {_BAND_NUMBERS}, -1 none",
+    "model_limit": "The final limit of the decision, before any override, in USD",
+    "override_id": "The manual override that sets the limit; null if the model's holds",
+    "approver": "Who approved the override",
+    "reason": "Why the override was made",
+    "changed": "Whether the limit in force differs from the model's",
     "first_run_date": "As-of date of the run that added the row",
     "run_date": "As-of date of the run that last wrote the row",
     "updated_at": "When the row was last written",
 }
 
-_IN_ONE_TABLE = {("band_metrics", "band"): f"Band number: {_BAND_NUMBERS}, -1 none, 100 all"}
+_IN_ONE_TABLE = {
+    ("band_metrics", "band"): f"Band number: {_BAND_NUMBERS}, -1 none, 100 all",
+    ("limits_in_force", "final_limit"): "The override's limit, or else the model's, in USD",
+    ("limits_in_force", "final_limit_local"): "The limit in force, in the policy's local currency",
+}
 
 
 def meaning(table: str, column: str) -> str:

@@ -1,4 +1,4 @@
-"""The eleven tables that the monthly jobs keep."""
+"""The eleven tables that the monthly close keeps, and the limits in force after overrides."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -12,6 +12,7 @@ class TableSpec:
     """A stored table: what it is for, its columns, its key, and the month that it is filed by.
 
     ``incidental`` columns serve the jobs or repeat another table; the data dictionary omits them.
+    If only some ``moving`` columns can change on a stored row, they are kept apart from the rest.
     """
 
     name: str
@@ -21,6 +22,7 @@ class TableSpec:
     month: str = "month"
     nullable_keys: tuple[str, ...] = ()
     incidental: tuple[str, ...] = ()
+    moving: tuple[str, ...] = ()
 
     @property
     def per_customer(self) -> bool:
@@ -145,6 +147,7 @@ PANEL = TableSpec(
     },
     keys=("customer_id", "month"),
     incidental=("customer_name",),
+    moving=("integrated_score", "integrated_band", *_CREDIT_LIMITS, *_FINAL_LIMITS, *_OUTCOMES),
 )
 PERIOD_METRICS = TableSpec(
     "period_metrics",
@@ -217,6 +220,21 @@ BAND_MIGRATIONS = TableSpec(
     incidental=tuple(_METRIC_TAGS),
 )
 
+LIMITS_IN_FORCE = TableSpec(
+    "limits_in_force",
+    "The limit that holds for each customer and month, be it the model's or one set by hand",
+    {
+        **_CUSTOMER_MONTH,
+        "model_limit": "double",
+        **_FINAL_LIMITS,
+        "override_id": "bigint",
+        "approver": "string",
+        "reason": "string",
+        "changed": "boolean",
+    },
+    keys=("customer_id", "month"),
+)
+
 MONITORING_TABLES = (PERIOD_METRICS, BAND_METRICS, FEATURE_METRICS, BAND_MIGRATIONS)
 ALL_TABLES = (
     FEATURES,

@@ -4,24 +4,43 @@ A write puts the months that it changes into a new ``load-*`` folder, and then p
 index that names the folder holding each month. Until then readers see the table as it was. No file
 is ever overwritten or removed, and months that a write does not touch are not rewritten.
 
-Within a load, a table with a row per customer always has a folder per month. The other tables have
-a few rows per month however large the business, and never do.
+Within a load, a table with a row per customer always has a folder per month, whose files are
+sorted by customer and carry Bloom filters on customer and group, so that a look-up skips nearly all
+of them. The other tables have a few rows per month however large the business, and are flat.
 """
 
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradecredit.functions.sql import aggregate, case, ddl, derive, literal, one_of, union_all
+from tradecredit.functions.sql import (
+    aggregate,
+    case,
+    ddl,
+    derive,
+    literal,
+    no_rows,
+    one_of,
+    union_all,
+)
 from tradecredit.operators.merges import merge_insert, merge_refresh, merge_update, merge_upsert
-from tradecredit.runtime import materialize, scratch_folder
-from tradecredit.sources.catalog import create_namespace, replace_view
-from tradecredit.sources.files import Folder, VersionedRecord, new_load_name, other_loads
+from tradecredit.runtime import concurrently, materialize, scratch_folder
+from tradecredit.sources import catalog
+from tradecredit.sources.customer_files import CustomerFiles
+from tradecredit.sources.files import (
+    Folder,
+    VersionedRecord,
+    bloom_filters,
+    new_load_name,
+    other_loads,
+)
 from tradecredit.sources.schemas import MissingColumnsError, conform
+from tradecredit.sources.stored_ledger import StoredLedger
 from tradecredit.sources.tables import TableSpec
 
 log = logging.getLogger(__name__)
@@ -30,6 +49,7 @@ log = logging.getLogger(__name__)
 AUDIT_COLUMNS = {"first_run_date": "date", "run_date": "date", "updated_at": "timestamp"}
 
 _CHANGE_STAMPS = ("run_date", "updated_at")
+_LOOK_UP_OPTIONS = bloom_filters(["customer_id", "group_id"])
 
 # The folder that holds each month; None for a month that was worked out and has no rows.
 Loads = dict[date, str | None]
@@ -54,11 +74,12 @@ class StoredTable:
     them in one pass. Otherwise it first has to compute the source and look.
     """
 
-    def __init__(self, warehouse: "Warehouse", spec: TableSpec) -> None:
+    def __init__(self, warehouse: "Warehouse", spec: TableSpec, named: bool = True) -> None:
         self.spark = warehouse.spark
         self.path = f"{warehouse.folder}/{spec.name}"
         self.spec = spec
         self._warehouse = warehouse
+        self._named = named
         self._index = VersionedRecord(self.spark, f"{self.path}/_index")
         self._columns = {**spec.columns, **AUDIT_COLUMNS}
         # A load never changes, so its files need to be listed only once.
@@ -94,18 +115,18 @@ class StoredTable:
 
     def insert(self, source: DataFrame, run_date: date, months: Months = None) -> None:
         """Add new keys and never change a stored row."""
-        self._merge(self._stamp(source, run_date, self.spec.columns), merge_insert, months)
+        self.prepare(source, merge_insert, run_date, months)()
 
     def upsert(self, source: DataFrame, run_date: date, months: Months = None) -> None:
         """Replace matching rows and add the others."""
-        self._merge(self._stamp(source, run_date, self.spec.columns), merge_upsert, months)
+        self.prepare(source, merge_upsert, run_date, months)()
 
     def refresh(
         self, source: DataFrame, columns: Iterable[str], run_date: date, months: Months = None
     ) -> None:
         """Add new keys; on stored ones change only ``columns``."""
         merge = partial(merge_refresh, columns=[*columns, *_CHANGE_STAMPS])
-        self._merge(self._stamp(source, run_date, self.spec.columns), merge, months)
+        self.prepare(source, merge, run_date, months)()
 
     def update(self, source: DataFrame, columns: Iterable[str], run_date: date) -> None:
         """Change ``columns`` of matching rows and add none. The source needs just them and keys."""
@@ -141,24 +162,45 @@ class StoredTable:
 
     def show_in_catalog(self, namespace: str) -> None:
         """Point the commented view ``namespace.name`` at the rows as they are now."""
-        months_of = {f"{self.path}/{load}": on for load, on in _by_load(self._state()[1]).items()}
-        replace_view(self.spark, namespace, self.spec, self._columns, months_of)
-
-    def _merge(self, source: DataFrame, merge: Callable[..., DataFrame], months: Months) -> None:
+        source = self.register(namespace)
+        catalog.replace_view(self.spark, namespace, self.spec, self._columns, source)
+        catalog.unregister_superseded(self.spark, namespace, self.spec)
+
+    def register(self, namespace: str) -> str:
+        """Make the rows as they are now an external table of the catalog, and return its name."""
+        spec, loads, root = self.spec, self._state()[1], Folder(self.spark, self.path)
+        location, folders = f"{root.qualified_path}/_published/{new_load_name()}", {}
+        for month, load in loads.items():
+            if load and spec.per_customer:
+                folders[month] = f"{root.qualified_path}/{load}/{spec.month}={month}"
+        if not folders:
+            # A flat load may also hold superseded months, so the few current rows are copied.
+            self._scan(loads).coalesce(1).write.parquet(location)
+        return catalog.register_files(self.spark, namespace, spec, self._columns, location, folders)
+
+    def take_over(self, other: "StoredTable") -> None:
+        """Replace all rows by this table's columns of another, with the runs that wrote them."""
+        rows = conform(other.read(audited=True), self._columns, self.spec.name)
+        self._publish(self._write(rows), self.version)
+
+    def prepare(
+        self, source: DataFrame, merge: Callable[..., DataFrame], run_date: date, months: Months
+    ) -> Callable[[], None]:
+        """Write the files of a merge, and return the step that makes them show."""
         spec, (version, loads) = self.spec, self._state()
+        source = self._stamp(source, run_date, spec.columns)
         if months is not None:
             source = source.where(one_of(spec.month, months))
         elif any(loads.values()):
             source = materialize(source)
             months = self._checked_months(source)
         if months is not None and not months:
-            return
+            return lambda: None
         touched = {month: loads.get(month) for month in months or ()}
         if any(touched.values()):
             source = merge(self._scan(touched), source, spec.keys, nullable=spec.nullable_keys)
         merged = loads | touched | self._write(source)
-        if merged != loads:
-            self._publish(merged, version)
+        return partial(self._publish, merged, version) if merged != loads else lambda: None
 
     def _stamp(self, source: DataFrame, run_date: date, names: Iterable[str]) -> DataFrame:
         rows = conform(source, {name: self.spec.columns[name] for name in names}, self.spec.name)
@@ -186,7 +228,9 @@ class StoredTable:
         load, writer = new_load_name(), rows.write
         if self.spec.per_customer:
             # Rebalancing gathers each month into few files, yet splits a month that is large.
-            writer = rows.hint("rebalance", self.spec.month).write.partitionBy(self.spec.month)
+            month = self.spec.month
+            gathered = rows.hint("rebalance", month).sortWithinPartitions(month, "customer_id")
+            writer = gathered.write.partitionBy(month).options(**_LOOK_UP_OPTIONS)
         writer.parquet(f"{self.path}/{load}")
         return dict.fromkeys(self._checked_months(self._read_load(load)), load)
 
@@ -196,8 +240,7 @@ class StoredTable:
 
     def _scan(self, loads: Loads) -> DataFrame:
         if not any(loads.values()):
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._columns.items())
-            return self.spark.range(0).selectExpr(*nulls)
+            return no_rows(self.spark, self._columns)
         return union_all(
             self._read_load(load).where(one_of(self.spec.month, months))
             for load, months in _by_load(loads).items()
@@ -217,6 +260,99 @@ class StoredTable:
             "months": {month.isoformat(): loads[month] for month in sorted(loads)},
         }
         self._index.publish(index, after)
+        for namespace in self._warehouse.namespaces() if self._named else ():
+            self.show_in_catalog(namespace)
+
+
+class SplitTable:
+    """A table kept as two: the columns that are frozen once a row is stored, and the moving ones.
+
+    A refresh then leaves the frozen columns of stored rows alone. Readers see the rows that both
+    halves hold and the moving half is published last, so a write still shows whole or not at all.
+    """
+
+    def __init__(self, warehouse: "Warehouse", spec: TableSpec) -> None:
+        self.spark = warehouse.spark
+        self.spec = spec
+        self._warehouse = warehouse
+        self._columns = {**spec.columns, **AUDIT_COLUMNS}
+        self.frozen = self._half("frozen", set(spec.columns) - set(spec.moving))
+        self.moving = self._half("moving", {*spec.keys, *spec.moving})
+
+    @property
+    def version(self) -> int:
+        return self.moving.version
+
+    def months(self) -> list[date]:
+        return self.moving.months()
+
+    def read(self, audited: bool = False) -> DataFrame:
+        rows = self.snapshot()()
+        return rows if audited else rows.drop(*AUDIT_COLUMNS)
+
+    def snapshot(self) -> Callable[[], DataFrame]:
+        moving, frozen = self.moving.snapshot(), self.frozen.snapshot()
+
+        def joined() -> DataFrame:
+            first, latest = frozen().drop(*_CHANGE_STAMPS), moving().drop("first_run_date")
+            return first.join(latest, list(self.spec.keys)).selectExpr(*self._columns)
+
+        return joined
+
+    def create(self, emptied: bool = False) -> None:
+        """As for any table. Rows that were stored before the table was split are taken over."""
+        unsplit = StoredTable(self._warehouse, self.spec)
+        if unsplit.version and not self.version:
+            for half in (self.frozen, self.moving):
+                half.take_over(unsplit)
+        for half in (self.moving, self.frozen):
+            half.create(emptied)
+        if emptied:
+            self._follow()
+
+    def merge(self, source: DataFrame, run_date: date) -> None:
+        """Add the rows with new keys; on stored ones change only the moving columns."""
+        source = materialize(conform(source, self.spec.columns, self.spec.name))
+        new, months = source, None
+        if self.frozen.months():
+            new = source.join(self.frozen.read(), list(self.spec.keys), "anti")
+            months = [row[0] for row in source.select(self.spec.month).distinct().collect()]
+            if None in months:
+                raise BadKeysError(f"rows for {self.spec.name} lack their {self.spec.month}")
+        self.merge_halves(new, None, source, months, run_date)
+
+    def merge_halves(
+        self, new: DataFrame, new_in: Months, moved: DataFrame, moved_in: Months, run_date: date
+    ) -> None:
+        """``merge`` from a source for each half, of which only the given months are read."""
+        for publish in concurrently(
+            self.spark,
+            partial(self.frozen.prepare, new, merge_insert, run_date, new_in),
+            partial(self.moving.prepare, moved, merge_upsert, run_date, moved_in),
+        ):
+            publish()
+        self._follow()
+
+    def unused_loads(self) -> list[str]:
+        return [*self.frozen.unused_loads(), *self.moving.unused_loads()]
+
+    def show_in_catalog(self, namespace: str) -> None:
+        stamps = ", ".join(_CHANGE_STAMPS)
+        source = (
+            f"(SELECT * EXCEPT (first_run_date) FROM {self.moving.register(namespace)}) moving"
+            f" JOIN (SELECT * EXCEPT ({stamps}) FROM {self.frozen.register(namespace)}) frozen"
+            f" USING ({', '.join(self.spec.keys)})"
+        )
+        catalog.replace_view(self.spark, namespace, self.spec, self._columns, source)
+        for half in (self.frozen, self.moving):
+            catalog.unregister_superseded(self.spark, namespace, half.spec)
+
+    def _half(self, suffix: str, names: set[str]) -> StoredTable:
+        columns = {name: kind for name, kind in self.spec.columns.items() if name in names}
+        spec = replace(self.spec, name=f"{self.spec.name}_{suffix}", columns=columns, moving=())
+        return StoredTable(self._warehouse, spec, named=False)
+
+    def _follow(self) -> None:
         for namespace in self._warehouse.namespaces():
             self.show_in_catalog(namespace)
 
@@ -230,38 +366,42 @@ def _by_load(loads: Loads) -> dict[str, list[date]]:
 
 
 class Warehouse:
-    """A folder of stored tables and fitted models."""
+    """A folder with the stored tables, the ledger, the customer files and the fitted models."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._published = VersionedRecord(spark, f"{self.folder}/_published")
-        self._tables: dict[str, StoredTable] = {}
+        self._tables: dict[str, StoredTable | SplitTable] = {}
+        self.ledger = StoredLedger(spark, f"{self.folder}/ledger")
+        self.customer_files = CustomerFiles(spark, f"{self.folder}/customer_files")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in shared scratch space, which lasts as long as the session."""
         return cls(spark, scratch_folder(spark))
 
-    def __getitem__(self, spec: TableSpec) -> StoredTable:
+    def __getitem__(self, spec: TableSpec) -> StoredTable | SplitTable:
         if spec.name not in self._tables or self._tables[spec.name].spec != spec:
-            self._tables[spec.name] = StoredTable(self, spec)
+            self._tables[spec.name] = (SplitTable if spec.moving else StoredTable)(self, spec)
         return self._tables[spec.name]
 
     def publish(self, specs: Iterable[TableSpec], namespace: str) -> None:
         """Give the tables lasting, commented names in Spark's catalog, which follow every write."""
-        create_namespace(self.spark, namespace, f"{self.folder}/_published/{namespace}")
+        for name in (catalog.files_namespace(namespace), namespace):
+            catalog.create_namespace(self.spark, name, f"{self.folder}/_published/{name}")
         version, record = self._published.latest()
         listed = record.get("namespaces", [])
         if namespace not in listed:
             self._published.publish({"namespaces": [*listed, namespace]}, version)
-        for spec in specs:
-            self[spec].show_in_catalog(namespace)
+        showing = (partial(self[spec].show_in_catalog, namespace) for spec in specs)
+        concurrently(self.spark, *showing)
 
     def namespaces(self) -> list[str]:
         """Where in this session's catalog the tables are published."""
         listed = self._published.latest()[1].get("namespaces", [])
-        return [namespace for namespace in listed if self.spark.catalog.databaseExists(namespace)]
+        exists = self.spark.catalog.databaseExists
+        return [name for name in listed if exists(name) and exists(catalog.files_namespace(name))]
 
     def create_views(self, specs: Iterable[TableSpec]) -> None:
         """Make the tables, as they are now, available to SQL under their names."""
