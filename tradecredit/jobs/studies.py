@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame
 
 from tradecredit.functions.months import month_start
 from tradecredit.functions.sql import all_of, literal, one_of, union_all
 from tradecredit.jobs.reporting import Reports
-from tradecredit.operators import audit, discrimination, evidence, impact, quality
+from tradecredit.operators import audit, discrimination, evidence, impact, quality, rolls
+from tradecredit.operators.ledger import kept_entries
 from tradecredit.operators.limit_changes import explain_changes
 from tradecredit.plans.bivariate import BivariateStudy
 from tradecredit.plans.book import CreditBook
@@ -82,6 +84,12 @@ def cap_impact(
     )
 
 
+def roll_receivables(warehouse: Warehouse, policy: Policy) -> Reports:
+    """How the stored ledger's open amounts moved between states of arrears, by month and band."""
+    moves = rolls.customer_moves(kept_entries(warehouse.ledger.latest().entries), policy)
+    return Reports(roll_rates=lambda: rolls.roll_rates(moves, warehouse[DECISIONS].read()))
+
+
 def explain_limits(
     warehouse: Warehouse,
     policy: Policy,
@@ -89,14 +97,13 @@ def explain_limits(
     months: Sequence[date] = (),
 ) -> Reports:
     """Why the stored final limits moved, for one customer or all, in some ``months`` or all."""
-    decisions, features = warehouse[DECISIONS].read(), warehouse[FEATURES].read()
+    decisions, features = _groups_of(warehouse, customer_id)
     wanted = ["true" if customer_id is None else f"customer_id = {literal(customer_id)}"]
     if months:
         compared = sorted({month_start(month, shift) for month in months for shift in (-1, 0)})
         decisions = decisions.where(one_of("month", compared))
         features = features.where(one_of("vintage", (month_start(one, -1) for one in compared)))
         wanted.append(one_of("month", map(month_start, months)))
-    # A limit rests on the customer's whole group, so the customer is picked afterwards.
     return Reports(
         changes=lambda: explain_changes(decisions, features, policy).where(all_of(wanted))
     )
@@ -119,22 +126,46 @@ def audit_limits(
     in_months = one_of("month", map(month_start, months)) if months else "true"
     traced = vintages or [month_start(policy.last_vintage, -1), policy.last_vintage]
 
-    features = warehouse[FEATURES].read().where(in_vintages)
-    decisions = warehouse[DECISIONS].read().where(in_months)
+    decisions, features = _groups_of(warehouse, customer_id)
+    decisions, features = decisions.where(in_months), features.where(in_vintages)
     audited = features.where(all_of([of_customer, one_of("vintage", traced)]))
-    ledger, unbilled = book.ledger.where(of_customer), book.unbilled.where(of_customer)
+    unbilled = book.unbilled.where(of_customer)
+
+    @cache
+    def own_book() -> CreditBook:
+        if customer_id is None:
+            return book
+        ordered = book.extract["sales_orders"].where(of_customer).select("order_id")
+        return book.of_orders(materialize(ordered.distinct()))
+
+    def ledger() -> DataFrame:
+        return own_book().ledger.where(of_customer)
 
     def installments() -> DataFrame:
-        billed = audit.billed_in_span(book.ranked_ledger.where(of_customer), traced[-1], policy)
-        return audit.exposure_installments(materialize(billed), audited, traced[-1])
+        ranked = own_book().ranked_ledger.where(of_customer)
+        billed = materialize(audit.billed_in_span(ranked, traced[-1], policy))
+        return audit.exposure_installments(billed, audited, traced[-1])
 
     return Reports(
-        # A limit rests on the customer's whole group, so the customer is picked afterwards.
         limits=lambda: audit.audit_limits(decisions, features, policy).where(of_customer),
-        exposure_trail=lambda: audit.exposure_trail(ledger, audited, policy),
+        exposure_trail=lambda: audit.exposure_trail(ledger(), audited, policy),
         exposure_installments=installments,
         unbilled_orders=lambda: unbilled.drop("usd_cents"),
         exposure_reconciliation=lambda: audit.reconcile_exposure(
-            features.where(of_customer), ledger, unbilled, policy
+            features.where(of_customer), ledger(), unbilled, policy
         ),
     )
+
+
+def _groups_of(warehouse: Warehouse, customer_id: int | None) -> tuple[DataFrame, DataFrame]:
+    """The stored decisions and features of the groups that a customer was ever in, or of all.
+
+    A limit rests on the whole group and on nothing else. A customer has one group a month, so few
+    are collected, and as a filter on the scans they let Parquet skip the other groups' rows.
+    """
+    decisions, features = warehouse[DECISIONS].read(), warehouse[FEATURES].read()
+    if customer_id is None:
+        return decisions, features
+    own = decisions.where(f"customer_id = {literal(customer_id)}").select("group_id").distinct()
+    in_groups = one_of("group_id", (row.group_id for row in own.collect()))
+    return decisions.where(in_groups), features.where(in_groups)

@@ -42,10 +42,10 @@ def limit_inputs(features: DataFrame) -> DataFrame:
 
 
 def with_limit_factors(
-    members: DataFrame, policy: Policy, heavy_groups: HeavyKeys = None
+    members: DataFrame, policy: Policy, heavy_groups: HeavyKeys = None, /, **totals: str
 ) -> DataFrame:
-    """``with_group_limit``, and also the ``group_exposure`` and ``group_term`` behind it."""
-    grouped = with_group_totals(members, GROUP_MONTH, heavy_groups, **_GROUP_FIGURES)
+    """``with_group_limit``, its ``group_exposure`` and ``group_term``, and any other ``totals``."""
+    grouped = with_group_totals(members, GROUP_MONTH, heavy_groups, **_GROUP_FIGURES, **totals)
     return _with_limits(grouped, policy)
 
 

@@ -5,16 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tradecredit.jobs.chains import store_final_decisions
+from tradecredit.jobs.customer_files import store_customer_files
 from tradecredit.jobs.decisions import store_decisions
 from tradecredit.jobs.features import store_features
+from tradecredit.jobs.overrides import store_limits_in_force
 from tradecredit.jobs.reporting import Reports
 from tradecredit.jobs.studies import cap_impact, explain_limits
 from tradecredit.operators import impact, limits, markets
 from tradecredit.plans.book import CreditBook
 from tradecredit.policy import Policy
 from tradecredit.queries import DEFAULT_POLICY, EARLIER_FEED, EARLIER_RUN
-from tradecredit.runtime import concurrently
-from tradecredit.sources.tables import DECISIONS
+from tradecredit.sources.tables import DECISIONS, LIMITS_IN_FORCE
 from tradecredit.sources.warehouse import Warehouse
 
 _EXPORT = ("group_id", "adjusted_score", "band")
@@ -72,11 +73,7 @@ def decisions_incremental_load(
     """Decide on two days: export figures stay frozen, and the earlier feed leaves no trace."""
     book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
     earlier, key = book.as_known_on(earlier_run, earlier_feed), ["customer_id", "month"]
-    concurrently(
-        spark,
-        lambda: store_final_decisions(earlier, warehouse),
-        lambda: book.ledger_pass.identities,
-    )
+    store_final_decisions(earlier, warehouse)
     first = warehouse[DECISIONS].read().selectExpr(
         *key, "final_limit AS first_final_limit", "domestic_id AS first_domestic_id"
     )
@@ -96,6 +93,26 @@ def limit_change_job(
     return explain_limits(warehouse, policy)["changes"]
 
 
+def limit_override_job(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Each decision's limit once manual overrides apply, with who approved them and why."""
+    book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
+    store_final_decisions(book, warehouse)
+    store_limits_in_force(book, warehouse)
+    return warehouse[LIMITS_IN_FORCE].read()
+
+
+def customer_file_job(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """All stored credit files: each month's figures, and the group members that set the limit."""
+    book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
+    store_final_decisions(book, warehouse)
+    store_customer_files(warehouse, policy)
+    return warehouse.customer_files.read()
+
+
 def group_cap_impact(
     spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
