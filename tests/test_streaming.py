@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import POLICY, add_file, assert_same_table, run_definition, table, values
 from tradecredit import CreditBook, Extract
 from tradecredit.operators.labels import realized_overdue
+from tradecredit.runtime import scratch_folder
 from tradecredit.sources.schemas import RAW_TABLES
 from tradecredit.streaming import views
 from tradecredit.streaming.sink import LiveTable
@@ -37,6 +38,7 @@ def shuffled(data_folder, tmp_path_factory) -> Path:
     [
         (views.live_orders, "stream_latest_orders"),
         (views.live_invoices, "stream_invoice_matching"),
+        (views.live_receivables, "stream_realized_overdue"),
         (views.live_overdue, "stream_realized_overdue"),
         (views.live_ceilings, "stream_category_ceilings"),
     ],
@@ -57,11 +59,48 @@ def test_a_batch_replayed_after_a_stop_counts_once(
     monkeypatch.setattr(LiveTable, "upsert", stop_after_second_write)
     with pytest.raises(StreamingQueryException, match="stopped"):
         first_start.catch_up()
-    stored = view(one_file_at_a_time(spark, shuffled), warehouse).catch_up()
+    restart = view(one_file_at_a_time(spark, shuffled), warehouse)
+    scratch = Path(scratch_folder(spark).removeprefix("file:")).parent
+    folders = set(scratch.iterdir())
+    stored = restart.catch_up()
+    assert set(scratch.iterdir()) == folders
     assert batches.count(first_start.table.path) == 4
     assert_same_table(stored.toArrow(), run_definition(definition, str(shuffled)))
 
 
+def test_receivables_of_known_orders_are_one_stream_with_a_state_per_total(
+    spark, tmp_path, warehouse
+):
+    arrived = {
+        "sales_orders": [{}, {"order_id": 2}],
+        "installments": [{}, {"order_id": 2, "paid_date": None}, {"order_id": 3}],
+    }
+    for name in RAW_TABLES:
+        add_file(spark, tmp_path, name, arrived.get(name, []))
+    view = views.live_receivables(one_file_at_a_time(spark, tmp_path), warehouse)
+    query = view.table.follow(view.updates, view.finish)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (len(query.lastProgress.sources), state.numRowsTotal) == (1, 1)
+    assert values(view.read().drop("order_month")) == [(1, 2, 1, 200, 100)]
+
+
+def test_an_invoice_shows_as_unmatched_until_its_order_comes(spark, tmp_path, warehouse):
+    advance = {"financial_position": "ADVANCE"}
+    arrived = {
+        "sales_orders": [{}, {"order_id": 3}],
+        "installments": [{}, {}, advance, {"order_id": 2, "paid_date": None}, {"order_id": None}],
+    }
+    for name in RAW_TABLES:
+        add_file(spark, tmp_path, name, arrived.get(name, []))
+    view = views.live_invoices(one_file_at_a_time(spark, tmp_path), warehouse)
+    columns = ("order_id", "received", "matched", "customer_id", "billed", "overdue")
+    first = (1, 3, True, 1, 200, 0)
+    assert values(view.catch_up(), *columns) == [first, (2, 1, False, None, 0, 0)]
+    add_file(spark, tmp_path, "sales_orders", [{"order_id": 2, "customer_id": 5}])
+    assert values(view.catch_up(), *columns) == [first, (2, 1, True, 5, 100, 100)]
+
+
 def test_a_stale_row_never_replaces_a_better_one(spark, tmp_path, warehouse):
     add_file(spark, tmp_path, "sales_orders", [{"amount": 1, "invoice_date": "2025-03-01"}])
     add_file(spark, tmp_path, "sales_orders", [{"order_id": 2, "amount": 2}])

@@ -31,7 +31,7 @@ def stream_realized_overdue(
 ) -> DataFrame:
     """Billed and overdue totals per customer and order month, kept up while receivables arrive."""
     book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
-    return views.live_overdue(book, warehouse).catch_up()
+    return views.live_receivables(book, warehouse).catch_up()
 
 
 def stream_category_ceilings(

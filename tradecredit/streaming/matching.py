@@ -22,19 +22,25 @@ MEASURES = ("n_installments", "n_overdue", "billed_cents", "overdue_cents")
 _CLOCKS = {"from_due": "false", "from_arrival": "true"}
 
 
+def charge_figures(policy: Policy) -> dict[str, str]:
+    """What one counted installment adds to each of the ``MEASURES``."""
+    overdue = turned_out_overdue(policy)
+    figures = ("1", f"int({overdue})", "usd_cents", f"IF({overdue}, usd_cents, 0)")
+    return dict(zip(MEASURES, figures, strict=True))
+
+
 def invoice_states(
     sales_orders: DataFrame, installments: DataFrame, rates: DataFrame, policy: Policy
 ) -> DataFrame:
     """Per ``order_id``: its ``current`` row, the installments ``received``, and their sums."""
-    rules, overdue = admission_rules(policy), turned_out_overdue(policy)
+    rules = admission_rules(policy)
     is_charge = all_of([rules["position"], rules["paid_early"], "amount > 0"])
-    figures = ("1", f"int({overdue})", "usd_cents", f"IF({overdue}, usd_cents, 0)")
     rows = installments.where("order_id IS NOT NULL")
     rows, sums = convert_at_daily_rate(rows, rates, "billing_date", policy), {}
     for clock, is_delivery in _CLOCKS.items():
         under_clock = {
             f"{measure}_{clock}": f"IF({is_charge}, {figure}, 0)"
-            for measure, figure in zip(MEASURES, figures, strict=True)
+            for measure, figure in charge_figures(policy).items()
         }
         rows = derive(derive(rows, baseline_date=baseline_date(is_delivery)), **under_clock)
         sums |= {name: f"sum({name})" for name in under_clock}

@@ -5,31 +5,44 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tradecredit.functions.sql import ddl, derive, greatest_row, union_all
+from tradecredit.functions.sql import ddl, derive, greatest_row, one_of, union_all
+from tradecredit.runtime import Scratch
 from tradecredit.sources.files import Folder, VersionedRecord, new_load_name, other_loads
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# From a batch's changed rows, and scratch space that lasts as long as the batch, to a table's rows.
+Finish = Callable[[DataFrame, Scratch], DataFrame]
+
 
 class LiveTable:
     """One row per key, kept as Parquet folders of changed rows in which the latest one wins.
 
     A batch writes only the keys that it changed, however large the table is. It writes their new
     values rather than increments, so a batch that is replayed after a stop changes nothing.
+
+    If one of the keys is a ``month``, files are sorted by it, and reading some keys skips the rows
+    of all other months.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        month: str | None = None,
+        compact_after: int = 20,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.month = month
         self.compact_after = compact_after
         self._index = VersionedRecord(spark, f"{path}/_index")
 
     def follow(
-        self, updates: DataFrame, finish: Callable[[DataFrame], DataFrame], every: str | None = None
+        self, updates: DataFrame, finish: Finish, every: str | None = None
     ) -> StreamingQuery:
         """Upsert ``finish`` of each batch, from where an earlier stream into this table stopped.
 
@@ -37,6 +50,11 @@ class LiveTable:
         taken in all that is there. Unless the session names a state store, it is set to RocksDB,
         where state need not fit in memory.
         """
+
+        def take_in(changes: DataFrame, _batch_id: int) -> None:
+            with Scratch(self.spark) as scratch:
+                self.upsert(finish(changes, scratch))
+
         if not self.spark.conf.get(_STATE_STORE, None):
             self.spark.conf.set(_STATE_STORE, _ROCKS_DB)
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -44,7 +62,7 @@ class LiveTable:
             updates.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.path}/_progress")
             .trigger(**trigger)
-            .foreachBatch(lambda changes, _batch_id: self.upsert(finish(changes)))
+            .foreachBatch(take_in)
             .start()
         )
 
@@ -79,7 +97,8 @@ class LiveTable:
 
     def _write(self, rows: DataFrame) -> str:
         load = new_load_name()
-        rows.write.parquet(f"{self.path}/{load}")
+        ordered = rows.sortWithinPartitions(self.month, *self.keys) if self.month else rows
+        ordered.write.parquet(f"{self.path}/{load}")
         return load
 
     def _latest_rows(
@@ -88,6 +107,9 @@ class LiveTable:
         parts = [self.spark.read.schema(ddl(columns)).parquet(f"{self.path}/{n}") for n in loads]
         rows = union_all(derive(part, load_no=str(n)) for n, part in enumerate(parts))
         if among is not None:
+            if self.month in among.columns:
+                months = (row[0] for row in among.select(self.month).distinct().collect())
+                rows = rows.where(one_of(self.month, months))
             rows = rows.join(among, among.columns, "semi")
         if len(parts) > 1:
             values = [name for name in columns if name not in self.keys]

@@ -1,27 +1,29 @@
 """The live tables. Each applies the batch jobs' own rules to streams of raw rows.
 
 All rest on sums, counts or maxima per key, so neither the order of arrival nor the cut into batches
-matters. None has a watermark: a row that comes years late still has to count. No row is joined away
-inside a stream either. Tables that grow with the business are consulted after the aggregate, and
-only for the keys that a batch has changed.
+matters. None has a watermark: a row that comes years late still has to count. Except in
+``live_receivables``, no row is joined away inside a stream either: tables that grow with the
+business are consulted after the aggregate, and only for the keys that a batch has changed.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tradecredit.functions.numeric import dollars
-from tradecredit.functions.sql import aggregate, derive, union_all
+from tradecredit.functions.sql import aggregate, derive, one_of, union_all
 from tradecredit.operators.categories import categorize_orders, with_ceiling
+from tradecredit.operators.ledger import usd_ledger
 from tradecredit.operators.limits import GROUP_MONTH
 from tradecredit.operators.orders import current_versions
+from tradecredit.operators.skew import heaviest_keys, shuffle_partitions
 from tradecredit.plans.book import CreditBook
-from tradecredit.runtime import materialize
+from tradecredit.runtime import Scratch, scratch_folder
+from tradecredit.sources.buckets import BucketedTable
 from tradecredit.sources.warehouse import Warehouse
-from tradecredit.streaming.matching import MEASURES, invoice_states, settle_invoices
-from tradecredit.streaming.sink import LiveTable
+from tradecredit.streaming.matching import MEASURES, charge_figures, invoice_states, settle_invoices
+from tradecredit.streaming.sink import Finish, LiveTable
 
 _IN_DOLLARS = (f"{dollars('billed_cents')} AS billed", f"{dollars('overdue_cents')} AS overdue")
 
@@ -36,7 +38,7 @@ class LiveView:
 
     updates: DataFrame
     table: LiveTable
-    finish: Callable[[DataFrame], DataFrame] = lambda changes: changes
+    finish: Finish = lambda changes, _scratch: changes
     shown: str = "true"
 
     def start(self, every: str) -> StreamingQuery:
@@ -48,7 +50,7 @@ class LiveView:
         self.table.follow(self.updates, self.finish).awaitTermination()
         if not self.table.exists():
             no_rows = self.table.spark.createDataFrame([], self.updates.schema)
-            self.table.upsert(self.finish(no_rows))
+            self.table.upsert(self.finish(no_rows, Scratch(self.table.spark)))
         return self.read()
 
     def read(self) -> DataFrame:
@@ -76,14 +78,33 @@ def live_orders(book: CreditBook, warehouse: Warehouse) -> LiveView:
 def live_invoices(book: CreditBook, warehouse: Warehouse) -> LiveView:
     """Each invoice's customer, billed and overdue amounts, and whether its order has come yet."""
 
-    def finish(states: DataFrame) -> DataFrame:
-        invoices = _settled(states, book)
+    def finish(states: DataFrame, scratch: Scratch) -> DataFrame:
+        invoices = _settled(states, book, scratch)
         shown = invoices.drop(*MEASURES).columns
         return invoices.selectExpr(*shown, "n_installments", *_IN_DOLLARS)
 
     return LiveView(_invoice_states(book), _table(warehouse, "invoices", "order_id"), finish)
 
 
+def live_receivables(book: CreditBook, warehouse: Warehouse) -> LiveView:
+    """Billed and overdue totals per customer and order month, while only receivables arrive.
+
+    Orders are taken as they stand at the start, and filed in buckets so that no batch shuffles
+    them. The state is one row per customer and month. Where an installment may come before its
+    order, or an order be corrected, use ``live_overdue``.
+    """
+    spark, policy, key = book.spark, book.policy, ["customer_id", "order_month"]
+    orders = BucketedTable(spark, scratch_folder(spark))
+    orders.write(book.orders, shuffle_partitions(spark))
+    arriving = book.extract.stream("installments")
+    heavy = heaviest_keys(book.receivables, "order_id")
+    ledger = usd_ledger(arriving, orders.light, book.rates, policy, heavy)
+    sums = {name: f"coalesce(sum({sql}), 0)" for name, sql in charge_figures(policy).items()}
+    totals = aggregate(ledger.where("amount > 0 AND order_month IS NOT NULL"), key, **sums)
+    shown = totals.selectExpr(*key, "n_installments", "n_overdue", *_IN_DOLLARS)
+    return LiveView(shown, _table(warehouse, "receivables", *key))
+
+
 def live_overdue(book: CreditBook, warehouse: Warehouse) -> LiveView:
     """Billed and overdue totals per customer and order month, as orders and receivables arrive.
 
@@ -91,15 +112,16 @@ def live_overdue(book: CreditBook, warehouse: Warehouse) -> LiveView:
     another customer or month, its old contribution is set to zero and both totals are added anew.
     """
     key = ["customer_id", "order_month"]
-    parts = _table(warehouse, "overdue_by_invoice", "order_id", *key)
+    parts = _table(warehouse, "overdue_by_invoice", "order_id", *key, month="order_month")
     sums = {name: f"coalesce(sum({name}), 0)" for name in MEASURES}
 
-    def finish(states: DataFrame) -> DataFrame:
-        invoices = materialize(_settled(states, book))
+    def finish(states: DataFrame, scratch: Scratch) -> DataFrame:
+        invoices = scratch.materialize(_settled(states, book, scratch))
         changed = invoices.where("n_installments > 0").select(*parts.keys, *MEASURES)
         if parts.exists():
             earlier = parts.read(among=invoices.select("order_id")).select(*parts.keys)
-            changed = materialize(aggregate(union_all([changed, earlier]), parts.keys, **sums))
+            both = union_all([changed, earlier])
+            changed = scratch.materialize(aggregate(both, parts.keys, **sums))
         parts.upsert(changed)
         totals = aggregate(parts.read(among=changed.select(*key).distinct()), key, **sums)
         return totals.selectExpr(*key, "n_installments", "n_overdue", *_IN_DOLLARS)
@@ -129,15 +151,18 @@ def live_limit_usage(book: CreditBook, warehouse: Warehouse, decisions: DataFram
     close, a restart counts the orders that came before their month was decided.
     """
     key = ["customer_id", "month"]
-    ordered = _table(warehouse, "ordered_by_customer", *key)
+    ordered = _table(warehouse, "ordered_by_customer", *key, month="month")
     usage = _table(warehouse, "usage_by_group", *GROUP_MONTH)
     limits = decisions.select("customer_id", *GROUP_MONTH, "final_limit")
 
-    def finish(changes: DataFrame) -> DataFrame:
-        changes = materialize(changes)
+    def finish(changes: DataFrame, scratch: Scratch) -> DataFrame:
+        changes = scratch.materialize(changes)
         ordered.upsert(changes)
-        groups = materialize(limits.join(changes, key, "semi").select(*GROUP_MONTH).distinct())
-        members = materialize(limits.join(groups, list(GROUP_MONTH), "semi"))
+        months = (row.month for row in changes.select("month").distinct().collect())
+        decided = limits.where(one_of("month", months))
+        groups = decided.join(changes, key, "semi").select(*GROUP_MONTH).distinct()
+        members = decided.join(scratch.materialize(groups), list(GROUP_MONTH), "semi")
+        members = scratch.materialize(members)
         return _usage(members, ordered.read(among=members.select(*key)))
 
     if ordered.exists():
@@ -165,18 +190,18 @@ def _usage(members: DataFrame, ordered: DataFrame) -> DataFrame:
 
 def _invoice_states(book: CreditBook) -> DataFrame:
     orders, installments = map(book.extract.stream, ("sales_orders", "installments"))
-    return invoice_states(orders, installments, materialize(book.rates), book.policy)
+    return invoice_states(orders, installments, book.rates, book.policy)
 
 
-def _settled(states: DataFrame, book: CreditBook) -> DataFrame:
+def _settled(states: DataFrame, book: CreditBook, scratch: Scratch) -> DataFrame:
     """Writing a batch down runs its aggregate once, and shows Spark how few keys it has."""
     lookups = (book.extract[table] for table in ("order_due_dates", "payment_methods"))
-    return settle_invoices(materialize(states), *lookups, book.policy)
+    return settle_invoices(scratch.materialize(states), *lookups, book.policy)
 
 
 def _arriving_sales(book: CreditBook) -> DataFrame:
     return categorize_orders(book.extract.stream("sales_orders"), book.quotes, book.policy)
 
 
-def _table(warehouse: Warehouse, name: str, *keys: str) -> LiveTable:
-    return LiveTable(warehouse.spark, f"{warehouse.folder}/live/{name}", keys)
+def _table(warehouse: Warehouse, name: str, *keys: str, month: str | None = None) -> LiveTable:
+    return LiveTable(warehouse.spark, f"{warehouse.folder}/live/{name}", keys, month)
