@@ -70,3 +70,19 @@ def test_a_span_is_reported_even_without_orders(spark):
         (day("2023-12-01"), day("2024-02-29"), 91, 0, 0)
     ]
     assert values(categories.TrailingSpans(24, march, march).bounds(spark), "bounds_ok") == [True]
+
+
+def test_a_wrong_span_and_a_missing_stored_row_both_show(spark):
+    class OneDayShort(categories.TrailingSpans):
+        def select(self, orders):
+            return super().select(orders).where("opened_date < '2025-03-31'")
+
+    orders = [{"customer_id": 1}, {"customer_id": 2, "opened_date": "2025-03-31"}]
+    sold = book_of(spark, sales_orders=orders).sold
+    stored = table(spark, "month date", [(APRIL,)])
+    columns = ("bounds_ok", "n_days", "order_rows", "expected_rows", "stored_rows")
+    found = [
+        values(categories.span_checks(spans, sold, stored, "customer_id"), *columns)
+        for spans in (categories.TrailingSpans(3, APRIL, APRIL), OneDayShort(3, APRIL, APRIL))
+    ]
+    assert found == [[(True, 90, 2, 2, 1)], [(False, 89, 1, 1, 1)]]

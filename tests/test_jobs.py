@@ -1,15 +1,24 @@
 """The stored-table jobs and the command line, on a small made-up extract."""
 
+import re
 from pathlib import Path
 
 import pytest
 
-from tests.support import POLICY, add_file, billed_months, day, keyed, quote, values
-from tradecredit import CreditBook, Warehouse
+from tests.support import POLICY, add_file, billed_months, day, keyed, plan_of, quote, values
+from tradecredit import CatalogSource, CreditBook, Warehouse
 from tradecredit.cli import Commands, build_parser, main
 from tradecredit.functions.sql import derive
-from tradecredit.jobs import categories, decisions, features, monitoring, publishing, studies
-from tradecredit.jobs.close import monthly_close
+from tradecredit.jobs import (
+    categories,
+    decisions,
+    features,
+    labels,
+    monitoring,
+    publishing,
+    studies,
+)
+from tradecredit.jobs.close import INPUTS, monthly_close, run_close
 from tradecredit.runtime import concurrently
 from tradecredit.sources import tables
 from tradecredit.sources.schemas import RAW_TABLES, MissingColumnsError
@@ -43,9 +52,13 @@ def book(spark, folder) -> CreditBook:
 
 
 @pytest.fixture(scope="module")
-def unbroken_close(spark, book, tmp_path_factory):
+def unbroken_close(spark, folder, tmp_path_factory):
+    """A close that knows its inputs only by their names in the catalog."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("closed")))
-    return warehouse, monthly_close(book, warehouse)
+    for name in INPUTS:
+        spark.catalog.createTable(f"raw_{name}", f"{folder}/{name}.parquet")
+    sources = {name: CatalogSource(f"raw_{name}") for name in INPUTS}
+    return warehouse, run_close(spark, None, warehouse.folder, POLICY, sources)
 
 
 @pytest.fixture(scope="module")
@@ -95,10 +108,11 @@ def test_a_close_that_keeps_being_stopped_ends_like_an_unbroken_one(
 
 
 def test_jobs_with_nothing_pending_write_nothing(book, closed):
-    specs = (tables.FEATURES, tables.PORTFOLIO, tables.DECISIONS)
+    specs = (tables.FEATURES, tables.PORTFOLIO, tables.DECISIONS, tables.PANEL)
     versions = [closed[spec].version for spec in specs]
     assert features.store_features(book, closed)["pending_vintages"].isEmpty()
     decisions.store_decisions(book, closed)
+    monitoring.store_panel(closed, POLICY)
     assert [closed[spec].version for spec in specs] == versions
 
 
@@ -108,9 +122,23 @@ def test_catching_up_equals_one_run_when_no_row_came_late(book, warehouse, close
         categories.catch_up_categories(run, warehouse)
         decisions.store_decisions(run, warehouse)
         decisions.finalize_limits(run, warehouse)
+        labels.store_labels(run, warehouse)
+        monitoring.store_panel(warehouse, run.policy)
     for spec in tables.ALL_TABLES[:5]:
         assert values(warehouse[spec].read()) == values(closed[spec].read())
 
+    # Labels from before the second run's look-back stay as the first run saw them.
+    panel, relabelled = warehouse[tables.PANEL], "month >= '2024-06-01'"
+    expected = closed[tables.PANEL]
+    assert values(panel.read().where(relabelled)) == values(expected.read().where(relabelled))
+    assert values(panel.frozen.read()) == values(expected.frozen.read())
+    frozen, moving = (
+        values(half.read(audited=True).where(f"run_date = '{POLICY.as_of}'"), "month")
+        for half in (panel.frozen, panel.moving)
+    )
+    assert (frozen[0], moving[0]) == (day("2025-04-01"), day("2024-06-01"))
+    assert len(list(Path(panel.frozen.path).glob("load-*/month=*"))) == len(panel.months())
+
 
 def test_the_close_refuses_an_incomplete_extract_before_it_writes(book, warehouse):
     extract = book.extract.with_table("parties", book.extract["parties"].drop("tax_id"))
@@ -166,6 +194,47 @@ def test_published_names_follow_later_loads_in_any_session(spark, warehouse, clo
     described = keyed(other.sql("DESCRIBE credit_test.decisions"), "col_name", "comment")
     assert described["final_limit"].endswith("in USD")
 
+    april = other.table("credit_test.decisions").where("month = '2026-04-01'")
+    assert {Path(file).parent.name for file in april.inputFiles()} == {"month=2026-04-01"}
+    registered = other.sql("SHOW TABLES IN credit_test_files LIKE 'decisions*'")
+    assert values(registered, "tableName") == ["decisions_v2", "decisions_v3"]
+    partition = "credit_test_files.decisions_v3 PARTITION (month = '2026-04-01')"
+    details = dict(values(other.sql(f"DESCRIBE EXTENDED {partition}"), "col_name", "data_type"))
+    assert details["Partition Statistics"].endswith(" 6 rows")
+
+
+def test_a_stop_while_publishing_leaves_the_name_on_the_rows_before(
+    spark, warehouse, closed, monkeypatch
+):
+    stored = closed[tables.PANEL].read().where("month >= '2026-04-01'")
+    warehouse[tables.PANEL].merge(derive(stored, final_limit="1"), POLICY.as_of)
+    warehouse.publish([tables.PANEL], "credit_stopped")
+    run_sql = spark.sql
+
+    def stop_before_partitions(statement: str):
+        if statement.startswith("ALTER TABLE"):
+            raise OSError("stopped")
+        return run_sql(statement)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(spark, "sql", stop_before_partitions)
+        warehouse[tables.PANEL].merge(derive(stored, final_limit="2"), POLICY.as_of)
+    assert values(spark.table("credit_stopped.panel"), "final_limit") == [1] * 12
+    warehouse.publish([tables.PANEL], "credit_stopped")
+    assert values(spark.table("credit_stopped.panel"), "final_limit") == [2] * 12
+
+
+def test_one_customers_limits_are_read_from_its_group_alone(book, closed, configure):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    for study in (
+        lambda customer: studies.audit_limits(book, closed, customer)["limits"],
+        lambda customer: studies.explain_limits(closed, POLICY, customer)["changes"],
+    ):
+        own = study(2)
+        filters = re.findall(r"PushedFilters: \[(.*?)\]", plan_of(own))
+        assert len(filters) == 2 and all("EqualTo(group_id,1)" in pushed for pushed in filters)
+        assert values(own) == values(study(None).where("customer_id = 2")) != []
+
 
 def test_one_customer_is_audited_within_its_whole_group(spark, book, closed):
     reports = read_all(spark, studies.audit_limits(book, closed, 2, [day("2025-03-10")]))
@@ -183,6 +252,8 @@ def test_one_customer_is_audited_within_its_whole_group(spark, book, closed):
         ("check-extract --input {input}", "largest_key_rows"),
         ("audit --input {input} --output {closed} --customer 1", "residual"),
         ("explain --output {closed} --customer 1 --months 2025-03-01", "main_driver"),
+        ("overrides --input {input} --output {closed}", "decisions_changed"),
+        ("roll-rates --output {closed}", "unbilled"),
         ("challenger --output {closed}", "score_name"),
         ("cap-impact --output {closed} --month 2026-05-20", "reduction_rank"),
         ("validate --output {closed} --score integrated_score", "Out-of-Time"),
@@ -199,9 +270,17 @@ def test_a_command_prints_its_reports(folder, closed, tmp_path, capsys, command,
     assert shown in capsys.readouterr().out
 
 
-def test_the_single_commands_add_up_to_a_close(spark, folder, warehouse, closed):
-    source = f"--input {folder}"
+def test_a_customers_file_opens_once_the_files_are_built(closed, capsys):
+    for command in ("customer-files", "open-file --customer 2 --months 2025-03-10"):
+        main([*command.split(), "--output", closed.folder, "--as-of", "2026-05-20"])
+    assert capsys.readouterr().out.count("|2          |2025-03-01|1  ") == 1
+
+
+def test_the_single_commands_add_up_to_a_close(spark, folder, warehouse, closed, tmp_path):
+    main(f"stage --input {folder} --to {tmp_path}/staged --as-of 2026-05-20".split())
+    source = f"--input {tmp_path}/staged"
     for command in (
+        f"ledger {source}",
         f"features {source}",
         f"backfill {source} --start 2020-01-01 --end 2026-05-20",
         f"decisions {source}",

@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tradecredit.jobs import (
     categories,
     close,
+    customer_files,
     decisions,
     features,
+    intake,
     labels,
+    ledger,
     monitoring,
+    overrides,
     publishing,
     studies,
     training,
@@ -28,6 +32,7 @@ from tradecredit.policy import Policy
 from tradecredit.queries.catalog import all_queries, run_query
 from tradecredit.runtime import build_session
 from tradecredit.sources import tables
+from tradecredit.sources.extract import CatalogSource, Extract
 from tradecredit.sources.warehouse import Warehouse
 from tradecredit.streaming import views
 
@@ -36,6 +41,7 @@ Tables = Mapping[str, DataFrame]
 _LIVE_VIEWS = {
     "orders": views.live_orders,
     "invoices": views.live_invoices,
+    "receivables": views.live_receivables,
     "overdue": views.live_overdue,
     "ceilings": views.live_ceilings,
     "limit-usage": lambda book, warehouse: views.live_limit_usage(
@@ -53,7 +59,20 @@ class Commands:
 
     def close(self) -> Tables:
         """Run the whole monthly cycle."""
-        return close.run_close(self.spark, self.options.input, self.options.output, self._policy)
+        return close.monthly_close(self._book(), self._warehouse)
+
+    def intake(self) -> Tables:
+        """Check the catalog sources and show control figures of their columns."""
+        return intake.take_in_catalog(self.spark, self._sources)
+
+    def stage(self) -> Tables:
+        """Copy the raw tables into buckets by order, for many questions to one extract."""
+        intake.stage_extract(self._book().extract, self.options.to, self.options.buckets)
+        return {}
+
+    def ledger(self) -> Tables:
+        """Rework the stored ledger's orders that were touched since its last load."""
+        return ledger.store_ledger(self._book(*ledger.INPUTS), self._warehouse)
 
     def features(self) -> Tables:
         """Store the features and the benchmark of the pending vintages."""
@@ -76,6 +95,23 @@ class Commands:
         """Overlay the domestic market and apply the category ceilings."""
         return decisions.finalize_limits(self._book(*decisions.FINAL_LIMIT_INPUTS), self._warehouse)
 
+    def overrides(self) -> Tables:
+        """Store the limits in force under the manual overrides."""
+        return overrides.store_limits_in_force(self._book(*overrides.INPUTS), self._warehouse)
+
+    def customer_files(self) -> Tables:
+        """Rebuild every customer's credit file."""
+        return customer_files.store_customer_files(self._warehouse, self._policy)
+
+    def open_file(self) -> Tables:
+        """Show one customer's credit file."""
+        rows = self._warehouse.customer_files.open(self.options.customer, self.options.months)
+        return {"credit_file": rows.orderBy("month", ascending=False)}
+
+    def roll_rates(self) -> Tables:
+        """Show how open receivables move between states of arrears."""
+        return studies.roll_receivables(self._warehouse, self._policy)
+
     def labels(self) -> Tables:
         """Store the default labels."""
         return labels.store_labels(self._book(*labels.INPUTS), self._warehouse)
@@ -167,10 +203,15 @@ class Commands:
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.output)
 
+    @property
+    def _sources(self) -> dict[str, CatalogSource]:
+        listed = tomllib.loads(self.options.sources.read_text()) if self.options.sources else {}
+        return {table: CatalogSource(**source) for table, source in listed.items()}
+
     def _book(self, *required_tables: str) -> CreditBook:
-        book = CreditBook.open(self.spark, self.options.input, self._policy)
-        book.extract.require(required_tables)
-        return book
+        extract = Extract(self.spark, self.options.input, sources=self._sources)
+        extract.require(required_tables)
+        return CreditBook(extract, self._policy)
 
     def _stored(self, spec: tables.TableSpec) -> DataFrame:
         return self._warehouse[spec].read()
@@ -185,7 +226,8 @@ def build_parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__)
         sub.set_defaults(run=run)
         if "input" in folders:
-            sub.add_argument("--input", required=True, help="folder of the raw tables")
+            sub.add_argument("--input", help="folder of the raw tables")
+            sub.add_argument("--sources", type=Path, help="TOML file naming catalog tables instead")
         if "output" in folders:
             sub.add_argument("--output", required=True, help="folder of the stored tables")
         sub.add_argument("--as-of", type=day, required=True, help="the date of the run")
@@ -196,15 +238,24 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     both = ("input", "output")
-    for run in (Commands.close, Commands.features, Commands.categories):
+    for run in (Commands.close, Commands.ledger, Commands.features, Commands.categories):
         command(run, *both)
+    command(Commands.intake).add_argument("--sources", type=Path, required=True, help="TOML file")
+    stage = command(Commands.stage, "input")
+    stage.add_argument("--to", required=True, help="new folder")
+    stage.add_argument("--buckets", type=int, help="by default one per shuffle partition")
     backfill = command(Commands.backfill, *both)
     backfill.add_argument("--start", type=day, required=True)
     backfill.add_argument("--end", type=day, required=True)
-    for run in (Commands.decisions, Commands.final_limits, Commands.labels):
+    for run in (Commands.decisions, Commands.final_limits, Commands.overrides, Commands.labels):
         command(run, *both)
     for run in (Commands.panel, Commands.monitoring, Commands.challenger, Commands.calibrate):
         command(run, "output")
+    for run in (Commands.customer_files, Commands.roll_rates):
+        command(run, "output")
+    open_file = command(Commands.open_file, "output")
+    open_file.add_argument("--customer", type=int, required=True)
+    open_file.add_argument("--months", type=day, nargs="+", default=())
     command(Commands.export_legacy, "output").add_argument("--to", required=True, help="new folder")
     command(Commands.check_extract, "input")
 
@@ -226,7 +277,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command(Commands.stream, *both)
     stream.add_argument("view", choices=_LIVE_VIEWS)
     stream.add_argument("--every", help='keep running at an interval such as "1 minute"')
-    command(Commands.query, "input").add_argument("name", choices=all_queries(), metavar="name")
+    query = command(Commands.query)
+    query.add_argument("--input", required=True, help="folder of the raw tables, staged or not")
+    query.add_argument("name", choices=all_queries(), metavar="name")
     return parser
 
 
