@@ -232,7 +232,7 @@ def test_one_customers_limits_are_read_from_its_group_alone(book, closed, config
     ):
         own = study(2)
         filters = re.findall(r"PushedFilters: \[(.*?)\]", plan_of(own))
-        assert len(filters) == 2 and all("EqualTo(group_id,1)" in pushed for pushed in filters)
+        assert len(filters) >= 2 and all("EqualTo(group_id,1)" in pushed for pushed in filters)
         assert values(own) == values(study(None).where("customer_id = 2")) != []
 
 

@@ -117,7 +117,10 @@ class Extract:
         if table in self.supplied or table in self.sources:
             rows = self[table]
         else:
-            rows = self.spark.read.parquet(self._path(f"{table}.parquet"))
+            path = self._path(f"{table}.parquet")
+            # Buckets without rows have no file that could tell their columns.
+            staged = BucketedTable(self.spark, path)
+            rows = staged.light if staged.exists() else self.spark.read.parquet(path)
         require_columns(rows, RAW_TABLES[table], table)
 
     def _read(self, reader: DataFrameReader | DataStreamReader, table: str, file: str) -> DataFrame:
