@@ -92,3 +92,12 @@ def test_no_vectors_give_no_rows(spark):
 
 def test_the_sample_agrees_with_plain_sql(spark, sample):
     assert_agrees_with("embedding_classes", queries.embedding_classes(spark, sample), sample)
+
+
+def test_doubles_of_any_magnitude_link_by_their_direction(spark):
+    rows = spark.sql(
+        "SELECT vec_id, 0 AS label, array(x, y) AS embedding FROM VALUES (1, 1e200, 0e0),"
+        " (2, 1e200, 0e0), (3, 1e-200, 1e-202), (4, 0e0, 1e300) AS vectors(vec_id, x, y)"
+    )
+    found = embedding_duplicates(rows).select("vec_id", "n_links", "component_id").collect()
+    assert sorted(found) == [(1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 0, 4)]

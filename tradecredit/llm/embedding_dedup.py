@@ -21,7 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradecredit.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, mix, row_sums
+from tradecredit.llm.arrays import (
+    binary_array,
+    bounds_of,
+    flat_bytes,
+    list_array,
+    mix,
+    owners,
+    row_sums,
+)
 from tradecredit.llm.batches import Columns, map_groups, with_computed
 from tradecredit.llm.components import connected_components, unite, with_component
 from tradecredit.llm.grouping import (
@@ -152,9 +160,17 @@ def _prepared(vectors: DataFrame) -> DataFrame:
 
 
 def _pack(embeddings: pa.Array) -> Columns:
-    """A null coordinate becomes NaN, and so does the norm of its vector."""
+    """A null coordinate becomes NaN, and so does the norm of its vector.
+
+    The squares of doubles may overflow or vanish. A power of two, which keeps every cosine, first
+    brings their largest coordinate near 1.
+    """
     bounds = bounds_of(embeddings.value_lengths().fill_null(0).to_numpy())
     values = embeddings.flatten().to_numpy(zero_copy_only=False)
+    if values.dtype == np.float64:
+        largest, vector = np.zeros(len(embeddings)), owners(bounds)
+        np.fmax.at(largest, vector, abs(values))
+        values = np.ldexp(values, -np.frexp(largest)[1][vector])
     return {
         "coordinates": binary_array(values, bounds),
         "dimensions": np.diff(bounds),
