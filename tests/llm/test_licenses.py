@@ -1,12 +1,17 @@
 """Licence scans. The notices here are made up for the tests and license nothing."""
 
+import random
+import re
+
 import pytest
 
 from tests.llm.support import assert_agrees_with, documents, prose, with_clashes
 from tests.support import keyed, values
 from tradecredit.llm import queries
-from tradecredit.llm.license_expressions import evaluate
-from tradecredit.llm.licenses import with_licenses
+from tradecredit.llm.license_expressions import FREEDOM, evaluate
+from tradecredit.llm.licenses import NOTICES, with_licenses
+
+FAMILIES = {"MIT": "mit", "GPL-2.0+": "gpl", "CC0-1.0": "cc0", "CC-BY-NC-4.0": "cc-by-nc"}
 
 
 @pytest.mark.parametrize(
@@ -74,3 +79,53 @@ def test_the_sample_agrees_with_plain_sql(spark, sample):
     assert_agrees_with("core_notices", findings, sample)
     found = values(findings.where("n_base > 0"), "base_labels", "labels")
     assert found and all(set(base.split(",")) <= set(own.split(",")) for base, own in found)
+
+
+def random_expression(draw: random.Random, depth: int) -> str:
+    if not depth or draw.random() < 0.25:
+        return draw.choice(list(FAMILIES)) + draw.choice(["", "", " WITH Some-exception"])
+    left, right = (random_expression(draw, depth - 1) for _ in range(2))
+    return draw.choice(["{}", "( {} )"]).format(f"{left} {draw.choice(['AND', 'OR'])} {right}")
+
+
+def by_recursive_descent(tokens: list[str], operators: tuple[str, ...] = ("OR", "AND")) -> float:
+    """The freedom of the expression that opens ``tokens``, which are used up on the way."""
+    if operators:
+        operands = [by_recursive_descent(tokens, operators[1:])]
+        while tokens[:1] == [operators[0]]:
+            del tokens[0]
+            operands.append(by_recursive_descent(tokens, operators[1:]))
+        return max(operands) if operators[0] == "OR" else min(operands)
+    token = tokens.pop(0)
+    if token == "(":
+        inner = by_recursive_descent(tokens)
+        del tokens[0]
+        return inner
+    if tokens[:1] == ["WITH"]:
+        del tokens[:2]
+        return FREEDOM[FAMILIES[token].replace("gpl", "lgpl")]
+    return FREEDOM[FAMILIES[token]]
+
+
+def test_generated_texts_agree_with_a_word_scan_and_a_recursive_descent(spark):
+    draw, texts, expected = random.Random(6), [], []
+    fragments = [*NOTICES, *" ".join(NOTICES).split()]
+    for _ in range(300):
+        tagged = [random_expression(draw, 3) for _ in range(draw.randrange(3))]
+        said = draw.choice([" ", ", ", "\n"]).join(draw.choices(fragments, k=draw.randrange(12)))
+        texts.append(said.title() + "".join(f"\nSPDX-License-Identifier: {one}" for one in tagged))
+        words = re.findall("[a-z0-9]+", texts[-1].lower())
+        places = [
+            (place, label)
+            for place in range(len(words))
+            for phrase, label in NOTICES.items()
+            if words[place:][: len(phrase.split())] == phrase.split()
+        ]
+        named = {label for _, label in places}
+        in_tags = {FAMILIES[token] for token in " ".join(tagged).split() if token in FAMILIES}
+        freedoms = [by_recursive_descent(one.split()) for one in tagged]
+        granted = [FREEDOM[label] for label in named if label != "proprietary"]
+        freedom = min(freedoms or granted or [0 if named else 0.5])
+        expected.append(([place for place, _ in places], sorted(named | in_tags), freedom))
+    found = with_licenses(documents(spark, texts))
+    assert list(keyed(found, "doc_id", "notices.word", "labels", "freedom").values()) == expected

@@ -8,6 +8,7 @@ from sentencepiece import SentencePieceProcessor
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_clashes
 from tests.support import keyed, values
 from tradecredit.llm import merge_dropout, queries
+from tradecredit.llm.arrays import mix_one
 from tradecredit.llm.merge_dropout import PieceVocabulary, with_decoded_text, with_piece_ids
 
 SENTENCE = "The international understanding of representations is unbelievably complicated."
@@ -46,6 +47,33 @@ def test_sample_texts_get_the_librarys_ids(vocabulary, library, sample):
     assert encoded(vocabulary, texts, 0) == library.encode(texts, num_threads=1)
 
 
+def encoded_by_rescanning(vocabulary, library, text: str, key: int, dropout: float) -> list[int]:
+    """Look at all neighbours before every merge, and take the best pair that the hash lets pass."""
+    spelled = "▁" + text.replace(" ", "▁")
+    symbols = dict(enumerate(spelled))
+    while True:
+        allowed = []
+        for left, right in zip(symbols, list(symbols)[1:]):
+            pair = symbols[left], symbols[right]
+            if piece := library.piece_to_id("".join(pair)):
+                number = vocabulary.merge_of[tuple(map(library.piece_to_id, pair))][1]
+                if mix_one((key + left) ^ number << 32) >> 32 >= int(dropout * 2**32):
+                    allowed.append((-library.get_score(piece), left, right))
+        if not allowed:
+            return [library.piece_to_id(symbol) for symbol in symbols.values()]
+        _, left, right = min(allowed)
+        symbols[left] += symbols.pop(right)
+
+
+@pytest.mark.parametrize("dropout", [0.1, 0.5])
+def test_dropped_merges_are_those_of_a_rescan_of_all_pairs(vocabulary, library, dropout):
+    texts = [SENTENCE * 3, prose(1, 60, "south"), ODD_TEXTS[-1]]
+    assert encoded(vocabulary, texts, dropout) == [
+        encoded_by_rescanning(vocabulary, library, text, (n - 1) * 10**15, dropout)
+        for n, text in enumerate(texts)
+    ]
+
+
 def test_table_and_heap_agendas_drop_the_same_merges(vocabulary, monkeypatch):
     texts = [SENTENCE, prose(1, 500), *ODD_TEXTS]
     by_table = encoded(vocabulary, texts, 0.3)

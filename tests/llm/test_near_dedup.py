@@ -10,6 +10,7 @@ from tests.llm.support import (
     documents,
     lowest_reachable,
     prose,
+    sample_rows,
     with_clashes,
     words_of,
 )
@@ -144,3 +145,15 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_sample_agrees_with_plain_sql(spark, sample):
     assert_agrees_with("document_classes", queries.document_classes(spark, sample), sample)
+
+
+def test_five_word_shingles_lose_no_link_of_the_sample(spark, sample):
+    sets = {row["doc_id"]: shingles(row["text"], 5) for row in sample_rows(sample, "documents")}
+    links = [
+        (one, other)
+        for (one, left), (other, right) in combinations(sets.items(), 2)
+        if (shared := len(left & right)) and 100 * shared >= 80 * (len(left) + len(right) - shared)
+    ]
+    kept = drop_near_duplicates(queries.read_table(spark, sample, "documents"))
+    assert len(links) > 50
+    assert values(kept, "doc_id") == sorted(set(lowest_reachable(sets, links).values()))

@@ -2,12 +2,14 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_clashes
 from tests.support import keyed, table, values
 from tradecredit.llm import queries
 from tradecredit.llm.lasso import lasso_logistic
 from tradecredit.llm.rule_ensemble import (
+    FEATURES,
     Condition,
     RuleEnsemble,
     fit_rule_ensemble,
@@ -27,6 +29,15 @@ TREE = """DecisionTreeClassificationModel: depth=2, numNodes=5
 """
 
 
+def plain_score(model: RuleEnsemble, statistics: dict) -> float:
+    """A text's score with every feature and rule worked out in Python."""
+    functions, log_odds = {"greatest": max, "ln": math.log}, model.intercept
+    features = {name: eval(formula, functions, statistics) for name, formula in FEATURES.items()}
+    for rule, weight in model.weights.items():
+        log_odds += weight * all((features[name] > bound) == above for name, above, bound in rule)
+    return 1 / (1 + math.exp(-log_odds))
+
+
 def test_the_path_to_every_node_becomes_a_rule():
     assert [" and ".join(map(str, rule)) for rule in tree_rules(TREE)] == [
         "words <= 50.5",
@@ -73,7 +84,9 @@ def test_a_conjunction_is_learned_and_applies_to_any_text(spark):
     labels = table(spark, LABELS, [*known, known[0], (None, 1), (241, None), (9999, 0)])
     docs = documents(spark, [*map(text, range(300)), *ODD_TEXTS, prose(1, 200_000)])
     model = fit_rule_ensemble(with_clashes(docs, "label"), labels, max_examples=200, trees=8)
-    scores = keyed(with_quality_score(docs, model), "doc_id", "quality_score")
+    rows = with_quality_score(docs, model).drop("text").collect()
+    scores = {row.doc_id: row.quality_score for row in rows}
+    assert scores == pytest.approx({row.doc_id: plain_score(model, row.asDict()) for row in rows})
     assert all((scores[seed] >= 0.5) == is_good(seed) for seed in range(240, 300))
     assert all(0 <= score <= 1 for score in scores.values())
     assert any(len(rule) > 1 for rule in model.weights)
@@ -92,10 +105,16 @@ def test_no_documents_give_even_odds_and_no_rows(spark):
     assert with_quality_score(nothing, model).collect() == []
 
 
-def test_held_out_sample_labels_are_predicted(spark, sample):
+def test_held_out_sample_labels_are_predicted_unseen(spark, sample, tmp_path):
     truth = {row["doc_id"]: row["quality"] for row in sample_rows(sample, "labels")}
     rows = queries.quality_scores(spark, sample).collect()
     tested = [row for row in rows if row.held_out and row.doc_id in truth]
     assert len(rows) == 1000
     for kind in (0, 1):
         assert np.mean([row.predicted == kind for row in tested if truth[row.doc_id] == kind]) > 0.9
+
+    (tmp_path / "documents.parquet").symlink_to(f"{sample}/documents.parquet")
+    flipped = F.when(queries.held_out(3), 1 - F.col("quality")).otherwise(F.col("quality"))
+    labels = queries.read_table(spark, sample, "labels").withColumn("quality", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert queries.quality_scores(spark, str(tmp_path)).collect() == rows
