@@ -16,7 +16,7 @@ from tests.llm.support import (
     with_clashes,
     words_of,
 )
-from tests.support import keyed, values
+from tests.support import keyed, shuffle_keys, values
 from tradecredit.llm import queries
 from tradecredit.llm.gram_model import Layout
 from tradecredit.llm.ppm import fit_context_trie, with_code_length
@@ -115,6 +115,15 @@ def test_unigram_scores_do_not_depend_on_which_words_are_joined(spark, broadcast
         assert (row.train_tokens, row.word) == (total, "clash")
 
 
+def test_a_word_that_only_the_scored_texts_share_is_joined_under_a_salt(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    counts = count_tokens(documents(spark, TRAINING), F.lit(True))
+    scored = unigram_scores(documents(spark, ["unheard abracadabra"] * 200), counts)
+    assert "word, salt" in shuffle_keys(scored)
+    expected = plain_unigram(TRAINING)[0]("unheard abracadabra")
+    assert values(scored, "n_tokens", "n_known", "unigram_score") == [expected] * 200
+
+
 def test_unigrams_of_no_documents(spark):
     nothing = documents(spark, [])
     assert unigram_scores(nothing, count_tokens(nothing, F.lit(True))).collect() == []

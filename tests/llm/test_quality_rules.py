@@ -19,7 +19,7 @@ from tests.support import keyed, values
 from tradecredit.llm import queries
 from tradecredit.llm.gram_model import Layout
 from tradecredit.llm.kneser_ney import fit_kneser_ney, with_log_probability
-from tradecredit.llm.quality_rules import apply_quality_rules
+from tradecredit.llm.quality_rules import QualityRules, apply_quality_rules
 from tradecredit.llm.text_statistics import with_text_statistics
 
 
@@ -90,6 +90,15 @@ def test_each_language_gets_the_textbook_model(spark, layout):
     assert list(found.values()) == pytest.approx([expected[lang](t) for lang, t in asked], rel=1e-5)
 
 
+def test_a_context_that_is_split_over_shards_scores_as_in_the_textbook(spark):
+    known, asked = [prose(seed, 60) for seed in range(5)], [prose(0, 60), prose(99, 60), None]
+    model = fit_kneser_ney(documents(spark, known), 5, Layout(shard_rows=24, broadcast_grams=0))
+    scored = with_log_probability(documents(spark, asked), model)
+    found = keyed(scored, "doc_id", "log10_probability")
+    expected = map(textbook_kneser_ney(known, 5), asked)
+    assert list(found.values()) == pytest.approx(list(expected), rel=1e-5)
+
+
 def test_a_sharded_model_keeps_its_broadcast_bound_and_sums_to_one(spark):
     layout = Layout(shard_rows=100, broadcast_grams=60)
     model = fit_kneser_ney(documents(spark, map(prose, range(10))), 3, layout)
@@ -118,6 +127,21 @@ def test_each_language_has_a_band_with_an_upper_and_a_lower_end(spark):
     assert [row[3] for row in found[61:63]] == [True, False]
 
 
+def test_a_mass_of_copies_does_not_close_the_band_and_its_ends_belong_to_it(spark):
+    docs = documents(spark, [*[prose(0, 200)] * 30, prose(1, 200), prose(2, 200)])
+    model = fit_kneser_ney(docs, order=3)
+
+    def judge(rules: QualityRules) -> list[tuple]:
+        judged = apply_quality_rules(docs, model, rules)
+        return values(judged, "doc_id", "kept", "log_perplexity", "band_low", "band_high")
+
+    assert all(row[1] for row in judge(QualityRules()))
+    _, kept, own, low, high = judge(QualityRules(min_range=0.0))[-1]
+    assert low == high and not kept
+    _, kept, own, low, high = judge(QualityRules(band_width=1.0, min_range=abs(own - low)))[-1]
+    assert own in (low, high) and kept
+
+
 def test_no_documents_give_no_rows(spark):
     docs = documents(spark, [])
     assert apply_quality_rules(docs, fit_kneser_ney(docs, order=2)).collect() == []

@@ -1,8 +1,7 @@
 """Scoring texts by a byte n-gram model of any size, without leaving any of it out.
 
-The model grows with the corpus, so it stays a table. Every context that a gram backs off through
-ends in the same two bytes or is shorter than that. The table is therefore cut into shards by those
-two bytes, each with a copy of the few shorter contexts, and a gram is scored within one shard.
+The model grows with the corpus, so it stays a table. ``gram_shards`` cuts it up so that a gram is
+scored within one shard, which holds every context that the gram backs off through.
 
 Texts do not move. The scores of the most frequent grams are worked out once and broadcast; a text
 adds those up in place, and sends only its other grams to their shards.
@@ -23,14 +22,13 @@ from pyspark.sql import functions as F
 from tradecredit.llm.arrays import bounds_of, list_array, mix, row_sums, tally
 from tradecredit.llm.batches import Columns, map_groups, with_computed
 from tradecredit.llm.byte_grams import most_frequent, read_grams
+from tradecredit.llm.gram_shards import in_shards
 from tradecredit.llm.grouping import join_summary, salted, salts_in_use
 from tradecredit.runtime import materialize
 
 # From a shard's entries, one batch per width from 1 up, and some grams to the scores of those.
 Evaluator = Callable[[Sequence[pa.RecordBatch], np.ndarray], np.ndarray]
 
-_SHARD_BYTES = 0xFFFF00
-_COPIED_WIDTH = 2
 _PARTIAL_SUMS = "n_grams long, frequent_sum double, rare array<struct<gram: long, times: long>>"
 
 
@@ -60,8 +58,8 @@ class HashArray:
 class Layout:
     """How the work is spread; neither setting changes a score.
 
-    A shard holds about ``shard_rows`` entries and grams, or all that share two context bytes if
-    those are more. At most ``broadcast_grams`` scores, of 16 bytes each, are broadcast.
+    A shard holds about ``shard_rows`` entries and grams, however many share a context. At most
+    ``broadcast_grams`` scores, of 16 bytes each, are broadcast.
     """
 
     shard_rows: int = 400_000
@@ -85,13 +83,8 @@ class GramModel:
     def score_grams(self, grams: DataFrame) -> DataFrame:
         """Add the ``score`` to a stored table of distinct ``corpus`` and ``gram``."""
         rows = self.entries.unionByName(grams, allowMissingColumns=True)
-        needed = F.ceil(F.count("*") / self.layout.shard_rows).alias("shards")
-        rows = rows.join(materialize(rows.groupBy("corpus").agg(needed)), "corpus")
-        own = F.pmod(F.xxhash64(F.col("gram").bitwiseAND(_SHARD_BYTES)), F.col("shards"))
-        every = F.sequence(F.lit(0), F.col("shards") - 1)
-        homes = F.when(F.col("width") <= _COPIED_WIDTH, every).otherwise(F.array(own))
         return map_groups(
-            rows.withColumn("shard", F.explode(homes)).drop("shards"),
+            in_shards(rows, self.order, self.layout.shard_rows),
             ["corpus", "shard"],
             f"{rows.select(*grams.columns).schema.toDDL()}, score double",
             partial(_score_shard, self.evaluate, self.order),

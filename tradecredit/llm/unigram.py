@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tradecredit.llm.arrays import bounds_of, list_array, row_sums
 from tradecredit.llm.batches import Columns, map_slices, with_computed
 from tradecredit.llm.byte_grams import most_frequent
+from tradecredit.llm.grouping import join_summary, salted, salts_in_use
 from tradecredit.llm.words import Words
 from tradecredit.runtime import materialize
 
@@ -69,7 +70,10 @@ def unigram_scores(
     # Ids may repeat or be null, so rows are numbered; writing them down fixes the numbers.
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
 
-    rare = partial.select("row", F.inline("rare")).join(counts, "word", "left")
+    # A word that was rare in the counts may stand in most of these texts, hence the salt.
+    rare = salted(partial.select("row", F.inline("rare")), "row")
+    asked = rare.groupBy("word").agg(salts_in_use()).join(counts, "word", "left")
+    rare = join_summary(rare, asked, ["word"])
     learned = F.coalesce("learned", F.lit(0))
     # Decimals add up to the same sum in any order.
     log_counts = (F.col("times") * F.log10(learned + smoothing)).cast("decimal(28, 12)")
