@@ -121,8 +121,8 @@ class Commands:
         return monitoring.store_panel(self._warehouse, self._policy)
 
     def monitoring(self) -> Tables:
-        """Rebuild the four monitoring tables."""
-        return monitoring.store_monitoring(self._warehouse, self._policy)
+        """Bring the four monitoring tables up to date with the panel."""
+        return monitoring.store_monitoring(self._warehouse, self._policy, self.options.afresh)
 
     def export_legacy(self) -> Tables:
         """Write the sixteen single-value tables of older dashboards."""
@@ -249,8 +249,10 @@ def build_parser() -> argparse.ArgumentParser:
     backfill.add_argument("--end", type=day, required=True)
     for run in (Commands.decisions, Commands.final_limits, Commands.overrides, Commands.labels):
         command(run, *both)
-    for run in (Commands.panel, Commands.monitoring, Commands.challenger, Commands.calibrate):
+    for run in (Commands.panel, Commands.challenger, Commands.calibrate):
         command(run, "output")
+    monitor = command(Commands.monitoring, "output")
+    monitor.add_argument("--afresh", action="store_true", help="count unchanged months again too")
     for run in (Commands.customer_files, Commands.roll_rates):
         command(run, "output")
     open_file = command(Commands.open_file, "output")

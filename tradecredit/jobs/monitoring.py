@@ -1,4 +1,4 @@
-"""Keep the monitoring panel, rebuild the four monitoring tables, and export their older forms."""
+"""Keep the monitoring panel and the four monitoring tables, and export their older forms."""
 
 from functools import partial
 
@@ -11,15 +11,11 @@ from tradecredit.operators import reports
 from tradecredit.operators.changes import changed_months
 from tradecredit.operators.labels import LABEL_COLUMNS
 from tradecredit.operators.legacy import legacy_views
-from tradecredit.operators.panel import (
-    REVISABLE_DECISION,
-    frozen_half,
-    monitored_columns,
-    moving_half,
-)
-from tradecredit.plans.monitor import EmptyBaselineError, ModelMonitor
+from tradecredit.operators.panel import REVISABLE_DECISION, frozen_half, moving_half
+from tradecredit.plans.monitor import EmptyBaselineError, ModelMonitor, MonitoringTables
+from tradecredit.plans.recount import recount
 from tradecredit.policy import Policy
-from tradecredit.runtime import concurrently, materialize
+from tradecredit.runtime import concurrently
 from tradecredit.sources import tables
 from tradecredit.sources.warehouse import Warehouse
 
@@ -66,11 +62,15 @@ def merge_panel(rows: DataFrame, warehouse: Warehouse, policy: Policy) -> None:
     panel.merge(rows, policy.as_of)
 
 
-def store_monitoring(warehouse: Warehouse, policy: Policy) -> Reports:
-    """Rebuild the four monitoring tables from the stored panel."""
+def store_monitoring(warehouse: Warehouse, policy: Policy, afresh: bool = False) -> Reports:
+    """Replace the four monitoring tables by those of the stored panel, as a rebuild would.
+
+    Only what has changed since the last run is counted, unless asked ``afresh``. The report
+    ``recounts`` tells what that was.
+    """
     upstream = check_upstream("monitoring", warehouse, tables.PANEL)
-    panel = materialize(warehouse[tables.PANEL].read().select(*monitored_columns(policy)))
-    return Reports(upstream=upstream) | rebuild_monitoring(panel, warehouse, policy)
+    monitor = recount(warehouse[tables.PANEL], warehouse.tallies, policy, afresh)
+    return Reports(upstream=upstream, recounts=monitor.recounts) | _store_tables(monitor, warehouse)
 
 
 def rebuild_monitoring(panel: DataFrame, warehouse: Warehouse, policy: Policy) -> Reports:
@@ -78,6 +78,10 @@ def rebuild_monitoring(panel: DataFrame, warehouse: Warehouse, policy: Policy) -
     monitor, cutoff = ModelMonitor(panel, policy), policy.monitoring.cutoff
     if monitor.rows.where(f"month < {literal(cutoff)}").isEmpty():
         raise EmptyBaselineError(f"the panel has no scored month before {cutoff}")
+    return _store_tables(monitor, warehouse)
+
+
+def _store_tables(monitor: MonitoringTables, warehouse: Warehouse) -> Reports:
     writes = (partial(_replace, monitor, warehouse, spec) for spec in tables.MONITORING_TABLES)
     concurrently(warehouse.spark, *writes)
     periods, bands, features, moves = (warehouse[spec].read for spec in tables.MONITORING_TABLES)
@@ -111,7 +115,7 @@ def export_legacy_metrics(warehouse: Warehouse, folder: str) -> dict[str, DataFr
     return dict(zip(views, exported, strict=True))
 
 
-def _replace(monitor: ModelMonitor, warehouse: Warehouse, spec: tables.TableSpec) -> None:
+def _replace(monitor: MonitoringTables, warehouse: Warehouse, spec: tables.TableSpec) -> None:
     """Store the monitor's table that has the name of ``spec``."""
     policy, table = monitor.policy, warehouse[spec]
     tagged = derive(

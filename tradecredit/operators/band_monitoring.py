@@ -123,8 +123,14 @@ def portfolio_summary(rows: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def period_discrimination(rows: DataFrame, counts: DataFrame, policy: Policy) -> DataFrame:
-    """Per period: bad rates, each band's lift over the whole, and the score's KS, AUC and Gini."""
+def period_ranking(rows: DataFrame, policy: Policy) -> DataFrame:
+    """The score's KS, AUC and Gini in each period that has labels."""
+    ranked = rank_outcomes(rows, ["period"], policy.monitoring.score, "label")
+    return ranking_power(ranked, ["period"]).select("period", "ks", "auc", "gini")
+
+
+def period_discrimination(counts: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Per period: bad rates and each band's lift over the whole, beside its ``period_ranking``."""
     rates = aggregate(
         counts,
         ["period"],
@@ -136,9 +142,7 @@ def period_discrimination(rows: DataFrame, counts: DataFrame, policy: Policy) ->
         },
     )
     lifts = {f"lift_{name}": f"try_divide(bad_rate_{name}, bad_rate)" for name in BAND_NUMBERS}
-    ranked = rank_outcomes(rows, ["period"], policy.monitoring.score, "label")
-    power = ranking_power(ranked, ["period"]).select("period", "ks", "auc", "gini")
-    return derive(rates, **lifts).join(power, "period", "left")
+    return derive(rates, **lifts).join(ranking, "period", "left")
 
 
 def score_stability(counts: DataFrame, transitions: DataFrame) -> DataFrame:

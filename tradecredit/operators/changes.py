@@ -5,7 +5,7 @@ every group in which nothing has changed. Spark adds before it shuffles, so the
 number per group, and a change goes unnoticed about once in 2 ** 64.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -68,6 +68,15 @@ def changed_months(rows: DataFrame, stored: DataFrame, columns: Iterable[str]) -
     return {row.month for row in _unbalanced(balance, "month").collect()}
 
 
+def month_digests(
+    rows: DataFrame, columns: Mapping[str, Iterable[str]]
+) -> dict[date, dict[str, str]]:
+    """Per month, the sum of its rows' marks for each named list of ``columns``, from one pass."""
+    sums = {name: f"sum(CAST({mark_of(own)} AS DECIMAL(29)))" for name, own in columns.items()}
+    months = aggregate(rows, ["month"], **sums).collect()
+    return {row.month: {name: str(row[name]) for name in columns} for row in months}
+
+
 def _balance(marks: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     added = marks.selectExpr(key, f"{_WIDE_MARK} AS mark")
     return added.union(stored.selectExpr(key, f"-{_WIDE_MARK} AS mark"))

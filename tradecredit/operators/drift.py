@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tradecredit.functions.numeric import index_term
 from tradecredit.functions.sql import aggregate, derive, literal, union_all
-from tradecredit.operators.panel import BASELINE_PERIOD
+from tradecredit.operators.panel import BASELINE_PERIOD, period_of_month
+from tradecredit.policy import Policy
 
 # Keeps the logarithm finite for a bin that one of the two populations lacks.
 EMPTY_SHARE = "1e-4"
@@ -31,6 +32,13 @@ def count_outcomes(rows: DataFrame, keys: Sequence[str], label: str) -> DataFram
     )
 
 
+def pool_months(counts: DataFrame, policy: Policy) -> DataFrame:
+    """Add up the bin counts of single months to those of the monitoring periods."""
+    sums = {name: f"sum({name})" for name in _COUNTS}
+    in_periods = derive(counts, period=period_of_month(policy))
+    return aggregate(in_periods, ["variable", "period", "bin"], month="max(month)", **sums)
+
+
 def sum_counts(struct: str) -> str:
     """The aggregate that adds up a struct of counts field by field."""
     fields = (f"coalesce(sum({struct}.{name}), 0) AS {name}" for name in _COUNTS)

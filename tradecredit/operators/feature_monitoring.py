@@ -120,13 +120,20 @@ def feature_psi(drift: DataFrame) -> DataFrame:
     return drift.select(*columns).distinct()
 
 
-def with_coefficients(drift: DataFrame, rows: DataFrame) -> DataFrame:
+def severity_sums(rows: DataFrame) -> DataFrame:
+    """Per period, each bucket's medians added up in hundredths, and how many rows have one."""
+    sums = {f"{median}_sum": f"sum({units(median, 2)})" for median in MEDIANS}
+    counts = {f"{median}_rows": f"count({median})" for median in MEDIANS}
+    return aggregate(rows, ["period"], **sums, **counts)
+
+
+def with_coefficients(drift: DataFrame, severity: DataFrame) -> DataFrame:
     """Add each severity share's effective weight in the score: the mean median of its bucket."""
     means = {
-        share: f"avg({units(median, 2)}) / 100"
+        share: f"try_divide(sum({median}_sum), sum({median}_rows)) / 100"
         for share, median in zip(SHARES, MEDIANS, strict=True)
     }
-    coefficients = melt(aggregate(rows, [], **means), SHARES, []).selectExpr(
+    coefficients = melt(aggregate(severity, [], **means), SHARES, []).selectExpr(
         "variable AS feature", "value AS coefficient"
     )
     # One row per severity bucket.

@@ -12,8 +12,10 @@ from tradecredit.policy import BANDS, MEDIANS, SHARES, Policy
 BASELINE_PERIOD = "Train"
 IN_TIME, OUT_OF_TIME = "In-Time", "Out-of-Time"
 NO_BAND = -1
+MONITORED_AMOUNTS = ("final_limit", "final_limit_local", "total_amount", "overdue_amount")
 
 _KEY = ["customer_id", "month"]
+_OWN_PERIOD = "date_format(month, 'yyyy/MM')"
 _FEATURES = (
     "total_amount",
     "overdue_amount",
@@ -67,27 +69,33 @@ def moving_half(decisions: DataFrame, labels: DataFrame) -> DataFrame:
 def monitored_columns(policy: Policy) -> list[str]:
     """The columns of the panel that the four monitoring tables rest on."""
     rules = policy.monitoring
-    amounts = ("final_limit", "final_limit_local", "total_amount", "overdue_amount")
     watched = (rules.score, rules.band, rules.label, *rules.features)
-    return list(dict.fromkeys([*_KEY, *watched, *amounts, *MEDIANS]))
+    return list(dict.fromkeys([*_KEY, *watched, *MONITORED_AMOUNTS, *MEDIANS]))
 
 
-def monitored_rows(panel: DataFrame, policy: Policy) -> DataFrame:
-    """The scored rows with their ``period``, ``band_no`` and ``label``.
+def period_of_month(policy: Policy) -> str:
+    """All months before the cut-off pool into the baseline period; each later month is its own."""
+    in_baseline = f"month < {literal(policy.monitoring.cutoff)}"
+    return f"IF({in_baseline}, {literal(BASELINE_PERIOD)}, {_OWN_PERIOD})"
+
 
-    All months before the cut-off pool into the baseline period; each later month is its own.
-    """
+def monitored_rows(panel: DataFrame, policy: Policy) -> DataFrame:
+    """The scored rows with their ``period``, ``band_no`` and ``label``."""
     rules = policy.monitoring
-    in_baseline = f"month < {literal(rules.cutoff)}"
     numbers = {f"{rules.band} = {literal(band)}": str(n) for n, band in enumerate(BANDS, start=1)}
     return derive(
         panel.where(f"{rules.score} IS NOT NULL"),
-        period=f"IF({in_baseline}, {literal(BASELINE_PERIOD)}, date_format(month, 'yyyy/MM'))",
+        period=period_of_month(policy),
         band_no=case(numbers, str(NO_BAND)),
         label=rules.label,
     )
 
 
+def month_by_month(rows: DataFrame) -> DataFrame:
+    """Make every month a ``period`` of its own, those of the baseline too."""
+    return derive(rows, period=_OWN_PERIOD)
+
+
 def with_fold(rows: DataFrame, cutoff: date, time: str = "month") -> DataFrame:
     """Add ``fold``: in time before the cut-off, out of time from then on."""
     fold = f"IF({time} < {literal(cutoff)}, {literal(IN_TIME)}, {literal(OUT_OF_TIME)})"

@@ -1,6 +1,6 @@
 """The monitoring tables of one panel."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tradecredit.functions.sql import literal
 from tradecredit.operators import band_monitoring, feature_monitoring
@@ -15,37 +15,21 @@ class EmptyBaselineError(ValueError):
     """No scored month lies before the cut-off, so there is nothing to compare later ones with."""
 
 
-class ModelMonitor:
-    """Each monitoring table, built on first use from counts that the tables share.
+class MonitoringTables:
+    """Each monitoring table, built on first use from small counts that a subclass supplies."""
 
-    The panel is read once per kind of count, so it should be a stored or materialized table. It
-    needs only the columns of the tables that are asked for. Those that compare with the baseline
-    raise ``EmptyBaselineError`` if the panel has scored rows, but none before the cut-off.
-    """
-
-    def __init__(self, panel: DataFrame, policy: Policy) -> None:
-        self.spark = panel.sparkSession
-        self.rows = monitored_rows(panel, policy)
-        self.policy = policy
-
-    @stage
-    def band_counts(self) -> DataFrame:
-        return materialize(band_monitoring.band_counts(self.rows))
-
-    @stage
-    def transitions(self) -> DataFrame:
-        transitions = materialize(band_monitoring.band_transitions(self.rows))
-        if self.policy.monitoring.pooled_baseline:
-            return materialize(band_monitoring.pool_baseline(transitions, self.rows))
-        return transitions
-
-    @stage
-    def summary(self) -> DataFrame:
-        return band_monitoring.portfolio_summary(self.rows, self.policy)
+    spark: SparkSession
+    policy: Policy
+    band_counts: DataFrame
+    transitions: DataFrame
+    summary: DataFrame
+    ranking: DataFrame
+    feature_counts: DataFrame
+    severity_sums: DataFrame
 
     @stage
     def discrimination(self) -> DataFrame:
-        return band_monitoring.period_discrimination(self.rows, self.band_counts, self.policy)
+        return band_monitoring.period_discrimination(self.band_counts, self.ranking)
 
     @stage
     def stability(self) -> DataFrame:
@@ -67,19 +51,13 @@ class ModelMonitor:
     def band_migrations(self) -> DataFrame:
         return band_monitoring.band_migrations(self.transitions)
 
-    @stage
-    def baseline_bins(self) -> Bins:
-        return feature_monitoring.fit_baseline_bins(self.rows, self.policy)
-
     @stage
     def feature_drift(self) -> DataFrame:
-        rows = self._with_baseline(self.rows)
-        counts = feature_monitoring.feature_counts(rows, self.baseline_bins, self.policy)
-        return feature_monitoring.feature_drift(materialize(counts), self.policy)
+        return feature_monitoring.feature_drift(self.feature_counts, self.policy)
 
     @stage
     def feature_metrics(self) -> DataFrame:
-        return feature_monitoring.with_coefficients(self.feature_drift, self.rows)
+        return feature_monitoring.with_coefficients(self.feature_drift, self.severity_sums)
 
     def _with_baseline(self, periods: DataFrame) -> DataFrame:
         baseline = periods.where(f"period = {literal(BASELINE_PERIOD)}")
@@ -87,3 +65,49 @@ class ModelMonitor:
             cutoff = self.policy.monitoring.cutoff
             raise EmptyBaselineError(f"the panel has no scored month before {cutoff}")
         return periods
+
+
+class ModelMonitor(MonitoringTables):
+    """The monitoring tables, counted from the rows of a panel.
+
+    The panel is read once per kind of count, so it should be a stored or materialized table. It
+    needs only the columns of the tables that are asked for. Those that compare with the baseline
+    raise ``EmptyBaselineError`` if the panel has scored rows, but none before the cut-off.
+    """
+
+    def __init__(self, panel: DataFrame, policy: Policy) -> None:
+        self.spark = panel.sparkSession
+        self.rows = monitored_rows(panel, policy)
+        self.policy = policy
+
+    @stage
+    def band_counts(self) -> DataFrame:
+        return materialize(band_monitoring.band_counts(self.rows))
+
+    @stage
+    def transitions(self) -> DataFrame:
+        transitions = materialize(band_monitoring.band_transitions(self.rows))
+        if self.policy.monitoring.pooled_baseline:
+            return materialize(band_monitoring.pool_baseline(transitions, self.rows))
+        return transitions
+
+    @stage
+    def summary(self) -> DataFrame:
+        return band_monitoring.portfolio_summary(self.rows, self.policy)
+
+    @stage
+    def ranking(self) -> DataFrame:
+        return band_monitoring.period_ranking(self.rows, self.policy)
+
+    @stage
+    def baseline_bins(self) -> Bins:
+        return feature_monitoring.fit_baseline_bins(self.rows, self.policy)
+
+    @stage
+    def feature_counts(self) -> DataFrame:
+        rows = self._with_baseline(self.rows)
+        return materialize(feature_monitoring.feature_counts(rows, self.baseline_bins, self.policy))
+
+    @stage
+    def severity_sums(self) -> DataFrame:
+        return feature_monitoring.severity_sums(self.rows)

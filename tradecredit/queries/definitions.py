@@ -16,8 +16,9 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 # Prefixes for the queries that replay two runs. ``earlier_<name>`` is ``<name>`` as the first run
 # computed it, and ``first_fed_<name>`` the same with the feed of that day. ``carried_<name>`` is
-# ``<name>`` as the second run computes it from the tables that both runs have stored.
-_SCENARIO = re.compile("(earlier_|first_fed_|carried_|)(.*)")
+# ``<name>`` as the second run computes it from the tables that both runs have stored, and
+# ``refreshed_<name>`` from the panel into which both have merged their rows.
+_SCENARIO = re.compile("(earlier_|first_fed_|carried_|refreshed_|)(.*)")
 _STORED_BY_BOTH_RUNS = {
     "credit_decisions_job": "added_decisions",
     "top_categories": "added_top_categories",
@@ -62,6 +63,8 @@ def _inputs_of(scenario: str) -> tuple[date, dict[str, str]]:
     if scenario == "carried_":
         stored = {table: definition(name) for table, name in _STORED_BY_BOTH_RUNS.items()}
         return DEFAULT_POLICY.as_of, stored
+    if scenario == "refreshed_":
+        return DEFAULT_POLICY.as_of, {"monitoring_panel_job": definition("merged_panel")}
     loaded = f"loaded_at < TIMESTAMPTZ '{EARLIER_RUN} 00:00:00+00'"
     known = {table: f"SELECT * FROM {table} WHERE {loaded}" for table in _TABLES_WITH_LOAD_TIME}
     if scenario == "first_fed_":

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradecredit.functions.sql import aggregate, literal
 from tradecredit.jobs.chains import store_final_decisions
 from tradecredit.jobs.close import run_close
 from tradecredit.jobs.labels import store_labels
@@ -12,6 +13,7 @@ from tradecredit.jobs.monitoring import (
     export_legacy_metrics,
     merge_panel,
     rebuild_monitoring,
+    store_monitoring,
     store_panel,
 )
 from tradecredit.jobs.publishing import publish_tables
@@ -80,6 +82,33 @@ def model_monitoring_job(
     return _stored_monitoring(spark, folder, policy)[PERIOD_METRICS].read()
 
 
+def monitoring_incremental_load(
+    spark: SparkSession,
+    folder: str,
+    policy: Policy = DEFAULT_POLICY,
+    earlier_run: date = EARLIER_RUN,
+) -> DataFrame:
+    """Monitor an earlier run's panel, merge in today's, and count again only what has changed.
+
+    Returns the stored table of periods, and whether the second run had to count each one's
+    portfolio summary and its ranking figures.
+    """
+    book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
+    earlier = book.as_known_on(earlier_run)
+
+    def run(own: CreditBook) -> DataFrame:
+        merge_panel(own.panel, warehouse, own.policy)
+        return store_monitoring(warehouse, own.policy)["recounts"]
+
+    concurrently(spark, lambda: run(earlier), lambda: book.panel)
+    counted = {
+        f"{tally}_counted": f"bool_or(tally = {literal(tally)} AND action != 'kept')"
+        for tally in ("summary", "ranking")
+    }
+    work = aggregate(run(book), ["period"], **counted)
+    return warehouse[PERIOD_METRICS].read().join(work, "period")
+
+
 def legacy_metric_export(
     spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -42,6 +42,7 @@ from tradecredit.sources.files import (
 from tradecredit.sources.schemas import MissingColumnsError, conform
 from tradecredit.sources.stored_ledger import StoredLedger
 from tradecredit.sources.tables import TableSpec
+from tradecredit.sources.tallies import StoredTallies
 
 log = logging.getLogger(__name__)
 
@@ -94,6 +95,10 @@ class StoredTable:
         """The months that have rows, ascending. Reads the index only."""
         return sorted(month for month, load in self._state()[1].items() if load)
 
+    def month_versions(self) -> dict[date, str]:
+        """For each of ``months``, a name that changes whenever the month is written again."""
+        return {month: load for month, load in self._state()[1].items() if load}
+
     def covered_months(self) -> list[date]:
         """``months``, and those that a merge has covered without finding rows for them."""
         return sorted(self._state()[1])
@@ -103,9 +108,10 @@ class StoredTable:
         rows = self._scan(self._state()[1])
         return rows if audited else rows.drop(*AUDIT_COLUMNS)
 
-    def snapshot(self) -> Callable[[], DataFrame]:
-        """A way to read, at any later time, the rows as they are now."""
-        return partial(self._scan, self._state()[1])
+    def snapshot(self, months: Months = None) -> Callable[[], DataFrame]:
+        """A way to read, at any later time, the rows as they are now: all, or some ``months``."""
+        loads = self._state()[1]
+        return partial(self._scan, loads if months is None else {m: loads.get(m) for m in months})
 
     def create(self, emptied: bool = False) -> None:
         """Create the table if it is absent; ``emptied`` also starts an existing one afresh."""
@@ -286,12 +292,17 @@ class SplitTable:
     def months(self) -> list[date]:
         return self.moving.months()
 
+    def month_versions(self) -> dict[date, str]:
+        moving, frozen = self.moving.month_versions(), self.frozen.month_versions()
+        return {month: f"{frozen.get(month)} {load}" for month, load in moving.items()}
+
     def read(self, audited: bool = False) -> DataFrame:
         rows = self.snapshot()()
         return rows if audited else rows.drop(*AUDIT_COLUMNS)
 
-    def snapshot(self) -> Callable[[], DataFrame]:
-        moving, frozen = self.moving.snapshot(), self.frozen.snapshot()
+    def snapshot(self, months: Months = None) -> Callable[[], DataFrame]:
+        """As for any table. A filter on the joined rows may prune one half; ``months`` do both."""
+        moving, frozen = self.moving.snapshot(months), self.frozen.snapshot(months)
 
         def joined() -> DataFrame:
             first, latest = frozen().drop(*_CHANGE_STAMPS), moving().drop("first_run_date")
@@ -366,7 +377,7 @@ def _by_load(loads: Loads) -> dict[str, list[date]]:
 
 
 class Warehouse:
-    """A folder with the stored tables, the ledger, the customer files and the fitted models."""
+    """A folder with the stored tables, ledger, monitoring tallies, customer files and models."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -374,6 +385,7 @@ class Warehouse:
         self._published = VersionedRecord(spark, f"{self.folder}/_published")
         self._tables: dict[str, StoredTable | SplitTable] = {}
         self.ledger = StoredLedger(spark, f"{self.folder}/ledger")
+        self.tallies = StoredTallies(spark, f"{self.folder}/monitoring_tallies")
         self.customer_files = CustomerFiles(spark, f"{self.folder}/customer_files")
 
     @classmethod
