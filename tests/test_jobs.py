@@ -281,6 +281,7 @@ def test_the_single_commands_add_up_to_a_close(spark, folder, warehouse, closed,
     source = f"--input {tmp_path}/staged"
     for command in (
         f"ledger {source}",
+        f"master {source}",
         f"features {source}",
         f"backfill {source} --start 2020-01-01 --end 2026-05-20",
         f"decisions {source}",

@@ -34,6 +34,7 @@ SKEW_SENSITIVE = [
     "receivables_with_claims",
     "ledger_exclusions",
     "customer_master",
+    "master_incremental_load",
     "customer_profiles",
     "economic_groups",
     "portfolio_benchmark",

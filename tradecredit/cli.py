@@ -74,6 +74,10 @@ class Commands:
         """Rework the stored ledger's orders that were touched since its last load."""
         return ledger.store_ledger(self._book(*ledger.INPUTS), self._warehouse)
 
+    def master(self) -> Tables:
+        """Bring the customer master up to date with the ledger, and show it."""
+        return ledger.store_master(self._book(*ledger.MASTER_INPUTS), self._warehouse)
+
     def features(self) -> Tables:
         """Store the features and the benchmark of the pending vintages."""
         return features.store_features(self._book(*features.INPUTS), self._warehouse)
@@ -240,6 +244,7 @@ def build_parser() -> argparse.ArgumentParser:
     both = ("input", "output")
     for run in (Commands.close, Commands.ledger, Commands.features, Commands.categories):
         command(run, *both)
+    command(Commands.master, *both)
     command(Commands.intake).add_argument("--sources", type=Path, required=True, help="TOML file")
     stage = command(Commands.stage, "input")
     stage.add_argument("--to", required=True, help="new folder")

@@ -1,4 +1,4 @@
-"""Keep the stored receivables ledger current."""
+"""Keep the stored receivables ledger, and the customer master that rests on it, current."""
 
 import logging
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tradecredit.functions.sql import aggregate
 from tradecredit.jobs.reporting import Reports
+from tradecredit.operators.customers import master_records
 from tradecredit.operators.ledger import compare_ledgers, kept_entries
 from tradecredit.operators.skew import among
 from tradecredit.plans.book import CreditBook
@@ -15,6 +16,7 @@ from tradecredit.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 INPUTS = ("sales_orders", "installments", "order_due_dates", "payment_methods", "fx_quotes")
+MASTER_INPUTS = (*INPUTS, "sales_channels", "name_aliases")
 
 
 def store_ledger(book: CreditBook, warehouse: Warehouse) -> Reports:
@@ -35,3 +37,12 @@ def store_ledger(book: CreditBook, warehouse: Warehouse) -> Reports:
         return aggregate(compare_ledgers(*sides), ["change_type"], **counts)
 
     return Reports(changes=changes)
+
+
+def store_master(book: CreditBook, warehouse: Warehouse) -> Reports:
+    """Load the ledger, and take its reworked orders into each customer's stored last invoice.
+
+    The report holds the master records, with today's payers, channels and clean names.
+    """
+    master = LedgerPass.of(book, warehouse.ledger).master
+    return Reports(master=lambda: master_records(master, book.extract["name_aliases"]))

@@ -12,6 +12,12 @@ from tradecredit.policy import Policy
 _UNDECIDED_CHANNEL = "TBD"
 _MISSING_CHANNEL = "MISSING"
 
+LEADERS = ("last_invoice", "last_kept")
+MASTER_VALUES = (
+    *("order_id", "billing_date", "customer_name", "clean_name"),
+    *("customer_country", "destination_country", "payer_id", "payer_channel", "buyer_channel"),
+)
+
 
 def clean_names(name_aliases: DataFrame) -> DataFrame:
     """One clean name per spelling; more than one of ``candidates`` shows a conflict in the list."""
@@ -49,18 +55,24 @@ def customer_master(screened: DataFrame, channels: DataFrame) -> DataFrame:
     All screened receivables count, whether the ledger keeps them or not. ``ledger_name`` is the
     customer's name on the last of its orders that the ledger does keep.
     """
-    return with_channels(last_invoices(screened), channels)
+    return with_channels(last_invoices(leading_invoices(screened)), channels)
 
 
-def last_invoices(screened: DataFrame) -> DataFrame:
-    """The part of ``customer_master`` that the receivables alone tell."""
+def leading_invoices(screened: DataFrame) -> DataFrame:
+    """Each customer's ``LEADERS``: its last invoice, and its last order that the ledger keeps."""
     invoice = "billing_date, order_id, customer_country, destination_country, customer_name"
     return aggregate(
         screened.where("customer_id IS NOT NULL"),
         ["customer_id"],
         last_invoice=f"max(struct({invoice}))",
-        ledger_name=f"max_by(customer_name, order_id) FILTER (WHERE outcome = {literal(KEPT)})",
-    ).selectExpr("customer_id", "last_invoice.*", "ledger_name")
+        last_kept=f"max(struct(order_id, customer_name)) FILTER (WHERE outcome = {literal(KEPT)})",
+    )
+
+
+def last_invoices(leaders: DataFrame) -> DataFrame:
+    """The part of ``customer_master`` that the ``leading_invoices`` alone tell."""
+    ledger_name = "last_kept.customer_name AS ledger_name"
+    return leaders.selectExpr("customer_id", "last_invoice.*", ledger_name)
 
 
 def with_channels(invoices: DataFrame, channels: DataFrame) -> DataFrame:
@@ -79,6 +91,11 @@ def with_clean_names(master: DataFrame, names: DataFrame) -> DataFrame:
     return lookup(master, names.select("customer_name", "clean_name"), ["customer_name"])
 
 
+def master_records(master: DataFrame, name_aliases: DataFrame) -> DataFrame:
+    """The master as it is handed out: each customer's ``MASTER_VALUES``."""
+    return with_clean_names(master, clean_names(name_aliases)).select("customer_id", *MASTER_VALUES)
+
+
 def with_payer_country(master: DataFrame) -> DataFrame:
     """Add each customer's ``country`` of risk: that of its payer if known, otherwise its own."""
     payers = master.selectExpr("customer_id AS payer_id", "customer_country AS country")

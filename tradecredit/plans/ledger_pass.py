@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tradecredit.functions.sql import literal, union_all
 from tradecredit.operators import aging, changes, customers, ledger
+from tradecredit.operators.master_updates import challenge_leaders, settle_leaders
 from tradecredit.operators.skew import roughly_among
 from tradecredit.plans.book import CreditBook
 from tradecredit.plans.stage import stage
@@ -19,8 +20,8 @@ class LedgerPass:
     """The stored ledger as the extract of one book leaves it.
 
     Only the orders touched since the last load are joined to their installments again. Master data
-    then reads a few columns of the ledger, and features and labels fold only the months that they
-    look back on. So a further month does not cost what the first load did.
+    then takes in just those orders, and features and labels fold only the months that they look
+    back on. So a further month does not cost what the first load did.
     """
 
     def __init__(self, book: CreditBook, stored: StoredLedger) -> None:
@@ -65,11 +66,30 @@ class LedgerPass:
         return self._stored.add(base, orders, book.entries, book.heavy_orders)
 
     @stage
-    def identities(self) -> DataFrame:
-        invoices = materialize(customers.last_invoices(self.after.entries))
+    def leaders(self) -> DataFrame:
+        """Each customer's stored leading invoices, once they have taken in every load."""
+        loaded, stored = self.after, self._stored.leaders
+        known = stored.latest()
+        if known.ledger_loads == loaded.load_names:
+            return known.rows
+        if newer := loaded.since(known.ledger_loads):
+            challenged = challenge_leaders(known.rows, newer.orders, newer.entries)
+            rows = settle_leaders(challenged, loaded.entries)
+        else:
+            rows = customers.leading_invoices(loaded.entries)
+        stored.replace(rows, loaded.load_names, after=known.number)
+        return stored.latest().rows
+
+    @stage
+    def master(self) -> DataFrame:
+        """``CreditBook.master``. Sales history has no load time, so it is looked up every run."""
+        invoices = customers.last_invoices(self.leaders)
         sales = roughly_among(self._book.extract["sales_channels"], invoices.select("order_id"))
-        master = customers.with_channels(invoices, customers.latest_channels(sales))
-        return customers.identities(materialize(master))
+        return materialize(customers.with_channels(invoices, customers.latest_channels(sales)))
+
+    @stage
+    def identities(self) -> DataFrame:
+        return customers.identities(self.master)
 
     def activity_since(self, month: date) -> DataFrame:
         """``CreditBook.activity`` from ``month`` on; an earlier fold that covers it is reused."""

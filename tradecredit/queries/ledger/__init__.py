@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tradecredit.jobs.intake import stage_extract
-from tradecredit.jobs.ledger import store_ledger
+from tradecredit.jobs.ledger import store_ledger, store_master
 from tradecredit.operators import claims, customers, ledger
+from tradecredit.operators.master_updates import compare_masters
 from tradecredit.plans.book import CreditBook
 from tradecredit.policy import Policy
 from tradecredit.queries import DEFAULT_POLICY, EARLIER_RUN
@@ -78,18 +79,19 @@ def name_alias_import(
 def customer_master(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One record per customer from its latest invoice, with clean name, payer and channels."""
     book = CreditBook.open(spark, folder, policy)
-    return customers.with_clean_names(book.master, name_alias_import(spark, folder)).selectExpr(
-        "customer_id",
-        "order_id",
-        "billing_date",
-        "customer_name",
-        "clean_name",
-        "customer_country",
-        "destination_country",
-        "payer_id",
-        "payer_channel",
-        "buyer_channel",
-    )
+    return customers.master_records(book.master, book.extract["name_aliases"])
+
+
+def master_incremental_load(
+    spark: SparkSession,
+    folder: str,
+    policy: Policy = DEFAULT_POLICY,
+    earlier_run: date = EARLIER_RUN,
+) -> DataFrame:
+    """Store the customer master on an earlier day, update it today, and show what changed."""
+    book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
+    runs = (book.as_known_on(earlier_run), book)
+    return compare_masters(*(store_master(run, warehouse)["master"] for run in runs))
 
 
 def customer_profiles(

@@ -19,6 +19,7 @@ from tradecredit.runtime import concurrently
 from tradecredit.sources.buckets import BucketedTable
 from tradecredit.sources.files import Folder, VersionedRecord, new_load_name, other_loads
 from tradecredit.sources.schemas import conform
+from tradecredit.sources.stored_leaders import StoredLeaders
 
 # In both, ``mark`` tells a later load whether the raw rows behind a stored one have changed.
 _ORDER_COLUMNS = {"order_id": "bigint", "loaded_at": "timestamp", "mark": "decimal(29,0)"}
@@ -81,6 +82,19 @@ class LedgerVersion:
         listed = [load.entries.heavy_orders for load in self.loads]
         return Unlisted.ALL_KEYS if Unlisted.ALL_KEYS in listed else sorted(set().union(*listed))
 
+    @property
+    def load_names(self) -> list[str]:
+        return [load.name for load in self.loads]
+
+    def since(self, names: list[str]) -> "LedgerVersion | None":
+        """Only the orders reworked after the loads of these ``names``.
+
+        None unless the ledger starts with those loads, which a fold or a rebuild puts an end to.
+        """
+        if not names or self.load_names[: len(names)] != names:
+            return None
+        return replace(self, loads=self.loads[len(names) :])
+
     def _latest(self, per_load: Sequence[DataFrame]) -> DataFrame:
         rows = per_load[0]
         for load, newer in zip(self.loads[1:], per_load[1:], strict=True):
@@ -99,6 +113,7 @@ class StoredLedger:
         self.spark = spark
         self.path = path
         self.fold_after = fold_after
+        self.leaders = StoredLeaders(spark, f"{path}/leaders")
         self._index = VersionedRecord(spark, f"{path}/_index")
 
     def latest(self) -> LedgerVersion:
@@ -122,7 +137,7 @@ class StoredLedger:
         index = {
             "rules": new.rules,
             "read_until": read_until and read_until.isoformat(),
-            "loads": [one.name for one in new.loads],
+            "loads": new.load_names,
         }
         self._index.publish(index, after=base.number)
         return new
