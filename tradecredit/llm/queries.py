@@ -22,7 +22,7 @@ from tradecredit.llm.packing import pack_pieces
 from tradecredit.llm.ppm import fit_context_trie, with_code_length
 from tradecredit.llm.quality_rules import apply_quality_rules
 from tradecredit.llm.rule_ensemble import fit_rule_ensemble, with_quality_score
-from tradecredit.llm.token_counts import TokenCounter, with_token_counts
+from tradecredit.llm.token_counts import load_counter, with_token_counts
 from tradecredit.llm.token_pieces import token_pieces
 from tradecredit.llm.unigram import count_tokens, unigram_scores
 from tradecredit.llm.vector_codes import ProductQuantizer, compress_vectors
@@ -157,10 +157,10 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_token_counts(
-    spark: SparkSession, folder: str, tokenizers: str | None = None
+    spark: SparkSession, folder: str, tokenizers: str | None = None, vocabulary: str = PIECE_MODEL
 ) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for a model's context."""
-    counter = TokenCounter(tokenizer_file(PIECE_MODEL, tokenizers))
+    counter = load_counter(tokenizer_file(vocabulary, tokenizers))
     return with_token_counts(read_table(spark, folder, "documents"), counter).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     )

@@ -4,54 +4,51 @@ A text starts as one symbol per character, in a linked list. Every two neighbour
 wait on a heap, which gives up the lowest rank first and of equal ranks the leftmost. Each merge
 takes one symbol away, so the count is the initial symbols less the merges, and no id is looked up.
 
-No merge reaches across two bytes that are neighbours in no piece. Texts are cut there into runs,
-mostly words, and a run that a worker has met before is not merged again.
+Texts are first cut where no merge can reach across, into runs that are mostly words. A run that a
+worker has met before is not merged again.
 """
 
+import json
+import re
+from abc import ABC, abstractmethod
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tradecredit.llm.arrays import binary_array, flat_bytes, row_sums
 from tradecredit.llm.batches import Columns, with_computed
 
 _SPACE_MARK = "▁"
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
+_IS_VISIBLE = np.isin(np.arange(256), range(ord("!"), ord("~") + 1))
+_IS_BLANK = np.isin(np.arange(256), list(b" \n"))
+# A word's last symbol is shifted into this private-use plane, to stay a single character.
+_WORD_END_PLANE = 0xF0000
+# Shows whether a tokenizer normalizes or cuts texts in a way that a counter does not know.
+_ODD_PROBE = " Ａ  ﬁ \U0010fffd "
 # Together these hold a worker's memory of runs to about 60 MB.
 _REMEMBERED_RUNS = 500_000
 _REMEMBERED_BYTES = 48
 
 
-class TokenCounter:
-    """Counts as SentencePiece would, by a merge-type (BPE) model file with byte fallback.
-
-    A model that normalizes text or cuts it in any other way is refused.
-    """
+class TokenCounter(ABC):
+    """Counts texts run by run. A vocabulary says where runs end and how many tokens one has."""
 
-    def __init__(self, model_file: str) -> None:
-        model = SentencePieceProcessor(model_file=model_file)
-        self._ranks = _ranks_of(model)
-        self._opens_with_space = model.normalize("a") == f"{_SPACE_MARK}a"
-        self._joins = _neighbouring_bytes(list(self._ranks))
+    def __init__(self) -> None:
         self._remembered: dict[bytes, int] = {}
 
-        probes = [" Ａ  ﬁ \U0010fffd ", *list(self._ranks)[:500]]
-        if self.count(pa.array(probes)).tolist() != [len(model.encode(one)) for one in probes]:
-            raise ValueError(f"{model_file} is no plain merge model with byte fallback")
-
     def count(self, texts: pa.Array) -> np.ndarray:
         """The tokens of each text."""
-        data, bounds = flat_bytes(pc.replace_substring(texts, _SPACE_MARK, " "))
-        if self._opens_with_space:
-            filled = np.diff(bounds) > 0
-            data = np.insert(data, bounds[:-1][filled], ord(" "))
-            bounds = bounds + np.r_[0, np.cumsum(filled)]
+        data, bounds = self._bytes_of(texts)
         is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~self._joins[data[:-1], data[1:]]
+        is_cut[1:-1] = self._is_cut(data[:-1], data[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         runs = binary_array(data, cuts).dictionary_encode()
@@ -61,23 +58,121 @@ class TokenCounter:
         return row_sums(per_run, np.searchsorted(cuts, bounds))
 
     def _count_run(self, run: bytes) -> int:
-        characters = run.decode(errors="replace")
-        # A character that is no piece starts, and stays, as one symbol per byte.
-        symbols = sum([one in self._ranks or len(one.encode()) for one in characters])
-        count = symbols - count_merges(characters, self._ranks)
+        count = self._tokens_of(run.decode(errors="replace"))
         if len(self._remembered) >= _REMEMBERED_RUNS:
             self._remembered.clear()
         if len(run) <= _REMEMBERED_BYTES:
             self._remembered[run] = count
         return count
 
+    def _bytes_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return flat_bytes(texts)
+
+    @abstractmethod
+    def _is_cut(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """For neighbouring bytes, whether a run ends between them."""
+
+    @abstractmethod
+    def _tokens_of(self, run: str) -> int:
+        """A run's initial symbols less its merges."""
+
+
+class PieceCounter(TokenCounter):
+    """Counts as SentencePiece would, by a merge-type (BPE) model file with byte fallback.
+
+    The spelling of a special token is ordinary text. A model that normalizes text or cuts it in any
+    other way is refused.
+    """
+
+    def __init__(self, model_file: str) -> None:
+        super().__init__()
+        model = SentencePieceProcessor(model_file=model_file)
+        self._ranks = _ranks_of(model)
+        self._opens_with_space = model.normalize("a") == f"{_SPACE_MARK}a"
+        self._joins = _neighbouring_bytes(list(self._ranks))
+
+        probes = [_ODD_PROBE, *list(self._ranks)[:500]]
+        if self.count(pa.array(probes)).tolist() != [len(model.encode(one)) for one in probes]:
+            raise ValueError(f"{model_file} is no plain merge model with byte fallback")
+
+    def _bytes_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = flat_bytes(pc.replace_substring(texts, _SPACE_MARK, " "))
+        if self._opens_with_space:
+            filled = np.diff(bounds) > 0
+            data = np.insert(data, bounds[:-1][filled], ord(" "))
+            bounds = bounds + np.r_[0, np.cumsum(filled)]
+        return data, bounds
+
+    def _is_cut(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return ~self._joins[before, after]
+
+    def _tokens_of(self, run: str) -> int:
+        # A character that is no piece starts, and stays, as one symbol per byte.
+        symbols = sum([one in self._ranks or len(one.encode()) for one in run])
+        return symbols - count_merges(run, self._ranks)
+
+
+class MergeListCounter(TokenCounter):
+    """Counts as ``tokenizers`` would, by a JSON file of byte-level merges.
+
+    The file's own rules normalize a run and split it into words, whose ends may be marked. The
+    spelling of an added token counts as one token. Truncation and padding are ignored. A file of
+    another kind is refused, as is one that counts a few probes differently when they are cut at
+    their gaps.
+    """
+
+    def __init__(self, tokenizer_file: str) -> None:
+        super().__init__()
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        refusal = ValueError(f"{tokenizer_file} is no plain list of byte-level merges")
+        settings = json.loads(tokenizer.to_str())
+        if not _is_plain_merge_list(settings):
+            raise refusal
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._word_end = settings["model"]["end_of_word_suffix"] or ""
+        pairs = (self._marked(" ".join(pair)) for pair in settings["model"]["merges"])
+        self._ranks = {pair: rank for rank, pair in enumerate(pairs)}
+        added = sorted((one["content"] for one in settings["added_tokens"]), key=len, reverse=True)
+        self._added = re.compile("|".join(map(re.escape, added)) or "(?!)")
+
+        probes = [_ODD_PROBE, "It's one of the\n1000 \n ways.", *(f"a{one} b" for one in added)]
+        expected = [len(tokenizer.encode(one, add_special_tokens=False)) for one in probes]
+        if self.count(pa.array(probes)).tolist() != expected:
+            raise refusal
+
+    def _is_cut(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Where a gap starts. Any byte beyond ASCII might end a character of that gap."""
+        return _IS_VISIBLE[before] & _IS_BLANK[after]
+
+    def _tokens_of(self, run: str) -> int:
+        stretches = self._added.split(run)
+        tokens = len(stretches) - 1
+        for stretch in filter(None, stretches):
+            normal = self._normalizer.normalize_str(stretch) if self._normalizer else stretch
+            for word, _ in self._splitter.pre_tokenize_str(normal):
+                symbols = self._marked(word + self._word_end)
+                tokens += len(symbols) - count_merges(symbols, self._ranks, joint=" ")
+        return tokens
+
+    def _marked(self, symbols: str) -> str:
+        """With a closing word-end mark and the character before it made into one character."""
+        bare = symbols.removesuffix(self._word_end)
+        return symbols if bare == symbols else bare[:-1] + chr(_WORD_END_PLANE + ord(bare[-1]))
+
+
+def load_counter(file: str) -> TokenCounter:
+    """The counter for a ``tokenizers`` JSON file or for a SentencePiece model."""
+    return MergeListCounter(file) if file.endswith(".json") else PieceCounter(file)
+
 
 def with_token_counts(docs: DataFrame, counter: TokenCounter) -> DataFrame:
     """Add the UTF-8 ``n_bytes`` and the ``n_tokens`` of each whole text, without a shuffle.
 
-    Both are 0 for a null or empty text. No begin or end token is counted, and the spelling of one
-    in a text is ordinary text. Repeated rows are each counted. An unbroken run of n characters
-    takes n log n steps, however long it is.
+    Both are 0 for a null or empty text, and replace columns of the same name. No begin or end token
+    is added. Repeated rows are each counted, and no rows give no rows. An unbroken run of n
+    characters takes n log n steps, however long it is.
     """
     shared = docs.sparkSession.sparkContext.broadcast(counter)
 
@@ -87,9 +182,12 @@ def with_token_counts(docs: DataFrame, counter: TokenCounter) -> DataFrame:
     return with_computed(docs, "n_bytes long, n_tokens long", count, "text")
 
 
-def count_merges(run: str, ranks: dict[str, int]) -> int:
+def count_merges(run: str, ranks: dict[str, int], joint: str = "") -> int:
     """How many merges the characters of ``run`` go through, the lowest rank first.
 
+    A pair is looked up in ``ranks`` with ``joint`` between its halves. Without one, any two halves
+    of a piece merge.
+
     A symbol is known by the place where it starts. Its link to the next one is also where it ends,
     so a waiting pair is out of date exactly if two links from its start no longer lead to its end.
     """
@@ -98,8 +196,8 @@ def count_merges(run: str, ranks: dict[str, int]) -> int:
     before, after = list(range(-1, size)), [*range(1, size + 1), gone, gone]
     heap = [
         (rank, start, start + 2)
-        for start in range(size - 1)
-        if (rank := rank_of(run[start : start + 2])) is not None
+        for start, pair in enumerate(map(joint.join, pairwise(run)))
+        if (rank := rank_of(pair)) is not None
     ]
     heapify(heap)
     merges = 0
@@ -110,13 +208,30 @@ def count_merges(run: str, ranks: dict[str, int]) -> int:
             continue
         merges += 1
         after[start], after[middle], before[end] = end, gone, start
-        if start and (rank := rank_of(run[before[start] : end])) is not None:
+        merged = run[start:end]
+        if start and (rank := rank_of(f"{run[before[start] : start]}{joint}{merged}")) is not None:
             heappush(heap, (rank, before[start], end))
-        if end < size and (rank := rank_of(run[start : after[end]])) is not None:
+        if end < size and (rank := rank_of(f"{merged}{joint}{run[end : after[end]]}")) is not None:
             heappush(heap, (rank, start, after[end]))
     return merges
 
 
+def _is_plain_merge_list(settings: dict) -> bool:
+    """Whether every byte is a symbol, merges alone decide, and added tokens match as spelt."""
+    model = settings["model"]
+    variants = map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix"))
+    flags = ("single_word", "lstrip", "rstrip")
+    if settings["normalizer"]:
+        flags += ("normalized",)
+    return (
+        model["type"] == "BPE"
+        and settings["pre_tokenizer"] is not None
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(variants)
+        and not any(token[flag] for token in settings["added_tokens"] for flag in flags)
+    )
+
+
 def _ranks_of(model: SentencePieceProcessor) -> dict[str, int]:
     """The ordinary pieces, ranked by falling score. Equal scores share a rank."""
     special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
