@@ -7,12 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import POLICY, add_file, assert_same_table, run_definition, table, values
+from tests.support import (
+    POLICY,
+    add_file,
+    assert_same_table,
+    book_of,
+    run_definition,
+    table,
+    values,
+)
 from tradecredit import CreditBook, Extract
 from tradecredit.operators.labels import realized_overdue
 from tradecredit.runtime import scratch_folder
 from tradecredit.sources.schemas import RAW_TABLES
-from tradecredit.streaming import views
+from tradecredit.streaming import matching, views
 from tradecredit.streaming.sink import LiveTable
 
 
@@ -159,3 +167,29 @@ def test_an_installment_waits_for_its_order_and_follows_a_correction(spark, tmp_
     add_file(spark, tmp_path, "sales_orders", [corrected])
     in_batch = realized_overdue(CreditBook.open(spark, str(tmp_path), POLICY).ledger, POLICY)
     assert after_restart() == values(in_batch, "customer_id", *amounts) == [(1, 1000, 0)]
+
+
+def test_only_invoices_that_can_have_moved_are_looked_up(spark):
+    corrections = {1: {"amount": 5}, 2: {"customer_id": 9}, 3: {"opened_date": "2025-03-31"}}
+    corrections[4] = {"customer_id": None, "opened_date": None}
+    ordinary = [{"order_id": order_id} for order_id in corrections]
+    orders = ordinary + [{"order_id": order_id, **row} for order_id, row in corrections.items()]
+    book = book_of(spark, sales_orders=orders, installments=[*ordinary, {"order_id": 5}])
+    arrived = (book.extract[name] for name in ("sales_orders", "installments"))
+    states = matching.invoice_states(*arrived, book.rates, POLICY, **matching.WHEREABOUTS)
+    assert values(matching.only_places(states), "order_id", "customer_id") == [(1, 1), (4, 1)]
+    looked_up = values(matching.possible_months(states), "order_id", "month(order_month)")
+    assert looked_up == [(2, 1), (3, 1), (3, 2), (3, 3)]
+
+
+def test_an_invoice_leaves_its_total_when_it_moves_or_stops_counting(spark, tmp_path, warehouse):
+    corrections = {1: {"opened_date": "2025-03-31"}, 2: {"customer_name": "INTRA CO"}}
+    corrections[3] = {"customer_id": None}
+    ordinary = [{"order_id": order_id} for order_id in (*corrections, 4)]
+    for name in RAW_TABLES:
+        add_file(spark, tmp_path, name, ordinary * (name in ("sales_orders", "installments")))
+    view = views.live_overdue(one_file_at_a_time(spark, tmp_path), warehouse)
+    assert values(view.catch_up(), "month(order_month)", "billed") == [(1, 400)]
+    late = [{"order_id": n, "loaded_at": "2025-06-01", **row} for n, row in corrections.items()]
+    add_file(spark, tmp_path, "sales_orders", late)
+    assert values(view.catch_up(), "month(order_month)", "billed") == [(1, 100), (3, 100)]

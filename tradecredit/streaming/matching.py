@@ -21,6 +21,15 @@ MEASURES = ("n_installments", "n_overdue", "billed_cents", "overdue_cents")
 # Each rule of lateness, and whether it is the one for a risk that lies in the delivery.
 _CLOCKS = {"from_due": "false", "from_arrival": "true"}
 
+# Bounds on the customers and months that an order's rows have named, however many those rows are.
+WHEREABOUTS = {
+    "least_customer": "min(version.customer_id)",
+    "greatest_customer": "max(version.customer_id)",
+    "first_month": month_of("min(version.opened_date)"),
+    "last_month": month_of("max(version.opened_date)"),
+}
+_NEVER_MOVED = "(least_customer = greatest_customer AND first_month = last_month)"
+
 
 def charge_figures(policy: Policy) -> dict[str, str]:
     """What one counted installment adds to each of the ``MEASURES``."""
@@ -30,9 +39,12 @@ def charge_figures(policy: Policy) -> dict[str, str]:
 
 
 def invoice_states(
-    sales_orders: DataFrame, installments: DataFrame, rates: DataFrame, policy: Policy
+    sales_orders: DataFrame, installments: DataFrame, rates: DataFrame, policy: Policy, **more: str
 ) -> DataFrame:
-    """Per ``order_id``: its ``current`` row, the installments ``received``, and their sums."""
+    """Per ``order_id``: its ``current`` row, the installments ``received``, and their sums.
+
+    ``more`` names further aggregates, such as the ``WHEREABOUTS``.
+    """
     rules = admission_rules(policy)
     is_charge = all_of([rules["position"], rules["paid_early"], "amount > 0"])
     rows = installments.where("order_id IS NOT NULL")
@@ -53,9 +65,24 @@ def invoice_states(
         current="max(version)",
         received="count_if(version IS NULL)",
         **sums,
+        **more,
     )
 
 
+def only_places(states: DataFrame) -> DataFrame:
+    """The one customer and month under which each invoice that never moved can have counted."""
+    unmoved = states.where(f"received > 0 AND {_NEVER_MOVED}")
+    place = ("least_customer AS customer_id", "first_month AS order_month")
+    return unmoved.selectExpr("order_id", *place)
+
+
+def possible_months(states: DataFrame) -> DataFrame:
+    """Each invoice that a correction may have moved, with the months it can have counted in."""
+    moved = states.where(f"received > 0 AND NOT {_NEVER_MOVED}")
+    months = "explode(sequence(first_month, last_month, INTERVAL 1 MONTH))"
+    return moved.selectExpr("order_id", f"{months} AS order_month")
+
+
 def settle_invoices(
     states: DataFrame, due_dates: DataFrame, payment_methods: DataFrame, policy: Policy
 ) -> DataFrame:

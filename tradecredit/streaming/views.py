@@ -22,7 +22,15 @@ from tradecredit.plans.book import CreditBook
 from tradecredit.runtime import Scratch, scratch_folder
 from tradecredit.sources.buckets import BucketedTable
 from tradecredit.sources.warehouse import Warehouse
-from tradecredit.streaming.matching import MEASURES, charge_figures, invoice_states, settle_invoices
+from tradecredit.streaming.matching import (
+    MEASURES,
+    WHEREABOUTS,
+    charge_figures,
+    invoice_states,
+    only_places,
+    possible_months,
+    settle_invoices,
+)
 from tradecredit.streaming.sink import Finish, LiveTable
 
 _IN_DOLLARS = (f"{dollars('billed_cents')} AS billed", f"{dollars('overdue_cents')} AS overdue")
@@ -79,7 +87,7 @@ def live_invoices(book: CreditBook, warehouse: Warehouse) -> LiveView:
     """Each invoice's customer, billed and overdue amounts, and whether its order has come yet."""
 
     def finish(states: DataFrame, scratch: Scratch) -> DataFrame:
-        invoices = _settled(states, book, scratch)
+        invoices = _settled(scratch.materialize(states), book)
         shown = invoices.drop(*MEASURES).columns
         return invoices.selectExpr(*shown, "n_installments", *_IN_DOLLARS)
 
@@ -110,24 +118,26 @@ def live_overdue(book: CreditBook, warehouse: Warehouse) -> LiveView:
 
     A second table holds what each invoice contributes. When a correction moves an invoice to
     another customer or month, its old contribution is set to zero and both totals are added anew.
+    The state tells which invoices can have moved, and between which months, so only those are
+    looked up. A batch reads no other months of that table than its own orders have named.
     """
     key = ["customer_id", "order_month"]
-    parts = _table(warehouse, "overdue_by_invoice", "order_id", *key, month="order_month")
+    parts = _table(warehouse, "overdue_per_invoice", "order_id", *key, month="order_month")
     sums = {name: f"coalesce(sum({name}), 0)" for name in MEASURES}
 
     def finish(states: DataFrame, scratch: Scratch) -> DataFrame:
-        invoices = scratch.materialize(_settled(states, book, scratch))
-        changed = invoices.where("n_installments > 0").select(*parts.keys, *MEASURES)
+        states = scratch.materialize(states)
+        counted = _settled(states, book).where("n_installments > 0")
+        places = [counted.select(*parts.keys, *MEASURES), only_places(states)]
         if parts.exists():
-            earlier = parts.read(among=invoices.select("order_id")).select(*parts.keys)
-            both = union_all([changed, earlier])
-            changed = scratch.materialize(aggregate(both, parts.keys, **sums))
+            places.append(parts.read(among=possible_months(states)).select(*parts.keys))
+        changed = scratch.materialize(aggregate(union_all(places), parts.keys, **sums))
         parts.upsert(changed)
         totals = aggregate(parts.read(among=changed.select(*key).distinct()), key, **sums)
         return totals.selectExpr(*key, "n_installments", "n_overdue", *_IN_DOLLARS)
 
-    totals = _table(warehouse, "overdue_by_customer", *key)
-    return LiveView(_invoice_states(book), totals, finish, shown="n_installments > 0")
+    totals = _table(warehouse, "overdue_per_customer", *key)
+    return LiveView(_invoice_states(book, **WHEREABOUTS), totals, finish, shown="n_installments > 0")
 
 
 def live_ceilings(book: CreditBook, warehouse: Warehouse) -> LiveView:
@@ -188,15 +198,15 @@ def _usage(members: DataFrame, ordered: DataFrame) -> DataFrame:
     return derive(usage.where("order_rows > 0"), breached=breached)
 
 
-def _invoice_states(book: CreditBook) -> DataFrame:
+def _invoice_states(book: CreditBook, **more: str) -> DataFrame:
     orders, installments = map(book.extract.stream, ("sales_orders", "installments"))
-    return invoice_states(orders, installments, book.rates, book.policy)
+    return invoice_states(orders, installments, book.rates, book.policy, **more)
 
 
-def _settled(states: DataFrame, book: CreditBook, scratch: Scratch) -> DataFrame:
-    """Writing a batch down runs its aggregate once, and shows Spark how few keys it has."""
+def _settled(states: DataFrame, book: CreditBook) -> DataFrame:
+    """Expects a batch written down, so that its aggregate runs once and Spark sees its size."""
     lookups = (book.extract[table] for table in ("order_due_dates", "payment_methods"))
-    return settle_invoices(scratch.materialize(states), *lookups, book.policy)
+    return settle_invoices(states, *lookups, book.policy)
 
 
 def _arriving_sales(book: CreditBook) -> DataFrame:
