@@ -137,7 +137,8 @@ def live_overdue(book: CreditBook, warehouse: Warehouse) -> LiveView:
         return totals.selectExpr(*key, "n_installments", "n_overdue", *_IN_DOLLARS)
 
     totals = _table(warehouse, "overdue_per_customer", *key)
-    return LiveView(_invoice_states(book, **WHEREABOUTS), totals, finish, shown="n_installments > 0")
+    updates = _invoice_states(book, **WHEREABOUTS)
+    return LiveView(updates, totals, finish, shown="n_installments > 0")
 
 
 def live_ceilings(book: CreditBook, warehouse: Warehouse) -> LiveView:
