@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import day, table, values
+from tests.support import day, plan_of, table, values
 from tradecredit.operators.merges import merge_update
 from tradecredit.sources.files import Folder, VersionedRecord
 from tradecredit.sources.schemas import MissingColumnsError
@@ -193,3 +193,18 @@ def test_the_latest_of_many_versions_is_found(spark, tmp_path):
     for version in range(1, 10):
         record.publish({"number": version}, after=version - 1)
         assert record.latest() == (version, {"number": version})
+
+
+def test_a_split_merge_joins_no_month_whose_keys_all_match(spark, warehouse, monkeypatch):
+    split, plans, write = warehouse[SPLIT], [], StoredTable._write
+
+    def noting_write(half, rows):
+        plans.append(plan_of(rows))
+        return write(half, rows)
+
+    split.merge(notes(spark, [(1, "a", 1, 1), (2, "a", 1, 1)]), FIRST_RUN)
+    monkeypatch.setattr(StoredTable, "_write", noting_write)
+    split.merge(notes(spark, [(1, "a", 2, 2), (2, "a", 2, None), (3, "a", 2, 2)]), SECOND_RUN)
+    assert contents(split.read()) == [(1, "a", 1, 2), (2, "a", 1, None), (3, "a", 2, 2)]
+    assert len(plans) == 2
+    assert not [plan for plan in plans if "Join" in plan]
