@@ -39,6 +39,24 @@ def test_products_beyond_64_bits_are_still_exact(spark):
     assert values(rows, numeric.ratio("n", "d", 2), below, means) == [(1.0, True, 0.01)]
 
 
+def test_no_product_is_tried_that_must_overflow(spark):
+    rows = table(spark, "n bigint, d bigint", [(9 * 10**18, 4 * 10**18), (-(10**18), 10**18)])
+    raising = numeric.ratio("n", "d", 2).replace("try_multiply(", "`*`(")
+    assert values(rows, raising) == [-1.0, 2.25]
+
+
+def test_large_amounts_are_scaled_exactly(spark):
+    draw = random.Random(2)
+    amounts = [draw.randint(-(10**digits), 10**digits) for digits in range(19) for _ in range(20)]
+    rows = table(spark, "cents bigint", [(cents,) for cents in amounts])
+    terms = ["cents", "87304145L", "1000"], "100000L", 5, 4
+    converted = values(rows, "cents", numeric.scaled_amount(*terms), numeric.scaled(*terms))
+    for cents, found, undivided in converted:
+        assert found == undivided
+        if abs(cents) < 10**10:
+            assert found == half_away(Fraction(cents * 87304145, 10**7), 4)
+
+
 def test_a_number_too_large_for_its_type_is_an_error(spark):
     rows = table(spark, "t string", [("9" * 25,)])
     with pytest.raises(SparkRuntimeException, match="too large"):

@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 
+# 2 ** 63, and a margin for the rounding of doubles.
+_JUST_BEYOND_64_BITS = "9.223372037e18"
+
 
 def exact(value: str, places: int = 0) -> str:
     """``value`` as a decimal; a double that was rounded to ``places`` gets its digits back."""
@@ -55,6 +58,17 @@ def scaled(factors: Sequence[str], divisor: str, places: int, keep: int) -> str:
     return f"coalesce({', '.join(from_units(one, places, keep) for one in quotients)})"
 
 
+def scaled_amount(factors: Sequence[str], divisor: str, places: int, keep: int) -> str:
+    """``scaled`` for a first factor that is large beside the divisor, like a category's ceiling.
+
+    Its quotient and its remainder are multiplied apart, which keeps far more amounts in 64 bits.
+    """
+    amount, others = f"try_cast({factors[0]} AS BIGINT)", factors[1:]
+    whole, rest = (_narrow_product([f"{amount} {by} ({divisor})", *others]) for by in ("div", "%"))
+    quotients = f"try_add({whole}, {rest} div ({divisor}))", _cut_off([factors], divisor)[1]
+    return f"coalesce({', '.join(from_units(one, places, keep) for one in quotients)})"
+
+
 def whole_quotient(factors: Sequence[str], divisor: str) -> str:
     """Whole ``factors`` multiplied, divided, and rounded to a whole number."""
     halves, in_decimals = _cut_off([[*factors, "2"]], divisor)
@@ -77,7 +91,14 @@ def _cut_off(products: Sequence[Sequence[str]], divisor: str) -> tuple[str, str]
 
 
 def _narrow_product(factors: Sequence[str]) -> str:
-    return reduce("try_multiply({}, {})".format, factors[1:], f"try_cast({factors[0]} AS BIGINT)")
+    """The product in 64 bits, or null.
+
+    ``try_multiply`` finds an overflow by raising and catching an error, which takes far longer than
+    all other work on a row. So a product that doubles show to be too large is not tried.
+    """
+    size = " * ".join(f"double({factor})" for factor in factors)
+    tried = reduce("try_multiply({}, {})".format, factors[1:], f"try_cast({factors[0]} AS BIGINT)")
+    return f"IF(abs({size}) < {_JUST_BEYOND_64_BITS}, {tried}, NULL)"
 
 
 def _wide_product(factors: Sequence[str]) -> str:

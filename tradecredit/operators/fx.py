@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradecredit.functions.months import month_of
-from tradecredit.functions.numeric import dollars, scaled, units, whole_quotient
+from tradecredit.functions.numeric import dollars, scaled_amount, units, whole_quotient
 from tradecredit.functions.sql import aggregate, array_of, case, derive, literal, one_of, union_all
 from tradecredit.functions.text import comma_number
 from tradecredit.policy import Policy
@@ -115,7 +115,7 @@ def with_local_amount(
     rate = _with_fraction(latest_rate(quotes, policy.currency.local, policy)).select("fraction")
     digits = max(given, kept + 1)
     factors = [units(usd, given), "_rate.top", str(10 ** (digits - given))]
-    local = scaled(factors, "_rate.bottom", digits, kept)
+    local = scaled_amount(factors, "_rate.bottom", digits, kept)
     rated = derive(rows.withColumn("_rate", rate.scalar()), _rate=_checked("_rate"))
     return derive(rated, **{name: local}).drop("_rate")
 
