@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import POLICY, plan_of, shuffle_keys
+from tests.support import POLICY, book_of, plan_of, shuffle_keys
 from tradecredit import CreditBook
 from tradecredit.jobs.features import store_features
 from tradecredit.jobs.labels import store_labels
@@ -44,6 +44,16 @@ def test_raw_orders_are_reduced_before_they_are_spread_over_months(book, summari
     assert all(part.rindex("Aggregate") > part.rfind("Generate") for part in above_each_scan)
 
 
+def test_a_book_keeps_generated_methods_compilable_unless_told_otherwise(spark, configure):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    configure(limit, 20000)
+    book_of(spark)
+    assert spark.conf.get(limit) == "20000"
+    spark.conf.unset(limit)
+    book_of(spark)
+    assert spark.conf.get(limit) == "8000"
+
+
 def test_a_refresh_is_one_join(spark):
     rows = spark.range(9).selectExpr("id", "id AS frozen", "id AS moving")
     assert plan_of(merge_refresh(rows, rows, ["id"], ["moving"])).count("Join") == 1

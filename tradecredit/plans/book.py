@@ -25,7 +25,7 @@ from tradecredit.operators.labels import LABEL_COLUMNS
 from tradecredit.operators.skew import HeavyKeys, among, heavy_keys
 from tradecredit.plans.stage import stage
 from tradecredit.policy import Policy
-from tradecredit.runtime import concurrently, materialize
+from tradecredit.runtime import concurrently, keep_code_compilable, materialize
 from tradecredit.sources.extract import Extract
 from tradecredit.sources.schemas import ORDER_TABLES
 
@@ -48,6 +48,7 @@ class CreditBook:
     """
 
     def __init__(self, extract: Extract, policy: Policy) -> None:
+        keep_code_compilable(extract.spark)
         self.spark = extract.spark
         self.extract = extract
         self.policy = policy

@@ -14,7 +14,12 @@ from tradecredit.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The JVM never compiles a method of over 8000 bytes, and Spark fuses a row's exact formulas into
+# longer ones, which are then interpreted for every row. Under this limit it splits them instead.
+_COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 RECOMMENDED_SETTINGS = {
+    **_COMPILABLE_CODE,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -31,6 +36,13 @@ def build_session(app_name: str) -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
+def keep_code_compilable(spark: SparkSession) -> None:
+    """Limit the size of the session's generated methods, unless its owner has chosen a limit."""
+    for name, value in _COMPILABLE_CODE.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
