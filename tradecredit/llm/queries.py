@@ -61,6 +61,11 @@ def document_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def packing_manifest(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The sequence and the offset of each of the ``document_pieces``, without their ids."""
+    return pack_pieces(document_pieces(docs, tokenizers).drop("ids"), SEQUENCE_TOKENS)
+
+
 def perplexity_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's statistics, its perplexity in its language, and whether the rules keep it."""
     docs = read_table(spark, folder, "documents")
@@ -73,8 +78,7 @@ def perplexity_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document goes, in as few sequences as best fit finds."""
-    pieces = document_pieces(read_table(spark, folder, "documents"), tokenizers)
-    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+    return packing_manifest(read_table(spark, folder, "documents"), tokenizers)
 
 
 def dropout_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
