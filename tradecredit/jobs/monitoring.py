@@ -10,6 +10,7 @@ from tradecredit.jobs.reporting import Reports, check_upstream, health
 from tradecredit.operators import reports
 from tradecredit.operators.changes import changed_months
 from tradecredit.operators.labels import LABEL_COLUMNS
+from tradecredit.operators.lanes import MonthLanes
 from tradecredit.operators.legacy import legacy_views
 from tradecredit.operators.panel import REVISABLE_DECISION, frozen_half, moving_half
 from tradecredit.plans.monitor import EmptyBaselineError, ModelMonitor, MonitoringTables
@@ -50,7 +51,11 @@ def store_panel(warehouse: Warehouse, policy: Policy) -> Reports:
         new = [month for month in decided if month in unseen]
         moved = [month for month in decided if month in revised | relabelled]
     features = features.where(one_of("vintage", (month_start(month, -1) for month in new)))
-    frozen, moving = frozen_half(decisions, features, benchmark), moving_half(decisions, labels)
+    new_lanes = moved_lanes = MonthLanes(decisions.where(one_of("month", new)))
+    if moved != new:
+        moved_lanes = MonthLanes(decisions.where(one_of("month", moved)))
+    frozen = frozen_half(decisions, features, benchmark, new_lanes)
+    moving = moving_half(decisions, labels, moved_lanes)
     panel.merge_halves(frozen, new, moving, moved, policy.as_of)
     return Reports(upstream=upstream, health=health(warehouse, tables.PANEL))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tradecredit.functions.sql import case, derive, literal
 from tradecredit.operators.labels import LABEL_COLUMNS
+from tradecredit.operators.lanes import MonthLanes, join_monthly
 from tradecredit.operators.scoring import with_benchmark
 from tradecredit.policy import BANDS, MEDIANS, SHARES, Policy
 
@@ -41,7 +42,9 @@ REVISABLE_DECISION = (
 )
 
 
-def frozen_half(decisions: DataFrame, features: DataFrame, benchmark: DataFrame) -> DataFrame:
+def frozen_half(
+    decisions: DataFrame, features: DataFrame, benchmark: DataFrame, lanes: MonthLanes | None = None
+) -> DataFrame:
     """Each decision's export score, with the features and benchmark of the month before."""
     decided = decisions.selectExpr(
         *_KEY,
@@ -53,17 +56,19 @@ def frozen_half(decisions: DataFrame, features: DataFrame, benchmark: DataFrame)
     )
     observed = features.selectExpr("customer_id", "add_months(vintage, 1) AS month", *_FEATURES)
     return derive(
-        with_benchmark(decided.join(observed, _KEY, "left"), benchmark),
+        with_benchmark(join_monthly(decided, observed, lanes), benchmark),
         exposure="coalesce(exposure, 0D)",
         exposure_local="coalesce(exposure_local, 0D)",
         payment_term="coalesce(payment_term, 1D)",
     )
 
 
-def moving_half(decisions: DataFrame, labels: DataFrame) -> DataFrame:
+def moving_half(
+    decisions: DataFrame, labels: DataFrame, lanes: MonthLanes | None = None
+) -> DataFrame:
     """Each decision's integrated score and limits, with the outcomes that followed it."""
     decided = decisions.selectExpr(*_KEY, *REVISABLE_DECISION)
-    return decided.join(labels.selectExpr(*_KEY, *LABEL_COLUMNS), _KEY, "left")
+    return join_monthly(decided, labels.selectExpr(*_KEY, *LABEL_COLUMNS), lanes)
 
 
 def monitored_columns(policy: Policy) -> list[str]:

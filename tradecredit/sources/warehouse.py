@@ -29,6 +29,7 @@ from tradecredit.functions.sql import (
     union_all,
 )
 from tradecredit.operators.keys import key_words, unmatched_months
+from tradecredit.operators.lanes import lane_columns
 from tradecredit.operators.merges import (
     merge_insert,
     merge_refresh,
@@ -201,6 +202,9 @@ class StoredTable:
     ) -> Callable[[], None]:
         """Write the files of a merge, and return the step that makes them show."""
         spec, (version, loads) = self.spec, self._state()
+        if any(loads.values() if months is None else map(loads.get, months)):
+            # A merge with stored rows takes the source's rows out of their lanes.
+            source = source.drop(*lane_columns(source))
         source = self._stamp(source, run_date, spec.columns)
         if months is not None:
             source = source.where(one_of(spec.month, months))
@@ -216,10 +220,13 @@ class StoredTable:
         return partial(self._publish, merged, version) if merged != loads else lambda: None
 
     def _stamp(self, source: DataFrame, run_date: date, names: Iterable[str]) -> DataFrame:
-        rows = conform(source, {name: self.spec.columns[name] for name in names}, self.spec.name)
+        rows = self._conform(source, {name: self.spec.columns[name] for name in names})
         run = literal(run_date)
         return derive(rows, first_run_date=run, run_date=run, updated_at="current_timestamp()")
 
+    def _conform(self, rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+        return conform(rows, columns | lane_columns(rows), self.spec.name)
+
     def _checked_months(self, rows: DataFrame) -> list[date]:
         """The months of ``rows``, once their keys prove whole. Collects one row per month."""
         spec = self.spec
@@ -238,12 +245,15 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> Loads:
         """Write a new load, check its keys, and tell which months it holds."""
+        lane = lane_columns(rows)
+        rows = rows.drop(*lane)
         load, writer = new_load_name(), rows.write
         if self.spec.per_customer:
             # Rebalancing gathers each month into few files, yet splits a month that is large.
             month = self.spec.month
-            gathered = rows.hint("rebalance", month).sortWithinPartitions(month, "customer_id")
-            writer = gathered.write.partitionBy(month).options(**_LOOK_UP_OPTIONS)
+            gathered = rows if lane else rows.hint("rebalance", month)
+            ordered = gathered.sortWithinPartitions(month, "customer_id")
+            writer = ordered.write.partitionBy(month).options(**_LOOK_UP_OPTIONS)
         writer.parquet(f"{self.path}/{load}")
         return dict.fromkeys(self._checked_months(self._read_load(load)), load)
 
