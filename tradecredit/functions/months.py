@@ -39,11 +39,21 @@ def numbered_month(number: str) -> str:
     return f"make_date(int({number} div 12), {number} % 12 + 1, 1)"
 
 
-def months_around(first: int, last: int) -> str:
-    """Window over a customer's months from ``first`` through ``last`` months after ``month_no``.
+def total_around(total: str, first: int, last: int) -> str:
+    """A sum or count of whole numbers, from ``first`` through ``last`` months after ``month_no``.
 
-    The frame is a range, so months without a row cannot stretch it. A customer has at most one row
-    per calendar month, which keeps even the largest customer's partition tiny.
+    It is 0 where the customer has no values. Spark adds up a sliding frame anew for every row, so
+    this is the difference of two running totals, whose cost does not depend on the span's length.
+
+    The frames are ranges, so months without a row cannot stretch them. A customer has at most one
+    row per calendar month, which keeps even the largest customer's partition tiny.
     """
-    start, end = (f"{-n} PRECEDING" if n < 0 else f"{n} FOLLOWING" for n in (first, last))
-    return f"OVER (PARTITION BY customer_id ORDER BY month_no RANGE BETWEEN {start} AND {end})"
+    if first > last:
+        raise ValueError(f"a span cannot run from month {first} through month {last}")
+
+    def through(months: int) -> str:
+        end = f"{-months} PRECEDING" if months < 0 else f"{months} FOLLOWING"
+        frame = f"ORDER BY month_no RANGE BETWEEN UNBOUNDED PRECEDING AND {end}"
+        return f"coalesce({total} OVER (PARTITION BY customer_id {frame}), 0)"
+
+    return f"({through(last)} - {through(first - 1)})"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tradecredit.functions.months import months_around
+from tradecredit.functions.months import total_around
 from tradecredit.functions.numeric import ratio, sum_of_means
 from tradecredit.functions.sql import case, derive, literal
 from tradecredit.policy import Policy
@@ -28,12 +28,12 @@ def with_exposure(timeline: DataFrame, policy: Policy) -> DataFrame:
     Each mean is over the months in which its own series has rows. Customers shipping to the
     billing-only country are measured by their billing alone.
     """
-    span = months_around(-policy.limits.exposure_months_back, 0)
+    span = (-policy.limits.exposure_months_back, 0)
     totals = {
-        "_billed": f"coalesce(sum(billed_cents) {span}, 0)",
-        "_billed_months": f"greatest(count(billed_cents) {span}, 1)",
-        "_unbilled": f"coalesce(sum(unbilled_cents) {span}, 0)",
-        "_unbilled_months": f"greatest(count(unbilled_cents) {span}, 1)",
+        "_billed": total_around("sum(billed_cents)", *span),
+        "_billed_months": f"greatest({total_around('count(billed_cents)', *span)}, 1)",
+        "_unbilled": total_around("sum(unbilled_cents)", *span),
+        "_unbilled_months": f"greatest({total_around('count(unbilled_cents)', *span)}, 1)",
     }
     spanned = derive(timeline, **totals, billing_only="destination_mark = 0")
     unbilled = "IF(billing_only, 0, _unbilled)"
@@ -52,11 +52,11 @@ def with_payment_term(timeline: DataFrame, policy: Policy) -> DataFrame:
     """
     nearest, furthest = policy.limits.term_months_back
     shortest, longest = policy.limits.plausible_term_days
-    span = months_around(-furthest, -nearest)
+    span = (-furthest, -nearest)
     spanned = derive(
         timeline,
-        term_invoices=f"coalesce(sum(paid_invoices) {span}, 0)",
-        _days=f"sum(term_days) {span}",
+        term_invoices=total_around("sum(paid_invoices)", *span),
+        _days=total_around("sum(term_days)", *span),
     )
     plausible = f"_days > {shortest} * term_invoices AND _days < {longest} * term_invoices"
     in_months = ratio("_days", f"{_DAYS_PER_MONTH} * term_invoices", 4)

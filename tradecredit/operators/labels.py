@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tradecredit.functions.months import month_number, months_around
+from tradecredit.functions.months import month_number, total_around
 from tradecredit.functions.numeric import compare_ratio, dollars, ratio
 from tradecredit.functions.sql import aggregate, derive, literal, union_all
 from tradecredit.operators.skew import partition_for_work
@@ -37,8 +37,8 @@ def with_labels(timeline: DataFrame, policy: Policy) -> DataFrame:
     sums, labels, amounts = {}, {}, {}
     for horizon in LABEL_HORIZONS:
         billed, late = f"_billed_{horizon}", f"_late_{horizon}"
-        sums[billed] = f"coalesce(sum(billed_cents) {months_around(1, horizon)}, 0)"
-        sums[late] = f"coalesce(sum(late_cents) {months_around(1, horizon)}, 0)"
+        sums[billed] = total_around("sum(billed_cents)", 1, horizon)
+        sums[late] = total_around("sum(late_cents)", 1, horizon)
         defaulted = compare_ratio(late, billed, ">", policy.labels.default_ratio)
         labels[f"bad_{horizon}m"] = f"IF({billed} = 0, NULL, int({defaulted}))"
         if horizon in AMOUNT_HORIZONS:
