@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.support import POLICY, day, table, values
+from tests.support import POLICY, day, shuffle_keys, table, values
 from tradecredit.operators import keys
+from tradecredit.operators.quality import table_health
 from tradecredit.sources.tables import TableSpec
 from tradecredit.sources.warehouse import BadKeysError
 
@@ -34,3 +35,17 @@ def test_only_months_with_an_unmatched_key_are_listed(spark):
     others = seen(spark, {1: [1, 2, 3], 2: [1, 127], 3: [None], 5: [-1], 6: [7]})
     found = keys.unmatched_months(rows, others, KEY, "month")
     assert sorted(found) == [day("2025-02-01"), day("2025-03-01"), day("2025-04-01")]
+
+
+def test_the_health_of_a_sound_table_shuffles_no_single_keys(spark):
+    health = table_health(seen(spark, {1: EDGES, 3: [*EDGES, 5]}), "seen", KEY, "month")
+    assert "customer_id, month" not in shuffle_keys(health)
+    assert values(health) == [("seen", 19, day("2025-01-01"), day("2025-03-01"), 2, 9, 0)]
+
+
+def test_health_counts_each_repeated_key_once(spark):
+    undated = table(spark, "customer_id bigint, month date", [(1, None), (1, None), (2, None)])
+    rows = seen(spark, {1: [1, 1, 1, 2, None, None], 2: [1, 2]}).unionByName(undated)
+    figures = ("n_rows", "months", "customers", "duplicate_keys")
+    assert values(table_health(rows, "seen", KEY, "month"), *figures) == [(11, 2, 2, 3)]
+    assert values(table_health(rows.limit(0), "seen", KEY, "month"), *figures) == [(0, 0, 0, 0)]

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -41,10 +42,12 @@ class Reports(Mapping[str, DataFrame]):
 
 def health(warehouse: Warehouse, *specs: TableSpec) -> Report:
     """Rows, months, customers and repeated keys of the tables as they are at this moment."""
-    snapshots = [(spec, warehouse[spec].snapshot()) for spec in specs]
-    return lambda: union_all(
-        table_health(read(), spec.name, spec.keys, spec.month) for spec, read in snapshots
-    )
+
+    def examine(spec: TableSpec, read: Report) -> DataFrame:
+        return table_health(read(), spec.name, spec.keys, spec.month)
+
+    tables = [partial(examine, spec, warehouse[spec].snapshot()) for spec in specs]
+    return lambda: union_all(concurrently(warehouse.spark, *tables))
 
 
 def check_inputs(job: str, extract: Extract, tables: Sequence[str]) -> Report:

@@ -34,11 +34,20 @@ def key_words(rows: DataFrame, keys: Sequence[str], month: str) -> DataFrame:
 
 def in_words(rows: DataFrame, keys: Sequence[str], month: str) -> DataFrame:
     """Replace each row's key by its word and its ``_bit``. Keys that share a word share a month."""
+    return _by_customer_word(rows) if share_words(rows, keys, month) else derive(rows, _bit="1L")
+
+
+def share_words(rows: DataFrame, keys: Sequence[str], month: str) -> bool:
+    """Whether several of these keys fit in one word."""
     packs = {_CUSTOMER, month} <= set(keys)
-    if not packs or not isinstance(rows.schema[_CUSTOMER].dataType, IntegralType):
-        return derive(rows, _bit="1L")
-    bit = f"coalesce(shiftleft(1L, int({_CUSTOMER} & 63)), 1L)"
-    return derive(derive(rows, _bit=bit), customer_id=f"shiftright(bigint({_CUSTOMER}), 6)")
+    return packs and isinstance(rows.schema[_CUSTOMER].dataType, IntegralType)
+
+
+def count_customers(rows: DataFrame) -> DataFrame:
+    """One row with the number of distinct ``customers``, whose ids must be whole numbers."""
+    known = _by_customer_word(rows.select(_CUSTOMER).dropna())
+    words = aggregate(known, [_CUSTOMER], bits="bit_or(_bit)")
+    return aggregate(words, [], customers="coalesce(sum(bit_count(bits)), 0)")
 
 
 def unmatched_months(
@@ -54,3 +63,8 @@ def unmatched_months(
     lacking = "bit_or(_own) & ~coalesce(bit_or(_other), 0L)"
     words = aggregate(union_all(sides), columns, _lacking=lacking).where("_lacking != 0")
     return [row[0] for row in words.select(month).distinct().collect()]
+
+
+def _by_customer_word(rows: DataFrame) -> DataFrame:
+    bit = f"coalesce(shiftleft(1L, int({_CUSTOMER} & 63)), 1L)"
+    return derive(derive(rows, _bit=bit), customer_id=f"shiftright(bigint({_CUSTOMER}), 6)")

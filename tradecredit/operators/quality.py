@@ -7,9 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegralType, StructField
 
 from tradecredit.functions.numeric import exact_mean, exact_sum, percent
-from tradecredit.functions.sql import aggregate, all_of, array_of, derive, literal
+from tradecredit.functions.sql import (
+    aggregate,
+    all_of,
+    array_of,
+    derive,
+    literal,
+    one_of,
+    small_table,
+)
 from tradecredit.operators.band_monitoring import BAND_NUMBERS
 from tradecredit.operators.impact import IS_CAPPED
+from tradecredit.operators.keys import count_customers, key_words, share_words
 from tradecredit.operators.markets import IS_OVERLAID
 from tradecredit.policy import BANDS
 
@@ -51,6 +60,8 @@ def control_figures(rows: DataFrame, name: str, read_from: Mapping[str, str]) ->
 
 def table_health(rows: DataFrame, name: str, keys: Sequence[str], month: str) -> DataFrame:
     """One row on a stored table: its size, its months and customers, and its repeated keys."""
+    if share_words(rows, keys, month):
+        return _customer_table_health(rows, name, keys, month)
     per_key = aggregate(rows, keys, n="count(*)", earliest=f"min({month})", latest=f"max({month})")
     return aggregate(
         per_key,
@@ -206,3 +217,28 @@ def label_coverage(labels: DataFrame, horizons: Sequence[int] = (1, 6)) -> DataF
         avg_ratio_1m=exact_mean("overdue_ratio_1m", 4),
         total_billed_1m=exact_sum("billed_1m", 2),
     )
+
+
+def _customer_table_health(
+    rows: DataFrame, name: str, keys: Sequence[str], month: str
+) -> DataFrame:
+    """Keys are counted in words, and one by one only in the months in which some repeat."""
+    sizes = {"n_rows": "sum(n_rows)", "n_keys": "sum(n_keys)"}
+    # One row per calendar month.
+    months = aggregate(key_words(rows, keys, month), [month], **sizes).collect()
+    repeating = [row[month] for row in months if row.n_rows > row.n_keys]
+    suspects = rows.where(f"coalesce({one_of(month, repeating)}, {literal(None in repeating)})")
+    repeats = aggregate(aggregate(suspects, keys, n="count(*)"), [], repeated="count_if(n > 1)")
+    columns = {"month": dict(rows.dtypes)[month], **dict.fromkeys(sizes, "bigint")}
+    totals = aggregate(
+        small_table(rows.sparkSession, months, columns),
+        [],
+        table_name=literal(name),
+        n_rows="coalesce(sum(n_rows), 0)",
+        first_month="min(month)",
+        last_month="max(month)",
+        months="count(month)",
+    )
+    return totals.withColumns(
+        {"customers": count_customers(rows).scalar(), "duplicate_keys": repeats.scalar()}
+    )
