@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support import POLICY, billed_months, book_of, table, values
 from tradecredit import Warehouse
 from tradecredit.jobs.chains import store_final_decisions
+from tradecredit.jobs.customer_files import store_customer_files
 from tradecredit.jobs.labels import store_labels
 from tradecredit.jobs.monitoring import store_panel
 from tradecredit.operators import lanes
@@ -44,6 +45,7 @@ def written(spark, tmp_path_factory) -> dict[str, list[str]]:
             patch.setattr(DataFrameWriter, "parquet", noting_write)
             store_final_decisions(book, warehouse, store_labels)
             store_panel(warehouse, POLICY)
+            store_customer_files(warehouse, POLICY)
     finally:
         spark.conf.set(BROADCAST_UP_TO, threshold)
     return plans
@@ -83,3 +85,9 @@ def test_the_panel_is_written_where_it_is_joined(written, half):
     (plan,) = written[half]
     assert not is_shuffled_after("SortMergeJoin", plan)
     assert len(re.findall(r"\bExchange ", plan)) == 2
+
+
+def test_credit_files_are_written_where_they_are_joined(written):
+    (plan,) = written["customer_files"]
+    assert not is_shuffled_after("SortMergeJoin", plan)
+    assert not re.search(r"Exchange hashpartitioning\([^)]*shelf", plan)

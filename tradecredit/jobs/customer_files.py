@@ -13,7 +13,8 @@ def store_customer_files(warehouse: Warehouse, policy: Policy) -> Reports:
     sources = (DECISIONS, FEATURES, TOP_CATEGORIES, CATEGORY_LIMITS)
     upstream = check_upstream("customer files", warehouse, *sources)
     files = warehouse.customer_files
-    files.replace(credit_files(*(warehouse[spec].read() for spec in sources), policy))
+    rows = credit_files(*(warehouse[spec].read() for spec in sources), policy)
+    files.replace(rows, gathered=True)
     return Reports(
         upstream=upstream,
         health=lambda: table_health(files.read(), "customer_files", DECISIONS.keys, "month"),

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tradecredit.functions.sql import derive
 from tradecredit.operators.categories import with_own_ceiling
 from tradecredit.operators.limits import GROUP_MONTH, with_limit_factors
-from tradecredit.operators.skew import heavy_keys, with_group_totals
+from tradecredit.operators.skew import heavy_keys, shuffle_partitions, with_group_totals
 from tradecredit.policy import Policy
 
 _CUSTOMER_MONTH = ["customer_id", "month"]
@@ -18,7 +18,8 @@ def credit_files(
     """One row per decision that explains it without any other customer's rows.
 
     The members with the longest payment term, the worst score and the highest ceiling are named;
-    of several, the lowest id. The one with the ceiling need not be scored itself.
+    of several, the lowest id. The one with the ceiling need not be scored itself. The rows are
+    left partitioned as by ``on_shelves``.
     """
     observed = features.selectExpr(
         "customer_id", "add_months(vintage, 1) AS month", *_OWN_FEATURES, "exposure_local"
@@ -34,7 +35,8 @@ def credit_files(
         slowest=_member_with_most("payment_term"),
         riskiest=_member_with_most("adjusted_score"),
     )
-    return members.join(_ceiling_setters(top, limits), _CUSTOMER_MONTH, "left").selectExpr(
+    setters = on_shelves(_ceiling_setters(top, limits))
+    return on_shelves(members).join(setters, [*_CUSTOMER_MONTH, "shelf"], "left").selectExpr(
         *(*_CUSTOMER_MONTH, "group_id", *_OWN_FEATURES, "adjusted_score", "band"),
         "double(group_exposure) AS group_exposure",
         "group_term",
@@ -51,6 +53,17 @@ def credit_files(
     )
 
 
+def with_shelf(rows: DataFrame, shelves: int) -> DataFrame:
+    """Add the ``shelf`` that a checksum of the customer's id picks."""
+    return derive(rows, shelf=f"int(crc32(string(customer_id)) % {shelves})")
+
+
+def on_shelves(rows: DataFrame) -> DataFrame:
+    """``with_shelf`` for a shelf per shuffle partition, each in a task of its own."""
+    shelves = shuffle_partitions(rows.sparkSession)
+    return with_shelf(rows, shelves).repartitionById(shelves, "shelf")
+
+
 def _ceiling_setters(top: DataFrame, limits: DataFrame) -> DataFrame:
     """For each customer and month under a ceiling, the ``setter`` whose category sets it."""
     setter = _member_with_most("own_ceiling", "top_category")

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tradecredit.functions.months import month_start
-from tradecredit.functions.sql import ddl, derive, literal, no_rows, one_of
+from tradecredit.functions.sql import ddl, literal, no_rows, one_of
+from tradecredit.operators.credit_files import on_shelves, with_shelf
 from tradecredit.operators.skew import shuffle_partitions
 from tradecredit.sources.files import (
     Folder,
@@ -30,14 +31,15 @@ class CustomerFiles:
         self.path = path
         self._index = VersionedRecord(spark, f"{path}/_index")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the files of all customers at once, on a shelf per shuffle partition."""
+    def replace(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Make ``rows`` the files of all customers at once, on a shelf per shuffle partition.
+
+        Rows that are already ``gathered`` by ``on_shelves`` are not shuffled again.
+        """
         version, load = self._index.latest()[0], new_load_name()
         shelves = shuffle_partitions(self.spark)
-        shelved = derive(rows, shelf=f"int(crc32(string(customer_id)) % {shelves})")
-        ordered = shelved.repartitionById(shelves, "shelf").sortWithinPartitions(
-            "shelf", "customer_id", "month"
-        )
+        shelved = with_shelf(rows if gathered else on_shelves(rows), shelves)
+        ordered = shelved.sortWithinPartitions("shelf", "customer_id", "month")
         writer = ordered.write.partitionBy("shelf").options(**bloom_filters(["customer_id"]))
         writer.parquet(f"{self.path}/{load}")
         index = {"load": load, "shelves": shelves, "columns": dict(rows.dtypes)}
