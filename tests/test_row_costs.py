@@ -2,11 +2,13 @@
 
 import random
 import re
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 
 from tests.support import POLICY, billed_months, book_of, plan_of, table, values
-from tradecredit.functions import months
+from tradecredit.functions import months, numeric
+from tradecredit.operators import limits
 
 BILLED = [(1, "2025-12", 100, 0), (1, "2026-02", 80, 40)]
 
@@ -26,3 +28,52 @@ def test_running_totals_give_the_total_of_a_span(spark, first, last):
     for customer, now, found in values(rows, "customer_id", "month_no", total):
         own = [(month - now, cents or 0) for one, month, cents in series if one == customer]
         assert found == sum(cents for distance, cents in own if first <= distance <= last)
+
+
+def decimal_of(value: float | Decimal, places: int = 4) -> Decimal:
+    return Decimal(str(value)).quantize(Decimal(10) ** -places, ROUND_HALF_UP)
+
+
+def some_members(spark, most_digits: int, decimals=(2, 4, 7)):
+    """Two months of groups of two, with amounts of every length and of either sign."""
+    draw = random.Random(6)
+
+    def amount(places: int) -> float:
+        size = 10 ** draw.randint(0, most_digits)
+        return draw.randint(-size, size) / 10**places
+
+    rows = [
+        (one, one // 2, f"2025-0{month + 1}-01", f"2025-0{month}-01", draw.random() / 4)
+        + (draw.choice([0.5, 1.25, draw.randint(1, 120_000) / 1e4]), amount(2))
+        + tuple(amount(draw.choice(decimals)) for _ in range(3))
+        for one in range(400)
+        for month in (1, 2)
+    ]
+    figures = "adjusted_score payment_term exposure_local exposure credit_limit final_limit"
+    keys = "customer_id bigint, group_id bigint, month date, vintage date"
+    return table(spark, ", ".join([keys, *(f"{name} double" for name in figures.split())]), rows)
+
+
+def refuse_decimals(decimal: str, places: int) -> str:
+    return f"IF(({decimal}) IS NULL, NULL, double(raise_error('worked out in decimals')))"
+
+
+def test_limits_of_any_size_have_the_digits_of_decimals(spark):
+    members = limits.with_limit_factors(some_members(spark, 15), POLICY, []).collect()
+    groups = {}
+    for row in members:
+        groups.setdefault((row.group_id, row.month), []).append(row)
+    with localcontext(prec=60):
+        for row in members:
+            factor = decimal_of(row.group_term) * decimal_of(row.multiplier)
+            for suffix, places in (("", 4), ("_local", 2)):
+                group = groups[row.group_id, row.month]
+                exposure = sum(decimal_of(one[f"exposure{suffix}"], places) for one in group)
+                assert row[f"group_exposure{suffix}"] == exposure
+                assert row[f"credit_limit{suffix}"] == float(decimal_of(exposure * factor))
+
+
+def test_ordinary_limits_are_worked_out_without_decimals(spark, monkeypatch):
+    monkeypatch.setattr(limits, "rounded", refuse_decimals)
+    limited = limits.with_group_limit(some_members(spark, 9, decimals=(2, 4)), POLICY, [])
+    assert None not in values(limited, "credit_limit + credit_limit_local")

@@ -14,6 +14,10 @@ from functools import reduce
 
 # 2 ** 63, and a margin for the rounding of doubles.
 _JUST_BEYOND_64_BITS = "9.223372037e18"
+# No two decimals of up to so many digits are the same double.
+_SURE_DIGITS = 15
+# Nine million numbers of so many digits add up within 64 bits.
+_ADDABLE_DIGITS = 12
 
 
 def exact(value: str, places: int = 0) -> str:
@@ -38,6 +42,41 @@ def units(value: str, places: int) -> str:
     return f"rint({value} * 1e{places})"
 
 
+def whole_units(value: str, places: int, digits: int = _SURE_DIGITS) -> str:
+    """``units`` as an integer; null unless up to so many ``digits`` tell the double exactly."""
+    whole = units(value, places)
+    is_short = f"abs({whole}) < 1e{digits} AND {whole} / 1e{places} = {value}"
+    return f"IF({is_short}, bigint({whole}), NULL)"
+
+
+def split_amount(value: str, places: int) -> tuple[str, str]:
+    """``exact`` in two parts to be summed apart: whole units if it is short, else a decimal.
+
+    Wide decimals are slow on every row that holds one, and this way hardly any row does.
+    """
+    whole = whole_units(value, places, _ADDABLE_DIGITS)
+    return whole, f"IF({whole} IS NULL, {exact(value, places)}, NULL)"
+
+
+def joined_amount(whole: str, rest: str, places: int) -> str:
+    """The decimal that the sums of both parts of ``split_amount`` make."""
+    counted = f"{exact(whole)} * 1e-{places}BD"
+    total = f"coalesce({counted} + {rest}, {counted}, {rest})"
+    return f"CAST({total} AS DECIMAL({30 + places}, {places}))"
+
+
+def rounded_product(amount: str, factor: str, places: int, keep: int) -> str:
+    """``rounded`` for two integers whose product has ``places`` decimals; null if it is too long.
+
+    Where it is not null, it is the very double that decimals give.
+    """
+    by, size, times = 10 ** (places - keep), f"abs({amount})", f"abs({factor})"
+    fits = f"double({size}) * {times} < {by}e{_SURE_DIGITS} AND {times} < {2**62 // by}"
+    whole = f"({size} div {by} * {times} + ({size} % {by} * {times} + {by // 2}) div {by})"
+    sign = f"IF((({amount}) < 0) = (({factor}) < 0), 1, -1)"
+    return f"IF({fits}, {sign} * {whole} / 1e{keep}, NULL)"
+
+
 def from_units(whole: str, places: int, keep: int) -> str:
     """The reverse of ``units``, rounded to ``keep`` decimals."""
     return f"(round({whole}, {keep - places}) / 1e{places})"
