@@ -11,6 +11,7 @@ from tradecredit.jobs.chains import store_final_decisions
 from tradecredit.jobs.customer_files import store_customer_files
 from tradecredit.jobs.labels import store_labels
 from tradecredit.jobs.monitoring import store_panel
+from tradecredit.jobs.overrides import store_limits_in_force
 from tradecredit.operators import lanes
 from tradecredit.operators.lanes import MonthLanes, join_monthly
 
@@ -31,7 +32,8 @@ def main_plan(rows) -> str:
 @pytest.fixture(scope="module")
 def written(spark, tmp_path_factory) -> dict[str, list[str]]:
     """The plans by which a first run writes each table, if nothing is small enough to broadcast."""
-    book = book_of(spark, **billed_months([(1, "2026-02", 100, 0), (2, "2026-03", 80, 40)]))
+    billed = billed_months([(1, "2026-02", 100, 0), (2, "2026-03", 80, 40)])
+    book = book_of(spark, **billed, limit_overrides=[{"override_id": 1}])
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("lanes")))
     plans, write, threshold = {}, DataFrameWriter.parquet, spark.conf.get(BROADCAST_UP_TO)
 
@@ -46,6 +48,7 @@ def written(spark, tmp_path_factory) -> dict[str, list[str]]:
             store_final_decisions(book, warehouse, store_labels)
             store_panel(warehouse, POLICY)
             store_customer_files(warehouse, POLICY)
+            store_limits_in_force(book, warehouse)
     finally:
         spark.conf.set(BROADCAST_UP_TO, threshold)
     return plans
@@ -91,3 +94,8 @@ def test_credit_files_are_written_where_they_are_joined(written):
     (plan,) = written["customer_files"]
     assert not is_shuffled_after("SortMergeJoin", plan)
     assert not re.search(r"Exchange hashpartitioning\([^)]*shelf", plan)
+
+
+def test_limits_in_force_are_written_where_they_meet_their_overrides(written):
+    (plan,) = written["limits_in_force"]
+    assert not is_shuffled_after("SortMergeJoin", plan)

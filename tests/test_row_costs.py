@@ -3,12 +3,15 @@
 import random
 import re
 from decimal import ROUND_HALF_UP, Decimal, localcontext
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import POLICY, billed_months, book_of, plan_of, table, values
 from tradecredit.functions import months, numeric
 from tradecredit.operators import limits
+from tradecredit.sources.tables import TOP_CATEGORIES
 
 BILLED = [(1, "2025-12", 100, 0), (1, "2026-02", 80, 40)]
 
@@ -77,3 +80,18 @@ def test_ordinary_limits_are_worked_out_without_decimals(spark, monkeypatch):
     monkeypatch.setattr(limits, "rounded", refuse_decimals)
     limited = limits.with_group_limit(some_members(spark, 9, decimals=(2, 4)), POLICY, [])
     assert None not in values(limited, "credit_limit + credit_limit_local")
+
+
+def test_a_write_builds_no_large_dictionary_of_amounts(spark, warehouse):
+    rows = spark.range(0, 60_000, numPartitions=1).selectExpr(
+        *("id AS customer_id", "id AS group_id", "DATE '2025-01-01' AS month"),
+        *("'RICE' AS top_category", "IF(id % 3 = 0, id, 0) AS amount_usd"),
+    )
+    warehouse[TOP_CATEGORIES].insert(rows, POLICY.as_of)
+    (file,) = Path(warehouse[TOP_CATEGORIES].path).glob("load-*/month=*/*.parquet")
+    metadata = pq.read_metadata(file)
+    encoded = {
+        name: metadata.row_group(0).column(number).has_dictionary_page
+        for number, name in enumerate(metadata.schema.names)
+    }
+    assert (encoded["top_category"], encoded["amount_usd"]) == (True, False)

@@ -2,6 +2,7 @@
 
 from tradecredit.jobs.reporting import Reports, check_upstream, health
 from tradecredit.operators import overrides
+from tradecredit.operators.lanes import MonthLanes
 from tradecredit.plans.book import CreditBook
 from tradecredit.runtime import materialize
 from tradecredit.sources.tables import DECISIONS, LIMITS_IN_FORCE
@@ -22,7 +23,9 @@ def store_limits_in_force(book: CreditBook, warehouse: Warehouse) -> Reports:
     stored.create(emptied=not months)
     if months:
         winners = overrides.winning_overrides(accepted, months[0], months[-1])
-        in_force = overrides.apply_overrides(decisions.read(), winners, book.quotes, book.policy)
+        decided = decisions.read()
+        lanes = MonthLanes(decided)
+        in_force = overrides.apply_overrides(decided, winners, book.quotes, book.policy, lanes)
         stored.replace(in_force, book.policy.as_of)
     return Reports(
         upstream=upstream,

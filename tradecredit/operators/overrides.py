@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tradecredit.functions.months import month_of
 from tradecredit.functions.sql import aggregate, case, derive, greatest_row, literal
 from tradecredit.operators.fx import with_local_amount
+from tradecredit.operators.lanes import MonthLanes, join_monthly
 from tradecredit.policy import Policy
 
 _CUSTOMER_MONTH = ["customer_id", "month"]
@@ -49,7 +50,11 @@ def winning_overrides(accepted: DataFrame, first: date, last: date) -> DataFrame
 
 
 def apply_overrides(
-    decisions: DataFrame, winners: DataFrame, quotes: DataFrame, policy: Policy
+    decisions: DataFrame,
+    winners: DataFrame,
+    quotes: DataFrame,
+    policy: Policy,
+    lanes: MonthLanes | None = None,
 ) -> DataFrame:
     """Each decision's limit in force beside its ``model_limit``.
 
@@ -58,7 +63,7 @@ def apply_overrides(
     modelled = decisions.selectExpr(
         *_CUSTOMER_MONTH, "final_limit AS model_limit", "final_limit_local"
     )
-    joined = modelled.join(winners, _CUSTOMER_MONTH, "left")
+    joined = join_monthly(modelled, winners, lanes)
     local = with_local_amount(joined, "_local", "double(limit_usd)", (2, 4), quotes, policy)
     in_force = derive(
         local,

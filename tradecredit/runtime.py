@@ -10,7 +10,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tradecredit.sources.files import TemporaryFolder
+from tradecredit.sources.files import SMALL_DICTIONARIES, TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -72,7 +72,7 @@ class Scratch:
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` here and read them back."""
         path = f"{self.path}/rows-{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.options(**SMALL_DICTIONARIES).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def release(self) -> None:

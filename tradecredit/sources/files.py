@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 
 _LOAD_PREFIX = "load-"
 
+# Parquet would look every id and amount up in a dictionary until that holds a megabyte. A small
+# one still serves bands, countries and dates, and is given up early for the other columns.
+SMALL_DICTIONARIES = {"parquet.dictionary.page.size": "16384"}
+
 
 class Folder:
     """A folder on HDFS, an object store or the local disk, reached through Hadoop's client."""

@@ -41,6 +41,7 @@ from tradecredit.runtime import concurrently, materialize, scratch_folder
 from tradecredit.sources import catalog
 from tradecredit.sources.customer_files import CustomerFiles
 from tradecredit.sources.files import (
+    SMALL_DICTIONARIES,
     Folder,
     VersionedRecord,
     bloom_filters,
@@ -58,7 +59,7 @@ log = logging.getLogger(__name__)
 AUDIT_COLUMNS = {"first_run_date": "date", "run_date": "date", "updated_at": "timestamp"}
 
 _CHANGE_STAMPS = ("run_date", "updated_at")
-_LOOK_UP_OPTIONS = bloom_filters(["customer_id", "group_id"])
+_WRITE_OPTIONS = SMALL_DICTIONARIES | bloom_filters(["customer_id", "group_id"])
 
 # The folder that holds each month; None for a month that was worked out and has no rows.
 Loads = dict[date, str | None]
@@ -253,7 +254,7 @@ class StoredTable:
             month = self.spec.month
             gathered = rows if lane else rows.hint("rebalance", month)
             ordered = gathered.sortWithinPartitions(month, "customer_id")
-            writer = ordered.write.partitionBy(month).options(**_LOOK_UP_OPTIONS)
+            writer = ordered.write.partitionBy(month).options(**_WRITE_OPTIONS)
         writer.parquet(f"{self.path}/{load}")
         return dict.fromkeys(self._checked_months(self._read_load(load)), load)
 
