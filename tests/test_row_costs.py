@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import POLICY, billed_months, book_of, plan_of, table, values
 from tradecredit.functions import months, numeric
-from tradecredit.operators import limits
+from tradecredit.operators import limit_changes, limits
 from tradecredit.sources.tables import TOP_CATEGORIES
 
 BILLED = [(1, "2025-12", 100, 0), (1, "2026-02", 80, 40)]
@@ -95,3 +95,18 @@ def test_a_write_builds_no_large_dictionary_of_amounts(spark, warehouse):
         for number, name in enumerate(metadata.schema.names)
     }
     assert (encoded["top_category"], encoded["amount_usd"]) == (True, False)
+
+
+def test_ordinary_changes_of_limits_are_worked_out_without_decimals(spark, monkeypatch):
+    monkeypatch.setattr(limit_changes, "rounded", refuse_decimals)
+    members = some_members(spark, 9, decimals=(2, 4))
+    changes = values(limit_changes.explain_changes(members, members, POLICY))
+    assert len(changes) == 400
+    assert not any(None in row for row in changes)
+
+
+def test_changes_of_any_size_have_the_digits_of_decimals(spark, monkeypatch):
+    members = some_members(spark, 15)
+    found = values(limit_changes.explain_changes(members, members, POLICY))
+    monkeypatch.setattr(limit_changes, "whole_units", lambda *_, **__: "bigint(NULL)")
+    assert found == values(limit_changes.explain_changes(members, members, POLICY))

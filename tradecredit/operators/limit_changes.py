@@ -1,8 +1,16 @@
 """Why a customer's final limit moved from one month to the next."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from tradecredit.functions.numeric import exact, rounded
+from tradecredit.functions.numeric import (
+    exact,
+    joined_amount,
+    rounded,
+    rounded_product,
+    whole_units,
+)
 from tradecredit.functions.sql import case, derive, literal
 from tradecredit.operators.limits import limit_inputs, with_limit_factors
 from tradecredit.operators.skew import heavy_keys
@@ -10,15 +18,15 @@ from tradecredit.policy import Policy
 
 CAUSES = ("exposure", "term", "risk", "feed", "ceiling")
 
-# A limit's factors and the steps after them, as decimals narrow enough to multiply exactly.
-_FIGURES = {
-    "exposure": exact("group_exposure", 4),
-    "term": "CAST(group_term AS DECIMAL(6, 4))",
-    "multiplier": "CAST(multiplier AS DECIMAL(5, 4))",
-    "from_feed": f"{exact('overlaid_limit', 4)} - {exact('credit_limit', 4)}",
-    "from_ceiling": f"{exact('final_limit', 4)} - {exact('overlaid_limit', 4)}",
-    "final_limit": "final_limit",
-}
+# A limit's factors and the steps after them.
+_FIGURES = (
+    *("group_units", "group_rest", "group_term", "multiplier"),
+    *("credit_limit", "overlaid_limit", "final_limit"),
+)
+
+# A formula over the struct of one month, and a way to read it: now, before, or as its change.
+Figure = Callable[[str], str]
+Reading = Callable[[Figure], str]
 
 
 def explain_changes(decisions: DataFrame, features: DataFrame, policy: Policy) -> DataFrame:
@@ -34,28 +42,62 @@ def explain_changes(decisions: DataFrame, features: DataFrame, policy: Policy) -
     )
     members = stored.join(limit_inputs(features), ["customer_id", "month"], "left")
     factored = with_limit_factors(members, policy, heavy_keys(decisions, "group_id"))
-    figures = ", ".join(f"{sql} AS {name}" for name, sql in _FIGURES.items())
-    months = derive(factored, now=f"struct(month, {figures})")
+    months = derive(factored, now=f"struct(month, {', '.join(_FIGURES)})")
     pairs = derive(months, before="lag(now) OVER (PARTITION BY customer_id ORDER BY month)")
-    growth = exact("now.exposure - before.exposure", 4)
     effects = {
-        "exposure": f"{growth} * before.term * before.multiplier",
-        "term": "now.exposure * (now.term - before.term) * before.multiplier",
-        "risk": "now.exposure * now.term * (now.multiplier - before.multiplier)",
-        "feed": "now.from_feed - before.from_feed",
-        "ceiling": "now.from_ceiling - before.from_ceiling",
+        "exposure": _product(_change, _before, _before),
+        "term": _product(_now, _change, _before),
+        "risk": _product(_now, _now, _change),
+        "feed": _change_of_gap("overlaid_limit", "credit_limit"),
+        "ceiling": _change_of_gap("final_limit", "overlaid_limit"),
     }
-    change = f"{exact('now.final_limit', 4)} - {exact('before.final_limit', 4)}"
     explained = pairs.where("before.month = add_months(month, -1)").selectExpr(
         "customer_id",
         "month",
         "group_id",
         "before.final_limit AS previous_limit",
         "now.final_limit",
-        f"{rounded(change, 4)} AS limit_change",
-        *(f"{rounded(effects[cause], 4)} AS {cause}_effect" for cause in CAUSES),
+        f"{_change_of_gap('final_limit')} AS limit_change",
+        *(f"{effects[cause]} AS {cause}_effect" for cause in CAUSES),
     )
     sizes = {cause: f"abs({cause}_effect)" for cause in CAUSES}
     largest = f"greatest({', '.join(sizes.values())})"
     named = {f"{size} = {largest}": literal(cause) for cause, size in sizes.items()}
     return derive(explained, main_driver=case({f"{largest} = 0": "'none'", **named}))
+
+
+def _now(figure: Figure) -> str:
+    return figure("now")
+
+
+def _before(figure: Figure) -> str:
+    return figure("before")
+
+
+def _change(figure: Figure) -> str:
+    return f"(({_now(figure)}) - ({_before(figure)}))"
+
+
+def _product(exposure: Reading, term: Reading, multiplier: Reading) -> str:
+    """A reading of each factor, multiplied in whole units, or in decimals if those fall short."""
+    amount = exposure(lambda at: f"IF({at}.group_rest IS NULL, {at}.group_units, NULL)")
+    factors = (
+        term(lambda at: whole_units(f"{at}.group_term", 4, digits=6)),
+        multiplier(lambda at: whole_units(f"{at}.multiplier", 4, digits=5)),
+    )
+    # Narrow decimals leave room for every digit of the product.
+    wide = exposure(lambda at: exact(joined_amount(f"{at}.group_units", f"{at}.group_rest", 4), 4))
+    decimals = (
+        exact(wide, 4),
+        term(lambda at: f"CAST({at}.group_term AS DECIMAL(6, 4))"),
+        multiplier(lambda at: f"CAST({at}.multiplier AS DECIMAL(5, 4))"),
+    )
+    in_integers = rounded_product(amount, " * ".join(factors), places=12, keep=4)
+    return f"coalesce({in_integers}, {rounded(' * '.join(decimals), 4)})"
+
+
+def _change_of_gap(*limits: str) -> str:
+    """The change of the first of the ``limits`` less any others."""
+    whole = _change(lambda at: " - ".join(whole_units(f"{at}.{name}", 4) for name in limits))
+    decimal = _change(lambda at: " - ".join(exact(f"{at}.{name}", 4) for name in limits))
+    return f"coalesce({whole} / 1e4, {rounded(decimal, 4)})"
