@@ -99,3 +99,15 @@ def test_credit_files_are_written_where_they_are_joined(written):
 def test_limits_in_force_are_written_where_they_meet_their_overrides(written):
     (plan,) = written["limits_in_force"]
     assert not is_shuffled_after("SortMergeJoin", plan)
+
+
+def test_decisions_are_written_where_their_groups_meet(written):
+    export, final = written["decisions"]
+    for plan in (export, final):
+        assert not is_shuffled_after("Window", plan)
+        assert not re.search(r"Exchange hashpartitioning\([^)]*_lane_of_", plan)
+
+
+def test_features_are_not_shuffled_for_their_groups_and_names(written):
+    (plan,) = written["features"]
+    assert "Exchange hashpartitioning(customer_id" not in plan

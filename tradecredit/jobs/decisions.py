@@ -8,6 +8,7 @@ from tradecredit.functions.months import month_start
 from tradecredit.functions.sql import literal, one_of
 from tradecredit.jobs.reporting import Report, Reports, check_upstream, health
 from tradecredit.operators import categories, impact, limits, markets, quality, scoring
+from tradecredit.operators.lanes import MonthLanes
 from tradecredit.operators.skew import heavy_keys
 from tradecredit.plans.book import CreditBook
 from tradecredit.runtime import concurrently
@@ -56,15 +57,16 @@ def finalize_limits(book: CreditBook, warehouse: Warehouse) -> Reports:
     stored, top, by_category = (
         warehouse[spec].read() for spec in (DECISIONS, TOP_CATEGORIES, CATEGORY_LIMITS)
     )
-    heavy_groups, ceilings = concurrently(
+    heavy_groups, lanes, ceilings = concurrently(
         book.spark,
         lambda: heavy_keys(stored, "group_id"),
+        lambda: MonthLanes(stored),
         lambda: categories.group_ceilings(top, by_category, heavy_keys(top, "group_id")),
     )
 
     def finish(rows: DataFrame) -> DataFrame:
         with_ceiling = limits.with_group_ceiling(rows, ceilings)
-        overlaid = markets.overlay_markets(with_ceiling, feed, heavy_groups)
+        overlaid = markets.overlay_markets(with_ceiling, feed, heavy_groups, lanes)
         return limits.apply_ceilings(overlaid, book.quotes, book.policy)
 
     decisions.revise(finish, book.policy.as_of)
@@ -84,8 +86,13 @@ def finalize_limits(book: CreditBook, warehouse: Warehouse) -> Reports:
 def _decide(book: CreditBook, warehouse: Warehouse, vintages: list[date]) -> None:
     policy = book.policy
     pending = warehouse[FEATURES].read().where(one_of("vintage", vintages))
-    benchmarked = scoring.with_benchmark(pending, warehouse[PORTFOLIO].read())
+    heavy_groups, lanes = concurrently(
+        book.spark,
+        lambda: heavy_keys(pending, "group_id"),
+        lambda: MonthLanes(limits.limit_inputs(pending)),
+    )
+    identified = pending.join(book.tax_ids, "customer_id", "left")
+    benchmarked = scoring.with_benchmark(identified, warehouse[PORTFOLIO].read())
     scored = scoring.with_adjusted_score(benchmarked, policy)
-    decided = limits.export_decisions(scored, policy, heavy_keys(pending, "group_id"))
-    rows = decided.join(book.tax_ids, "customer_id", "left")
+    rows = limits.export_decisions(lanes.deal_groups(scored, heavy_groups), policy, heavy_groups)
     warehouse[DECISIONS].insert(rows, policy.as_of, [month_start(one, 1) for one in vintages])

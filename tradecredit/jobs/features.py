@@ -58,19 +58,15 @@ def store_features(book: CreditBook, warehouse: Warehouse) -> Reports:
 def _store_vintages(book: CreditBook, warehouse: Warehouse, since: date | None) -> None:
     policy, loaded = book.policy, LedgerPass.of(book, warehouse.ledger)
     vintages = month_range(since, policy.last_vintage) if since else None
-
-    def store_benchmark() -> DataFrame:
-        first_month = severity.first_month_seen(since, policy) if since else date.min
-        activity = loaded.activity_since(first_month)
-        history = severity.customer_history(activity, policy, since)
-        history = materialize(history.select(*severity.FEATURE_COLUMNS))
-        benchmark = severity.portfolio_benchmark(history, policy)
-        warehouse[PORTFOLIO].upsert(benchmark, policy.as_of, vintages)
-        return history
-
-    history, names = concurrently(book.spark, store_benchmark, lambda: loaded.identities)
-    benchmarked = scoring.with_benchmark(history, warehouse[PORTFOLIO].read())
-    scored = scoring.with_own_score(benchmarked, policy)
-    rows = scoring.with_limit_inputs(scored, book.owners, book.quotes, policy)
+    first_month = severity.first_month_seen(since, policy) if since else date.min
+    activity, names = concurrently(
+        book.spark, lambda: loaded.activity_since(first_month), lambda: loaded.identities
+    )
+    history = severity.customer_history(activity, policy, since).select(*severity.FEATURE_COLUMNS)
+    # The history is still partitioned by customer here, so groups and names come to it.
+    grouped = scoring.with_limit_inputs(history, book.owners, book.quotes, policy)
+    named = materialize(grouped.join(names, "customer_id", "left"))
+    warehouse[PORTFOLIO].upsert(severity.portfolio_benchmark(named, policy), policy.as_of, vintages)
+    benchmarked = scoring.with_benchmark(named, warehouse[PORTFOLIO].read())
     # Features mark how far the job has come, so they are stored last.
-    warehouse[FEATURES].insert(rows.join(names, "customer_id", "left"), policy.as_of, vintages)
+    warehouse[FEATURES].insert(scoring.with_own_score(benchmarked, policy), policy.as_of, vintages)

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradecredit.functions.sql import aggregate, derive, small_table
-from tradecredit.operators.skew import shuffle_partitions
+from tradecredit.operators.skew import LANE, HeavyKeys, lane_of, shuffle_partitions
 
-_LANE = "_lane_of_"
 _FEWEST_ROWS, _MOST_ROWS = 50_000, 2_000_000
 
 
@@ -48,14 +47,14 @@ class MonthLanes:
         laned = derive(counted, **{lane_of(key): f"int(({place}) * {self._count} div {total})"})
         return laned.drop(*self._months.columns).repartitionById(self._count, lane_of(key))
 
-
-def lane_of(key: str) -> str:
-    return f"{_LANE}{key}"
+    def deal_groups(self, rows: DataFrame, heavy_groups: HeavyKeys) -> DataFrame:
+        """``deal`` by group, unless some group may be too heavy for one lane."""
+        return self.deal(rows, "group_id") if heavy_groups == [] else rows
 
 
 def lane_columns(rows: DataFrame) -> dict[str, str]:
     """The name and type of the lane that ``rows`` carry, if they were dealt."""
-    return {name: "int" for name in rows.columns if name.startswith(_LANE)}
+    return {name: "int" for name in rows.columns if name.startswith(LANE)}
 
 
 def join_monthly(rows: DataFrame, details: DataFrame, lanes: MonthLanes | None = None) -> DataFrame:

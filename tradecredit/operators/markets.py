@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tradecredit.functions.grades import by_band
 from tradecredit.functions.sql import aggregate, derive, greatest_row, literal
 from tradecredit.functions.text import normalized_tax_id
+from tradecredit.operators.lanes import MonthLanes
 from tradecredit.operators.limits import GROUP_MONTH
 from tradecredit.operators.merges import merge_update
 from tradecredit.operators.skew import HeavyKeys, lookup, with_group_totals
@@ -49,14 +50,19 @@ def with_integrated_score(scored: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def overlay_markets(
-    decisions: DataFrame, cross_market: DataFrame, heavy_groups: HeavyKeys = None
+    decisions: DataFrame,
+    cross_market: DataFrame,
+    heavy_groups: HeavyKeys = None,
+    lanes: MonthLanes | None = None,
 ) -> DataFrame:
     """Overwrite decisions with the feed's figures, then pass on identity and combined limits.
 
     The overlay starts from the export score and limits, which it never changes. So an earlier
-    overlay leaves no trace, even if its feed rows have since been changed or withdrawn.
+    overlay leaves no trace, even if its feed rows have since been changed or withdrawn. Groups meet
+    within ``lanes`` if the result is about to be stored.
     """
-    return apply_feed(with_feed(decisions, cross_market), heavy_groups)
+    fed = with_feed(decisions, cross_market)
+    return apply_feed(lanes.deal_groups(fed, heavy_groups) if lanes else fed, heavy_groups)
 
 
 def with_feed(rows: DataFrame, cross_market: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from tradecredit.functions.sql import Scalar, aggregate, derive
 from tradecredit.runtime import materialize
 
 ROWS_PER_KEY = "spark.tradecredit.maxRowsPerKey"
+LANE = "_lane_of_"
 _DEFAULT_ROWS_PER_KEY = "200000"
 _MOST_LISTED = 2000
 _BITMAP_WORDS = 1 << 21
@@ -70,6 +71,11 @@ def partition_for_work(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def lane_of(key: str) -> str:
+    """The column of rows that are partitioned by month and ``key``; see ``lanes``."""
+    return f"{LANE}{key}"
+
+
 def lookup(
     facts: DataFrame, details: DataFrame, on: Sequence[str], heavy: HeavyKeys = None
 ) -> DataFrame:
@@ -129,9 +135,11 @@ def with_group_totals(
     broadcast back, so any further ``by`` column must have few values, like a month.
     """
     heavy = heavy_keys(rows, by[0]) if heavy is None else heavy
-    windows = {name: f"{sql} OVER (PARTITION BY {', '.join(by)})" for name, sql in totals.items()}
+    in_lanes = "month" in by and lane_of(by[0]) in rows.columns
+    group = ", ".join([*by, lane_of(by[0])] if in_lanes else by)
+    windows = {name: f"{sql} OVER (PARTITION BY {group})" for name, sql in totals.items()}
     if not heavy:
-        return derive(partition_for_work(rows, *by), **windows)
+        return derive(rows if in_lanes else partition_for_work(rows, *by), **windows)
     if heavy is Unlisted.ALL_KEYS:
         keyed = derive(materialize(rows), _group=f"struct({', '.join(by)})")
         groups = aggregate(keyed, ["_group"], **totals)

@@ -161,7 +161,7 @@ class StoredTable:
         if missing:
             raise MissingColumnsError(f"stored {self.spec.name} lack {', '.join(sorted(missing))}")
         stamps = {"run_date": literal(run_date), "updated_at": "current_timestamp()"}
-        rows = conform(derive(change(self._scan(loads)), **stamps), self._columns, self.spec.name)
+        rows = self._conform(derive(change(self._scan(loads)), **stamps), self._columns)
         self._publish(dict.fromkeys(loads) | self._write(rows), version)
 
     def replace(self, source: DataFrame, run_date: date) -> None:
