@@ -1,4 +1,6 @@
-from tests.support import POLICY, book_of, day, keyed, table, values
+import random
+
+from tests.support import POLICY, book_of, day, keyed, plan_of, table, values
 from tradecredit.operators import categories
 
 APRIL = day("2025-04-01")
@@ -86,3 +88,20 @@ def test_a_wrong_span_and_a_missing_stored_row_both_show(spark):
         for spans in (categories.TrailingSpans(3, APRIL, APRIL), OneDayShort(3, APRIL, APRIL))
     ]
     assert found == [[(True, 90, 2, 2, 1)], [(False, 89, 1, 1, 1)]]
+
+
+def test_running_sums_equal_those_of_every_span(spark):
+    draw = random.Random(5)
+    months = [f"{year}-{month:02}-01" for year in range(2020, 2027) for month in range(1, 13)]
+    choices = (["RICE", "OIL", None], months, [None, None, 0, 7, 10**14])
+    bought = [tuple(map(draw.choice, choices)) for _ in range(60)]
+    rows = table(spark, "category string, order_month date, cents bigint", bought * 2)
+    for length in (1, 3, 24):
+        spans = categories.TrailingSpans(length, day("2022-06-01"), APRIL)
+        spread = spans.aggregate(rows, ["category"], cents="sum(cents)")
+        assert values(spans.sum_cents(rows, ["category"])) == values(spread)
+
+
+def test_purchases_are_added_up_before_they_are_spread_over_months(spark):
+    plan = plan_of(book_of(spark, sales_orders=[{"order_id": 1}]).top_categories)
+    assert "sum(" not in plan[: plan.index("Generate explode(sequence")]

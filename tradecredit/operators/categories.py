@@ -41,16 +41,33 @@ class TrailingSpans:
 
     def aggregate(self, rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
         """Aggregate per ``month`` and keys the rows whose ``order_month`` lies in its span."""
-        ordered = month_number("order_month")
-        reach = derive(
-            rows,
-            _start=f"greatest({ordered} + 1, {month_number(literal(self.first))})",
-            _end=f"least({ordered} + {self.length}, {month_number(literal(self.last))})",
-        )
+        reach = self._with_reach(rows)
         spread = derive(reach, month_no="explode(IF(_start <= _end, sequence(_start, _end), NULL))")
         totals = aggregate(spread, ["month_no", *keys], **measures)
         return totals.selectExpr(f"{numbered_month('month_no')} AS month", *keys, *measures)
 
+    def sum_cents(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``aggregate`` for the sum of ``cents``, without a copy of each row for every span.
+
+        A row enters a running total with its first span and leaves it after its last.
+        """
+        signs = "stack(2, _start, 1, _end + 1, -1) AS (_since, _sign)"
+        steps = self._with_reach(rows).where("_start <= _end").selectExpr(*keys, "cents", signs)
+        in_order = f"PARTITION BY {', '.join(keys)} ORDER BY _since"
+        so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+        stretches = derive(
+            steps,
+            _rows=f"sum(_sign) {so_far}",
+            _priced=f"sum(IF(cents IS NULL, 0, _sign)) {so_far}",
+            _cents=f"sum(_sign * cents) {so_far}",
+            _until=f"lead(_since) OVER ({in_order}) - 1",
+        ).where("_rows > 0 AND _since <= _until")
+        return derive(stretches, month_no="explode(sequence(_since, _until))").selectExpr(
+            f"{numbered_month('month_no')} AS month",
+            *keys,
+            "IF(_priced > 0, _cents, NULL) AS cents",
+        )
+
     def count_distinct(self, rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
         """Per ``month`` and keys, the number ``n`` of distinct non-null values in its span.
 
@@ -105,6 +122,15 @@ class TrailingSpans:
             f"{all_of(as_promised)} AS bounds_ok",
         )
 
+    def _with_reach(self, rows: DataFrame) -> DataFrame:
+        """Add the numbers of the first and the last month in whose span a row lies."""
+        ordered = month_number("order_month")
+        return derive(
+            rows,
+            _start=f"greatest({ordered} + 1, {month_number(literal(self.first))})",
+            _end=f"least({ordered} + {self.length}, {month_number(literal(self.last))})",
+        )
+
 
 def categorize_orders(sales_orders: DataFrame, quotes: DataFrame, policy: Policy) -> DataFrame:
     """Raw rows of invoiced third-party orders with their ``category``, in USD as of the invoice.
@@ -172,11 +198,8 @@ def top_categories(
         cents="sum(usd_cents)",
     )
     # Shuffling the monthly sums by customer before they are spread keeps every later step local.
-    bought = spans.aggregate(
-        partition_for_work(monthly, "customer_id"),
-        ["customer_id", "category"],
-        cents="sum(cents)",
-    )
+    by_customer = partition_for_work(monthly, "customer_id")
+    bought = spans.sum_cents(by_customer, ["customer_id", "category"])
     best_first = "PARTITION BY customer_id, month ORDER BY cents DESC, category NULLS LAST"
     best = derive(bought, place=f"row_number() OVER ({best_first})").where("place = 1")
     return with_group(best, owners).selectExpr(
