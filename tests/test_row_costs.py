@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import POLICY, billed_months, book_of, plan_of, table, values
 from tradecredit.functions import months, numeric
-from tradecredit.operators import limit_changes, limits
+from tradecredit.operators import binning, feature_monitoring, limit_changes, limits
 from tradecredit.sources.tables import TOP_CATEGORIES
 
 BILLED = [(1, "2025-12", 100, 0), (1, "2026-02", 80, 40)]
@@ -110,3 +110,28 @@ def test_changes_of_any_size_have_the_digits_of_decimals(spark, monkeypatch):
     found = values(limit_changes.explain_changes(members, members, POLICY))
     monkeypatch.setattr(limit_changes, "whole_units", lambda *_, **__: "bigint(NULL)")
     assert found == values(limit_changes.explain_changes(members, members, POLICY))
+
+
+@pytest.mark.parametrize("include_lowest", [True, False])
+def test_values_counted_together_land_in_their_own_bins(spark, include_lowest):
+    inf, nan = float("inf"), float("nan")
+    samples = [None, nan, -inf, -3.0, -0.0, 0.0, 1e-9, 0.1 + 0.2, 0.3, 1.0, 1.0, 1.5, 2.0, 9.0, inf]
+    edges = {"closed": [0.0, 0.3, 2.0], "open": [-inf, 1.0, inf], "odd": [-inf, nan, 1.0, inf]}
+    fitted = spark.createDataFrame(list(edges.items()), "variable string, edges array<double>")
+    bins, names = binning.Bins(fitted, 4, include_lowest), [*edges, "unbinned", "text"]
+    rows = table(spark, "x double", [(x,) for x in samples]).selectExpr(
+        *(f"x AS {name}" for name in names[:-1]), "string(x > 0) AS text"
+    )
+    keys = ["variable", "category", "position", "string(lower_edge + 0)"]
+    one_by_one = binning.assign_bins(binning.melt(rows, names, []), bins)
+    together = binning.assign_bins(binning.count_alike(rows, names, bins, []), bins)
+    repeated = together.selectExpr("*", "explode(sequence(1, n_rows))")
+    assert values(repeated, *keys) == values(one_by_one, *keys)
+
+
+def test_features_are_counted_before_they_are_joined_to_their_bins(spark):
+    policy = POLICY.with_rules(monitoring={"feature_groups": {"only": ("x",)}})
+    rows = spark.range(9).selectExpr("id AS x", "id AS label", "id AS month", "'Train' AS period")
+    bins = binning.given_bins(spark, {"x": [0, 4, 9]})
+    plan = plan_of(feature_monitoring.feature_counts(rows, bins, policy))
+    assert plan.rindex("Aggregate") > plan.rindex("Join")

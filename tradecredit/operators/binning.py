@@ -7,13 +7,14 @@ hold the values above their lower edge through their upper edge.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from math import isnan
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tradecredit.functions.numeric import interpolate
-from tradecredit.functions.sql import aggregate, case, derive, literal, small_table
+from tradecredit.functions.sql import aggregate, array_of, case, derive, literal, small_table
 from tradecredit.operators.quantiles import Probability, count_values, quantiles_of_counts
 
 MISSING, OUT_OF_RANGE = -1, 0
@@ -99,6 +100,34 @@ def count_edges_below(
     return rows
 
 
+def count_alike(
+    rows: DataFrame, variables: Sequence[str], bins: Bins, by: Sequence[str]
+) -> DataFrame:
+    """``melt``, with the rows that agree in ``by`` and in their bin counted as one of ``n_rows``.
+
+    Such a row holds its bin's upper edge as its value, so ``assign_bins`` places it as it would
+    have placed them all. Until they are counted, variables go by number instead of by name.
+    """
+    # One row per variable.
+    edges = dict(bins.table.select("variable", "edges").collect())
+    numeric = {field.name for field in rows.schema if isinstance(field.dataType, NumericType)}
+    values = (
+        _raised_to_edge(f"nanvl(double({name}), NULL)", edges.get(name) or [])
+        if name in numeric
+        else "double(NULL)"
+        for name in variables
+    )
+    texts = {
+        f"_number = {number}": f"string({name})"
+        for number, name in enumerate(variables)
+        if name not in numeric
+    }
+    spread = rows.selectExpr("*", f"posexplode({array_of(values)}) AS (_number, _value)")
+    keys = [*by, "_number", f"{case(texts, 'string(NULL)')} AS category", "_value AS value"]
+    counts = aggregate(spread, keys, n_rows="count(*)")
+    return derive(counts, variable=f"{array_of(map(literal, variables))}[_number]").drop("_number")
+
+
 def assign_bins(values: DataFrame, bins: Bins) -> DataFrame:
     """Add each melted value's ``lower_edge``, ``upper_edge`` and ``position``.
 
@@ -122,3 +151,13 @@ def assign_bins(values: DataFrame, bins: Bins) -> DataFrame:
         lower_edge=case({"position IS NULL": "value", "position > 0": "edges[position - 1]"}),
         upper_edge=case({"position IS NULL": "value", "position > 0": "edges[position]"}),
     ).drop("edges", "edges_below")
+
+
+def _raised_to_edge(value: str, edges: Sequence[float | None]) -> str:
+    """The upper edge of the interval that holds ``value``, or else the value itself."""
+    known = sorted(edge for edge in edges if edge is not None and not isnan(edge))
+    bounds = [f"double('{edge!r}')" for edge in known]
+    branches = {f"{value} <= {bound}": value for bound in bounds[:1]}
+    for bound in bounds[1:]:
+        branches.setdefault(f"{value} <= {bound}", bound)
+    return case(branches, value)

@@ -20,15 +20,15 @@ EMPTY_SHARE = "1e-4"
 _COUNTS = ("n_rows", "labelled", "bads")
 
 
-def count_outcomes(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-    """Reduce rows to the measures of bin counts, per ``keys``."""
+def count_outcomes(rows: DataFrame, keys: Sequence[str], label: str, times: str = "1") -> DataFrame:
+    """Reduce rows to the measures of bin counts, per ``keys``; each counts so many ``times``."""
     return aggregate(
         rows,
         keys,
         month="max(month)",
-        n_rows="count(*)",
-        labelled=f"count({label})",
-        bads=f"count_if({label} = 1)",
+        n_rows=f"sum({times})",
+        labelled=f"sum(IF({label} IS NULL, 0, {times}))",
+        bads=f"sum(IF({label} = 1, {times}, 0))",
     )
 
 

@@ -11,6 +11,7 @@ from tradecredit.operators.binning import (
     MISSING,
     Bins,
     assign_bins,
+    count_alike,
     finite_or_null,
     melt,
     open_ended,
@@ -20,6 +21,7 @@ from tradecredit.operators.drift import against_baseline, count_outcomes, psi_te
 from tradecredit.operators.panel import BASELINE_PERIOD
 from tradecredit.operators.quantiles import even_steps
 from tradecredit.policy import MEDIANS, SHARES, Policy
+from tradecredit.runtime import materialize
 
 # Below this, a feature group has not drifted at all and there is nothing to apportion.
 _NO_DRIFT = "1e-9"
@@ -63,10 +65,10 @@ def describe_bins(bins: Bins) -> DataFrame:
 
 def feature_counts(rows: DataFrame, bins: Bins, policy: Policy) -> DataFrame:
     """Bin counts of all monitored features in all periods, from one pass over the rows."""
-    values = melt(rows, policy.monitoring.features, ["period", "month", "label"])
-    counts = count_outcomes(
-        assign_bins(values, bins), ["variable", "period", "position", "lower_edge"], "label"
-    )
+    bins = replace(bins, table=materialize(bins.table.select("variable", "edges")))
+    values = count_alike(rows, policy.monitoring.features, bins, ["period", "month", "label"])
+    keys = ["variable", "period", "position", "lower_edge"]
+    counts = count_outcomes(assign_bins(values, bins), keys, "label", times="n_rows")
     name = case(
         {f"position = {MISSING}": "'Missing'", "position IS NULL": _value_bin("lower_edge")},
         _interval_bin("position"),
