@@ -1,9 +1,12 @@
+import re
+
 import pytest
 
-from tests.support import POLICY, keyed, table, values
-from tradecredit.operators import feature_monitoring, reports
+from tests.support import POLICY, keyed, plan_of, table, values
+from tradecredit.operators import band_monitoring, feature_monitoring, reports
 from tradecredit.plans.monitor import ModelMonitor
 from tradecredit.policy import BANDS
+from tradecredit.runtime import materialize
 
 LOW, MEDIUM, HIGH = BANDS
 PANEL = (
@@ -134,3 +137,12 @@ def test_lift_alerts_only_strictly_outside_the_bounds(spark):
     }
     top = reports.top_lift_alerts(drift, count=1)
     assert values(top, "bin", "alerts", "pct_alerted") == [("Missing", 2, 50)]
+
+
+def test_moves_need_only_the_last_month_of_the_baseline(spark):
+    seen = [(1, "2023-02-01", HIGH), (2, "2023-02-01", HIGH), (1, "2023-10-01", MEDIUM)]
+    seen += [(1, "2024-02-01", LOW), (2, "2024-02-01", LOW)]
+    panel = table(spark, PANEL, [(one, month, 0.1, band, 0) for one, month, band in seen])
+    moves = band_monitoring.band_transitions(ModelMonitor(materialize(panel), POLICY).rows)
+    assert re.search(r"Filter .*month#\d+ >= 2023-10-01", plan_of(moves))
+    assert values(moves, "previous_band", "current_band", "customers") == [(2, 1, 1), (None, 1, 1)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradecredit.functions.grades import stability_class
 from tradecredit.functions.numeric import exact_mean, exact_sum, percent
-from tradecredit.functions.sql import aggregate, case, derive, literal
+from tradecredit.functions.sql import aggregate, array_of, case, derive, literal
 from tradecredit.operators.binning import melt
 from tradecredit.operators.discrimination import rank_outcomes, ranking_power
 from tradecredit.operators.drift import (
@@ -40,19 +40,27 @@ def band_transitions(rows: DataFrame) -> DataFrame:
     The previous band is that of the latest earlier month with any monitored row, and null for a
     customer that was not monitored then.
     """
+    is_later = f"period != {literal(BASELINE_PERIOD)}"
+    calendar = aggregate(
+        rows, [], months="collect_set(month)", first_later=f"min(IF({is_later}, month, NULL))"
+    )
+    # One row, with an entry per calendar month.
+    months, first_later = calendar.first()
+    # No move starts before the last month of the baseline, so the others need no shuffle.
+    since = max((month for month in months if not first_later or month < first_later), default=None)
+    recent = rows.where(f"month >= {literal(since)} OR month IS NULL") if since else rows
     own_months = "OVER (PARTITION BY customer_id ORDER BY month)"
     stepped = derive(
-        rows, last_seen=f"lag(month) {own_months}", last_band=f"lag(band_no) {own_months}"
+        recent, last_seen=f"lag(month) {own_months}", last_band=f"lag(band_no) {own_months}"
     )
     steps = aggregate(
-        stepped.where(f"period != {literal(BASELINE_PERIOD)}"),
+        stepped.where(is_later),
         ["period", "month", "band_no", "last_seen", "last_band"],
         customers="count(*)",
     )
-    calendar = aggregate(rows, [], months="collect_set(month)")
     month_before = "array_max(filter(months, other -> other < month))"
     adjacent = derive(
-        steps.withColumn("months", calendar.scalar()),
+        derive(steps, months=f"CAST({array_of(map(literal, months))} AS ARRAY<DATE>)"),
         previous_band=f"IF(last_seen = {month_before}, last_band, NULL)",
     )
     moves = aggregate(adjacent, _MOVE, customers="sum(customers)")
