@@ -10,6 +10,7 @@ import pytest
 
 from tests.support import POLICY, billed_months, book_of, plan_of, table, values
 from tradecredit.functions import months, numeric
+from tradecredit.functions.sql import aggregate
 from tradecredit.operators import binning, feature_monitoring, limit_changes, limits
 from tradecredit.sources.tables import TOP_CATEGORIES
 
@@ -135,3 +136,27 @@ def test_features_are_counted_before_they_are_joined_to_their_bins(spark):
     bins = binning.given_bins(spark, {"x": [0, 4, 9]})
     plan = plan_of(feature_monitoring.feature_counts(rows, bins, policy))
     assert plan.rindex("Aggregate") > plan.rindex("Join")
+
+
+def some_doubles(spark):
+    """Decimals of every length, values between them, and values that are no numbers."""
+    draw = random.Random(4)
+    sizes = [(size, places) for size in range(19) for places in (0, 2, 4, 5, 6, 9)] * 5
+    doubles = [draw.randint(-(10**size), 10**size) / 10**places for size, places in sizes]
+    doubles += [None, float("nan"), -0.0, 0.1 + 0.2, 0.00005, 99999999999.9999, 1e11]
+    return table(spark, "id int, x double", list(enumerate(doubles)))
+
+
+@pytest.mark.parametrize("places", [2, 4, 14, 16])
+def test_sums_in_whole_units_equal_those_in_decimals(spark, places):
+    doubles = some_doubles(spark).selectExpr("x", "explode(array(id, -1 - id % 7)) AS part")
+    plain = f"double(sum({numeric.exact('x', places)}))"
+    sums = aggregate(doubles, ["part"], found=numeric.exact_sum("x", places), plain=plain)
+    assert all(found == plain for found, plain in values(sums, "found", "plain"))
+
+
+def test_ordinary_amounts_are_added_without_becoming_decimals(spark):
+    rows = table(spark, "x double", [(0.1,), (0.2,), (123456789.1234,), (None,)])
+    refused = "CAST(IF(x IS NULL, NULL, raise_error('cast one by one')) AS DECIMAL(24, 4))"
+    total = numeric.exact_sum("x", 4).replace(numeric.exact("x", 4), refused)
+    assert values(rows, total) == [123456789.4234]

@@ -18,6 +18,8 @@ _JUST_BEYOND_64_BITS = "9.223372037e18"
 _SURE_DIGITS = 15
 # Nine million numbers of so many digits add up within 64 bits.
 _ADDABLE_DIGITS = 12
+_HALF_WAY = 2**25
+_USUAL_PLACES = 6
 
 
 def exact(value: str, places: int = 0) -> str:
@@ -159,8 +161,19 @@ def compare_ratio(numerator: str, denominator: str, operator: str, bound: float)
 
 
 def exact_sum(value: str, places: int) -> str:
-    """The sum of doubles of ``places`` decimals, free of the noise of summation order."""
-    return f"CAST(sum({exact(value, places)}) AS DOUBLE)"
+    """The sum of doubles of ``places`` decimals, free of the noise of summation order.
+
+    Short values are added as ``whole_units``, in two halves so that neither sum overflows. Only the
+    others become decimals one by one.
+    """
+    short, kind = min(places, _USUAL_PLACES), f"DECIMAL(37, {places})"
+    whole = whole_units(value, short)
+    high, low = (f"sum({whole} {by} {_HALF_WAY})" for by in ("div", "%"))
+    counted = f"CAST(({exact(high)} * {_HALF_WAY} + {low}) * 1e-{short}BD AS {kind})"
+    # A filter alone would not do: Spark works out what it adds before it applies the filter.
+    long_value = f"IF({whole} IS NULL, {exact(value, places)}, NULL)"
+    others = f"CAST(sum({long_value}) FILTER (WHERE {whole} IS NULL) AS {kind})"
+    return f"CAST(coalesce({counted} + {others}, {counted}, {others}) AS DOUBLE)"
 
 
 def exact_mean(value: str, places: int) -> str:
