@@ -7,11 +7,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import POLICY, billed_months, book_of, plan_of, table, values
 from tradecredit.functions import months, numeric
 from tradecredit.functions.sql import aggregate
 from tradecredit.operators import binning, feature_monitoring, limit_changes, limits
+from tradecredit.operators.labels import LABEL_COLUMNS
+from tradecredit.queries import monitoring
 from tradecredit.sources.tables import TOP_CATEGORIES
 
 BILLED = [(1, "2025-12", 100, 0), (1, "2026-02", 80, 40)]
@@ -160,3 +163,17 @@ def test_ordinary_amounts_are_added_without_becoming_decimals(spark):
     refused = "CAST(IF(x IS NULL, NULL, raise_error('cast one by one')) AS DECIMAL(24, 4))"
     total = numeric.exact_sum("x", 4).replace(numeric.exact("x", 4), refused)
     assert values(rows, total) == [123456789.4234]
+
+
+def test_monitoring_sets_aside_only_the_label_that_it_watches(spark, monkeypatch):
+    extract = book_of(spark, **billed_months([(1, "2023-10", 50, 0), *BILLED])).extract
+    monkeypatch.setattr("tradecredit.plans.book.Extract", lambda *_: extract)
+    written, write = set(), DataFrameWriter.parquet
+
+    def noting_write(writer: DataFrameWriter, path: str) -> None:
+        written.update(writer._df.columns)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    monitoring.metric_gaps(spark, "any folder", POLICY)
+    assert written & set(LABEL_COLUMNS) == {POLICY.monitoring.label}

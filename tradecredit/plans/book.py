@@ -1,6 +1,6 @@
 """The whole credit book of one extract, stage by stage, without any stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import date
 from functools import partial, wraps
@@ -45,19 +45,29 @@ class CreditBook:
 
     Stages with several readers are computed once into shared scratch space. Keep a book to ask
     several questions of the same extract; a question pays only for the stages that it needs.
+    Scores and decisions carry the label columns that are among ``outcomes``, by default all.
     """
 
-    def __init__(self, extract: Extract, policy: Policy) -> None:
+    def __init__(
+        self, extract: Extract, policy: Policy, outcomes: Collection[str] = LABEL_COLUMNS
+    ) -> None:
         keep_code_compilable(extract.spark)
         self.spark = extract.spark
         self.extract = extract
         self.policy = policy
+        self.outcomes = [name for name in LABEL_COLUMNS if name in outcomes]
         # Filled by ``LedgerPass.of``, so that a book loads each stored ledger once.
         self.ledger_passes = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, policy: Policy) -> "CreditBook":
-        return cls(Extract(spark, folder), policy)
+    def open(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        policy: Policy,
+        outcomes: Collection[str] = LABEL_COLUMNS,
+    ) -> "CreditBook":
+        return cls(Extract(spark, folder), policy, outcomes)
 
     def as_known_on(self, day: date, feed: str | None = None) -> "CreditBook":
         """The book of a run on an earlier ``day``, which saw only the rows loaded before it.
@@ -68,7 +78,7 @@ class CreditBook:
         if feed:
             delivered = extract.other_delivery("cross_market", feed)
             extract = extract.with_table("cross_market", delivered)
-        return CreditBook(extract, replace(self.policy, as_of=day))
+        return CreditBook(extract, replace(self.policy, as_of=day), self.outcomes)
 
     def of_orders(self, order_ids: DataFrame) -> "CreditBook":
         """The book of a stored list of distinct orders, whose raw rows are picked out once."""
@@ -192,7 +202,7 @@ class CreditBook:
     @stage
     def observed(self) -> DataFrame:
         """The features and labels of ``history``, written down once for benchmark and scores."""
-        return materialize(self.history.select(*severity.FEATURE_COLUMNS, *LABEL_COLUMNS))
+        return materialize(self.history.select(*severity.FEATURE_COLUMNS, *self.outcomes))
 
     @stage
     def benchmark(self) -> DataFrame:
@@ -279,6 +289,6 @@ class CreditBook:
         return concurrently(self.spark, *stages)
 
     def _at_same_rates(self, extract: Extract) -> "CreditBook":
-        book = CreditBook(extract, self.policy)
+        book = CreditBook(extract, self.policy, self.outcomes)
         book.rates = self.rates
         return book

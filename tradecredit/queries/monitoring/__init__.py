@@ -146,8 +146,7 @@ def portfolio_summary(
     spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Each period's band mix, scores, final limits, billing and overdue amounts."""
-    decisions = CreditBook.open(spark, folder, policy).final_decisions
-    return ModelMonitor(_narrow_panel(decisions, policy, *_AMOUNTS), policy).summary
+    return ModelMonitor(_decided_panel(spark, folder, policy, *_AMOUNTS), policy).summary
 
 
 def period_discrimination(
@@ -283,9 +282,19 @@ def metric_gaps(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLIC
 
 def _narrow_panel(panel: DataFrame, policy: Policy, *columns: str) -> DataFrame:
     """Write down what monitoring will read several times; other columns are never computed."""
+    return materialize(panel.selectExpr(*_watched(policy, *columns)))
+
+
+def _watched(policy: Policy, *columns: str) -> list[str]:
     rules = policy.monitoring
-    kept = dict.fromkeys(["customer_id", "month", rules.score, rules.band, rules.label, *columns])
-    return materialize(panel.selectExpr(*kept))
+    always = ("customer_id", "month", rules.score, rules.band, rules.label)
+    return list(dict.fromkeys([*always, *columns]))
+
+
+def _decided_panel(spark: SparkSession, folder: str, policy: Policy, *columns: str) -> DataFrame:
+    """The ``_narrow_panel`` of the final decisions, from a book that sets aside no other labels."""
+    book = CreditBook.open(spark, folder, policy, outcomes=_watched(policy, *columns))
+    return _narrow_panel(book.final_decisions, policy, *columns)
 
 
 def _monitor(spark: SparkSession, folder: str, policy: Policy, *columns: str) -> ModelMonitor:
@@ -300,12 +309,11 @@ def _feature_monitor(
 
 
 def _period_metrics(spark: SparkSession, folder: str, policy: Policy) -> DataFrame:
-    decisions = CreditBook.open(spark, folder, policy).final_decisions
-    return ModelMonitor(_narrow_panel(decisions, policy, *_AMOUNTS), policy).period_metrics
+    return ModelMonitor(_decided_panel(spark, folder, policy, *_AMOUNTS), policy).period_metrics
 
 
 def _stored_monitoring(spark: SparkSession, folder: str, policy: Policy) -> Warehouse:
-    book, warehouse = CreditBook.open(spark, folder, policy), Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark)
     columns = (*_AMOUNTS, *policy.monitoring.features, *MEDIANS)
-    rebuild_monitoring(_narrow_panel(book.final_decisions, policy, *columns), warehouse, policy)
+    rebuild_monitoring(_decided_panel(spark, folder, policy, *columns), warehouse, policy)
     return warehouse
