@@ -1,6 +1,9 @@
 import json
+import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +11,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_clashes
 from tests.support import table, values
@@ -16,6 +21,11 @@ from tradecredit.llm.packing import assemble_sequences, best_fit_decreasing, pac
 from tradecredit.llm.token_pieces import DocumentEncoder, token_pieces
 
 FRAGMENTS = [" ", "  ", "\n", " ", "　", "a", "'s", "é", "—", "1", "<|endoftext|>", "😀"]
+# Made up for the test: contractions, parts of added tokens, and rare characters of every kind.
+EDGE_FRAGMENTS = [
+    *("'", "re", "ll", "S", "<|", "endoftext", "|>", "ab", "b", "b1", "!", "?"),
+    *"\t\r\x00\x1c\x85\u0301\u200b\u2028\ufeff²٣中я𝐀\U0010ffff",
+]
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +43,19 @@ def encoder(tokenizer) -> DocumentEncoder:
     return DocumentEncoder(tokenizer.to_str())
 
 
+@pytest.fixture(scope="module", params=[[], ["<|endoftext|>", "ab", "b1!", "?"]], ids=len)
+def pairing(request) -> tuple[Tokenizer, DocumentEncoder]:
+    """A tokenizer that merges any two bytes, so that a cut too many or too few shows in its ids."""
+    alphabet = sorted(ByteLevel.alphabet())
+    merges = list(product(alphabet, repeat=2))
+    random.Random(0).shuffle(merges)
+    tokens = [*alphabet, *map("".join, merges)]
+    tokenizer = Tokenizer(BPE({token: id_ for id_, token in enumerate(tokens)}, merges))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    tokenizer.add_tokens(request.param)
+    return tokenizer, DocumentEncoder(tokenizer.to_str())
+
+
 def one_by_one(lengths: list[int], capacity: int) -> list[int]:
     """How full plain best-fit decreasing leaves each sequence."""
     fills = []
@@ -81,6 +104,26 @@ def test_encoding_by_word_gives_the_tokenizers_own_ids(tokenizer, encoder, texts
     assert encoded(encoder, texts) == [tokenizer.encode(text or "").ids for text in texts]
 
 
+def test_texts_are_split_exactly_where_the_tokenizer_splits_them(pairing):
+    tokenizer, encoder = pairing
+    fragments, draw = FRAGMENTS + EDGE_FRAGMENTS, random.Random(0)
+    texts = [*fragments, *map("".join, product(fragments, repeat=3))]
+    texts += ["".join(draw.choices(fragments, k=30)) for _ in range(1000)]
+    ((ids, bounds),) = encoder.encode([pa.array(texts)])
+    for text, found in zip(texts, np.split(ids, bounds[1:-1]), strict=True):
+        assert found.tolist() == tokenizer.encode(text).ids, text
+
+
+def test_a_word_is_merged_once_whatever_marks_follow_it(tokenizer):
+    words, marks = [" vik", " laño", " дани"], [",", ".", "?!", "…", "12"]
+    text = "".join(f"{word}{mark}\nHeim" for word, mark in product(words, marks))
+    encoder = DocumentEncoder(tokenizer.to_str())
+    encoder._tokenizer = watched = Mock(wraps=tokenizer)
+    assert encoded(encoder, [text]) == [tokenizer.encode(text).ids]
+    watched.encode_batch_fast.assert_not_called()
+    assert watched.model.tokenize.call_count == len([*words, *marks, "\n", "Heim"])
+
+
 def test_a_tokenizer_that_cannot_be_cut_by_word_gets_whole_texts(tokenizer):
     definition = json.dumps({**json.loads(tokenizer.to_str()), "normalizer": {"type": "NFKD"}})
     expected = Tokenizer.from_str(definition).encode("ﬁ é").ids
